@@ -1,0 +1,60 @@
+"""Look at folders through the session's own file systems, so that any URI Spark reads works."""
+
+from __future__ import annotations
+
+import re
+from contextlib import closing
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of a location."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as Spark reports it: absolute, with its scheme and no closing slash."""
+    store, path = resolve(spark, location)
+    return store.makeQualified(path).toString()
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether a file or folder is there."""
+    store, path = resolve(spark, location)
+    return store.exists(path)
+
+
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    store, path = resolve(spark, location)
+    return store.getContentSummary(path).getLength()
+
+
+def child_names(spark: SparkSession, location: str) -> list[str]:
+    """The names directly inside a folder; none if the folder is missing."""
+    store, path = resolve(spark, location)
+    if not store.exists(path):
+        return []
+    return [status.getPath().getName() for status in store.listStatus(path)]
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small metadata file."""
+    store, path = resolve(spark, location)
+    with closing(store.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def create_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small metadata file that does not exist yet."""
+    store, path = resolve(spark, location)
+    with closing(store.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
+def glob_literal(text: str) -> str:
+    """Escape text so that Spark's readers do not take any of it for a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", text)
