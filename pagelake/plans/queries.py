@@ -24,8 +24,13 @@ from pagelake.plans.bronze import ingest
 from pagelake.plans.daily import catch_up, run_daily_load
 from pagelake.plans.land import land
 from pagelake.plans.repair import repair
-from pagelake.plans.replicate import replicate, run_parameters
-from pagelake.plans.sandbox import REPLICATION_TABLES, sandbox, try_replication
+from pagelake.plans.replicate import replicate, rows_to_reload, run_parameters
+from pagelake.plans.sandbox import (
+    REPLICATION_TABLES,
+    missing_commits_reported,
+    sandbox,
+    try_replication,
+)
 from pagelake.plans.silver import stage
 from pagelake.schemas import GAMES, LONG, TEXT, columns
 from pagelake.session import literal_rows, materialize, runs_locally, scratch_folder, side_by_side
@@ -117,6 +122,15 @@ def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.read()
 
 
+def pending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of replication: the rows that its next run would write to the serving table."""
+    lake = sandbox(spark, data_dir, "silver_games", "table_commits", "replication_state")
+    start = lake.checkpoints.last_snapshot_id(lake.silver.name, lake.serving.name)
+    with missing_commits_reported():
+        return rows_to_reload(lake.silver, start)
+    return lake.silver.read([])
+
+
 def replicate_incremental(
     spark: SparkSession, data_dir: str, from_snapshot: str = "", full_load: str = ""
 ) -> DataFrame:

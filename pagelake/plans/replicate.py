@@ -66,7 +66,7 @@ def choose_reload(
     return Reload("incremental" if changed else "nothing", latest_id, changed)
 
 
-def pending_rows(source: TrackedTable, start: int | None) -> DataFrame:
+def rows_to_reload(source: TrackedTable, start: int | None) -> DataFrame:
     """The rows that replicating from commit `start` would write."""
     return source.read(choose_reload(source, start).partitions)
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -34,15 +36,22 @@ def sandbox(spark: SparkSession, data_dir: str, *tables: str) -> Lake:
     return lake
 
 
+@contextmanager
+def missing_commits_reported() -> Iterator[None]:
+    """Log a source without commits as an error and go on, so that a trial still has a result."""
+    try:
+        yield
+    except NoCommitsError as error:
+        log.error("%s", error)
+
+
 def try_replication(
     source: TrackedTable, target: Table, checkpoints: CheckpointLog, **parameters
 ) -> dict[str, int]:
     """Replicate and return the rows written per day; a source without commits is only reported."""
-    try:
+    with missing_commits_reported():
         return replicate(source, target, checkpoints, **parameters).rows
-    except NoCommitsError as error:
-        log.error("%s", error)
-        return {}
+    return {}
 
 
 def _restore(spark: SparkSession, data_dir: str, lake: Lake, table: str) -> None:
