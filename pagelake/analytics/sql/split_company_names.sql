@@ -13,6 +13,7 @@ WITH RECURSIVE lists AS (
 ), ranked AS (
     SELECT *,
         CASE
+            WHEN n = 1 THEN NULL
             WHEN word = 'co.' AND lead(word) OVER (PARTITION BY names ORDER BY n) IN ('ltd', 'ltd.')
                 THEN 1
             WHEN word IN ('llc', 'llc.') THEN 2

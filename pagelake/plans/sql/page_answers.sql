@@ -10,9 +10,8 @@ WITH checked AS (
     WHERE attempt BETWEEN 1 AND 3 AND http_status < 400
 )
 SELECT source, dt, run_id, page, attempt, fetched_at, payload,
-    is_blank
-        OR try(json(payload)::VARCHAR IN ('{}', '[]', 'null', 'false', '""', '0', '0.0', '-0.0'))
-        AS is_end
+    json(CASE WHEN is_json THEN payload ELSE 'null' END)::VARCHAR
+        IN ('{}', '[]', 'null', 'false', '""', '0', '0.0', '-0.0') AS is_end
 FROM checked
 WHERE is_blank OR is_json
 QUALIFY row_number() OVER (PARTITION BY source, dt, run_id, page ORDER BY attempt) = 1

@@ -49,8 +49,10 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert (list(unexpected)[:3], list(missing)[:3]) == ([], [])
     order = [(name, "ascending") for name in exact]
     for name in inexact:
-        values, wanted = (table.sort_by(order)[name].to_pylist() for table in (actual, expected))
-        assert values == pytest.approx(wanted, rel=1e-9)
+        values, wanted = (table.sort_by(order)[name] for table in (actual, expected))
+        assert values.is_null() == wanted.is_null()
+        numbers = pytest.approx(wanted.drop_null().to_pylist(), rel=1e-9)
+        assert values.drop_null().to_pylist() == numbers
 
 
 def executed_plan(rows: DataFrame) -> str:
