@@ -26,8 +26,11 @@ from pagelake.schemas import TEXT, columns
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SPACE = r"[ \t\r\n]*+"
-_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_STRING_TAG = "s"
+
+# Once escaped backslashes and quotes are spelled as code points, every quote opens or closes a
+# string. A blank after each then starts every string with a blank, and changes nothing else.
+_STRING_TAG = " "
+_TAGGING = {"\\\\": r"\u005c", '\\"': r"\u0022", '"': f'"{_STRING_TAG}'}
 
 # The JSON values that hold nothing: {}, [], null, false, "" and zero.
 _EMPTY_VALUE = rf'\{{{_SPACE}\}}|\[{_SPACE}\]|null|false|""|-?0(\.0+)?([eE][+-]?[0-9]+)?'
@@ -89,8 +92,11 @@ def tagged_records(payload: Column) -> Column:
     Reading values as text drops the quotes that tell `"7"` from `7`, so every string, names
     included, is first given a leading tag.
     """
-    tagged = F.regexp_replace(payload, _STRING, f'"{_STRING_TAG}$1"')
-    return F.map_values(_read_page(tagged, MapType(TEXT, TEXT), lambda _page: F.lit(None)))
+    for plain, tagged in _TAGGING.items():
+        payload = F.replace(payload, F.lit(plain), F.lit(tagged))
+    all_fields = MapType(TEXT, TEXT)
+    page = _once(payload, lambda text: _read_page(text, all_fields, lambda _page: F.lit(None)))
+    return F.map_values(page)
 
 
 def field_name(tagged_name: Column) -> Column:
@@ -106,7 +112,7 @@ def json_type(tagged_value: Column) -> Column:
         .when(tagged_value.startswith("{"), "object")
         .when(tagged_value.startswith("["), "array")
         .when(tagged_value.isin("true", "false"), "boolean")
-        .when(tagged_value.rlike(r"^-?[0-9]+\z"), "integer")
+        .when(F.ltrim(tagged_value, F.lit("-0123456789")) == "", "integer")
         .otherwise("decimal")
     )
 
@@ -125,5 +131,9 @@ def _read_page(payload: Column, entry: DataType, if_damaged: Callable[[Column],
         sound = F.when(parsed["damage"].isNull(), page).otherwise(if_damaged(page))
         return F.when(sealed, sound)
 
-    # As a lambda variable the parse runs once, however often `unseal` names it.
-    return F.transform(F.array(F.from_json(envelope, schema, options)), unseal)[0]
+    return _once(F.from_json(envelope, schema, options), unseal)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often `use` names it."""
+    return F.transform(F.array(value), use)[0]
