@@ -36,7 +36,7 @@ def top_games(silver: DataFrame, places: int = 3) -> DataFrame:
     """
 
     def best(rows: DataFrame, group: str) -> DataFrame:
-        by_players = Window.partitionBy("day", group).orderBy(F.desc("ccu"), "appid")
+        by_players = Window.partitionBy(group, "day").orderBy(F.desc("ccu"), "appid")
         placed = rows.withColumn("place", F.row_number().over(by_players))
         return placed.where(F.col("place") <= places)
 

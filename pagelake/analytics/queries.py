@@ -36,8 +36,8 @@ def current_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each game's validity ranges from all days but the last, then merge the last day in."""
-    rows = dated_rows(_silver(spark, data_dir))
-    last_day = F.lit(rows.agg(F.max("day").cast("string")).first()[0])
+    rows = _silver(spark, data_dir)
+    last_day = F.lit(dated_rows(rows).agg(F.max("day").cast("string")).first()[0])
     history = VersionHistory(spark, scratch_folder(spark, "version-history"))
     history.extend(rows.where(F.col("dt") < last_day))
     history.extend(rows.where(F.col("dt") == last_day))
@@ -96,9 +96,12 @@ def split_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return companies.listed_companies(_silver(spark, data_dir, spread=True))
 
 
-def company_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the table of companies and the bridge from games to it, and return the former."""
-    folder = scratch_folder(spark, "company-dimension")
+def company_dimension(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
+    """Write the table of companies and the bridge from games to it, and return the former.
+
+    Both go into `folder`, which must be new; by default into scratch space.
+    """
+    folder = folder or scratch_folder(spark, "company-dimension")
     tables = companies.company_tables(_silver(spark, data_dir))
     dimension, _ = side_by_side(
         spark,

@@ -25,17 +25,17 @@ def daily_sketches(silver: DataFrame, columns: Sequence[str] = DISTINCT_COLUMNS)
     hashes = {name: F.when(F.isnotnull(name), F.xxhash64(name)) for name in columns}
     return (
         dated_rows(silver)
-        .groupBy("day")
+        .groupBy("dt")
         .agg(*[F.hll_sketch_agg(value, _SKETCH_BITS).alias(name) for name, value in hashes.items()])
-        .unpivot("day", list(columns), "column_name", "sketch")
+        .unpivot("dt", list(columns), "column_name", "sketch")
     )
 
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
     """Distinct counts per day, per week and overall, from `daily_sketches` alone."""
     periods = F.create_map(
-        *(F.lit("day"), F.col("day").cast("string")),
-        *(F.lit("week"), F.trunc("day", "week").cast("string")),
+        *(F.lit("day"), F.col("dt")),
+        *(F.lit("week"), F.trunc(F.col("dt").cast("date"), "week").cast("string")),
         *(F.lit("all"), F.lit("all")),
     )
     return (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from pagelake.operators.partitions import grouped_for_writing, partition_list
 from pagelake.operators.snapshots import dated_rows
 from pagelake.schemas import DATE, INT, LONG, TEXT, columns
 from pagelake.sources.parquet import ParquetTable
+from pagelake.sources.table import Table
 
 TRACKED = ["game_title", "developer", "publisher", "initialprice"]
 
@@ -38,6 +41,21 @@ class VersionHistory:
         """Every version. `valid_to` is exclusive, and null for a game's current version."""
         return self._table.read().drop("last_seen", "closed_on")
 
+    def update(self, silver: Table, days: Sequence[str]) -> None:
+        """Take in newly written days of the silver table.
+
+        Days later than all earlier ones `extend` the history. A backfilled or rewritten day can
+        split versions that are long closed, so then the history is built anew.
+        """
+        self._table.create(_STORED)
+        seen_until = self._table.read([_STILL_OPEN]).agg(F.max("last_seen")).scalar()
+        if dated_rows(silver.read(days)).where(F.col("day") <= seen_until).isEmpty():
+            self.extend(silver.read(days))
+        else:
+            every_partition = {_STILL_OPEN, *self._table.partitions(), *silver.partitions()}
+            versions = grouped_for_writing(_fold(_spans(silver.read())), column="closed_on")
+            self._table.replace(versions, sorted(every_partition))
+
     def extend(self, silver: DataFrame) -> None:
         """Merge in one or more days, closing and opening versions where values change.
 
@@ -45,21 +63,26 @@ class VersionHistory:
         repeated.
         """
         self._table.create(_STORED)
-        snapshots = dated_rows(silver)
-        days = partition_list(snapshots)
-        new_rows = snapshots.select(
-            "appid",
-            *TRACKED,
-            F.col("day").alias("valid_from"),
-            F.col("day").alias("last_seen"),
-            F.lit(1).alias("days_seen"),
-        )
-        spans = self._table.read([_STILL_OPEN]).unionByName(new_rows, allowMissingColumns=True)
+        days = partition_list(silver.where(F.col("dt") != _STILL_OPEN))
+        still_open = self._table.read([_STILL_OPEN])
+        spans = still_open.unionByName(_spans(silver), allowMissingColumns=True)
         # Versions that earlier merges closed on these days share partitions with the new ones.
         rewritten = _fold(spans).unionByName(self._table.read(days))
         self._table.overwrite(grouped_for_writing(rewritten, len(days) + 1, "closed_on"))
 
 
+def _spans(silver: DataFrame) -> DataFrame:
+    """Each dated row as a span of one day that is not yet part of a version."""
+    return dated_rows(silver).select(
+        "appid",
+        F.lit(None).cast(INT).alias("version"),
+        *TRACKED,
+        F.col("day").alias("valid_from"),
+        F.col("day").alias("last_seen"),
+        F.lit(1).alias("days_seen"),
+    )
+
+
 def _fold(spans: DataFrame) -> DataFrame:
     """Join up each game's open version, if any, and its new days wherever the values agree."""
     game = Window.partitionBy("appid")

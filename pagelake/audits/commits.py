@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagelake.operators.chains import chain_depths
-from pagelake.operators.changes import BY_TIME, History, current_checkpoints
+from pagelake.operators.changes import BY_TIME, CHECKPOINT_ORDER, History, current_checkpoints
 from pagelake.operators.latest import latest_per_key
+from pagelake.operators.skew import join_summary
 from pagelake.schemas import FILE_ADDED, FILE_DELETED
 
 
@@ -16,6 +17,28 @@ def latest_commits(commits: DataFrame) -> DataFrame:
     return latest_per_key(commits, ["table_name"], BY_TIME)
 
 
+def checkpoint_setbacks(commits: DataFrame, log: DataFrame) -> DataFrame:
+    """Compare each table's checkpoint with the furthest commit that its log has ever named.
+
+    A table is `set_back` if they differ: an operator replayed it, or a slow run overtook a newer
+    one. `resets` counts rows without an id, `unknown_ids` those that name no commit of the table.
+    """
+    named = log.distinct().withColumn("snapshot_id", F.col("last_snapshot_id"))
+    known = F.col("committed_at").isNotNull()
+    furthest = F.col("furthest_snapshot_id")
+    return (
+        join_summary(named, commits, ["table_name", "snapshot_id"], "left")
+        .groupBy("table_name")
+        .agg(
+            F.max(F.struct(*CHECKPOINT_ORDER))["last_snapshot_id"].alias("last_snapshot_id"),
+            F.max(F.when(known, F.struct(*BY_TIME)))["snapshot_id"].alias("furthest_snapshot_id"),
+            F.count_if(F.isnull("snapshot_id")).alias("resets"),
+            F.count_if(F.isnotnull("snapshot_id") & ~known).alias("unknown_ids"),
+        )
+        .withColumn("set_back", furthest.isNotNull() & ~F.equal_null(furthest, "last_snapshot_id"))
+    )
+
+
 def partition_write_history(history: History) -> DataFrame:
     """How often each day of each table was written, and the files and bytes it holds now.
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagelake.functions.digests import row_digest
 from pagelake.functions.landing_names import day_of, is_hidden, page_name, page_number, source_of
+from pagelake.operators.latest import latest_per_key
 from pagelake.operators.skew import join_summary, running_before
 
 _FOLDER = ["source", "dt"]
@@ -38,6 +40,32 @@ def check_names(files: DataFrame) -> DataFrame:
     )
 
 
+def ingest_backlog(files: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Count per source and day what ingesting the landed pages would change in the bronze table.
+
+    A page is `new`, `changed` since it was last ingested, or `unchanged`. A `vanished` file is
+    only in bronze, and would be lost with the rest of its day. Contents are compared by digest.
+    """
+    file = [*_FOLDER, "source_file"]
+    digest = F.struct(*row_digest(["payload"]))
+    landed = (
+        check_names(files)
+        .where(F.col("page").isNotNull())
+        .select(*_FOLDER, F.col("object_name").alias("source_file"), digest.alias("landed"))
+    )
+    ingested = latest_per_key(bronze.withColumn("ingested", digest), file, ["ingestion_timestamp"])
+    return (
+        landed.join(ingested.select(*file, "ingested"), file, "full")
+        .groupBy(*_FOLDER)
+        .agg(
+            F.count_if(F.isnull("ingested")).alias("new_files"),
+            F.count_if(F.col("landed") != F.col("ingested")).alias("changed_files"),
+            F.count_if(F.col("landed") == F.col("ingested")).alias("unchanged_files"),
+            F.count_if(F.isnull("landed")).alias("vanished_files"),
+        )
+    )
+
+
 def gaps_and_stale_pages(files: DataFrame) -> DataFrame:
     """Count the missing, doubled and stale pages of each source and day.
 

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagelake.audits import commits, landing, pages, tables
+from pagelake.audits import commits, fetching, landing, pages, tables
 from pagelake.operators import backlog, changes
 from pagelake.schemas import GAMES
 from pagelake.session import scratch_folder
-from pagelake.sources.export import read_export, read_history
+from pagelake.sources.export import ExportedTable, read_export, read_history
 from pagelake.sources.parquet import ParquetTable
 
 
+def fetch_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests of each fetch run that broke the feed's rate limit or its retry rules."""
+    return fetching.pacing(read_export(spark, data_dir, "api_responses"))
+
+
 def landing_name_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every landed file's name, and the name that each page should have."""
     checked = landing.check_names(read_export(spark, data_dir, "landing_files"))
@@ -23,6 +28,12 @@ def landing_gaps_and_stale_pages(spark: SparkSession, data_dir: str) -> DataFram
     return landing.gaps_and_stale_pages(read_export(spark, data_dir, "landing_files"))
 
 
+def ingest_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed pages that bronze lacks or holds in an older form, per source and day."""
+    files = read_export(spark, data_dir, "landing_files")
+    return landing.ingest_backlog(files, read_export(spark, data_dir, "bronze_pages"))
+
+
 def page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the bronze pages that give no records aside in a table, and list them with a reason."""
     quarantine = ParquetTable(spark, scratch_folder(spark, "page-quarantine"))
@@ -45,6 +56,12 @@ def staging_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.reconcile_staging(read_export(spark, data_dir, "bronze_pages", spread=True))
 
 
+def staging_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What staging the bronze days would add to, remove from and change in the silver table."""
+    bronze = ExportedTable(spark, data_dir, "bronze_pages", spread=True)
+    return tables.staging_preview(bronze, ExportedTable(spark, data_dir, "silver_games"))
+
+
 def partition_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day with its row count in the bronze, silver and serving table."""
     stages = {"bronze": "bronze_pages", "silver": "silver_games", "serving": "serving_games"}
@@ -55,9 +72,8 @@ def partition_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily profile of every record column of the catalogue, in which a bad load stands out."""
-    record_columns = [GAMES.column_of(name) for name in GAMES.record.names]
     silver = read_export(spark, data_dir, "silver_games", spread=True)
-    return tables.column_profile(silver, record_columns)
+    return tables.column_profile(silver, GAMES.record_columns)
 
 
 def serving_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +87,12 @@ def current_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.current_checkpoints(_checkpoint_log(spark, data_dir))
 
 
+def checkpoint_setbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables whose checkpoint was reset or has fallen behind an earlier one."""
+    table_commits = read_export(spark, data_dir, "table_commits")
+    return commits.checkpoint_setbacks(table_commits, _checkpoint_log(spark, data_dir))
+
+
 def latest_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last commit of each table, which its next replication will record as its checkpoint."""
     return commits.latest_commits(read_export(spark, data_dir, "table_commits"))

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from pagelake.functions.digests import row_digest
+from pagelake.operators.records import staged_rows
+from pagelake.schemas import GAMES, Dataset
+from pagelake.sources.table import Table
 
 
 def row_counts_by_day(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -83,3 +86,26 @@ def serving_drift(source: DataFrame, serving: DataFrame, keys: Sequence[str]) ->
         )
         .withColumn("in_sync", F.greatest(*faults) == 0)
     )
+
+
+def staging_preview(bronze: Table, silver: Table, dataset: Dataset = GAMES) -> DataFrame:
+    """A dry run of staging: per day it would replace, the rows it would add, remove and change.
+
+    A day is replaced as a whole, so a short refetch silently removes games. Lineage is ignored.
+    """
+    compared = ["dt", *dataset.record_columns]
+    staged = staged_rows(bronze.read(), dataset).select(*compared)
+    stored = silver.read(bronze.partitions()).select(*compared)
+    names = {
+        "serving_rows": "stored_rows",
+        "source_rows": "staged_rows",
+        "missing_keys": "added_rows",
+        "extra_keys": "removed_rows",
+        "changed_keys": "changed_rows",
+    }
+    return (
+        serving_drift(staged, stored, [dataset.column_of(key) for key in dataset.keys])
+        .withColumnsRenamed(names)
+        .where(F.col("staged_rows") > 0)
+        .select("dt", *names.values())
+    )

@@ -8,11 +8,9 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space; lists also treat the separator controls U+001C to U+001F as such.
-_UNICODE_SPACE = r"\p{IsWhite_Space}"
-_LIST_SPACE = rf"{_UNICODE_SPACE}\x1c-\x1f"
-_SPACES = rf"[{_LIST_SPACE}]*+"
-_TRIMMED_PART = rf"[^,{_LIST_SPACE}](?:[^,]*[^,{_LIST_SPACE}])?"
+# What pads a name in a list: Unicode white space and the separator controls U+001C to U+001F.
+_PADDING = "".join(filter(str.isspace, map(chr, range(0x3001))))
+_SPACES = r"[\p{IsWhite_Space}\x1c-\x1f]*+"
 
 # Lower-case legal suffixes that stay with the name before their comma, in order of precedence.
 LEGAL_SUFFIXES = (
@@ -43,18 +41,18 @@ def split_companies(names: Column, suffixes: Sequence[str] = LEGAL_SUFFIXES) ->
     def claim(text: Column, suffix: str) -> Column:
         return F.regexp_replace(text, rf",{_SPACES}(?=(?:{suffix}){_SPACES}(?![^,]))", _INNER_COMMA)
 
+    def name(part: Column) -> Column:
+        return F.btrim(F.replace(part, F.lit(_INNER_COMMA), F.lit(", ")), F.lit(_PADDING))
+
     # Precedence shows only where suffixes follow each other; other lists take one pass, or none.
     any_suffix = "|".join(suffixes)
-    stacked = rf"(?:,{_SPACES}(?:{any_suffix}){_SPACES}){{2}}"
+    stacked = rf",{_SPACES}(?:{any_suffix}){_SPACES}" * 2
     marked = (
         F.when(~names.contains(","), names)
         .when(names.rlike(stacked), reduce(claim, suffixes, names))
         .otherwise(claim(names, any_suffix))
     )
-    parts = F.regexp_extract_all(F.coalesce(marked, F.lit("")), F.lit(_TRIMMED_PART), 0)
-    return F.transform(
-        parts, lambda part: F.rtrim(F.replace(part, F.lit(_INNER_COMMA), F.lit(", ")))
-    )
+    return F.array_remove(F.transform(F.split(F.coalesce(marked, F.lit("")), ","), name), "")
 
 
 def distinct_companies(*lists: str) -> Column:
@@ -64,6 +62,6 @@ def distinct_companies(*lists: str) -> Column:
 
 def company_match_key(name: Column) -> Column:
     """A name without the case, spacing and closing legal suffixes that its spellings differ in."""
-    words = F.trim(F.regexp_replace(F.lower(name), rf"[,{_UNICODE_SPACE}]+", " "))
+    words = F.trim(F.regexp_replace(F.lower(name), r"[,\p{IsWhite_Space}]+", " "))
     dotted = "|".join(r"\.*".join(word) for word in _SUFFIX_WORDS)
     return F.regexp_replace(words, rf"(?: \.*(?:{dotted})\.*(?![^ ]))++\z", "")

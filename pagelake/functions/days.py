@@ -12,7 +12,16 @@ _SECONDS_PER_DAY = 86_400
 
 def calendar_date(day: Column) -> Column:
     """The date that a logical day names, or null unless it is a real `yyyy-MM-dd` date."""
-    return F.when(day.rlike(r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), day.try_cast("date"))
+    # The cast alone would also take `2026-3-7`, `2026-03-7T` and the year 0000. This runs on every
+    # row of most reports, and is several times faster than a regular expression.
+    has_shape = (
+        (F.octet_length(day) == 10)
+        & (F.substring(day, 5, 1) == "-")
+        & (F.substring(day, 8, 1) == "-")
+        & F.substring(day, 10, 1).between("0", "9")
+        & (day >= "0001")
+    )
+    return F.when(has_shape, day.try_cast("date"))
 
 
 def run_time(at: datetime | None = None) -> Column:

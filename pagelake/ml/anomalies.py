@@ -1,8 +1,9 @@
-"""Flag snapshot rows that do not fit their game's other days.
+"""Flag snapshot rows that do not fit their game's earlier days.
 
-A value is expected to lie near the median of the same game's neighbouring snapshots. How near is
-learned from the whole catalogue, separately for each metric, weekday and size of game: small
-games jump about far more than large ones, and weekends are busier.
+A value is expected to lie near the median of the game's last three snapshots, so a day can be
+scored as soon as it is staged, and one wild day does not taint the next. How near is learned from
+the whole catalogue, separately for each metric, weekday and size of game: small games jump about
+far more than large ones, and weekends are busier.
 """
 
 from __future__ import annotations
@@ -16,9 +17,8 @@ METRICS = ("ccu", "positive", "negative", "average_forever")
 THRESHOLD = 6.0
 HIGHEST_SCORE = 100.0
 
-_CONTEXT = ["metric", "weekday", "size"]
-_NEIGHBOURS_PER_SIDE = 3
 _OVERFLOWED = 2**31 - 1
+_GAP_STEP = 0.01
 # From the 5th to the 95th percentile of a normal distribution, in standard deviations.
 _CENTRAL_RANGE = 3.29
 _LEAST_EXAMPLES = 40
@@ -26,73 +26,94 @@ _LEAST_SPREAD = 0.05
 _SPREAD_IF_UNLEARNED = 0.3
 
 
-def deviations(silver: DataFrame) -> DataFrame:
-    """One row per dated row and metric: its `value`, the `expected` one and their log `gap`."""
-    nearby = game_series().rowsBetween(-_NEIGHBOURS_PER_SIDE, _NEIGHBOURS_PER_SIDE)
+def with_expectations(silver: DataFrame) -> DataFrame:
+    """The metrics of each dated row, and for each of them an `expected_<metric>`."""
 
-    def comparison(metric: str) -> Column:
-        around = F.collect_list(_possible(F.col(metric))).over(nearby)
-        return F.struct(F.col(metric).alias("value"), around.alias("around")).alias(metric)
+    def expected(metric: str) -> Column:
+        a, b, c = (F.col(f"{metric}_{back}") for back in (1, 2, 3))
+        return F.greatest(F.least(a, b), F.least(F.greatest(a, b), c)).alias(f"expected_{metric}")
 
-    around = F.col("comparison.around")
-    median = F.get(F.sort_array(around), F.shiftright(F.size(around), 1))
-    return (
-        dated_rows(silver)
-        .select("appid", "day", *map(comparison, METRICS))
-        .unpivot(["appid", "day"], list(METRICS), "metric", "comparison")
-        .select("appid", "day", "metric", "comparison.value", median.alias("expected"))
-        .withColumns(
-            {
-                "gap": F.log1p(_possible(F.col("value"))) - F.log1p("expected"),
-                "weekday": F.weekday("day"),
-                "size": F.floor(F.log1p("expected")),
-            }
-        )
-    )
+    past = {
+        f"{metric}_{back}": F.lag(_possible(metric), back).over(game_series())
+        for metric in METRICS
+        for back in (1, 2, 3)
+    }
+    rows = dated_rows(silver).withColumns(past)
+    return rows.select("appid", "day", *METRICS, *map(expected, METRICS))
 
 
-def learn_norms(gaps: DataFrame) -> DataFrame:
-    """The `usual_gap` and `spread` of `deviations` in each context that has enough examples.
+def learn_norms(rows: DataFrame) -> DataFrame:
+    """The `usual_gap` from the expected value, and its `spread`, by metric, weekday and size.
 
-    Both come from percentiles, so the outliers being looked for do not distort them. There are
-    7 weekdays and 22 sizes per metric, which bounds the result.
+    Both come from percentiles, so the outliers being looked for do not distort them. Those are
+    read from a histogram of bounded size. The result has at most 7 weekdays and 22 sizes per metric.
     """
-    low, middle, high = (F.col("percentiles")[index] for index in range(3))
+    observations = [
+        F.struct(_size(metric).alias("size"), F.rint(_gap(metric) / _GAP_STEP).alias("step"))
+        for metric in METRICS
+    ]
+    low, middle, high = (F.col("steps")[index] * _GAP_STEP for index in range(3))
     return (
-        gaps.groupBy(*_CONTEXT)
+        rows.select(F.weekday("day").alias("weekday"), F.posexplode(F.array(*observations)))
+        .groupBy("pos", "weekday", "col.size", "col.step")
+        .count()
+        .where(F.col("step").isNotNull())
+        .groupBy(F.lit(list(METRICS))[F.col("pos")].alias("metric"), "weekday", "size")
         .agg(
-            F.percentile_approx("gap", [0.05, 0.5, 0.95], 500).alias("percentiles"),
-            F.count("gap").alias("examples"),
+            F.percentile("step", [0.05, 0.5, 0.95], F.col("count")).alias("steps"),
+            F.sum("count").alias("examples"),
         )
         .where(F.col("examples") >= _LEAST_EXAMPLES)
-        .select(
-            *_CONTEXT, middle.alias("usual_gap"), ((high - low) / _CENTRAL_RANGE).alias("spread")
-        )
+        .withColumns({"usual_gap": middle, "spread": (high - low) / _CENTRAL_RANGE})
+        .drop("steps")
     )
 
 
-def score_rows(gaps: DataFrame, norms: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def score_rows(rows: DataFrame, norms: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Each row's most unusual metric, with a `score` in standard deviations and a flag.
 
-    A count that is negative or has overflowed gets the highest score outright.
+    A count that is negative or has overflowed gets the highest score outright; one that is
+    missing, or has no past to be compared with, gets 0.
     """
+    for metric in METRICS:
+        norm = F.col(f"norm_{metric}")
+        applies = (norm["weekday"] == F.weekday("day")) & (norm["size"] == _size(metric))
+        own = norms.where(F.col("metric") == metric).select(F.struct("*").alias(f"norm_{metric}"))
+        rows = rows.join(F.broadcast(own), applies, "left")
+    worst = F.greatest(*map(_finding, METRICS)).alias("worst")
+    return (
+        rows.select(F.col("day").cast("string").alias("dt"), "appid", worst)
+        .select("dt", "appid", "worst.*")
+        .withColumn("flagged", F.col("score") >= threshold)
+    )
+
+
+def _finding(metric: str) -> Column:
+    value, expected, norm = F.col(metric), F.col(f"expected_{metric}"), F.col(f"norm_{metric}")
     # A count cannot move by less than one, which for a small count is a large step.
-    one_step = F.log1p(1 / (F.col("expected") + 1.0))
-    learned = F.coalesce("spread", F.lit(_SPREAD_IF_UNLEARNED))
+    one_step = F.log(1 + 1 / (expected + 1.0))
+    learned = F.coalesce(norm["spread"], F.lit(_SPREAD_IF_UNLEARNED))
     spread = F.greatest(learned, one_step, F.lit(_LEAST_SPREAD))
-    surprise = F.abs(F.col("gap") - F.coalesce("usual_gap", F.lit(0.0))) / spread
-    impossible = F.col("value").isNotNull() & _possible(F.col("value")).isNull()
-    score = F.when(impossible, HIGHEST_SCORE).otherwise(
+    surprise = F.abs(_gap(metric) - F.coalesce(norm["usual_gap"], F.lit(0.0))) / spread
+    score = F.when(value.isNotNull() & _possible(metric).isNull(), HIGHEST_SCORE).otherwise(
         F.least(F.coalesce(surprise, F.lit(0.0)), F.lit(HIGHEST_SCORE))
     )
-    return (
-        gaps.join(F.broadcast(norms), _CONTEXT, "left")
-        .groupBy("day", "appid")
-        .agg(F.max(F.struct(score.alias("score"), "metric", "value", "expected")).alias("worst"))
-        .select(F.col("day").cast("string").alias("dt"), "appid", "worst.*")
-        .withColumn("flagged", F.col("score") >= threshold)
+    return F.struct(
+        score.alias("score"),
+        F.lit(metric).alias("metric"),
+        value.alias("value"),
+        expected.alias("expected"),
     )
 
 
-def _possible(count: Column) -> Column:
+def _possible(metric: str) -> Column:
+    count = F.col(metric)
     return F.when((count >= 0) & (count < _OVERFLOWED), count)
+
+
+def _gap(metric: str) -> Column:
+    return F.log((_possible(metric) + 1.0) / (F.col(f"expected_{metric}") + 1.0))
+
+
+def _size(metric: str) -> Column:
+    return F.floor(F.log(F.col(f"expected_{metric}") + 1.0))

@@ -1,12 +1,15 @@
-"""Learn a game's owner band from its reviews, playtime and players."""
+"""Learn a game's owner band from its reviews, playtime and players.
+
+The model is naive Bayes on each count's order of magnitude. Training it is a single aggregation of
+whole numbers, so it needs no iterations and gives the same model however the rows are partitioned.
+"""
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StringIndexer
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizerModel, StringIndexer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagelake.functions.numbers import valid_count
@@ -22,17 +25,17 @@ COUNTS = (
     "ccu",
 )
 
+# A magnitude is the number of binary digits of one more than the count, or 0 if it is unknown.
+_MAGNITUDES = range(33)
+
 
 def train_band_model(games: DataFrame, label: str) -> PipelineModel | None:
-    """Fit a multinomial logistic regression to the games that have a `label`, if there are any."""
-    labelled = _with_features(games.where(F.col(label).isNotNull()))
+    """Fit the model to the games that have a `label`, if there are any."""
+    labelled = games.where(F.col(label).isNotNull())
     if labelled.isEmpty():
         return None
-    stages = [
-        StringIndexer(inputCol=label, outputCol="label"),
-        LogisticRegression(family="multinomial", regParam=1e-4, maxIter=25),
-    ]
-    return Pipeline(stages=stages).fit(labelled)
+    stages = [StringIndexer(inputCol=label, outputCol="label"), NaiveBayes(smoothing=0.5)]
+    return Pipeline(stages=stages).fit(_with_features(labelled))
 
 
 def predict_bands(model: PipelineModel, games: DataFrame) -> DataFrame:
@@ -44,8 +47,12 @@ def predict_bands(model: PipelineModel, games: DataFrame) -> DataFrame:
 
 
 def _with_features(games: DataFrame) -> DataFrame:
-    """Counts have long tails, so each gives its logarithm, and a flag for being unknown."""
-    sizes = [F.log1p(valid_count(F.col(name))) for name in COUNTS]
-    features = [F.coalesce(size, F.lit(0.0)) for size in sizes]
-    unknown = [size.isNull().cast("double") for size in sizes]
-    return games.withColumn("features", array_to_vector(F.array(*features, *unknown)))
+    """Describe each game by one trait per count, such as `ccu:7`, and encode those as a vector."""
+
+    def trait(name: str) -> Column:
+        magnitude = F.length(F.bin(valid_count(F.col(name)).cast("long") + 1))
+        return F.concat_ws(":", F.lit(name), F.coalesce(magnitude, F.lit(0)))
+
+    known = [f"{name}:{magnitude}" for name in COUNTS for magnitude in _MAGNITUDES]
+    encoder = CountVectorizerModel.from_vocabulary(known, inputCol="traits", outputCol="features")
+    return encoder.transform(games.withColumn("traits", F.array(*map(trait, COUNTS))))

@@ -1,4 +1,7 @@
-"""Train and apply each model on an export. Every function takes a session and its folder."""
+"""Train and apply each model on an export. Every function takes a session and its folder.
+
+What a function learns is stored in `folder`, which must be new; by default in scratch space.
+"""
 
 from __future__ import annotations
 
@@ -19,7 +22,7 @@ log = logging.getLogger(__name__)
 HOLD_OUT_EVERY = 5
 
 
-def owner_band_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def owner_band_classifier(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Predict every game's owner band with a saved model that never saw the held-out games."""
     games = materialize(
         latest_rows(read_export(spark, data_dir, "silver_games")).select(
@@ -33,8 +36,9 @@ def owner_band_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     if model is None:
         scored = games.withColumn("predicted_band", F.lit(None).cast("string"))
     else:
-        folder = scratch_folder(spark, "band-model")
+        folder = folder or scratch_folder(spark, "band-model")
         model.save(folder)
+        log.info("Saved the owner band model to %s", folder)
         scored = bands.predict_bands(PipelineModel.load(folder), games)
     return scored.drop(*bands.COUNTS)
 
@@ -47,17 +51,19 @@ def player_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest
 
 
-def game_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def game_segments(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Cluster games into eight segments, and write a table of their centres and sizes."""
     segmented = segments.segment_games(read_export(spark, data_dir, "silver_games"))
-    folder = scratch_folder(spark, "segment-centres")
+    folder = folder or scratch_folder(spark, "segment-centres")
     segments.segment_centres(segmented).write.parquet(folder)
     log.info("Wrote the segments' centres and sizes to %s", folder)
     return segmented
 
 
-def snapshot_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_anomaly_scores(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Learn and store what a normal day looks like, then score every snapshot row against it."""
-    gaps = anomalies.deviations(read_export(spark, data_dir, "silver_games"))
-    norms = write_and_read(anomalies.learn_norms(gaps), scratch_folder(spark, "daily-norms"))
-    return anomalies.score_rows(gaps, norms)
+    rows = anomalies.with_expectations(read_export(spark, data_dir, "silver_games"))
+    folder = folder or scratch_folder(spark, "daily-norms")
+    norms = write_and_read(anomalies.learn_norms(rows), folder)
+    log.info("Wrote the norms of a game's day to %s", folder)
+    return anomalies.score_rows(rows, norms)

@@ -1,4 +1,4 @@
-"""Work out from logged responses how far each fetch run got.
+"""Work out from logged responses how far each fetch run got, and what it should ask for next.
 
 A run asks for pages 0, 1, 2, ... of one source and day. A page's answer is its first successful
 attempt. The run stops at the first page whose answer is an end marker or that has none.
@@ -6,16 +6,37 @@ attempt. The run stops at the first page whose answer is an end marker or that h
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagelake.functions.json_pages import is_empty_json, is_json
+from pagelake.operators.latest import latest_per_key
 from pagelake.operators.skew import join_summary
 
 RUN = ["source", "dt", "run_id"]
 ATTEMPT = [*RUN, "page", "attempt"]
 MAX_ATTEMPTS = 3
 FIRST_ERROR_STATUS = 400
+THROTTLED = 429
+
+
+@dataclass(frozen=True)
+class Pace:
+    """The seconds that a feed wants between two pages, and before the first retry of a page."""
+
+    between_pages: int = 60
+    before_retry: int = 2
+
+    def seconds_before(self, attempt: Column) -> Column:
+        """The wait before an attempt within the limit. It doubles with each retry."""
+        backoff = self.before_retry * F.pow(F.lit(2), attempt - 2)
+        wait = F.when(attempt == 1, self.between_pages)
+        return wait.when(attempt.between(2, MAX_ATTEMPTS), backoff).cast("int")
+
+
+FEED_PACE = Pace()
 
 
 def check_attempts(responses: DataFrame) -> DataFrame:
@@ -25,9 +46,7 @@ def check_attempts(responses: DataFrame) -> DataFrame:
     attempt succeeds if it is within the limit, has no error status, and its body is JSON or absent.
     """
     payload = F.col("payload")
-    delivered = F.col("attempt").between(1, MAX_ATTEMPTS) & (
-        F.col("http_status") < FIRST_ERROR_STATUS
-    )
+    delivered = _within_limit() & (F.col("http_status") < FIRST_ERROR_STATUS)
     ends_run = payload.isNull() | (payload == "") | is_empty_json(payload)
     return responses.select(
         *ATTEMPT,
@@ -37,95 +56,103 @@ def check_attempts(responses: DataFrame) -> DataFrame:
     )
 
 
-def page_progress(attempts: DataFrame) -> DataFrame:
-    """One row per requested page of `check_attempts`, with its `answer` and its run's `stop`.
+def run_stops(attempts: DataFrame) -> DataFrame:
+    """One row per run of `check_attempts`: its `outcome`, `pages_landed` and `next_attempt`.
+
+    A run is `complete` if it reached its end marker, `failed` if its next page was asked for in
+    vain, and `cut_off` if that page was never asked for. `next_attempt` is the first one that this
+    page has left, if any.
 
-    `accepted` marks the pages from 0 up to the stop. Repeated attempts count once.
+    The first page without data is page 0 or follows a page with data. Naming those as candidates
+    finds it by aggregation alone, without sorting a whole run in one task.
     """
-    attempt = F.col("attempt")
-    answer = F.struct("attempt", "has_data", "fetched_at", "payload_bytes")
+    page, attempt, has_data = F.col("page").cast("long"), F.col("attempt"), F.col("has_data")
+    is_own = (F.col("candidate") == page) & _within_limit()
+    numbers = range(1, MAX_ATTEMPTS + 1)
+    candidates = F.array(F.lit(0), page, F.when(has_data, page + 1))
     pages = (
-        attempts.distinct()
-        .groupBy(*RUN, "page")
+        attempts.withColumn("candidate", F.explode(candidates))
+        .where(F.col("candidate") >= 0)
+        .groupBy(*RUN, "candidate")
         .agg(
-            F.min(F.when(F.col("has_data").isNotNull(), answer)).alias("answer"),
-            F.count("*").alias("attempts"),
-            F.count_if(attempt > 1).alias("retries"),
-            (F.count_if(attempt.between(1, MAX_ATTEMPTS)) == MAX_ATTEMPTS).alias("exhausted"),
-            F.min("fetched_at").alias("started_at"),
-            F.max("fetched_at").alias("ended_at"),
+            F.min_by(has_data, F.when(is_own & has_data.isNotNull(), attempt)).alias("has_data"),
+            F.bool_or(F.col("candidate") == page).alias("requested"),
+            *[F.bool_or(is_own & (attempt == n)).alias(f"tried_{n}") for n in numbers],
         )
     )
-    accepted = (F.col("page") >= 0) & (F.col("page") < F.col("stop.page"))
-    return join_summary(pages, _stops(pages), RUN).withColumn("accepted", accepted)
+    outcome = F.when(~has_data, "complete").when(F.col("requested"), "failed").otherwise("cut_off")
+    stop = F.struct(
+        F.col("candidate").alias("pages_landed"),
+        outcome.alias("outcome"),
+        F.coalesce(*[F.when(~F.col(f"tried_{n}"), n) for n in numbers]).alias("next_attempt"),
+    )
+    return (
+        pages.where(~has_data.eqNullSafe(True))
+        .groupBy(*RUN)
+        .agg(F.min(stop).alias("stop"))
+        .select(*RUN, "stop.outcome", "stop.pages_landed", "stop.next_attempt")
+    )
 
 
-def accepted_answers(progress: DataFrame) -> DataFrame:
-    """The attempt that answered each accepted page of `page_progress`."""
-    return progress.where("accepted").select(
-        *RUN, "page", "answer.attempt", "answer.fetched_at", "answer.payload_bytes"
+def run_outcomes(attempts: DataFrame) -> DataFrame:
+    """One row per run: how it ended, its attempts, and those `ignored` for lying past its stop."""
+    once_each = attempts.distinct()
+    return (
+        join_summary(once_each, run_stops(once_each), RUN)
+        .groupBy(*RUN, "outcome", "pages_landed")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if(F.col("attempt") > 1).alias("retries"),
+            F.count_if(F.col("page") > F.col("pages_landed")).alias("ignored"),
+            F.min("fetched_at").alias("started_at"),
+            F.max("fetched_at").alias("ended_at"),
+        )
     )
 
 
-def run_outcomes(progress: DataFrame) -> DataFrame:
-    """One row per run of `page_progress`, telling how it ended.
-
-    A run is `complete` if it reached its end marker, `failed` if its next page was asked for in
-    vain, and `cut_off` if that page was never asked for.
-    """
-    outcome = (
-        F.when(F.col("stop.ended"), "complete")
-        .when(F.col("stop.requested"), "failed")
-        .otherwise("cut_off")
-    )
-    beyond_stop = F.col("page") > F.col("stop.page")
-    return progress.groupBy(
-        *RUN, outcome.alias("outcome"), F.col("stop.page").alias("pages_landed")
-    ).agg(
-        F.sum("attempts").alias("attempts"),
-        F.sum("retries").alias("retries"),
-        F.sum(F.when(beyond_stop, F.col("attempts")).otherwise(0)).alias("ignored"),
-        F.min("started_at").alias("started_at"),
-        F.max("ended_at").alias("ended_at"),
+def accepted_answers(attempts: DataFrame, runs: DataFrame) -> DataFrame:
+    """The attempt that answered each page, up to the `pages_landed` that `runs` gives its run."""
+    page = F.col("page")
+    delivered = (
+        join_summary(attempts.where("has_data"), runs.select(*RUN, "pages_landed"), RUN)
+        .where((page >= 0) & (page < F.col("pages_landed")))
+        .withColumn("earliness", -F.col("attempt"))
     )
+    answers = latest_per_key(delivered, ["page", *RUN], ["earliness"])
+    return answers.select(*ATTEMPT, "fetched_at", "payload_bytes")
 
 
-def run_status(progress: DataFrame) -> DataFrame:
-    """One row per run of `page_progress`, for runs whose responses may still be coming in.
+def run_status(attempts: DataFrame) -> DataFrame:
+    """One row per run whose responses may still be coming in, with the pages and bytes it has.
 
     A run has `failed` only once its next page has used up all attempts; until then it is `waiting`.
     """
     status = (
-        F.when(F.col("stop.ended"), "complete")
-        .when(F.col("stop.exhausted"), "failed")
+        F.when(F.col("outcome") == "complete", "complete")
+        .when(F.col("next_attempt").isNull(), "failed")
         .otherwise("waiting")
     )
-    ready_bytes = F.when(F.col("accepted"), F.col("answer.payload_bytes")).otherwise(0)
-    return progress.groupBy(
-        *RUN, status.alias("status"), F.col("stop.page").alias("pages_ready")
-    ).agg(F.sum(ready_bytes).alias("bytes_ready"))
-
+    answered = F.when(F.col("has_data"), F.col("attempt"))
+    pages = attempts.groupBy(*RUN, "page").agg(F.min_by("payload_bytes", answered).alias("bytes"))
+    is_ready = F.col("page").between(0, F.col("pages_landed") - 1)
+    return (
+        join_summary(pages, run_stops(attempts), RUN)
+        .groupBy(*RUN, status.alias("status"), F.col("pages_landed").alias("pages_ready"))
+        .agg(F.sum(F.when(is_ready, F.col("bytes")).otherwise(0)).alias("bytes_ready"))
+    )
 
-def _stops(pages: DataFrame) -> DataFrame:
-    """Each run's first page without data.
 
-    That is page 0 or the successor of a requested page, so naming those as candidates finds it by
-    aggregation alone, without sorting a whole run in one task.
-    """
-    page = F.col("page").cast("long")
-    itself = F.col("candidate") == page
-    has_data = F.col("answer.has_data")
-    stop = F.struct(F.col("candidate").alias("page"), "ended", "requested", "exhausted")
+def next_requests(attempts: DataFrame, pace: Pace = FEED_PACE) -> DataFrame:
+    """The `page` and `attempt` that each waiting run should ask for, `not_before` a certain time."""
+    wait = pace.seconds_before(F.col("attempt"))
     return (
-        pages.withColumn("candidate", F.explode(F.array(F.lit(0), page, page + 1)))
-        .groupBy(*RUN, "candidate")
-        .agg(
-            F.bool_or(itself & has_data.eqNullSafe(True)).alias("has_data"),
-            F.bool_or(itself & has_data.eqNullSafe(False)).alias("ended"),
-            F.bool_or(itself).alias("requested"),
-            F.bool_or(itself & F.col("exhausted")).alias("exhausted"),
-        )
-        .where((F.col("candidate") >= 0) & ~F.col("has_data"))
-        .groupBy(*RUN)
-        .agg(F.min(stop).alias("stop"))
+        run_stops(attempts)
+        .where((F.col("outcome") != "complete") & F.col("next_attempt").isNotNull())
+        .join(attempts.groupBy(*RUN).agg(F.max("fetched_at").alias("ended_at")), RUN)
+        .withColumns({"page": F.col("pages_landed").cast("int"), "attempt": F.col("next_attempt")})
+        .select(*ATTEMPT, F.timestamp_add("SECOND", wait, "ended_at").alias("not_before"))
     )
+
+
+def _within_limit() -> Column:
+    return F.col("attempt").between(1, MAX_ATTEMPTS)

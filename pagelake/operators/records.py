@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pagelake.functions.json_pages import page_records
+from pagelake.functions.json_pages import page_fault, page_records
 from pagelake.operators.latest import latest_per_key
 from pagelake.schemas import GAMES, Dataset
 
@@ -36,20 +36,31 @@ def project(rows: DataFrame, columns: Sequence[str], renames: Mapping[str, str])
     return rows.withColumnsRenamed(dict(renames)).select(*columns)
 
 
-def parse_pages(pages: DataFrame, record: StructType, keep: Sequence[str]) -> DataFrame:
-    """One row per record of every page: the `keep` columns, its place in the page, its fields."""
-    return flatten(explode_entries(pages, page_records(F.col("payload"), record), keep), "record")
+def parse_pages(
+    pages: DataFrame, record: StructType, keep: Sequence[str], strict: bool = False
+) -> DataFrame:
+    """One row per record of every page: the `keep` columns, its place in the page, its fields.
 
+    A payload that is no page gives no rows, or with `strict` fails the query and names its file.
+    """
+    payload = F.col("payload")
+    entries = page_records(payload, record)
+    if strict:
+        complaint = F.format_string("%s is no page: %s", "source_file", page_fault(payload))
+        entries = F.coalesce(entries, F.raise_error(complaint))
+    return flatten(explode_entries(pages, entries, keep), "record")
 
-def candidate_rows(pages: DataFrame, dataset: Dataset = GAMES) -> DataFrame:
+
+def candidate_rows(pages: DataFrame, dataset: Dataset = GAMES, strict: bool = False) -> DataFrame:
     """Every record of bronze pages in its silver form, followed by its precedence columns."""
     lineage = ["dt", "run_id", "ingestion_timestamp", "page", "source_file"]
-    records = lowercase(parse_pages(pages, dataset.record, lineage), dataset.lowercased)
+    records = lowercase(parse_pages(pages, dataset.record, lineage, strict), dataset.lowercased)
     columns = list(dict.fromkeys([*dataset.staged.names, *RECORD_PRECEDENCE]))
     return project(records, columns, dataset.renames)
 
 
-def staged_rows(pages: DataFrame, dataset: Dataset = GAMES) -> DataFrame:
+def staged_rows(pages: DataFrame, dataset: Dataset = GAMES, strict: bool = False) -> DataFrame:
     """The silver rows of bronze pages: per day and key, the record that takes precedence."""
-    winners = latest_per_key(candidate_rows(pages, dataset), dataset.staged_key, RECORD_PRECEDENCE)
+    candidates = candidate_rows(pages, dataset, strict)
+    winners = latest_per_key(candidates, dataset.staged_key, RECORD_PRECEDENCE)
     return winners.select(*dataset.staged.names)

@@ -1 +1 @@
-"""The batch jobs of the daily load: land, ingest, stage and replicate."""
+"""The batch jobs of the daily load: fetch, land, ingest, stage and replicate."""

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from pagelake.functions.landing_names import page_number
 from pagelake.operators.lineage import with_lineage
-from pagelake.operators.partitions import grouped_for_writing, partition_counts
+from pagelake.operators.partitions import grouped_for_writing
 from pagelake.operators.skew import join_summary
 from pagelake.sources.landing import LandingFolder
-from pagelake.sources.table import TrackedTable
+from pagelake.sources.table import WritableTable
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +30,7 @@ class IngestReport:
 
 def ingest(
     folder: LandingFolder,
-    bronze: TrackedTable,
+    bronze: WritableTable,
     days: Sequence[str] | None = None,
     *,
     run_id: str,
@@ -57,7 +57,7 @@ def ingest(
         rows = with_lineage(files.where(~F.col("dt").isin(list(refused))), run_id, at)
         bronze.overwrite(grouped_for_writing(rows, len(taken)))
 
-    report = IngestReport(partition_counts(bronze.read(taken), taken), refused)
+    report = IngestReport(bronze.counts(taken), refused)
     for day, name in refused.items():
         log.warning("Refused day %s: %s has no page number", day, name)
     log.info("Ingested into %s: %s", bronze.name, report.rows)

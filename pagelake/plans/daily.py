@@ -7,47 +7,21 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from pagelake.operators.partitions import partition_list
 from pagelake.plans.bronze import IngestReport, ingest
 from pagelake.plans.land import LandingReport, land
 from pagelake.plans.replicate import ReplicationReport, replicate
 from pagelake.plans.silver import stage
 from pagelake.session import materialize
-from pagelake.sources.checkpoint_log import CheckpointLog
-from pagelake.sources.landing import LandingFolder
-from pagelake.sources.parquet import ParquetTable, TrackedParquetTable
-from pagelake.sources.table import Table, TrackedTable
+from pagelake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Lake:
-    """The places that the load moves data through."""
-
-    landing: LandingFolder
-    bronze: TrackedTable
-    silver: TrackedTable
-    serving: Table
-    checkpoints: CheckpointLog
-
-    @classmethod
-    def under(cls, spark: SparkSession, root: str) -> Lake:
-        """The standard layout: everything as files under one folder."""
-        return cls(
-            landing=LandingFolder(spark, f"{root}/landing"),
-            bronze=TrackedParquetTable(spark, f"{root}/bronze_pages", name="bronze_pages"),
-            silver=TrackedParquetTable(spark, f"{root}/silver_games", name="silver_games"),
-            serving=ParquetTable(spark, f"{root}/serving_games", name="serving_games"),
-            checkpoints=CheckpointLog(spark, f"{root}/replication_state", "serving_games"),
-        )
-
-
 @dataclass(frozen=True)
 class LoadReport:
-    """What each stage of a load did."""
+    """What each stage of a load did, and how many unfinished fetches it held back."""
 
     bronze: IngestReport
     silver: dict[str, int]
@@ -62,15 +36,14 @@ def run_daily_load(
     """Land the responses, then carry their days through bronze and silver to the serving table.
 
     A source is held back on a day whose last fetch did not finish, so that half a listing is not
-    served as if the other games had gone. The landing report names those fetches.
+    served as if the other games had gone. The lake's table of runs names those fetches.
     """
-    landing = land(responses, lake.landing)
+    landing = land(responses, lake.landing, lake.runs)
     unfinished = materialize(landing.unfinished().select("source", "dt"))
     held_back = unfinished.count()
     if held_back:
-        log.warning("Holding back %d unfinished fetches", held_back)
-    days = partition_list(responses)
-    report = catch_up(lake, days, run_id=run_id, at=at, held_back=unfinished)
+        log.warning("Holding back %d unfinished fetches; see %s", held_back, lake.runs.name)
+    report = catch_up(lake, landing.days, run_id=run_id, at=at, held_back=unfinished)
     return replace(report, landing=landing, held_back=held_back)
 
 

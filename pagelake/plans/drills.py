@@ -9,27 +9,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagelake.functions.days import calendar_date
-from pagelake.operators.partitions import grouped_for_writing
+from pagelake.operators.partitions import all_partitions, grouped_for_writing
 from pagelake.plans.replicate import replicate
-from pagelake.plans.sandbox import REPLICATION_TABLES, sandbox, try_replication
+from pagelake.plans.sandbox import TARGET_TABLES, sandbox, try_replication
 from pagelake.schemas import INT, LONG, TEXT, columns
 from pagelake.session import literal_rows
-from pagelake.sources.export import read_export
-from pagelake.sources.table import Table, Written
+from pagelake.sources.export import ExportedTable, read_export
+from pagelake.sources.table import WritableTable, Written
 
 
 class _Stopped(Exception):
     """The drill has cut a run short."""
 
 
-class _Disturbed:
+class _Disturbed(WritableTable):
     """A target table whose load is handed to a function of the drill."""
 
-    def __init__(self, table: Table, load: Callable[[DataFrame, Sequence[str]], Written]):
-        self.name = table.name
-        self.partition_column = table.partition_column
-        self.read = table.read
-        self.replace = load
+    def __init__(self, table: WritableTable, load: Callable[[DataFrame, Sequence[str]], Written]):
+        super().__init__(table.spark, table.name, table.partition_column)
+        self._table = table
+        self._load = load
+
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        return self._table.read(partitions)
+
+    def replace(self, rows: DataFrame, partitions: Sequence[str]) -> Written:
+        return self._load(rows, partitions)
 
 
 def replicate_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +42,8 @@ def replicate_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the totals of each serving day, with the checkpoint after the stops and at the end.
     """
-    lake = sandbox(spark, data_dir, *REPLICATION_TABLES)
+    source = ExportedTable(spark, data_dir, "silver_games")
+    lake = sandbox(spark, data_dir, *TARGET_TABLES)
 
     def stop_after_first_day(rows: DataFrame, days: Sequence[str]) -> Written:
         lake.serving.replace(rows, [min(days)])
@@ -47,15 +53,15 @@ def replicate_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         lake.serving.replace(rows, days)
         raise _Stopped
 
-    def attempt(target: Table) -> None:
+    def attempt(target: WritableTable) -> None:
         with suppress(_Stopped):
-            try_replication(lake.silver, target, lake.checkpoints)
+            try_replication(source, target, lake.checkpoints)
 
     attempt(_Disturbed(lake.serving, stop_after_first_day))
     attempt(_Disturbed(lake.serving, stop_before_checkpoint))
-    after_stops = lake.checkpoints.last_snapshot_id(lake.silver.name, lake.serving.name)
+    after_stops = lake.checkpoints.last_snapshot_id(source.name, lake.serving.name)
     attempt(lake.serving)
-    final = lake.checkpoints.last_snapshot_id(lake.silver.name, lake.serving.name)
+    final = lake.checkpoints.last_snapshot_id(source.name, lake.serving.name)
 
     return (
         lake.serving.read()
@@ -77,8 +83,8 @@ def replicate_commit_during_load(spark: SparkSession, data_dir: str) -> DataFram
     """
     lake = sandbox(spark, data_dir)
     catalog = read_export(spark, data_dir, "silver_games")
-    last_day = catalog.agg(F.max(calendar_date(F.col("dt"))).cast("string")).first()[0]
-    is_last_day = F.coalesce(F.col("dt") == F.lit(last_day), F.lit(False))
+    last_day = all_partitions(catalog).agg(F.max(calendar_date(F.col("dt"))).cast("string"))
+    is_last_day = F.coalesce(F.col("dt") == F.lit(last_day.first()[0]), F.lit(False))
     lake.silver.overwrite(grouped_for_writing(catalog.where(~is_last_day)))
     lake.serving.create(catalog.schema)
 

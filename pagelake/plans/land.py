@@ -10,28 +10,31 @@ from pyspark.sql import functions as F
 
 from pagelake.functions.landing_names import page_name
 from pagelake.operators.latest import latest_per_key
-from pagelake.operators.pagination import (
-    ATTEMPT,
-    accepted_answers,
-    check_attempts,
-    page_progress,
-    run_outcomes,
-)
+from pagelake.operators.pagination import ATTEMPT, accepted_answers, check_attempts, run_outcomes
 from pagelake.session import materialize
 from pagelake.sources.landing import LandingFolder
+from pagelake.sources.table import WritableTable
 
 log = logging.getLogger(__name__)
 
-_PAGE = ["source", "dt", "page"]
-
 
 @dataclass(frozen=True)
 class LandingReport:
-    """The number of files written, their names, and each run's outcome and pages landed."""
+    """What landing did.
+
+    Attributes:
+        files: The number of files written.
+        days: The days that had responses.
+        outcomes: The number of runs that ended in each way.
+        runs: One row per run, with its outcome and the pages it landed.
+        names: The `object_name` of each file written.
+    """
 
     files: int
-    names: DataFrame
+    days: list[str]
+    outcomes: dict[str, int]
     runs: DataFrame
+    names: DataFrame
 
     def unfinished(self) -> DataFrame:
         """The last run of each source and day, where that run did not reach its end marker."""
@@ -39,20 +42,27 @@ class LandingReport:
         return last_runs.where(F.col("outcome") != "complete")
 
 
-def land(responses: DataFrame, folder: LandingFolder) -> LandingReport:
+def land(responses: DataFrame, folder: LandingFolder, run_table: WritableTable) -> LandingReport:
     """Write each run's pages into the folder, unchanged, up to the page where the run stopped.
 
     The pages of a failed run stay, and nothing is cleared: a rerun writes the same names. Where
     several runs fetched one page, the latest fetch wins.
+
+    Args:
+        responses: All responses of the days to be landed.
+        run_table: Gets one row per run of those days, telling how it ended and what it landed.
     """
-    progress = materialize(page_progress(check_attempts(responses)))
-    chosen = latest_per_key(accepted_answers(progress), _PAGE, ["fetched_at", "run_id"])
+    attempts = materialize(check_attempts(responses))
+    days = run_table.overwrite(run_outcomes(attempts)).partitions
+    runs = run_table.read(days)
+
+    answers = accepted_answers(attempts, runs)
+    chosen = latest_per_key(answers, ["page", "source", "dt"], ["fetched_at", "run_id"])
     # The bodies take no part in the choice, and are shuffled just once to drop their copies.
     bodies = responses.select(*ATTEMPT, "payload").dropDuplicates(ATTEMPT)
-    name = page_name(*map(F.col, _PAGE), folder.request).alias("object_name")
-    files = bodies.join(chosen, ATTEMPT, "left_semi").select(name, "payload")
+    name = page_name(*map(F.col, ["source", "dt", "page"]), folder.request).alias("object_name")
+    files = folder.write(bodies.join(chosen, ATTEMPT, "left_semi").select(name, "payload"))
 
-    report = LandingReport(folder.write(files), chosen.select(name), run_outcomes(progress))
-    outcomes = dict(report.runs.groupBy("outcome").count().collect())
-    log.info("Landed %d pages in %s; runs by outcome: %s", report.files, folder.root, outcomes)
-    return report
+    outcomes = dict(runs.groupBy("outcome").count().collect())
+    log.info("Landed %d pages in %s; runs in %s: %s", files, folder.root, run_table.name, outcomes)
+    return LandingReport(files, days, outcomes, runs, chosen.select(name))

@@ -11,13 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagelake.operators import backlog, changes
-from pagelake.operators.pagination import (
-    accepted_answers,
-    check_attempts,
-    page_progress,
-    run_outcomes,
-)
+from pagelake.operators import backlog, changes, pagination
 from pagelake.operators.partitions import grouped_for_writing
 from pagelake.operators.records import parse_pages
 from pagelake.plans.bronze import ingest
@@ -26,17 +20,18 @@ from pagelake.plans.land import land
 from pagelake.plans.repair import repair
 from pagelake.plans.replicate import replicate, rows_to_reload, run_parameters
 from pagelake.plans.sandbox import (
-    REPLICATION_TABLES,
+    SOURCE_TABLES,
+    TARGET_TABLES,
     missing_commits_reported,
     sandbox,
     try_replication,
 )
 from pagelake.plans.silver import stage
 from pagelake.schemas import GAMES, LONG, TEXT, columns
-from pagelake.session import literal_rows, materialize, runs_locally, scratch_folder, side_by_side
+from pagelake.session import literal_rows, materialize, runs_locally, scratch_folder
 from pagelake.sources import filesystem
 from pagelake.sources.database import DatabaseTable
-from pagelake.sources.export import read_export, read_history
+from pagelake.sources.export import ExportedTable, read_export, read_history
 from pagelake.sources.parquet import ParquetTable
 
 # A fixed run id and run time make a trial repeatable.
@@ -53,26 +48,32 @@ _ROWS_WRITTEN = columns(dt=TEXT, rows_written=LONG)
 def fetch_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each fetch run ended, how many pages it landed and how often it retried."""
     responses = read_export(spark, data_dir, "api_responses")
-    return run_outcomes(page_progress(check_attempts(responses)))
+    return pagination.run_outcomes(pagination.check_attempts(responses))
+
+
+def fetch_resume_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request with which each interrupted fetch run would go on, and its earliest time."""
+    responses = read_export(spark, data_dir, "api_responses")
+    return pagination.next_requests(pagination.check_attempts(responses))
 
 
 def accepted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that each run would land, with the attempt that delivered them."""
-    responses = read_export(spark, data_dir, "api_responses")
-    return accepted_answers(page_progress(check_attempts(responses)))
+    attempts = materialize(pagination.check_attempts(read_export(spark, data_dir, "api_responses")))
+    return pagination.accepted_answers(attempts, pagination.run_stops(attempts))
 
 
 def land_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all fetch runs in an empty folder, and read the files back."""
-    folder = sandbox(spark, data_dir).landing
-    land(read_export(spark, data_dir, "api_responses"), folder)
-    return folder.files().select("object_name", "payload")
+    lake = sandbox(spark, data_dir)
+    land(read_export(spark, data_dir, "api_responses"), lake.landing, lake.runs)
+    return lake.landing.files().select("object_name", "payload")
 
 
 def land_pages_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all runs among older files, and tell for each file if it is new, replaced or kept."""
-    folder = sandbox(spark, data_dir, "landing_files").landing
-    report = land(read_export(spark, data_dir, "api_responses"), folder)
+    lake = sandbox(spark, data_dir, "landing_files")
+    report = land(read_export(spark, data_dir, "api_responses"), lake.landing, lake.runs)
 
     landed = report.names.withColumn("landed", F.lit(True))
     earlier = read_export(spark, data_dir, "landing_files").select(
@@ -82,7 +83,7 @@ def land_pages_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("landed").isNull(), "kept").when(F.col("existed"), "replaced").otherwise("new")
     )
     return (
-        folder.files()
+        lake.landing.files()
         .join(landed.join(earlier, "object_name", "left"), "object_name", "left")
         .select("object_name", "payload", origin.alias("origin"))
     )
@@ -111,31 +112,32 @@ def parse_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every bronze day into a new silver table: one clean row per game and day."""
     silver = sandbox(spark, data_dir).silver
-    stage(read_export(spark, data_dir, "bronze_pages", spread=True), silver)
+    stage(ExportedTable(spark, data_dir, "bronze_pages", spread=True), silver)
     return silver.read()
 
 
 def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every bronze day into the existing silver table, leaving its other days alone."""
     silver = sandbox(spark, data_dir, "silver_games").silver
-    stage(read_export(spark, data_dir, "bronze_pages", spread=True), silver)
+    stage(ExportedTable(spark, data_dir, "bronze_pages", spread=True), silver)
     return silver.read()
 
 
 def pending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of replication: the rows that its next run would write to the serving table."""
-    lake = sandbox(spark, data_dir, "silver_games", "table_commits", "replication_state")
-    start = lake.checkpoints.last_snapshot_id(lake.silver.name, lake.serving.name)
+    source = ExportedTable(spark, data_dir, "silver_games")
+    log = read_export(spark, data_dir, "replication_state")
+    checkpoint = changes.current_checkpoints(log.where(F.col("table_name") == source.name)).first()
     with missing_commits_reported():
-        return rows_to_reload(lake.silver, start)
-    return lake.silver.read([])
+        return rows_to_reload(source, checkpoint.last_snapshot_id if checkpoint else None)
+    return source.read([])
 
 
 def replicate_incremental(
     spark: SparkSession, data_dir: str, from_snapshot: str = "", full_load: str = ""
 ) -> DataFrame:
     """The serving table after the days written since its checkpoint have been reloaded."""
-    lake = sandbox(spark, data_dir, *REPLICATION_TABLES)
+    lake = sandbox(spark, data_dir, *SOURCE_TABLES, *TARGET_TABLES)
     parameters = run_parameters(from_snapshot, full_load)
     try_replication(lake.silver, lake.serving, lake.checkpoints, **parameters)
     return lake.serving.read()
@@ -159,12 +161,13 @@ def replicate_from_snapshot(
 
 def replicate_two_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate to the serving table and to a new mirror, each from a checkpoint of its own."""
-    lake = sandbox(spark, data_dir, *REPLICATION_TABLES)
-    mirror = ParquetTable(spark, scratch_folder(spark, "mirror"), name="mirror")
-    mirror.create(lake.silver.schema)
+    source = ExportedTable(spark, data_dir, "silver_games")
+    lake = sandbox(spark, data_dir, *TARGET_TABLES)
+    mirror = ParquetTable(spark, f"{lake.root}/mirror", name="mirror")
+    mirror.create(source.read().schema)
 
     def load(label: str, target: ParquetTable) -> DataFrame:
-        written = try_replication(lake.silver, target, lake.checkpoints)
+        written = try_replication(source, target, lake.checkpoints)
         return (
             target.read()
             .groupBy("dt")
@@ -180,7 +183,7 @@ def replicate_any_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate the bronze table with the same job; a second run finds nothing to do."""
     lake = sandbox(spark, data_dir)
     lake.bronze.overwrite(grouped_for_writing(read_export(spark, data_dir, "bronze_pages")))
-    copy = ParquetTable(spark, scratch_folder(spark, "copy"))
+    copy = ParquetTable(spark, f"{lake.root}/bronze_copy")
     copy.create(lake.bronze.schema)
 
     replicate(lake.bronze, copy, lake.checkpoints)
@@ -190,13 +193,11 @@ def replicate_any_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replicate_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate into a database table that starts as the serving table, and count it per day."""
+    source = ExportedTable(spark, data_dir, "silver_games")
+    checkpoints = sandbox(spark, data_dir, "replication_state").checkpoints
     target = _trial_database_table(spark)
-    lake, _ = side_by_side(
-        spark,
-        lambda: sandbox(spark, data_dir, "silver_games", "table_commits", "replication_state"),
-        lambda: target.append(read_export(spark, data_dir, "serving_games")),
-    )
-    written = try_replication(lake.silver, target, lake.checkpoints)
+    target.append(read_export(spark, data_dir, "serving_games"))
+    written = try_replication(source, target, checkpoints)
 
     chosen = F.col("rows_written").isNotNull()
     return (
@@ -212,7 +213,7 @@ def replicate_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
 def serving_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mend the serving table by content, and tell what became of each day."""
     serving = sandbox(spark, data_dir, "serving_games").serving
-    repairs = repair(read_export(spark, data_dir, "silver_games"), serving)
+    repairs = repair(ExportedTable(spark, data_dir, "silver_games"), serving)
     schema = columns(dt=TEXT, action=TEXT, rows_before=LONG, rows_after=LONG)
     return literal_rows(spark, repairs, schema)
 
@@ -244,7 +245,7 @@ def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_run_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table after resuming a load that had work waiting at every stage."""
-    lake = sandbox(spark, data_dir, "landing_files", "bronze_pages", *REPLICATION_TABLES)
+    lake = sandbox(spark, data_dir, "landing_files", "bronze_pages", *SOURCE_TABLES, *TARGET_TABLES)
     catch_up(lake, run_id=RUN_ID, at=RUN_TIME)
     return lake.serving.read()
 

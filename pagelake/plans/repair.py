@@ -5,13 +5,12 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagelake.functions.digests import row_digest
-from pagelake.operators.partitions import partition_counts
+from pagelake.plans.replicate import copy_partitions
 from pagelake.session import side_by_side
-from pagelake.sources.table import Table
+from pagelake.sources.table import Table, WritableTable
 
 log = logging.getLogger(__name__)
 
@@ -25,43 +24,39 @@ class PartitionRepair(NamedTuple):
     rows_after: int
 
 
-def repair(source: Table | DataFrame, target: Table) -> list[PartitionRepair]:
+class _Checksum(NamedTuple):
+    rows: int = 0
+    sums: tuple = ()
+
+
+def repair(source: Table, target: WritableTable) -> list[PartitionRepair]:
     """Make the target equal to the source, writing only the partitions that differ.
 
     Partitions are compared by their row count and the sum of their rows' 128-bit digests. Sums
     ignore order but not repeats, and need one scan of each table and no shuffle of its rows.
     """
-    source_rows = source if isinstance(source, DataFrame) else source.read()
-    column, names = target.partition_column, source_rows.columns
+    columns = source.read().columns
     wanted, found = side_by_side(
-        source_rows.sparkSession,
-        lambda: _checksums(source_rows, column, names),
-        lambda: _checksums(target.read(), column, names),
+        source.spark, lambda: _checksums(source, columns), lambda: _checksums(target, columns)
     )
     actions = {
         value: _action(wanted.get(value), found.get(value)) for value in sorted({*wanted, *found})
     }
     differing = [value for value, action in actions.items() if action != "kept"]
-    if differing:
-        target.replace(source_rows, differing)
+    copy_partitions(source, target, differing)
 
-    after = partition_counts(target.read(), actions, column)
     log.info("Repaired %d of %d partitions of %s", len(differing), len(actions), target.name)
     return [
-        PartitionRepair(value, action, found[value].rows if value in found else 0, after[value])
-        for value, action in actions.items()
+        PartitionRepair(value, actions[value], found.get(value, _Checksum()).rows, rows_after)
+        for value, rows_after in target.counts(list(actions)).items()
     ]
 
 
-class _Checksum(NamedTuple):
-    rows: int
-    sums: list
-
-
-def _checksums(rows: DataFrame, column: str, names: list[str]) -> dict[str, _Checksum]:
-    sums = [F.sum(half.cast("decimal(28, 0)")) for half in row_digest(names)]
-    totals = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*"), *sums)
-    return {value: _Checksum(count, halves) for value, count, *halves in totals.collect()}
+def _checksums(table: Table, columns: list[str]) -> dict[str, _Checksum]:
+    partition = F.col(table.partition_column)
+    sums = [F.sum(half.cast("decimal(28, 0)")) for half in row_digest(columns)]
+    totals = table.read().where(partition.isNotNull()).groupBy(partition).agg(F.count("*"), *sums)
+    return {value: _Checksum(count, tuple(halves)) for value, count, *halves in totals.collect()}
 
 
 def _action(wanted: _Checksum | None, found: _Checksum | None) -> str:

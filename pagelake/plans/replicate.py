@@ -10,17 +10,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagelake.operators.changes import BY_TIME, changed_partitions, latest_commit
-from pagelake.operators.partitions import partition_counts, partition_list
+from pagelake.operators.partitions import partition_list
 from pagelake.sources.checkpoint_log import CheckpointLog
-from pagelake.sources.table import Table, TrackedTable
+from pagelake.sources.table import Table, TrackedTable, WritableTable
 
 log = logging.getLogger(__name__)
 
+_COPY_ATTEMPTS = 3
+
 
 class NoCommitsError(RuntimeError):
     """The source has never been written, so there is no commit to replicate up to."""
 
 
+class CopyMismatchError(RuntimeError):
+    """The target keeps ending up with another number of rows than it was sent."""
+
+
 @dataclass(frozen=True)
 class Reload:
     """What a copy needs in order to reach the source's commit `snapshot_id`.
@@ -39,41 +45,13 @@ class ReplicationReport:
 
     action: str
     snapshot_id: int
-    rows_written: int = 0
-    rows: dict[str, int] = field(default_factory=dict)
-
-
-def choose_reload(
-    source: TrackedTable, start: int | None, order: Sequence[str] = BY_TIME
-) -> Reload:
-    """Decide what a copy that holds the source up to commit `start` has to reload.
-
-    With no start, or one that the history no longer knows, that is every partition.
-    """
-    history = source.history()
-    start_is_known = history.commits.where(F.col("snapshot_id") == F.lit(start)).exists()
-    latest = latest_commit(history.commits).select("snapshot_id", start_is_known).first()
-    if latest is None:
-        raise NoCommitsError(f"{source.name} has no commits, so there is nothing to replicate")
-
-    latest_id, known = latest
-    column = source.partition_column
-    if start == latest_id:
-        return Reload("up_to_date", latest_id)
-    if not known:
-        return Reload("full", latest_id, partition_list(source.read(), column))
-    changed = partition_list(changed_partitions(history, start, order, column), column)
-    return Reload("incremental" if changed else "nothing", latest_id, changed)
-
-
-def rows_to_reload(source: TrackedTable, start: int | None) -> DataFrame:
-    """The rows that replicating from commit `start` would write."""
-    return source.read(choose_reload(source, start).partitions)
+    rows_written: int
+    rows: dict[str, int]
 
 
 def replicate(
     source: TrackedTable,
-    target: Table,
+    target: WritableTable,
     checkpoints: CheckpointLog,
     *,
     from_snapshot: int | None = None,
@@ -82,7 +60,7 @@ def replicate(
 ) -> ReplicationReport:
     """Reload the partitions that changed since the target's checkpoint, then move the checkpoint.
 
-    A run that stops at any point is mended by the next one: reloading is idempotent, and the
+    A run that stops at any point is mended by running it again: reloading is idempotent, and the
     checkpoint is written last. It names the commit that was the latest when the run began, so a
     commit made during the load is left for the next run. Rows of the null partition are never
     copied, and a partition that was only removed from the source stays in the target.
@@ -103,20 +81,62 @@ def replicate(
         start = checkpoints.last_snapshot_id(source.name, target.name)
 
     reload = choose_reload(source, start, order)
-    report = ReplicationReport(reload.action, reload.snapshot_id)
+    rows = copy_partitions(source, target, reload.partitions)
     if reload.partitions:
-        rows = source.read(reload.partitions)
-        expected = partition_counts(rows, reload.partitions, source.partition_column)
-        written = target.replace(rows, reload.partitions)
-        if written.rows != sum(expected.values()):
-            raise RuntimeError(f"{source.name} was rewritten while it was being copied; run again")
         checkpoints.record(source.name, target.name, reload.snapshot_id)
-        report = ReplicationReport(reload.action, reload.snapshot_id, written.rows, expected)
 
+    report = ReplicationReport(reload.action, reload.snapshot_id, sum(rows.values()), rows)
     log.info("Replicated %s to %s: %s", source.name, target.name, report)
     return report
 
 
+def choose_reload(
+    source: TrackedTable, start: int | None, order: Sequence[str] = BY_TIME
+) -> Reload:
+    """Decide what a copy that holds the source up to commit `start` has to reload.
+
+    With no start, or one that the history no longer knows, that is every partition.
+    """
+    history = source.history()
+    start_is_known = history.commits.where(F.col("snapshot_id") == F.lit(start)).exists()
+    latest = latest_commit(history.commits).select("snapshot_id", start_is_known).first()
+    if latest is None:
+        raise NoCommitsError(f"{source.name} has no commits, so there is nothing to replicate")
+
+    latest_id, known = latest
+    if start == latest_id:
+        return Reload("up_to_date", latest_id)
+    if not known:
+        return Reload("full", latest_id, source.partitions())
+    column = source.partition_column
+    changed = partition_list(changed_partitions(history, start, order, column), column)
+    return Reload("incremental" if changed else "nothing", latest_id, changed)
+
+
+def rows_to_reload(source: TrackedTable, start: int | None) -> DataFrame:
+    """The rows that replicating from commit `start` would write."""
+    return source.read(choose_reload(source, start).partitions)
+
+
+def copy_partitions(
+    source: Table, target: WritableTable, partitions: Sequence[str]
+) -> dict[str, int]:
+    """Give the target the source's current rows of some partitions, and count them there.
+
+    A database commits task by task, so a lost executor can leave rows in it twice. The copy is
+    made again if the target does not hold just as many rows as were sent.
+    """
+    if not partitions:
+        return {}
+    for _ in range(_COPY_ATTEMPTS):
+        sent = target.replace(source.read(partitions), partitions).rows
+        stored = target.counts(partitions)
+        if sum(stored.values()) == sent:
+            return stored
+        log.warning("%s holds %d rows where %d were sent", target.name, sum(stored.values()), sent)
+    raise CopyMismatchError(f"{target.name} does not hold the rows that were sent to it")
+
+
 def run_parameters(from_snapshot: str | None = None, full_load: str | None = None) -> dict:
     """The arguments of `replicate` from the text that a scheduler passes; blank means not given."""
     start, flag = (from_snapshot or "").strip(), (full_load or "").strip().lower()

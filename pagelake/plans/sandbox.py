@@ -8,21 +8,20 @@ from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from pagelake.operators.changes import History
 from pagelake.operators.partitions import grouped_for_writing
-from pagelake.plans.daily import Lake
 from pagelake.plans.replicate import NoCommitsError, replicate
 from pagelake.session import scratch_folder, side_by_side
 from pagelake.sources.checkpoint_log import CheckpointLog
-from pagelake.sources.export import read_export, read_history
+from pagelake.sources.export import ExportedTable, read_export
+from pagelake.sources.lake import Lake
 from pagelake.sources.parquet import ParquetTable
-from pagelake.sources.table import Table, TrackedTable
+from pagelake.sources.table import TrackedTable, WritableTable
 
 log = logging.getLogger(__name__)
 
-REPLICATION_TABLES = ("silver_games", "serving_games", "table_commits", "replication_state")
+SOURCE_TABLES = ("silver_games", "table_commits")
+TARGET_TABLES = ("serving_games", "replication_state")
 
 
 def sandbox(spark: SparkSession, data_dir: str, *tables: str) -> Lake:
@@ -32,7 +31,7 @@ def sandbox(spark: SparkSession, data_dir: str, *tables: str) -> Lake:
     """
     lake = Lake.under(spark, scratch_folder(spark, "sandbox"))
     if tables:
-        side_by_side(spark, *[partial(_restore, spark, data_dir, lake, table) for table in tables])
+        side_by_side(spark, *[partial(_restore, data_dir, lake, table) for table in tables])
     return lake
 
 
@@ -46,7 +45,7 @@ def missing_commits_reported() -> Iterator[None]:
 
 
 def try_replication(
-    source: TrackedTable, target: Table, checkpoints: CheckpointLog, **parameters
+    source: TrackedTable, target: WritableTable, checkpoints: CheckpointLog, **parameters
 ) -> dict[str, int]:
     """Replicate and return the rows written per day; a source without commits is only reported."""
     with missing_commits_reported():
@@ -54,15 +53,14 @@ def try_replication(
     return {}
 
 
-def _restore(spark: SparkSession, data_dir: str, lake: Lake, table: str) -> None:
+def _restore(data_dir: str, lake: Lake, table: str) -> None:
+    spark = lake.spark
     if table == "landing_files":
         lake.landing.write(read_export(spark, data_dir, table, spread=True))
     elif table == "replication_state":
         lake.checkpoints.append(read_export(spark, data_dir, table))
     elif table == "table_commits":
-        commits, entries = read_history(spark, data_dir)
-        own_commits = commits.where(F.col("table_name") == lake.silver.name)
-        lake.silver.log.adopt(History(own_commits, entries))
+        lake.silver.log.adopt(ExportedTable(spark, data_dir, lake.silver.name).history())
     else:
         # Putting rows back is no new commit, so they are written past the table's log.
         paths = {stored.name: stored.path for stored in (lake.bronze, lake.silver, lake.serving)}

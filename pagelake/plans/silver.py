@@ -5,36 +5,35 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
-from pagelake.operators.partitions import (
-    grouped_for_writing,
-    in_partitions,
-    partition_counts,
-    partition_list,
-)
+from pagelake.operators.partitions import grouped_for_writing
 from pagelake.operators.records import staged_rows
 from pagelake.schemas import GAMES, Dataset
-from pagelake.sources.table import Table, TrackedTable
+from pagelake.sources.table import Table, WritableTable
 
 log = logging.getLogger(__name__)
 
 
 def stage(
-    bronze: Table | DataFrame,
-    silver: TrackedTable,
+    bronze: Table,
+    silver: WritableTable,
     days: Sequence[str] | None = None,
+    *,
     dataset: Dataset = GAMES,
+    strict: bool = False,
 ) -> dict[str, int]:
     """Stage the given days, or all days, and return the table's row count for each.
 
     A day is a full snapshot, so one that gives rows is replaced as a whole. A day whose pages hold
     no records keeps what it had: a bad fetch does not wipe out a good one.
+
+    Args:
+        dataset: The kind of record that the pages hold.
+        strict: Fail, and write nothing, where a malformed page would otherwise be skipped.
     """
-    pages = in_partitions(bronze, days) if isinstance(bronze, DataFrame) else bronze.read(days)
-    days = partition_list(pages) if days is None else days
-    silver.overwrite(grouped_for_writing(staged_rows(pages, dataset), len(days)))
+    days = bronze.partitions() if days is None else days
+    rows = staged_rows(bronze.read(days), dataset, strict)
+    silver.overwrite(grouped_for_writing(rows, len(days)))
 
-    counts = partition_counts(silver.read(days), days)
+    counts = silver.counts(days)
     log.info("Staged into %s: %s", silver.name, counts)
     return counts

@@ -24,6 +24,11 @@ def columns(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
+def extended(schema: StructType, **types: DataType) -> StructType:
+    """A schema with every column nullable, and with the given ones added or retyped."""
+    return columns(**{**{item.name: item.dataType for item in schema}, **types})
+
+
 @dataclass(frozen=True)
 class Dataset:
     """What staging has to know about one kind of record.
@@ -44,6 +49,11 @@ class Dataset:
         """The staged column that holds a record field."""
         return self.renames.get(field_name, field_name)
 
+    @property
+    def record_columns(self) -> list[str]:
+        """The staged columns that hold the record, as opposed to its lineage."""
+        return [self.column_of(name) for name in self.record.names]
+
     @property
     def staged(self) -> StructType:
         """The schema of the silver table: the record, then its lineage."""
@@ -52,8 +62,8 @@ class Dataset:
 
     @property
     def staged_key(self) -> list[str]:
-        """The columns that identify a row of the silver table."""
-        return ["dt", *map(self.column_of, self.keys)]
+        """The columns that identify a silver row. The day comes last, since it sorts poorly."""
+        return [*map(self.column_of, self.keys), "dt"]
 
 
 # One game as the catalogue feed sends it. Prices and owner bands arrive as text and stay text.

@@ -71,10 +71,24 @@ def materialize(frame: DataFrame) -> DataFrame:
     return stored
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep `frame` on the executors for the length of a block; a lost part is computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
+def arrow_rows(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
+    """A few rows of job metadata as an Arrow table."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows of job metadata as a DataFrame that needs no Python worker to be read."""
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(arrow_rows(rows, schema), schema)
 
 
 @contextmanager

@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriterV2
 from pyspark.sql import functions as F
 
 from pagelake.operators.changes import History
 from pagelake.operators.partitions import in_partitions
-from pagelake.sources.table import Written, observed_write
+from pagelake.sources.table import TrackedTable, WritableTable, Written, observed_write
 
 
-class CatalogTable:
-    """A table with `snapshots` and `entries` metadata tables, such as one of Apache Iceberg."""
+class CatalogTable(WritableTable, TrackedTable):
+    """A table with `snapshots` and `entries` metadata tables, such as one of Apache Iceberg.
 
-    def __init__(self, spark: SparkSession, name: str, partition_column: str = "dt"):
-        self.spark = spark
-        self.name = name
-        self.partition_column = partition_column
+    Its `name` is the one that Spark SQL knows it by.
+    """
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The rows of the listed partitions, or all rows."""
@@ -39,11 +37,11 @@ class CatalogTable:
         listed = F.col(self.partition_column).isin(list(partitions))
         return self._write(rows.where(listed), lambda writer: writer.overwrite(listed))
 
-    def _write(self, rows: DataFrame, change_existing) -> Written:
+    def _write(self, rows: DataFrame, change: Callable[[DataFrameWriterV2], None]) -> Written:
         def write(observed: DataFrame) -> None:
             writer = observed.writeTo(self.name)
             if self.spark.catalog.tableExists(self.name):
-                change_existing(writer)
+                change(writer)
             else:
                 writer.partitionedBy(F.col(self.partition_column)).create()
 

@@ -35,6 +35,10 @@ class CheckpointLog:
         target = F.coalesce("target", F.lit(self._default_target))
         return self._table.read().withColumn("target", target)
 
+    def read_stream(self) -> DataFrame:
+        """The rows of the log as they are appended, from the first on."""
+        return self._table.read_stream()
+
     def append(self, rows: DataFrame) -> None:
         """Append checkpoints of any number of tables."""
         self._table.append(rows)

@@ -5,12 +5,12 @@ from __future__ import annotations
 import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from pagelake.operators.changes import History, added_files, entries_of, latest_commit
-from pagelake.schemas import FILE_ADDED, LONG, TEXT, TIME, columns
+from pagelake.schemas import COMMITS, FILE_ADDED, LONG, TEXT, TIME, columns
 from pagelake.sources.log_table import LogTable, time_after
 
 _SCHEMA = columns(
@@ -21,19 +21,30 @@ _SCHEMA = columns(
 class CommitLog:
     """One row per write to a table, naming the partitions that gained files."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_column: str = "dt"):
+    def __init__(self, spark: SparkSession, path: str, table_name: str, partition_column: str):
         self._table = LogTable(spark, path, _SCHEMA)
+        self._table_name = table_name
         self._column = partition_column
 
     def history(self) -> History:
-        """The commits made up to now; later ones do not show up in the returned frames."""
+        """The commits made up to now; later ones do not show up in the returned frames.
+
+        The log does not know single files, so each entry stands for a partition and has no size.
+        """
         log = self._table.read()
+        data_file = F.struct(
+            F.concat(F.lit(f"{self._column}="), self._column).alias("file_path"),
+            F.struct(self._column).alias("partition"),
+            F.lit(None).cast(LONG).alias("file_size_in_bytes"),
+        )
         entries = log.select("snapshot_id", F.explode("partitions").alias(self._column)).select(
-            F.lit(FILE_ADDED).alias("status"),
-            "snapshot_id",
-            F.struct(F.struct(self._column).alias("partition")).alias("data_file"),
+            F.lit(FILE_ADDED).alias("status"), "snapshot_id", data_file.alias("data_file")
         )
-        return History(log.drop("partitions"), entries)
+        return History(self._commits(log), entries)
+
+    def commit_stream(self) -> DataFrame:
+        """The commits as they are made, from the first on."""
+        return self._commits(self._table.read_stream())
 
     def record(self, operation: str, partitions: Sequence[str]) -> int:
         """Append a commit that is later than all others, and return its id."""
@@ -49,10 +60,13 @@ class CommitLog:
         return snapshot_id
 
     def adopt(self, history: History) -> None:
-        """Take over the history that the table had elsewhere, so that its checkpoints stay valid."""
+        """Take over the history that the table had elsewhere, so that checkpoints stay valid."""
         partitions = (
             added_files(entries_of(history.entries, history.commits), self._column)
             .groupBy("snapshot_id")
             .agg(F.collect_set(self._column).alias("partitions"))
         )
         self._table.append(history.commits.join(partitions, "snapshot_id", "left"))
+
+    def _commits(self, log: DataFrame) -> DataFrame:
+        return log.withColumn("table_name", F.lit(self._table_name)).select(*COMMITS.names)

@@ -1,12 +1,21 @@
-"""Read an export of the load: a folder with one Parquet file or folder per table."""
+"""Read an export of the load: a folder with one `TABLE.parquet` file or folder per table.
+
+The root of a `Lake` can stand in for an export, so that reports also run on live tables.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagelake import schemas
 from pagelake.operators.changes import History
+from pagelake.operators.partitions import in_partitions, partition_list
 from pagelake.sources import filesystem
+from pagelake.sources.lake import Lake
+from pagelake.sources.table import TrackedTable
 
 TABLES = {
     "api_responses": schemas.RESPONSES,
@@ -30,7 +39,13 @@ def read_export(spark: SparkSession, data_dir: str, table: str, spread: bool = F
     table is too small on disk for its scan to use them; a larger table is never shuffled for this.
     """
     location = f"{data_dir}/{table}.parquet"
-    rows = spark.read.schema(TABLES[table]).parquet(location)
+    if not filesystem.exists(spark, location):
+        lake = Lake.under(spark, data_dir)
+        if not lake.exists():
+            raise FileNotFoundError(f"{data_dir} has no {table}.parquet and is not a lake either")
+        return lake.read(table)
+
+    rows = spark.read.schema(TABLES[table]).parquet(filesystem.glob_literal(location))
     cores = spark.sparkContext.defaultParallelism
     if spread and filesystem.size(spark, location) < cores * _SMALLEST_SPLIT_BYTES:
         return rows.repartition(cores)
@@ -42,3 +57,26 @@ def read_history(spark: SparkSession, data_dir: str) -> History:
     return History(
         read_export(spark, data_dir, "table_commits"), read_export(spark, data_dir, "file_entries")
     )
+
+
+class ExportedTable(TrackedTable):
+    """A table of an export as the read-only input of a job, with its share of the history."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, name: str, spread: bool = False):
+        super().__init__(spark, name)
+        self._data_dir = data_dir
+        self._spread = spread
+
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The rows of the listed days, or all rows."""
+        rows = read_export(self.spark, self._data_dir, self.name, self._spread)
+        return in_partitions(rows, partitions)
+
+    def partitions(self) -> list[str]:
+        """The non-null days that have rows, in order."""
+        return partition_list(read_export(self.spark, self._data_dir, self.name))
+
+    def history(self) -> History:
+        """The commits filed under the table's name, and the file entries to look them up in."""
+        commits, entries = read_history(self.spark, self._data_dir)
+        return History(commits.where(F.col("table_name") == self.name), entries)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+import uuid
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -27,6 +29,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return store.exists(path)
 
 
+def matches_anything(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder fits a pattern with wildcards."""
+    store, path = resolve(spark, pattern)
+    return bool(store.globStatus(path))
+
+
 def size(spark: SparkSession, location: str) -> int:
     """The bytes in a file, or in all files under a folder."""
     store, path = resolve(spark, location)
@@ -48,11 +56,33 @@ def read_text(spark: SparkSession, location: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def create_text(spark: SparkSession, location: str, text: str) -> None:
-    """Write a small metadata file that does not exist yet."""
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder and its parents, unless it exists."""
     store, path = resolve(spark, location)
+    store.mkdirs(path)
+
+
+def create_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small metadata file that does not exist yet. It appears whole or not at all."""
+    draft = f"{location.rpartition('/')[0]}/.{uuid.uuid4().hex}.part"
+    store, path = resolve(spark, draft)
     with closing(store.create(path, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
+    publish(spark, draft, location)
+
+
+def publish(spark: SparkSession, draft: str, location: str) -> None:
+    """Give a file or folder that this job has just written its final name, which must be free."""
+    store, path = resolve(spark, location)
+    if store.exists(path) or not store.rename(resolve(spark, draft)[1], path):
+        raise OSError(f"Could not publish {draft} as {location}")
+
+
+def stream_reader(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:
+    """A reader of arriving files. Those that do not fit a batch wait for the next."""
+    if max_files_per_batch is None:
+        return spark.readStream
+    return spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
 
 
 def glob_literal(text: str) -> str:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import BinaryType
 
 from pagelake.functions.landing_names import FULL_LISTING, day_of, is_hidden, source_of
@@ -19,6 +23,11 @@ from pagelake.sources import filesystem
 
 _BINARY_FILE = columns(path=TEXT, modificationTime=TIME, length=LONG, content=BinaryType())
 
+# By default Spark lists each path in a task of its own and reads at most 32 files per task, which
+# suits large files and not pages of a few kilobytes.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k", _LISTING_TASKS: "256"}
+
 # An empty, `.` or `..` step would put a file somewhere other than under its own name.
 _MISLEADING_NAME = r"(^|/)\.{0,2}(/|\z)"
 
@@ -60,24 +69,13 @@ class LandingFolder:
 
     def day_file_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """`day_files` as a stream that delivers each name once."""
-        reader = self.spark.readStream.options(maxFilesPerTrigger=max_files_per_batch or 2**31 - 1)
+        reader = filesystem.stream_reader(self.spark, max_files_per_batch)
         return self._placed(self._load(reader, self._day_folders(None)))
 
     def tuned_for_pages(self) -> AbstractContextManager:
-        """Settings for a block that reads the folder.
-
-        By default Spark lists each path in a task of its own and reads at most 32 files per
-        task, which suits large files and not pages of a few kilobytes.
-        """
-        return overridden(
-            self.spark,
-            {
-                "spark.sql.sources.parallelPartitionDiscovery.parallelism": (
-                    self.spark.sparkContext.defaultParallelism
-                ),
-                "spark.sql.files.openCostInBytes": "128k",
-            },
-        )
+        """Settings for a block that reads the folder: `SMALL_FILES`, and one lister per core."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return overridden(self.spark, SMALL_FILES | {_LISTING_TASKS: cores})
 
     def _day_folders(self, days: Sequence[str] | None) -> str:
         listing = f"*/raw/request={filesystem.glob_literal(self.request)}"
@@ -85,23 +83,23 @@ class LandingFolder:
             return f"{listing}/dt={{{','.join(sorted(set(days)))}}}"
         return listing
 
-    def _load(self, reader, pattern: str) -> DataFrame:
+    def _glob(self, pattern: str) -> str:
+        return f"{filesystem.glob_literal(self.root)}/{pattern}"
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
         # Unlike the text source, this one never takes a file's extension for a compression.
         return (
             reader.format("binaryFile")
             .schema(_BINARY_FILE)
             .option("recursiveFileLookup", True)
-            .load(f"{filesystem.glob_literal(self.root)}/{pattern}")
+            .load(self._glob(pattern))
         )
 
     def _scan(self, pattern: str) -> DataFrame:
-        try:
-            with self.tuned_for_pages():
-                return self._load(self.spark.read, pattern)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
+        if not filesystem.matches_anything(self.spark, self._glob(pattern)):
             return literal_rows(self.spark, [], _BINARY_FILE)
+        with self.tuned_for_pages():
+            return self._load(self.spark.read, pattern)
 
     def _visible(self, scan: DataFrame) -> DataFrame:
         return scan.select(
@@ -116,17 +114,11 @@ class LandingFolder:
         return self._visible(scan).withColumns(places).where(F.col("dt").isNotNull())
 
 
-def _file_writer(root_uri: str):
-    """The task that writes batches of files. It is self-contained, so workers need only Arrow."""
+def _file_writer(root_uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The task that writes batches of files. It is a closure, so workers need only Arrow."""
     arrow_uri = re.sub(r"^s3[an]:", "s3:", root_uri)
 
-    def write(batches):
-        import posixpath
-        import uuid
-
-        import pyarrow as pa
-        from pyarrow.fs import FileSystem
-
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = FileSystem.from_uri(arrow_uri)
         # An object store shows an upload only once it is complete; a file system needs a rename.
         has_folders = store.type_name in ("local", "hdfs")

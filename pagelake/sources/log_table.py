@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import UTC, datetime, timedelta
 from typing import Any
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pagelake.session import literal_rows
+from pagelake.session import arrow_rows, literal_rows
 from pagelake.sources import filesystem
 
 _EPOCH = datetime.fromtimestamp(0, UTC)
@@ -23,7 +26,7 @@ class LogTable:
         self._schema = schema
 
     def exists(self) -> bool:
-        """Whether anything was ever appended."""
+        """Whether the table's folder is there."""
         return filesystem.exists(self._spark, self._path)
 
     def read(self) -> DataFrame:
@@ -32,13 +35,25 @@ class LogTable:
             return literal_rows(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(filesystem.glob_literal(self._path))
 
+    def read_stream(self) -> DataFrame:
+        """The rows as they are appended, from the first on."""
+        filesystem.make_folder(self._spark, self._path)
+        return self._spark.readStream.schema(self._schema).parquet(self._path)
+
     def append(self, rows: DataFrame) -> None:
         """Append rows, matching columns by name; a column they lack is null."""
         rows.to(self._schema).write.parquet(self._path, mode="append")
 
     def append_row(self, *values: Any) -> None:
-        """Append one row."""
-        self.append(literal_rows(self._spark, [values], self._schema))
+        """Append one row. Any number of jobs may do so at the same time.
+
+        Spark's appends to one folder share a work folder and can undo each other, so the row is
+        put there as a finished file instead.
+        """
+        sink = pa.BufferOutputStream()
+        pq.write_table(arrow_rows([values], self._schema), sink)
+        location = f"{self._path}/row-{uuid.uuid4().hex}.parquet"
+        filesystem.create_file(self._spark, location, sink.getvalue().to_pybytes())
 
 
 def time_after(microseconds: int | None) -> datetime:

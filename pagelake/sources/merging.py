@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 
 from pagelake.operators.latest import latest_per_key
 from pagelake.operators.partitions import grouped_for_writing, partition_list
-from pagelake.schemas import TEXT
+from pagelake.schemas import TEXT, extended
+from pagelake.session import cached
 from pagelake.sources.parquet import ParquetTable
 
 # Takes the stored rows of some partitions and new rows for them; gives their new content.
@@ -34,14 +35,11 @@ def merge(table: ParquetTable, rows: DataFrame, rule: MergeRule) -> None:
     """Merge rows of non-null partitions into a table, creating it if need be."""
     column = table.partition_column
     table.create(rows.schema)
-    rows.persist()
-    try:
+    with cached(rows):
         touched = partition_list(rows, column)
         if touched:
             merged = rule(table.read(touched), rows)
             table.overwrite(grouped_for_writing(merged, len(touched), column))
-    finally:
-        rows.unpersist()
 
 
 class KeyedTable:
@@ -51,7 +49,7 @@ class KeyedTable:
     cheaper; a large bucket is still read and written by many tasks.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 8):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 4):
         self.keys = list(keys)
         self._buckets = buckets
         self._bucket = f"bucket_of_{buckets}"
@@ -59,7 +57,7 @@ class KeyedTable:
 
     def create(self, schema: StructType) -> None:
         """Create the table without rows, unless it exists."""
-        self._table.create(StructType(list(schema)).add(self._bucket, TEXT))
+        self._table.create(extended(schema, **{self._bucket: TEXT}))
 
     def read(self) -> DataFrame:
         """Every row."""
@@ -67,5 +65,6 @@ class KeyedTable:
 
     def merge(self, rows: DataFrame, rule: MergeRule) -> None:
         """Merge rows into the buckets of their keys."""
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self._buckets)).cast("string")
+        # Shuffles use the same hash, so a task that has merged some keys writes to few buckets.
+        bucket = F.pmod(F.hash(*self.keys), F.lit(self._buckets)).cast("string")
         merge(self._table, rows.withColumn(self._bucket, bucket), rule)

@@ -3,31 +3,27 @@
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from pagelake.operators.changes import History
 from pagelake.operators.partitions import in_partitions
-from pagelake.schemas import TEXT, columns
+from pagelake.schemas import LONG, TEXT, extended
 from pagelake.session import literal_rows
 from pagelake.sources import filesystem
 from pagelake.sources.commit_log import CommitLog
-from pagelake.sources.table import Written, observed_write
+from pagelake.sources.table import TrackedTable, WritableTable, Written, observed_write
 
 # Spark reads these two partition values back as null, so they are stored behind an escape mark.
 _READ_AS_NULL = ("", "__HIVE_DEFAULT_PARTITION__")
 _ESCAPE = "~"
 
-_STREAM_SINK_LOG = "_spark_metadata"
 
-
-class ParquetTable:
+class ParquetTable(WritableTable):
     """A Parquet table with one folder per value of a text column.
 
     The table takes its schema from its first write. It expects one writer at a time. Partitions
@@ -38,11 +34,9 @@ class ParquetTable:
     def __init__(
         self, spark: SparkSession, path: str, partition_column: str = "dt", name: str | None = None
     ):
-        self.spark = spark
         self.path = filesystem.qualified(spark, path)
-        self.partition_column = partition_column
-        self.name = name or self.path
         self._schema_file = f"{self.path}/_schema.json"
+        super().__init__(spark, name or self.path, partition_column)
 
     @property
     def schema(self) -> StructType:
@@ -51,33 +45,40 @@ class ParquetTable:
             stored = filesystem.read_text(self.spark, self._schema_file)
             return StructType.fromJson(json.loads(stored))
         found = self.spark.read.parquet(filesystem.glob_literal(self.path)).schema
-        types = {item.name: item.dataType for item in found}
-        return columns(**{**types, self.partition_column: TEXT})
+        return extended(found, **{self.partition_column: TEXT})
+
+    def exists(self) -> bool:
+        """Whether the table was created, by this class or by other means."""
+        return filesystem.exists(self.spark, self._schema_file) or bool(self._partition_folders())
 
     def create(self, schema: StructType) -> None:
         """Create the table without rows, unless it exists."""
-        if not filesystem.exists(self.spark, self._schema_file):
-            nullable = columns(**{item.name: item.dataType for item in schema})
-            filesystem.create_text(self.spark, self._schema_file, nullable.json())
+        if not self.exists():
+            filesystem.create_file(self.spark, self._schema_file, extended(schema).json().encode())
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The rows of the listed partitions, or all rows. Other partitions are not even listed."""
         schema = self.schema
         folders = [self.path]
-        if partitions is not None and not self._is_stream_sink():
+        if partitions is not None:
             stored = self._partition_folders()
             folders = [stored[value] for value in set(partitions) if value in stored]
         if not folders:
             return literal_rows(self.spark, [], schema)
-        scan = self._scan(schema, folders)
-        return in_partitions(self._unescaped(scan, schema), partitions, self.partition_column)
+        return self._unescaped(self._scan(schema, folders), schema)
+
+    def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
+        """The rows of each new file as a stream, for a table that is only appended to."""
+        schema = self.schema
+        reader = filesystem.stream_reader(self.spark, max_files_per_batch).schema(schema)
+        return self._unescaped(reader.parquet(self.path), schema)
 
     def append(self, rows: DataFrame) -> Written:
         """Add rows to the table."""
         return self._write(rows, "append")
 
     def overwrite(self, rows: DataFrame) -> Written:
-        """Replace just the partitions that `rows` has rows for."""
+        """Create the table, or replace just the partitions that `rows` has rows for."""
         return self._write(rows, "overwrite")
 
     def replace(self, rows: DataFrame, partitions: Sequence[str]) -> Written:
@@ -86,20 +87,10 @@ class ParquetTable:
         self._empty(set(partitions) - set(written.partitions))
         return written
 
-    def read_stream(self) -> DataFrame:
-        """The rows of the table's files as a stream, for a table that is only appended to."""
-        schema = self.schema
-        return self._unescaped(self.spark.readStream.schema(schema).parquet(self.path), schema)
-
-    def append_stream(self, rows: DataFrame) -> DataStreamWriter:
-        """A sink that appends a stream exactly once. It must be the table's only writer."""
-        self.create(rows.schema)
-        sink = self._escaped(rows).writeStream.format("parquet").option("path", self.path)
-        return sink.partitionBy(self.partition_column)
+    def _folder_levels(self) -> list[str]:
+        return [self.partition_column]
 
     def _write(self, rows: DataFrame, mode: str) -> Written:
-        if self._is_stream_sink():
-            raise ValueError(f"{self.name} is written by a stream and would hide other writes")
         self.create(rows.schema)
         schema = self.schema
         if sorted(rows.columns) != sorted(schema.names):
@@ -107,13 +98,14 @@ class ParquetTable:
 
         def write(observed: DataFrame) -> None:
             writer = self._escaped(observed).write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self.path, mode=mode, partitionBy=self.partition_column)
+            writer.parquet(self.path, mode=mode, partitionBy=self._folder_levels())
 
         return observed_write(rows.to(schema), self.partition_column, write)
 
     def _empty(self, partitions: set[str]) -> None:
         """Overwrite partitions with no rows, which Spark does only where SQL names them."""
-        folders = [path for value, path in self._partition_folders().items() if value in partitions]
+        stored = self._partition_folders() if partitions else {}
+        folders = [stored[value] for value in partitions if value in stored]
         if not folders:
             return
         schema = self.schema
@@ -132,9 +124,6 @@ class ParquetTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(filesystem.glob_literal, folders))
 
-    def _is_stream_sink(self) -> bool:
-        return filesystem.exists(self.spark, f"{self.path}/{_STREAM_SINK_LOG}")
-
     def _partition_folders(self) -> dict[str, str]:
         names = filesystem.child_names(self.spark, self.path)
         return {
@@ -152,7 +141,7 @@ class ParquetTable:
         return rows.select(*schema.names)
 
 
-class TrackedParquetTable(ParquetTable):
+class TrackedParquetTable(ParquetTable, TrackedTable):
     """A `ParquetTable` that records each write as a commit, so that it can be replicated.
 
     The commit follows the data. A job that dies between the two has failed and is run again.
@@ -161,7 +150,8 @@ class TrackedParquetTable(ParquetTable):
     @property
     def log(self) -> CommitLog:
         """The table's record of its writes."""
-        return CommitLog(self.spark, f"{self.path}/_history/commits", self.partition_column)
+        folder = f"{self.path}/_history/commits"
+        return CommitLog(self.spark, folder, self.name, self.partition_column)
 
     def history(self) -> History:
         """The commits made so far and the partitions they added files to."""
@@ -173,6 +163,25 @@ class TrackedParquetTable(ParquetTable):
         return written
 
 
+class StreamedTable(ParquetTable):
+    """A `ParquetTable` that one stream appends to, exactly once.
+
+    Within each partition a micro-batch has a folder of its own, named by the extra column
+    `batch_id`. A batch that is run again therefore takes the place of its first try.
+    """
+
+    def create(self, schema: StructType) -> None:
+        """Create the table without rows, unless it exists."""
+        super().create(extended(schema, batch_id=LONG))
+
+    def append_batch(self, rows: DataFrame, batch_id: int) -> Written:
+        """Add the rows of one micro-batch."""
+        return self.overwrite(rows.withColumn("batch_id", F.lit(batch_id)))
+
+    def _folder_levels(self) -> list[str]:
+        return [self.partition_column, "batch_id"]
+
+
 def _stored_value(folder: str) -> str:
     return unquote(folder.rpartition("=")[2])
 

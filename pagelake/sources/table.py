@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from typing import NamedTuple, Protocol
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pagelake.operators.changes import History
+from pagelake.operators.partitions import partition_counts, partition_list
 
 
 class Written(NamedTuple):
@@ -18,25 +20,46 @@ class Written(NamedTuple):
     partitions: list[str]
 
 
-class Table(Protocol):
-    """A table that is partitioned by one text column."""
+class Table(ABC):
+    """Rows that fall into partitions by the value of one text column.
 
-    name: str
-    partition_column: str
+    The `name` is what reports and checkpoints call the table.
+    """
 
+    def __init__(self, spark: SparkSession, name: str, partition_column: str = "dt"):
+        self.spark = spark
+        self.name = name
+        self.partition_column = partition_column
+
+    @abstractmethod
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The rows of the listed partitions, or all rows."""
 
-    def replace(self, rows: DataFrame, partitions: Sequence[str]) -> Written:
-        """Make `rows` the whole content of the listed partitions, emptying those without any."""
+    def partitions(self) -> list[str]:
+        """The non-null partitions that have rows, in order."""
+        return partition_list(self.read(), self.partition_column)
 
+    def counts(self, partitions: Sequence[str]) -> dict[str, int]:
+        """The number of rows stored in each listed partition, 0 where it has none."""
+        return partition_counts(self.read(partitions), partitions, self.partition_column)
 
-class TrackedTable(Table, Protocol):
-    """A table that keeps a history of its writes, and can therefore be replicated."""
+
+class WritableTable(Table):
+    """A table that changes by whole partitions, which makes every write safe to repeat."""
+
+    @abstractmethod
+    def replace(self, rows: DataFrame, partitions: Sequence[str]) -> Written:
+        """Make `rows` the whole content of the listed partitions, emptying those without any."""
 
     def overwrite(self, rows: DataFrame) -> Written:
         """Create the table, or replace just the partitions that `rows` has rows for."""
+        return self.replace(rows, partition_list(rows, self.partition_column))
+
+
+class TrackedTable(Table):
+    """A table that has a history of its writes, and can therefore be replicated."""
 
+    @abstractmethod
     def history(self) -> History:
         """The table's commits and the partitions they added files to."""
 
@@ -45,4 +68,5 @@ def observed_write(rows: DataFrame, column: str, write: Callable[[DataFrame], No
     """Run `write` on the rows and count them as they pass, without reading them a second time."""
     seen = Observation()
     write(rows.observe(seen, F.count("*").alias("rows"), F.collect_set(column).alias("values")))
-    return Written(seen.get["rows"], sorted(seen.get["values"]))
+    metrics = seen.get
+    return Written(metrics["rows"], sorted(metrics["values"]))

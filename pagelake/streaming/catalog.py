@@ -11,9 +11,11 @@ from pagelake.operators.snapshots import dated_rows, game_series
 from pagelake.schemas import DATE, LONG, TEXT, columns
 from pagelake.session import side_by_side
 from pagelake.sources.merging import KeyedTable, greatest_wins
-from pagelake.sources.parquet import ParquetTable
+from pagelake.sources.parquet import ParquetTable, StreamedTable
 from pagelake.streaming.runner import for_each_batch
 
+FOLLOWED = ("game_title", "publisher", "price", "ccu")
+
 _KNOWN_PRICES = columns(appid=LONG, day=DATE, price=LONG, lowest=LONG, slot=TEXT)
 
 
@@ -22,7 +24,7 @@ def track_games(rows: DataFrame, games: KeyedTable, progress: str) -> DataStream
 
     Every figure is a minimum, maximum or count, so days may arrive in any order.
     """
-    latest = F.struct("day", "game_title", "publisher", "price", "ccu")
+    latest = F.struct("day", *FOLLOWED)
     peak = F.when(F.col("ccu") >= 0, F.struct((-F.col("ccu")).alias("rank"), "day", "ccu"))
     states = (
         dated_rows(rows)
@@ -38,10 +40,7 @@ def track_games(rows: DataFrame, games: KeyedTable, progress: str) -> DataStream
             F.col("first_day").cast("string").alias("first_dt"),
             F.col("latest.day").cast("string").alias("last_dt"),
             "days_seen",
-            "latest.game_title",
-            "latest.publisher",
-            "latest.price",
-            "latest.ccu",
+            *[f"latest.{name}" for name in FOLLOWED],
             F.col("peak.ccu").alias("peak_ccu"),
             F.col("peak.day").cast("string").alias("peak_dt"),
         )
@@ -52,12 +51,12 @@ def track_games(rows: DataFrame, games: KeyedTable, progress: str) -> DataStream
     return writer.outputMode("update")
 
 
-def track_price_changes(rows: DataFrame, events: ParquetTable, progress: str) -> DataStreamWriter:
+def track_price_changes(rows: DataFrame, events: StreamedTable, progress: str) -> DataStreamWriter:
     """Add an event for each change of a game's price, from a stream that brings days in order.
 
-    Each batch adds one partition to `events`, named by its id. Each game's last and lowest price
-    is carried over in a table with two slots: a batch reads one and writes the other, so a batch
-    that is run again starts from the same prices and gives the same events.
+    Each game's last and lowest price is carried over in a table with two slots: a batch reads one
+    and writes the other, so a batch that is run again starts from the same prices and gives the
+    same events. Unlike a stateful Python function, this keeps every row inside the JVM.
     """
     prices = (
         dated_rows(rows)
@@ -67,19 +66,22 @@ def track_price_changes(rows: DataFrame, events: ParquetTable, progress: str) ->
     )
     known = ParquetTable(events.spark, f"{progress}/prices", partition_column="slot")
     known.create(_KNOWN_PRICES)
-    events.create(_price_changes(known.read()).schema.add(events.partition_column, TEXT))
+    events.create(_price_changes(known.read([])).schema)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         read_slot, write_slot = ("odd", "even") if batch_id % 2 == 0 else ("even", "odd")
         series = known.read([read_slot]).drop("slot").unionByName(batch)
-        changes = _price_changes(series).withColumn(events.partition_column, F.lit(str(batch_id)))
         carried = series.groupBy("appid").agg(
             F.max("day").alias("day"),
             F.max_by("price", "day").alias("price"),
             F.min("lowest").alias("lowest"),
             F.lit(write_slot).alias("slot"),
         )
-        side_by_side(known.spark, lambda: events.overwrite(changes), lambda: known.overwrite(carried))
+        side_by_side(
+            known.spark,
+            lambda: events.append_batch(_price_changes(series), batch_id),
+            lambda: known.overwrite(carried),
+        )
 
     return for_each_batch(prices, f"{progress}/stream", update)
 

@@ -11,27 +11,33 @@ from pagelake.operators.changes import added_files, entries_of
 from pagelake.operators.lineage import with_lineage
 from pagelake.operators.partitions import partition_list
 from pagelake.operators.records import RECORD_PRECEDENCE, candidate_rows
-from pagelake.schemas import GAMES, Dataset
+from pagelake.plans.replicate import copy_partitions
+from pagelake.schemas import BRONZE, GAMES, Dataset
+from pagelake.session import cached
 from pagelake.sources.merging import greatest_wins, merge
-from pagelake.sources.parquet import ParquetTable
-from pagelake.sources.table import Table, TrackedTable
+from pagelake.sources.parquet import ParquetTable, StreamedTable
+from pagelake.sources.table import TrackedTable, WritableTable
 from pagelake.streaming.runner import for_each_batch
 
 
 def ingest_files(
-    files: DataFrame, bronze: ParquetTable, quarantine: ParquetTable, progress: str, run_id: str
-) -> list[DataStreamWriter]:
+    files: DataFrame, bronze: StreamedTable, quarantine: StreamedTable, progress: str, run_id: str
+) -> DataStreamWriter:
     """Append each file of a `LandingFolder.day_file_stream` to the bronze table exactly once.
 
     A stream cannot take back the files of a day that it has already loaded, so a file without a
     page number goes to the quarantine and stops nothing.
     """
+    bronze.create(BRONZE)
+    quarantine.create(files.schema)
     numbered = page_number(F.col("object_name")).isNotNull()
-    sinks = {
-        "bronze": bronze.append_stream(with_lineage(files.where(numbered), run_id)),
-        "quarantine": quarantine.append_stream(files.where(~numbered)),
-    }
-    return [sink.option("checkpointLocation", f"{progress}/{name}") for name, sink in sinks.items()]
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            bronze.append_batch(with_lineage(batch.where(numbered), run_id), batch_id)
+            quarantine.append_batch(batch.where(~numbered), batch_id)
+
+    return for_each_batch(files, progress, append)
 
 
 def stage_pages(
@@ -49,7 +55,7 @@ def stage_pages(
 
 
 def replicate_commits(
-    commits: DataFrame, source: TrackedTable, target: Table, progress: str
+    commits: DataFrame, source: TrackedTable, target: WritableTable, progress: str
 ) -> DataStreamWriter:
     """Reload the partitions that each arriving commit of the source added files to.
 
@@ -59,8 +65,6 @@ def replicate_commits(
 
     def reload(batch: DataFrame, _batch_id: int) -> None:
         files = added_files(entries_of(source.history().entries, batch), column)
-        partitions = partition_list(files, column)
-        if partitions:
-            target.replace(source.read(partitions), partitions)
+        copy_partitions(source, target, partition_list(files, column))
 
     return for_each_batch(commits.where(F.col("table_name") == source.name), progress, reload)

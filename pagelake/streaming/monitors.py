@@ -15,17 +15,15 @@ from pagelake.operators.pagination import (
     ATTEMPT,
     FIRST_ERROR_STATUS,
     RUN,
+    THROTTLED,
     check_attempts,
-    page_progress,
     run_status,
 )
 from pagelake.operators.skew import join_summary
 from pagelake.sources.merging import greatest_wins, merge, new_wins
-from pagelake.sources.parquet import ParquetTable
+from pagelake.sources.parquet import ParquetTable, StreamedTable
 from pagelake.streaming.runner import for_each_batch
 
-_TOO_MANY_REQUESTS = 429
-
 
 def track_runs(responses: DataFrame, status: ParquetTable, progress: str) -> DataStreamWriter:
     """Keep a table that says for each fetch run whether it is `complete`, `failed` or `waiting`.
@@ -34,19 +32,16 @@ def track_runs(responses: DataFrame, status: ParquetTable, progress: str) -> Dat
     again from them. Responses may thus come in any order, and no run has to fit in one task.
     """
     checked = check_attempts(responses)
-    attempts = ParquetTable(status.spark, f"{progress}/attempts")
+    attempts = StreamedTable(status.spark, f"{progress}/attempts")
     attempts.create(checked.schema)
-    status.create(run_status(page_progress(attempts.read())).schema)
-
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        batch.persist()
-        try:
-            days = attempts.append(batch).partitions
-            runs = batch.select(*RUN).distinct()
-            known = join_summary(attempts.read(days), runs, RUN, "left_semi")
-            merge(status, run_status(page_progress(known)), new_wins(RUN))
-        finally:
-            batch.unpersist()
+    status.create(run_status(attempts.read([])).schema)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        days = attempts.append_batch(batch, batch_id).partitions
+        known = attempts.read(days)
+        touched = known.where(F.col("batch_id") == batch_id).select(*RUN).distinct()
+        current = run_status(join_summary(known, touched, RUN, "left_semi"))
+        merge(status, current, new_wins(RUN))
 
     return for_each_batch(checked, f"{progress}/stream", update)
 
@@ -59,7 +54,7 @@ def track_fetch_health(
     A window is upserted whenever it grows, into the partition of its UTC date.
     """
     status = F.col("http_status")
-    is_error = (status >= FIRST_ERROR_STATUS) & (status != _TOO_MANY_REQUESTS)
+    is_error = (status >= FIRST_ERROR_STATUS) & (status != THROTTLED)
     windows = (
         _tolerating(responses, "fetched_at", lateness)
         .select(*ATTEMPT, "fetched_at", status, F.octet_length("payload").alias("payload_bytes"))
@@ -69,7 +64,7 @@ def track_fetch_health(
             F.count("*").alias("attempts"),
             F.count_if(F.col("attempt") > 1).alias("retries"),
             F.count_if(status.isNull()).alias("timeouts"),
-            F.count_if(status == _TOO_MANY_REQUESTS).alias("throttled"),
+            F.count_if(status == THROTTLED).alias("throttled"),
             F.count_if(is_error).alias("errors"),
             F.coalesce(F.sum("payload_bytes"), F.lit(0)).alias("payload_bytes"),
         )
@@ -86,13 +81,13 @@ def track_fetch_health(
 def track_replication_delay(
     commits: DataFrame,
     checkpoints: DataFrame,
-    delays: ParquetTable,
+    delays: StreamedTable,
     progress: str,
     lateness: str | None = None,
 ) -> DataStreamWriter:
     """Append a row whenever a checkpoint confirms a commit within an hour, whichever comes first.
 
-    Rows go into the partition of the commit's UTC date.
+    Rows go into the partition of the commit's UTC month.
     """
     committed_at, replicated_at = F.col("committed_at"), F.col("last_replicated_at")
     confirmations = (
@@ -112,10 +107,11 @@ def track_replication_delay(
             "table_name",
             committed_at,
             whole_seconds_between(committed_at, replicated_at).alias("delay_seconds"),
-            utc_date(committed_at).cast("string").alias(delays.partition_column),
+            F.date_format(utc_date(committed_at), "yyyy-MM").alias(delays.partition_column),
         )
     )
-    return delays.append_stream(matches).option("checkpointLocation", progress)
+    delays.create(matches.schema)
+    return for_each_batch(matches, progress, delays.append_batch)
 
 
 def _tolerating(stream: DataFrame, event_time: str, lateness: str | None) -> DataFrame:

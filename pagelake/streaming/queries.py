@@ -1,28 +1,24 @@
 """Run each streaming job on a replay of an export, and return the table it keeps.
 
 Every function takes a session and the folder of the export. The job is stopped after each delivery
-and built anew for the next, so it goes on from nothing but its saved progress.
+and started again for the next, so it goes on from nothing but its saved progress.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pagelake.operators.pagination import ATTEMPT
 from pagelake.operators.partitions import partition_list
 from pagelake.plans.sandbox import sandbox
-from pagelake.schemas import SILVER
-from pagelake.session import scratch_folder, side_by_side
-from pagelake.sources.export import read_export
-from pagelake.sources.landing import LandingFolder
+from pagelake.schemas import BRONZE, SILVER
+from pagelake.session import scratch_folder
+from pagelake.sources.export import ExportedTable, read_export
 from pagelake.sources.merging import KeyedTable
-from pagelake.sources.parquet import ParquetTable
+from pagelake.sources.parquet import ParquetTable, StreamedTable
 from pagelake.streaming import catalog, load, monitors
-from pagelake.streaming.replay import DELIVERIES, Replay, scattered
+from pagelake.streaming.replay import DELIVERIES, Replay, in_order, scattered
 from pagelake.streaming.runner import drain
 
 RUN_ID = "stream-1"
@@ -30,15 +26,16 @@ RUN_ID = "stream-1"
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest page files as they land, each exactly once, setting unnumbered files aside."""
-    folder = LandingFolder(spark, scratch_folder(spark, "landing"))
-    bronze, quarantine = _new_table(spark, "bronze"), _new_table(spark, "quarantine")
-    progress = scratch_folder(spark, "progress")
-    files = read_export(spark, data_dir, "landing_files", spread=True)
+    folder = sandbox(spark, data_dir).landing
+    bronze = StreamedTable(spark, scratch_folder(spark, "bronze"))
+    quarantine = StreamedTable(spark, scratch_folder(spark, "file-quarantine"))
+    progress = _progress(spark)
+    files = read_export(spark, data_dir, "landing_files")
     for delivery in range(DELIVERIES):
         folder.write(files.where(scattered("object_name") == delivery))
         with folder.tuned_for_pages():
-            drain(*load.ingest_files(folder.day_file_stream(), bronze, quarantine, progress, RUN_ID))
-    return bronze.read()
+            drain(load.ingest_files(folder.day_file_stream(), bronze, quarantine, progress, RUN_ID))
+    return bronze.read().select(*BRONZE.names)
 
 
 def stream_silver_stage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,43 +44,33 @@ def stream_silver_stage(spark: SparkSession, data_dir: str) -> DataFrame:
         read_export(spark, data_dir, "bronze_pages", spread=True),
         scattered("source_file", "ingestion_timestamp"),
     )
-    silver = _new_table(spark, "silver")
-    _play(spark, lambda progress: load.stage_pages(pages.stream, silver, progress), pages)
+    silver = ParquetTable(spark, scratch_folder(spark, "silver"))
+    _play(load.stage_pages(pages.stream, silver, _progress(spark)), pages)
     return silver.read().select(*SILVER.names)
 
 
 def stream_replicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload a serving day whenever a commit that wrote it arrives."""
-    lake, commits = side_by_side(
-        spark,
-        lambda: sandbox(spark, data_dir, "silver_games", "serving_games", "table_commits"),
-        lambda: Replay(read_export(spark, data_dir, "table_commits"), scattered("snapshot_id")),
-    )
-
-    def job(progress: str) -> DataStreamWriter:
-        return load.replicate_commits(commits.stream, lake.silver, lake.serving, progress)
-
-    _play(spark, job, commits)
-    return lake.serving.read()
+    commits = Replay(read_export(spark, data_dir, "table_commits"), scattered("snapshot_id"))
+    source = ExportedTable(spark, data_dir, "silver_games")
+    serving = sandbox(spark, data_dir, "serving_games").serving
+    _play(load.replicate_commits(commits.stream, source, serving, _progress(spark)), commits)
+    return serving.read()
 
 
 def stream_fetch_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow fetch runs live, so that a day is ingested only once its run is complete."""
     responses = Replay(read_export(spark, data_dir, "api_responses"), scattered(*ATTEMPT))
-    status = _new_table(spark, "run-status")
-    _play(spark, lambda saved: monitors.track_runs(responses.stream, status, saved), responses)
+    status = ParquetTable(spark, scratch_folder(spark, "run-status"))
+    _play(monitors.track_runs(responses.stream, status, _progress(spark)), responses)
     return status.read()
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count timeouts, throttling and errors of page requests in ten-minute windows."""
     responses = Replay(read_export(spark, data_dir, "api_responses"), scattered(*ATTEMPT))
-    health = _new_table(spark, "fetch-health")
-
-    def job(progress: str) -> DataStreamWriter:
-        return monitors.track_fetch_health(responses.stream, health, progress)
-
-    _play(spark, job, responses)
+    health = ParquetTable(spark, scratch_folder(spark, "fetch-health"))
+    _play(monitors.track_fetch_health(responses.stream, health, _progress(spark)), responses)
     return health.read().drop(health.partition_column)
 
 
@@ -91,43 +78,36 @@ def stream_replication_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match commits with checkpoints to measure how soon they reach the serving table."""
     commits = Replay(read_export(spark, data_dir, "table_commits"), scattered("snapshot_id"))
     log = Replay(read_export(spark, data_dir, "replication_state"), scattered("last_replicated_at"))
-    delays = _new_table(spark, "replication-delay")
-
-    def job(progress: str) -> DataStreamWriter:
-        return monitors.track_replication_delay(commits.stream, log.stream, delays, progress)
-
-    _play(spark, job, commits, log)
-    return delays.read().drop(delays.partition_column)
+    delays = StreamedTable(spark, scratch_folder(spark, "replication-delay"), "month")
+    job = monitors.track_replication_delay(commits.stream, log.stream, delays, _progress(spark))
+    _play(job, commits, log)
+    return delays.read().drop("month", "batch_id")
 
 
 def stream_current_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each game's latest state and record player count from days that arrive in any order."""
-    rows = Replay(read_export(spark, data_dir, "silver_games"), scattered("dt"))
+    silver = read_export(spark, data_dir, "silver_games")
+    rows = Replay(silver.select("appid", "dt", *catalog.FOLLOWED), scattered("dt"))
     games = KeyedTable(spark, scratch_folder(spark, "games"), ["appid"])
-    _play(spark, lambda progress: catalog.track_games(rows.stream, games, progress), rows)
+    _play(catalog.track_games(rows.stream, games, _progress(spark)), rows)
     return games.read()
 
 
 def stream_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit an event whenever a game's price changes, marking new lows."""
     silver = read_export(spark, data_dir, "silver_games")
-    days = partition_list(silver) or [""]
-    first_days = [days[len(days) * number // DELIVERIES] for number in range(1, DELIVERIES)]
-    in_day_order = sum(F.when(F.col("dt") >= day, 1).otherwise(0) for day in first_days)
-
-    rows = Replay(silver, in_day_order)
-    events = ParquetTable(spark, scratch_folder(spark, "price-changes"), partition_column="batch")
-    _play(spark, lambda progress: catalog.track_price_changes(rows.stream, events, progress), rows)
-    return events.read().drop("batch")
+    rows = Replay(silver.select("appid", "dt", "price"), in_order("dt", partition_list(silver)))
+    events = StreamedTable(spark, scratch_folder(spark, "price-changes"))
+    _play(catalog.track_price_changes(rows.stream, events, _progress(spark)), rows)
+    return events.read().drop("batch_id")
 
 
-def _new_table(spark: SparkSession, label: str) -> ParquetTable:
-    return ParquetTable(spark, scratch_folder(spark, label))
+def _progress(spark: SparkSession) -> str:
+    return scratch_folder(spark, "progress")
 
 
-def _play(spark: SparkSession, job: Callable[[str], DataStreamWriter], *replays: Replay) -> None:
-    progress = scratch_folder(spark, "progress")
+def _play(job: DataStreamWriter, *replays: Replay) -> None:
     for delivery in range(DELIVERIES):
         for replay in replays:
             replay.deliver(delivery)
-        drain(job(progress))
+        drain(job)

@@ -16,23 +16,27 @@ def scattered(*columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(DELIVERIES))
 
 
+def in_order(column: str, values: list[str]) -> Column:
+    """Deliveries that bring a column's sorted `values` in order, about as many in each."""
+    firsts = [values[len(values) * number // DELIVERIES] for number in range(DELIVERIES) if values]
+    return sum((F.when(F.col(column) >= first, 1).otherwise(0) for first in firsts[1:]), F.lit(0))
+
+
 class Replay:
     """All rows of a table, unchanged, arriving in an inbox folder in numbered deliveries."""
 
     def __init__(self, rows: DataFrame, delivery: Column):
         self._spark = rows.sparkSession
-        self._folder = scratch_folder(self._spark, "replay")
-        waiting = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
-        waiting.parquet(f"{self._folder}/waiting")
+        folder = scratch_folder(self._spark, "replay")
+        self._waiting, self._inbox = f"{folder}/waiting", f"{folder}/inbox"
+        rows.withColumn("delivery", delivery).write.parquet(self._waiting, partitionBy="delivery")
 
-        store, inbox = filesystem.resolve(self._spark, f"{self._folder}/inbox")
-        store.mkdirs(inbox)
+        filesystem.make_folder(self._spark, self._inbox)
         reader = self._spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-        self.stream = reader.parquet(inbox.toString())
+        self.stream = reader.parquet(self._inbox)
 
     def deliver(self, number: int) -> None:
         """Let one delivery arrive."""
-        store, waiting = filesystem.resolve(self._spark, f"{self._folder}/waiting/delivery={number}")
-        _, arrived = filesystem.resolve(self._spark, f"{self._folder}/inbox/{number}")
-        if store.exists(waiting) and not store.rename(waiting, arrived):
-            raise OSError(f"Could not deliver {waiting.toString()}")
+        waiting = f"{self._waiting}/delivery={number}"
+        if filesystem.exists(self._spark, waiting):
+            filesystem.publish(self._spark, waiting, f"{self._inbox}/{number}")

@@ -1,7 +1,7 @@
 """Start and feed streaming jobs.
 
 Each job of this package is a function that returns its configured `DataStreamWriter`. The caller
-chooses the trigger: `drain` for a scheduled catch-up, `.start()` to run without end.
+chooses the trigger: `drain` for a scheduled catch-up, `follow` to run without end.
 """
 
 from __future__ import annotations
@@ -19,14 +19,19 @@ def for_each_batch(
     return stream.writeStream.option("checkpointLocation", progress).foreachBatch(handle)
 
 
-def drain(*writers: DataStreamWriter) -> None:
-    """Resume streams from their saved progress, let them take what has arrived, and stop them."""
-    queries = []
+def drain(writer: DataStreamWriter) -> None:
+    """Resume a stream from its saved progress, let it take what has arrived, and stop it."""
+    _run(writer.trigger(availableNow=True))
+
+
+def follow(writer: DataStreamWriter, interval: str) -> None:
+    """Run a stream until it is stopped, with a batch every `interval`, such as `"1 minute"`."""
+    _run(writer.trigger(processingTime=interval))
+
+
+def _run(writer: DataStreamWriter) -> None:
+    query = writer.start()
     try:
-        for writer in writers:
-            queries.append(writer.trigger(availableNow=True).start())
-        for query in queries:
-            query.awaitTermination()
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
