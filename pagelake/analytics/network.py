@@ -17,22 +17,18 @@ def company_groups(silver: DataFrame) -> DataFrame:
 
     Linking a team's members to one of them connects them as well as linking each to each.
     """
-    edges = _memberships(silver).select(F.col("company").alias("a"), F.col("team")[0].alias("b"))
+    members = _teams(silver).select(F.get("team", 0).alias("a"), "team")
+    edges = members.select("a", F.explode("team").alias("b"))
     return connected_components(edges).toDF("company", "group_name", "group_size")
 
 
 def company_influence(silver: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """Each company's number of distinct partners and its PageRank."""
-    arcs = _memberships(silver).select("company", F.explode("team")).toDF("node", "neighbour")
-    return page_rank(arcs, iterations, damping).toDF("company", "partners", "score")
-
-
-def _memberships(silver: DataFrame) -> DataFrame:
-    """One row per `company` of each `team`, a team being all the names on one catalogue row."""
-    return (
-        dated_rows(silver)
-        .select(*ROLES)
-        .distinct()
-        .select(F.explode(F.array(distinct_companies(*ROLES))).alias("team"))
-        .withColumn("company", F.explode("team"))
-    )
+    return page_rank(_teams(silver), iterations, damping).toDF("company", "partners", "score")
+
+
+def _teams(silver: DataFrame) -> DataFrame:
+    """A `team` is all the names on one catalogue row."""
+    lists = dated_rows(silver).select(*ROLES).distinct()
+    # As the output of a generator, the lists are split once however often `team` is used.
+    return lists.select(F.explode(F.array(distinct_companies(*ROLES))).alias("team"))

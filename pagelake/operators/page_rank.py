@@ -1,40 +1,74 @@
-"""PageRank on an undirected graph."""
+"""PageRank on a graph that is given as teams, in which every member is linked to every other.
+
+Spelling those links out would take the square of each team's size. Nodes that belong to just the
+same teams have the same neighbours and the same score, so they are ranked as one weighted cohort,
+and links run between cohorts. A team of a million strangers is a single cohort.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagelake.functions.digests import row_digest
 from pagelake.operators.skew import join_summary
 from pagelake.session import materialize
 
 _ITERATIONS_PER_PLAN = 10
 
 
-def page_rank(arcs: DataFrame, iterations: int, damping: float) -> DataFrame:
+def page_rank(teams: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Every `node` with its `degree` and its `score` after a fixed number of iterations.
 
-    `arcs` (`node`, `neighbour`) holds each link in both directions. Repeats count once, and an arc
-    from a node to itself only declares the node. Nodes without links share their score among all.
+    Each `team` is an array of distinct nodes. A link counts once, however many teams make it.
+    Nodes without links share their score among all.
     """
-    arcs = materialize(arcs.distinct())
-    is_link = F.col("node") != F.col("neighbour")
-    degrees = arcs.groupBy("node").agg(F.count_if(is_link).alias("degree"))
-    is_alone = F.col("degree") == 0
-    nodes, alone = degrees.agg(F.count("*"), F.count_if(is_alone)).first()
+    members = materialize(_members(teams))
+    nodes = members.select("node", "cohort", "size").distinct()
+    arcs = materialize(_cohort_arcs(members))
+
+    # Every cohort has an arc to itself. Along it a node hears from all the others but itself.
+    degree = F.sum("senders").alias("degree")
+    degrees = arcs.groupBy(F.col("receiver").alias("cohort")).agg(degree)
+    total, alone = nodes.count(), degrees.where(F.col("degree") == 0).count()
 
     # What every node gets for free is also the whole score of a node without links, so the mass of
     # those nodes follows from their number and needs no pass over the scores.
-    floor = 1 / max(nodes, 1)
-    scores = degrees.where(~is_alone).withColumn("score", F.lit(floor))
+    floor = 1 / max(total, 1)
+    scores = degrees.withColumn("score", F.lit(floor))
     for done in range(iterations):
         if done and done % _ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores)
-        floor = (1 - damping + damping * alone * floor) / max(nodes, 1)
-        shares = scores.select("node", (F.col("score") / F.col("degree")).alias("share"))
+        floor = (1 - damping + damping * alone * floor) / max(total, 1)
+        share = F.col("score") / F.greatest("degree", F.lit(1))
+        received = F.sum(F.col("senders") * F.col("share"))
         scores = (
-            join_summary(arcs.where(is_link), shares, ["node"])
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg(F.count("*").alias("degree"), (floor + damping * F.sum("share")).alias("score"))
+            join_summary(arcs, scores.select("cohort", share.alias("share")), ["cohort"])
+            .groupBy(F.col("receiver").alias("cohort"))
+            .agg(degree, (floor + damping * received).alias("score"))
         )
-    return scores.unionByName(degrees.where(is_alone).withColumn("score", F.lit(floor)))
+    return join_summary(nodes, scores, ["cohort"]).select("node", "degree", "score")
+
+
+def _members(teams: DataFrame) -> DataFrame:
+    """Each `node` of each `team`, with its `cohort` and that cohort's `size`.
+
+    A team is known by its 128-bit digest, and a cohort by the exclusive or of its teams' digests.
+    """
+    named = teams.select(F.col("team").alias("nodes"), F.array(*row_digest(["team"])).alias("team"))
+    members = named.select("team", F.explode("nodes").alias("node")).distinct()
+    signature = F.array(*[F.bit_xor(F.col("team")[half]) for half in range(2)])
+    nodes = members.groupBy("node").agg(signature.alias("cohort"))
+    sizes = nodes.groupBy("cohort").agg(F.count("*").alias("size"))
+    return join_summary(members, join_summary(nodes, sizes, ["cohort"]), ["node"])
+
+
+def _cohort_arcs(members: DataFrame) -> DataFrame:
+    """How many `senders` of a `cohort` each node of a `receiver` cohort is linked to."""
+    seats = members.select("team", "cohort", "size").distinct()
+    is_own = F.col("cohort") == F.col("receiver")
+    return (
+        seats.join(seats.select("team", F.col("cohort").alias("receiver")), "team")
+        .select("cohort", "receiver", (F.col("size") - is_own.cast("int")).alias("senders"))
+        .distinct()
+    )

@@ -4,10 +4,23 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from pagelake.session import build_session
+from pagelake.sources.lake import Lake
 from tests.exports import awkward_tables, write_export
 
+# Every example is a Spark job over many generated rows, so a few go a long way.
+settings.register_profile(
+    "spark",
+    max_examples=5,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    suppress_health_check=list(HealthCheck),
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,22 +28,27 @@ def spark(tmp_path_factory):
     session = build_session(
         "pagelake-tests",
         {
-            "spark.master": "local[*]",
+            # A task may fail once and be run again, as on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             # Far from UTC, so that a job which leans on the session's time zone fails.
             "spark.sql.session.timeZone": "Pacific/Marquesas",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     session._jvm.System.setProperty("derby.stream.error.file", str(scratch / "derby.log"))
     yield session
     session.stop()
 
 
+@pytest.fixture
+def lake(spark, tmp_path) -> Lake:
+    return Lake.under(spark, str(tmp_path / "lake"))
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

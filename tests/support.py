@@ -1,14 +1,16 @@
 """Build small frames and compare results."""
 
 from collections import Counter
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from pagelake.schemas import TEXT, columns
 from pagelake.sources.export import TABLES
 
 
@@ -60,3 +62,9 @@ def executed_plan(rows: DataFrame) -> str:
     rows.collect()
     plan = rows._jdf.queryExecution().executedPlan().toString()
     return plan.split("== Initial Plan ==")[0]
+
+
+def evaluate(spark, expression: Callable[[Column], Column], texts: list[str | None]) -> list:
+    """The value of a column expression for each text."""
+    rows = frame(spark, columns(text=TEXT), [{"text": text} for text in texts])
+    return [value for (value,) in rows.select(expression(rows["text"])).collect()]
