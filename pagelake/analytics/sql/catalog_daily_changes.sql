@@ -3,7 +3,8 @@ days AS (FROM {{snapshot_days}} WHERE previous_dt IS NOT NULL),
 after AS (FROM games JOIN days USING (dt)),
 before AS (SELECT d.*, g.* EXCLUDE (dt) FROM games AS g JOIN days AS d ON g.dt = d.previous_dt)
 SELECT dt, appid, previous_dt,
-    CASE WHEN b.day IS NULL THEN 'added' WHEN a.day IS NULL THEN 'removed' ELSE 'edited' END AS change,
+    CASE WHEN b.day IS NULL THEN 'added' WHEN a.day IS NULL THEN 'removed' ELSE 'edited' END
+        AS change,
     CASE WHEN change = 'edited' THEN concat_ws(',',
         CASE WHEN a.game_title IS DISTINCT FROM b.game_title THEN 'game_title' END,
         CASE WHEN a.developer IS DISTINCT FROM b.developer THEN 'developer' END,

@@ -1,5 +1,7 @@
 WITH RECURSIVE links AS MATERIALIZED {{company_links}},
-nodes AS (SELECT company, count(*) - 1 AS partners, count(*) OVER () AS n FROM links GROUP BY company),
+nodes AS (
+    SELECT company, count(*) - 1 AS partners, count(*) OVER () AS n FROM links GROUP BY company
+),
 scores AS (
     SELECT 0 AS step, company, partners, n, 1 / n AS score FROM nodes
     UNION ALL

@@ -9,6 +9,7 @@ WITH worded AS (
     FROM worded
 )
 SELECT *,
-    first_value(company) OVER (PARTITION BY match_key ORDER BY games DESC, company) AS preferred_name,
+    first_value(company) OVER (PARTITION BY match_key ORDER BY games DESC, company)
+        AS preferred_name,
     count(*) OVER (PARTITION BY match_key) AS spellings
 FROM keyed

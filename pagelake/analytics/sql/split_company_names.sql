@@ -1,7 +1,8 @@
 -- Each list is cut at every comma. A piece that is just a legal suffix is joined to the one before
 -- it, unless the piece after it was already joined by a suffix of higher precedence.
 WITH RECURSIVE lists AS (
-    SELECT dt, appid, role, names FROM silver_games UNPIVOT (names FOR role IN (developer, publisher))
+    SELECT dt, appid, role, names
+    FROM silver_games UNPIVOT (names FOR role IN (developer, publisher))
 ), pieces AS (
     SELECT names, unnest(string_split(names, ',')) AS piece,
         generate_subscripts(string_split(names, ','), 1) AS n
@@ -40,7 +41,8 @@ WITH RECURSIVE lists AS (
     ) AS company
     FROM parts GROUP BY names, part
 ), numbered AS (
-    SELECT names, (row_number() OVER (PARTITION BY names ORDER BY part) - 1)::INT AS position, company
+    SELECT names, (row_number() OVER (PARTITION BY names ORDER BY part) - 1)::INT AS position,
+        company
     FROM companies WHERE company <> ''
 )
 SELECT dt, appid, role, position, company FROM lists JOIN numbered USING (names)

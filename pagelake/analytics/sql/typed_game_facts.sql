@@ -1,6 +1,7 @@
 WITH banded AS (
     SELECT *,
-        regexp_extract(replace(owners, ',', ''), '^(\d{1,18}) \.\. (\d{1,18})$', ['low', 'high']) AS band,
+        regexp_extract(replace(owners, ',', ''), '^(\d{1,18}) \.\. (\d{1,18})$', ['low', 'high'])
+            AS band,
         try_cast(regexp_extract(discount, '^\d{1,18}$') AS BIGINT) AS percent_off
     FROM silver_games
 )

@@ -1,5 +1,6 @@
 WITH moves AS (
-    SELECT appid, day, positive - lag(positive) OVER game AS up, negative - lag(negative) OVER game AS down
+    SELECT appid, day,
+        positive - lag(positive) OVER game AS up, negative - lag(negative) OVER game AS down
     FROM {{dated_games}}
     WHERE positive >= 0 AND negative >= 0
     WINDOW game AS (PARTITION BY appid ORDER BY day)

@@ -38,7 +38,7 @@ def unusable_pages(pages: DataFrame) -> DataFrame:
 
 
 def quarantine_pages(pages: DataFrame, quarantine: Table) -> Written:
-    """Make the quarantine hold the `unusable_pages` of the pages' days, and none of a mended day."""
+    """Put the `unusable_pages` of the pages' days in the quarantine; a mended day leaves it."""
     return quarantine.replace(unusable_pages(pages), partition_list(pages))
 
 

@@ -6,7 +6,8 @@ WITH entries AS (
             ORDER BY committed_at DESC, snapshot_id DESC, status DESC, bytes DESC NULLS LAST
         ) = 1 AND status = 1 AS is_live
     FROM file_entries JOIN table_commits USING (snapshot_id)
-    WHERE status IN (1, 2) AND data_file.file_path IS NOT NULL AND data_file.partition.dt IS NOT NULL
+    WHERE status IN (1, 2)
+        AND data_file.file_path IS NOT NULL AND data_file.partition.dt IS NOT NULL
 )
 SELECT table_name, dt, count(DISTINCT snapshot_id) FILTER (status = 1) AS writes,
     max(committed_at) FILTER (status = 1) AS last_written_at,

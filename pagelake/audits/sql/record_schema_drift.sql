@@ -14,9 +14,9 @@ SELECT dt, field,
     END AS json_type,
     count(*) AS records,
     field IN (
-        'appid', 'name', 'developer', 'publisher', 'score_rank', 'positive', 'negative', 'userscore',
-        'owners', 'average_forever', 'average_2weeks', 'median_forever', 'median_2weeks', 'ccu',
-        'price', 'initialprice', 'discount'
+        'appid', 'name', 'developer', 'publisher', 'score_rank', 'positive', 'negative',
+        'userscore', 'owners', 'average_forever', 'average_2weeks', 'median_forever',
+        'median_2weeks', 'ccu', 'price', 'initialprice', 'discount'
     ) AS in_schema
 FROM last_values
 GROUP BY ALL

@@ -1,4 +1,6 @@
-WITH days AS (SELECT table_name, count(*) AS days FROM {{changed_partitions}} WHERE by_time GROUP BY ALL)
+WITH days AS (
+    SELECT table_name, count(*) AS days FROM {{changed_partitions}} WHERE by_time GROUP BY ALL
+)
 SELECT table_name, snapshot_id AS latest_snapshot_id, last_snapshot_id AS start_snapshot_id,
     CASE
         WHEN snapshot_id IS NULL THEN 'error'

@@ -6,9 +6,12 @@ findings AS (
     UNION ALL SELECT dt, 'missing' FROM (FROM source_keys EXCEPT FROM serving_keys)
     UNION ALL SELECT dt, 'extra' FROM (FROM serving_keys EXCEPT FROM source_keys)
     UNION ALL SELECT dt, 'changed' FROM (
-        SELECT dt, appid FROM (FROM serving_games EXCEPT FROM silver_games) INTERSECT FROM source_keys
+        SELECT dt, appid FROM (FROM serving_games EXCEPT FROM silver_games)
+        INTERSECT FROM source_keys
+    )
+    UNION ALL SELECT dt, 'surplus' FROM (
+        FROM serving_keys EXCEPT ALL SELECT DISTINCT * FROM serving_keys
     )
-    UNION ALL SELECT dt, 'surplus' FROM (FROM serving_keys EXCEPT ALL SELECT DISTINCT * FROM serving_keys)
 )
 SELECT dt,
     count(*) FILTER (kind = 'source') AS source_rows,

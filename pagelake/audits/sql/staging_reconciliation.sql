@@ -1,4 +1,6 @@
-WITH pages AS (SELECT dt, count(*) AS pages, count(reason) AS lost_pages FROM {{page_faults}} GROUP BY dt)
+WITH pages AS (
+    SELECT dt, count(*) AS pages, count(reason) AS lost_pages FROM {{page_faults}} GROUP BY dt
+)
 SELECT dt, pages, lost_pages, count(position) AS records,
     count(position) - count(appid) AS records_without_id,
     count(DISTINCT appid) + least(records_without_id, 1) AS staged_rows,

@@ -13,7 +13,7 @@ from pagelake.analytics.marts import Marts
 from pagelake.audits.pages import quarantine_pages
 from pagelake.cli.options import Outcome, add_days, add_lake_command, add_run, open_lake, toml_file
 from pagelake.operators.changes import BY_ID, BY_TIME
-from pagelake.operators.pagination import FEED_PACE, Pace
+from pagelake.operators.pagination import FEED_PACE, Pace, unfinished_fetches
 from pagelake.plans.bronze import ingest
 from pagelake.plans.daily import LoadReport, catch_up, run_daily_load
 from pagelake.plans.fetch import fetch
@@ -78,7 +78,7 @@ def _land(spark: SparkSession, options: Namespace) -> Outcome:
     """Write the pages of the logged fetch runs as raw files."""
     lake = open_lake(spark, options)
     report = land(lake.responses.read(options.days), lake.landing, lake.runs)
-    return Outcome(_landing_summary(report), not report.unfinished().isEmpty())
+    return Outcome(_landing_summary(report), not unfinished_fetches(report.runs).isEmpty())
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> Outcome:

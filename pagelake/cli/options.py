@@ -19,7 +19,7 @@ from pagelake.sources.database import DatabaseTable
 from pagelake.sources.lake import Lake
 from pagelake.sources.landing import LandingFolder
 from pagelake.sources.parquet import ParquetTable, TrackedParquetTable
-from pagelake.sources.table import Table
+from pagelake.sources.table import TrackedTable, WritableTable
 
 _TRACKED = "a Parquet folder or catalog:NAME"
 _PLACES = {
@@ -55,6 +55,7 @@ def add_command(commands: Any, name: str, job: Job, **settings: Any) -> argparse
 def add_lake_command(commands: Any, name: str, job: Job, *places: str) -> argparse.ArgumentParser:
     """Add a command that works on a lake, any of whose listed places may lie elsewhere."""
     parser = add_command(commands, name, job)
+    parser.set_defaults(**dict.fromkeys(_PLACES), partition_column="dt")
     parser.add_argument("--lake", required=True, help="the root of all places not given below")
     for place in places:
         parser.add_argument(f"--{place}", metavar="LOCATION", help=_PLACES[place])
@@ -66,7 +67,7 @@ def add_lake_command(commands: Any, name: str, job: Job, *places: str) -> argpar
             help="TOML with the `url`, and any `properties`, of the database that holds the target",
         )
     if "source" in places:
-        parser.add_argument("--partition-column", default="dt", help="of source and target")
+        parser.add_argument("--partition-column", help="of source and target; default: dt")
     return parser
 
 
@@ -100,32 +101,45 @@ def toml_file(path: str) -> dict[str, Any]:
 
 def open_lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
     """The lake of a command, with the places that its options put elsewhere."""
-    given = {place: getattr(options, place, None) for place in _PLACES}
-    column = getattr(options, "partition_column", "dt")
-
-    def table(location: str, on_path: type[ParquetTable] = TrackedParquetTable) -> Table:
-        kind, _, name = location.partition(":")
-        if kind == "catalog":
-            return CatalogTable(spark, name, column)
-        if kind != "database":
-            return on_path(spark, location, column)
-        if on_path is TrackedParquetTable or options.database is None:
-            raise ValueError(f"{location} can only be a target, and needs --database")
-        return DatabaseTable(spark, table=name, partition_column=column, **options.database)
-
-    openers = {
-        "responses": ("responses", lambda location: ParquetTable(spark, location)),
-        "landing": ("landing", lambda location: LandingFolder(spark, location)),
-        "bronze": ("bronze", table),
-        "silver": ("silver", table),
-        "source": ("silver", table),
-        "target": ("serving", lambda location: table(location, ParquetTable)),
-        "checkpoints": ("checkpoints", lambda location: CheckpointLog(spark, location)),
-    }
-    moved = {field: open_(given[place]) for place, (field, open_) in openers.items() if given[place]}
+    column = options.partition_column
+    moved = {}
+    if options.responses:
+        moved["responses"] = ParquetTable(spark, options.responses)
+    if options.landing:
+        moved["landing"] = LandingFolder(spark, options.landing)
+    if options.bronze:
+        moved["bronze"] = _tracked_table(spark, options.bronze, column)
+    if options.silver or options.source:
+        moved["silver"] = _tracked_table(spark, options.silver or options.source, column)
+    if options.target:
+        moved["serving"] = _target_table(spark, options.target, column, options.database)
+    if options.checkpoints:
+        moved["checkpoints"] = CheckpointLog(spark, options.checkpoints)
     return replace(Lake.under(spark, options.lake), **moved)
 
 
+def _tracked_table(spark: SparkSession, location: str, column: str) -> TrackedTable:
+    kind, _, name = location.partition(":")
+    if kind == "database":
+        raise ValueError(f"{location} has no commit history, so it can only be a target")
+    if kind == "catalog":
+        return CatalogTable(spark, name, column)
+    return TrackedParquetTable(spark, location, column)
+
+
+def _target_table(
+    spark: SparkSession, location: str, column: str, database: dict[str, Any] | None
+) -> WritableTable:
+    kind, _, name = location.partition(":")
+    if kind == "database":
+        if database is None:
+            raise ValueError(f"{location} needs --database")
+        return DatabaseTable(spark, table=name, partition_column=column, **database)
+    if kind == "catalog":
+        return CatalogTable(spark, name, column)
+    return ParquetTable(spark, location, column)
+
+
 def _pair(text: str) -> tuple[str, str]:
     key, equals, value = text.partition("=")
     if not equals:

@@ -16,9 +16,8 @@ from pagelake.session import write_and_read
 def add_commands(commands: Any) -> None:
     """Add `query`, whose help lists every query with its purpose."""
     queries = named_queries()
-    listing = "\n".join(
-        f"  {name}\n      {inspect.getdoc(query).splitlines()[0]}" for name, query in queries.items()
-    )
+    purposes = {name: inspect.getdoc(query).splitlines()[0] for name, query in queries.items()}
+    listing = "\n".join(f"  {name}\n      {purpose}" for name, purpose in purposes.items())
     parser = add_command(
         commands,
         "query",

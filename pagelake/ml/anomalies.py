@@ -17,6 +17,7 @@ METRICS = ("ccu", "positive", "negative", "average_forever")
 THRESHOLD = 6.0
 HIGHEST_SCORE = 100.0
 
+_CONTEXT = ["metric_no", "weekday", "size"]
 _OVERFLOWED = 2**31 - 1
 _GAP_STEP = 0.01
 # From the 5th to the 95th percentile of a normal distribution, in standard deviations.
@@ -26,42 +27,55 @@ _LEAST_SPREAD = 0.05
 _SPREAD_IF_UNLEARNED = 0.3
 
 
-def with_expectations(silver: DataFrame) -> DataFrame:
-    """The metrics of each dated row, and for each of them an `expected_<metric>`."""
+def deviations(silver: DataFrame) -> DataFrame:
+    """One row per dated row and metric: its `value`, the `expected` one and their log `gap`.
 
-    def expected(metric: str) -> Column:
+    `metric_no` is the place in `METRICS`, and `size` the expected value's order of magnitude.
+    """
+
+    def comparison(metric: str) -> Column:
         a, b, c = (F.col(f"{metric}_{back}") for back in (1, 2, 3))
-        return F.greatest(F.least(a, b), F.least(F.greatest(a, b), c)).alias(f"expected_{metric}")
+        median = F.greatest(F.least(a, b), F.least(F.greatest(a, b), c))
+        return F.struct(F.col(metric).alias("value"), median.alias("expected"))
 
     past = {
-        f"{metric}_{back}": F.lag(_possible(metric), back).over(game_series())
+        f"{metric}_{back}": F.lag(_possible(F.col(metric)), back).over(game_series())
         for metric in METRICS
         for back in (1, 2, 3)
     }
-    rows = dated_rows(silver).withColumns(past)
-    return rows.select("appid", "day", *METRICS, *map(expected, METRICS))
+    comparisons = F.posexplode(F.array(*map(comparison, METRICS))).alias("metric_no", "pair")
+    value, expected = F.col("pair.value"), F.col("pair.expected")
+    return (
+        dated_rows(silver)
+        .withColumns(past)
+        .select("appid", "day", comparisons)
+        .select(
+            "appid",
+            "day",
+            "metric_no",
+            value,
+            expected,
+            F.log((_possible(value) + 1.0) / (expected + 1.0)).alias("gap"),
+            F.weekday("day").alias("weekday"),
+            F.floor(F.log(expected + 1.0)).alias("size"),
+        )
+    )
 
 
-def learn_norms(rows: DataFrame) -> DataFrame:
-    """The `usual_gap` from the expected value, and its `spread`, by metric, weekday and size.
+def learn_norms(gaps: DataFrame) -> DataFrame:
+    """The `usual_gap` and `spread` of `deviations` in each context that has enough examples.
 
     Both come from percentiles, so the outliers being looked for do not distort them. Those are
-    read from a histogram of bounded size. The result has at most 7 weekdays and 22 sizes per metric.
+    read from a histogram of bounded size. There are at most 7 weekdays and 22 sizes per metric.
     """
-    observations = [
-        F.struct(_size(metric).alias("size"), F.rint(_gap(metric) / _GAP_STEP).alias("step"))
-        for metric in METRICS
-    ]
     low, middle, high = (F.col("steps")[index] * _GAP_STEP for index in range(3))
     return (
-        rows.select(F.weekday("day").alias("weekday"), F.posexplode(F.array(*observations)))
-        .groupBy("pos", "weekday", "col.size", "col.step")
-        .count()
-        .where(F.col("step").isNotNull())
-        .groupBy(F.lit(list(METRICS))[F.col("pos")].alias("metric"), "weekday", "size")
+        gaps.groupBy(*_CONTEXT, F.rint(F.col("gap") / _GAP_STEP).cast("int").alias("step"))
+        .agg(F.count("gap").alias("examples"))
+        .groupBy(*_CONTEXT)
         .agg(
-            F.percentile("step", [0.05, 0.5, 0.95], F.col("count")).alias("steps"),
-            F.sum("count").alias("examples"),
+            F.percentile("step", [0.05, 0.5, 0.95], F.col("examples")).alias("steps"),
+            F.sum("examples").alias("examples"),
         )
         .where(F.col("examples") >= _LEAST_EXAMPLES)
         .withColumns({"usual_gap": middle, "spread": (high - low) / _CENTRAL_RANGE})
@@ -69,51 +83,38 @@ def learn_norms(rows: DataFrame) -> DataFrame:
     )
 
 
-def score_rows(rows: DataFrame, norms: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def score_rows(gaps: DataFrame, norms: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Each row's most unusual metric, with a `score` in standard deviations and a flag.
 
     A count that is negative or has overflowed gets the highest score outright; one that is
     missing, or has no past to be compared with, gets 0.
     """
-    for metric in METRICS:
-        norm = F.col(f"norm_{metric}")
-        applies = (norm["weekday"] == F.weekday("day")) & (norm["size"] == _size(metric))
-        own = norms.where(F.col("metric") == metric).select(F.struct("*").alias(f"norm_{metric}"))
-        rows = rows.join(F.broadcast(own), applies, "left")
-    worst = F.greatest(*map(_finding, METRICS)).alias("worst")
-    return (
-        rows.select(F.col("day").cast("string").alias("dt"), "appid", worst)
-        .select("dt", "appid", "worst.*")
-        .withColumn("flagged", F.col("score") >= threshold)
-    )
-
-
-def _finding(metric: str) -> Column:
-    value, expected, norm = F.col(metric), F.col(f"expected_{metric}"), F.col(f"norm_{metric}")
+    value = F.col("value")
     # A count cannot move by less than one, which for a small count is a large step.
-    one_step = F.log(1 + 1 / (expected + 1.0))
-    learned = F.coalesce(norm["spread"], F.lit(_SPREAD_IF_UNLEARNED))
+    one_step = F.log(1 + 1 / (F.col("expected") + 1.0))
+    learned = F.coalesce("spread", F.lit(_SPREAD_IF_UNLEARNED))
     spread = F.greatest(learned, one_step, F.lit(_LEAST_SPREAD))
-    surprise = F.abs(_gap(metric) - F.coalesce(norm["usual_gap"], F.lit(0.0))) / spread
-    score = F.when(value.isNotNull() & _possible(metric).isNull(), HIGHEST_SCORE).otherwise(
+    surprise = F.abs(F.col("gap") - F.coalesce("usual_gap", F.lit(0.0))) / spread
+    score = F.when(value.isNotNull() & _possible(value).isNull(), HIGHEST_SCORE).otherwise(
         F.least(F.coalesce(surprise, F.lit(0.0)), F.lit(HIGHEST_SCORE))
     )
-    return F.struct(
-        score.alias("score"),
-        F.lit(metric).alias("metric"),
-        value.alias("value"),
-        expected.alias("expected"),
+    worst = F.max(F.struct("score", "metric_no", "value", "expected"))
+    return (
+        gaps.join(F.broadcast(norms), _CONTEXT, "left")
+        .withColumn("score", score)
+        .groupBy("appid", "day")
+        .agg(worst.alias("worst"))
+        .select(
+            F.col("day").cast("string").alias("dt"),
+            "appid",
+            "worst.score",
+            F.lit(list(METRICS))[F.col("worst.metric_no")].alias("metric"),
+            "worst.value",
+            "worst.expected",
+            (F.col("worst.score") >= threshold).alias("flagged"),
+        )
     )
 
 
-def _possible(metric: str) -> Column:
-    count = F.col(metric)
+def _possible(count: Column) -> Column:
     return F.when((count >= 0) & (count < _OVERFLOWED), count)
-
-
-def _gap(metric: str) -> Column:
-    return F.log((_possible(metric) + 1.0) / (F.col(f"expected_{metric}") + 1.0))
-
-
-def _size(metric: str) -> Column:
-    return F.floor(F.log(F.col(f"expected_{metric}") + 1.0))

@@ -64,7 +64,7 @@ def _with_past(rows: DataFrame) -> DataFrame:
             "ccu",
             "level",
             F.lag("ccu").over(game_series()).alias("last_ccu"),
-            F.avg("level").over(game_series().rangeBetween(-7, -7)).alias("week_ago"),
+            F.avg("level").over(days_before(7, least=7)).alias("week_ago"),
             F.avg("level").over(days_before(7)).alias("last_week"),
             F.avg("level").over(days_before(28)).alias("last_month"),
         )

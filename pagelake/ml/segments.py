@@ -12,24 +12,28 @@ from pagelake.session import materialize
 
 MEASURES = ("positive", "negative", "ccu", "average_forever")
 
+_LEAST_TASKS = 8
+_GAMES_PER_TASK = 250_000
+
 
 def segment_games(silver: DataFrame, segments: int = 8, seed: int = 7) -> DataFrame:
     """Give a `segment` to each game whose latest row has all measures, by k-means on their logs."""
     games = materialize(
         latest_rows(silver).select("appid", *MEASURES).dropna().where(F.least(*MEASURES) >= 0)
     )
-    if games.isEmpty():
+    size = games.count()
+    if size == 0:
         return games.withColumn("segment", F.lit(None).cast("int"))
 
     points = games.withColumn("features", array_to_vector(F.array(*map(F.log1p, MEASURES))))
-    # The first centres are drawn by position, so a rerun must find the points in the same order.
-    tasks = int(silver.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The first centres are drawn by position, so the points' order must follow from the data alone.
+    tasks = max(_LEAST_TASKS, size // _GAMES_PER_TASK)
     arranged = points.repartition(tasks, "appid").sortWithinPartitions("appid")
     model = KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(arranged)
     return model.transform(points).drop("features")
 
 
 def segment_centres(segmented: DataFrame) -> DataFrame:
-    """Each segment's number of games and its centre, as the mean `ln(1 + value)` of each measure."""
+    """Each segment's number of games and its centre: the mean `ln(1 + value)` of each measure."""
     centre = [F.avg(F.log1p(name)).alias(f"log_{name}") for name in MEASURES]
     return segmented.groupBy("segment").agg(F.count("*").alias("games"), *centre)

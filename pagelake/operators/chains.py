@@ -17,8 +17,8 @@ def chain_depths(
 ) -> DataFrame:
     """The `node`s that lie on the way up from a head, each with its `depth`, the head's being 0.
 
-    `nodes` has a `family`, a `node` that is unique overall and a `parent`; `heads` has the `head` of
-    each `family`. A walk ends at a parent that is null, outside the family or already visited.
+    `nodes` has a `family`, a `node` that is unique overall and a `parent`; `heads` has the `head`
+    of each `family`. A walk ends at a parent that is null, outside the family or already visited.
 
     Families of up to `nodes_per_task` nodes are walked directly, in one shuffle. Larger ones stay
     spread over the cluster and are resolved by pointer doubling.

@@ -24,22 +24,19 @@ def page_rank(teams: DataFrame, iterations: int, damping: float) -> DataFrame:
     Nodes without links share their score among all.
     """
     members = materialize(_members(teams))
-    nodes = members.select("node", "cohort", "size").distinct()
     arcs = materialize(_cohort_arcs(members))
-
-    # Every cohort has an arc to itself. Along it a node hears from all the others but itself.
     degree = F.sum("senders").alias("degree")
-    degrees = arcs.groupBy(F.col("receiver").alias("cohort")).agg(degree)
-    total, alone = nodes.count(), degrees.where(F.col("degree") == 0).count()
+    degrees = arcs.groupBy(F.col("receiver").alias("cohort"), "receivers").agg(degree)
+    total, alone = degrees.agg(F.sum("receivers"), F.count_if(F.col("degree") == 0)).first()
 
     # What every node gets for free is also the whole score of a node without links, so the mass of
     # those nodes follows from their number and needs no pass over the scores.
-    floor = 1 / max(total, 1)
+    floor = 1 / (total or 1)
     scores = degrees.withColumn("score", F.lit(floor))
     for done in range(iterations):
         if done and done % _ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores)
-        floor = (1 - damping + damping * alone * floor) / max(total, 1)
+        floor = (1 - damping + damping * alone * floor) / (total or 1)
         share = F.col("score") / F.greatest("degree", F.lit(1))
         received = F.sum(F.col("senders") * F.col("share"))
         scores = (
@@ -47,28 +44,31 @@ def page_rank(teams: DataFrame, iterations: int, damping: float) -> DataFrame:
             .groupBy(F.col("receiver").alias("cohort"))
             .agg(degree, (floor + damping * received).alias("score"))
         )
+    nodes = members.select("node", "cohort").distinct()
     return join_summary(nodes, scores, ["cohort"]).select("node", "degree", "score")
 
 
 def _members(teams: DataFrame) -> DataFrame:
-    """Each `node` of each `team`, with its `cohort` and that cohort's `size`.
+    """Each `node` of each `team`, with its `cohort`.
 
     A team is known by its 128-bit digest, and a cohort by the exclusive or of its teams' digests.
     """
     named = teams.select(F.col("team").alias("nodes"), F.array(*row_digest(["team"])).alias("team"))
     members = named.select("team", F.explode("nodes").alias("node")).distinct()
-    signature = F.array(*[F.bit_xor(F.col("team")[half]) for half in range(2)])
-    nodes = members.groupBy("node").agg(signature.alias("cohort"))
-    sizes = nodes.groupBy("cohort").agg(F.count("*").alias("size"))
-    return join_summary(members, join_summary(nodes, sizes, ["cohort"]), ["node"])
+    cohort = F.array(*[F.bit_xor(F.col("team")[half]) for half in range(2)])
+    return join_summary(members, members.groupBy("node").agg(cohort.alias("cohort")), ["node"])
 
 
 def _cohort_arcs(members: DataFrame) -> DataFrame:
-    """How many `senders` of a `cohort` each node of a `receiver` cohort is linked to."""
-    seats = members.select("team", "cohort", "size").distinct()
+    """How many `senders` of a `cohort` each of the `receivers` of another is linked to.
+
+    Every cohort also has an arc to itself, along which a node hears from all but itself.
+    """
+    seats = members.groupBy("team", "cohort").count()
     is_own = F.col("cohort") == F.col("receiver")
+    senders = (F.col("count") - is_own.cast("int")).alias("senders")
     return (
-        seats.join(seats.select("team", F.col("cohort").alias("receiver")), "team")
-        .select("cohort", "receiver", (F.col("size") - is_own.cast("int")).alias("senders"))
+        seats.join(seats.toDF("team", "receiver", "receivers"), "team")
+        .select("cohort", senders, "receiver", "receivers")
         .distinct()
     )

@@ -110,6 +110,12 @@ def run_outcomes(attempts: DataFrame) -> DataFrame:
     )
 
 
+def unfinished_fetches(outcomes: DataFrame) -> DataFrame:
+    """The last run of each source and day, where that run did not reach its end marker."""
+    last_runs = latest_per_key(outcomes, ["source", "dt"], ["ended_at", "run_id"])
+    return last_runs.where(F.col("outcome") != "complete")
+
+
 def accepted_answers(attempts: DataFrame, runs: DataFrame) -> DataFrame:
     """The attempt that answered each page, up to the `pages_landed` that `runs` gives its run."""
     page = F.col("page")
@@ -143,7 +149,7 @@ def run_status(attempts: DataFrame) -> DataFrame:
 
 
 def next_requests(attempts: DataFrame, pace: Pace = FEED_PACE) -> DataFrame:
-    """The `page` and `attempt` that each waiting run should ask for, `not_before` a certain time."""
+    """The `page` and `attempt` that each waiting run should ask for, and `not_before` when."""
     wait = pace.seconds_before(F.col("attempt"))
     return (
         run_stops(attempts)

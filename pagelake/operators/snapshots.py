@@ -30,9 +30,9 @@ def game_series() -> WindowSpec:
     return Window.partitionBy("appid").orderBy(F.unix_date("day"))
 
 
-def days_before(days: int) -> WindowSpec:
-    """A game's rows in so many calendar days before the current row's."""
-    return game_series().rangeBetween(-days, -1)
+def days_before(most: int, least: int = 1) -> WindowSpec:
+    """A game's rows from `most` to `least` calendar days before the current row's."""
+    return game_series().rangeBetween(-most, -least)
 
 
 def with_snapshot_calendar(rows: DataFrame) -> DataFrame:

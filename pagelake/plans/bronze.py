@@ -14,11 +14,14 @@ from pagelake.functions.landing_names import page_number
 from pagelake.operators.lineage import with_lineage
 from pagelake.operators.partitions import grouped_for_writing
 from pagelake.operators.skew import join_summary
+from pagelake.schemas import BRONZE
 from pagelake.sources.landing import LandingFolder
 from pagelake.sources.table import WritableTable
 
 log = logging.getLogger(__name__)
 
+_FOLDER = ["source", "dt"]
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -44,17 +47,21 @@ def ingest(
 
     Args:
         at: The ingestion time to record, if not the present.
-        held_back: Pairs of `source` and `dt` whose files are to be left out.
+        held_back: Pairs of `source` and `dt` that keep the rows they have; their files are ignored.
     """
     with folder.tuned_for_pages():
         files = folder.day_files(days)
         if held_back is not None:
-            files = join_summary(files, held_back, ["source", "dt"], "left_anti")
+            files = join_summary(files, held_back, _FOLDER, "left_anti")
 
         strays = _stray_file_by_day(files)
         refused = {day: name for day, name in strays.items() if name is not None}
         taken = [day for day in days or strays if day not in refused]
         rows = with_lineage(files.where(~F.col("dt").isin(list(refused))), run_id, at)
+        if held_back is not None:
+            bronze.create(BRONZE)
+            kept = join_summary(bronze.read(taken), held_back, _FOLDER, "left_semi")
+            rows = rows.unionByName(kept)
         bronze.overwrite(grouped_for_writing(rows, len(taken)))
 
     report = IngestReport(bronze.counts(taken), refused)

@@ -9,6 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from pagelake.operators.pagination import unfinished_fetches
 from pagelake.plans.bronze import IngestReport, ingest
 from pagelake.plans.land import LandingReport, land
 from pagelake.plans.replicate import ReplicationReport, replicate
@@ -23,42 +24,39 @@ log = logging.getLogger(__name__)
 class LoadReport:
     """What each stage of a load did, and how many unfinished fetches it held back."""
 
+    held_back: int
     bronze: IngestReport
     silver: dict[str, int]
     serving: ReplicationReport
     landing: LandingReport | None = None
-    held_back: int = 0
 
 
 def run_daily_load(
     responses: DataFrame, lake: Lake, *, run_id: str, at: datetime | None = None
 ) -> LoadReport:
-    """Land the responses, then carry their days through bronze and silver to the serving table.
-
-    A source is held back on a day whose last fetch did not finish, so that half a listing is not
-    served as if the other games had gone. The lake's table of runs names those fetches.
-    """
+    """Land the responses, then carry their days through bronze and silver to the serving table."""
     landing = land(responses, lake.landing, lake.runs)
-    unfinished = materialize(landing.unfinished().select("source", "dt"))
-    held_back = unfinished.count()
-    if held_back:
-        log.warning("Holding back %d unfinished fetches; see %s", held_back, lake.runs.name)
-    report = catch_up(lake, landing.days, run_id=run_id, at=at, held_back=unfinished)
-    return replace(report, landing=landing, held_back=held_back)
+    return replace(catch_up(lake, landing.days, run_id=run_id, at=at), landing=landing)
 
 
 def catch_up(
-    lake: Lake,
-    days: Sequence[str] | None = None,
-    *,
-    run_id: str,
-    at: datetime | None = None,
-    held_back: DataFrame | None = None,
+    lake: Lake, days: Sequence[str] | None = None, *, run_id: str, at: datetime | None = None
 ) -> LoadReport:
     """Ingest and stage the given days, or all days, and bring the serving table up to date.
 
     Every stage is idempotent, so this also resumes a load that stopped, wherever it stopped.
+
+    A source is held back on a day whose last fetch did not finish, so that half a listing is not
+    served as if the other games had gone. The lake's table of runs names those fetches.
     """
-    bronze = ingest(lake.landing, lake.bronze, days, run_id=run_id, at=at, held_back=held_back)
+    unfinished, held_back = None, 0
+    if lake.runs.exists():
+        unfinished = materialize(unfinished_fetches(lake.runs.read(days)).select("source", "dt"))
+        held_back = unfinished.count()
+    if held_back:
+        log.warning("Holding back %d unfinished fetches; see %s", held_back, lake.runs.name)
+
+    bronze = ingest(lake.landing, lake.bronze, days, run_id=run_id, at=at, held_back=unfinished)
     silver = stage(lake.bronze, lake.silver, days)
-    return LoadReport(bronze, silver, replicate(lake.silver, lake.serving, lake.checkpoints))
+    serving = replicate(lake.silver, lake.serving, lake.checkpoints)
+    return LoadReport(held_back, bronze, silver, serving)

@@ -15,6 +15,7 @@ from pagelake.plans.sandbox import TARGET_TABLES, sandbox, try_replication
 from pagelake.schemas import INT, LONG, TEXT, columns
 from pagelake.session import literal_rows
 from pagelake.sources.export import ExportedTable, read_export
+from pagelake.sources.parquet import ParquetTable
 from pagelake.sources.table import WritableTable, Written
 
 
@@ -22,17 +23,13 @@ class _Stopped(Exception):
     """The drill has cut a run short."""
 
 
-class _Disturbed(WritableTable):
+class _Disturbed(ParquetTable):
     """A target table whose load is handed to a function of the drill."""
 
-    def __init__(self, table: WritableTable, load: Callable[[DataFrame, Sequence[str]], Written]):
-        super().__init__(table.spark, table.name, table.partition_column)
-        self._table = table
+    def __init__(self, table: ParquetTable, load: Callable[[DataFrame, Sequence[str]], Written]):
+        super().__init__(table.spark, table.path, table.partition_column, table.name)
         self._load = load
 
-    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        return self._table.read(partitions)
-
     def replace(self, rows: DataFrame, partitions: Sequence[str]) -> Written:
         return self._load(rows, partitions)
 

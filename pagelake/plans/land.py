@@ -36,11 +36,6 @@ class LandingReport:
     runs: DataFrame
     names: DataFrame
 
-    def unfinished(self) -> DataFrame:
-        """The last run of each source and day, where that run did not reach its end marker."""
-        last_runs = latest_per_key(self.runs, ["source", "dt"], ["ended_at", "run_id"])
-        return last_runs.where(F.col("outcome") != "complete")
-
 
 def land(responses: DataFrame, folder: LandingFolder, run_table: WritableTable) -> LandingReport:
     """Write each run's pages into the folder, unchanged, up to the page where the run stopped.

@@ -6,9 +6,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriterV2
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pagelake.operators.changes import History
 from pagelake.operators.partitions import in_partitions
+from pagelake.session import literal_rows
 from pagelake.sources.table import TrackedTable, WritableTable, Written, observed_write
 
 
@@ -28,6 +30,11 @@ class CatalogTable(WritableTable, TrackedTable):
             self.spark.table(f"{self.name}.snapshots"), self.spark.table(f"{self.name}.entries")
         )
 
+    def create(self, schema: StructType) -> None:
+        """Create the table without rows, unless it exists."""
+        if not self.spark.catalog.tableExists(self.name):
+            self._create_with(literal_rows(self.spark, [], schema))
+
     def overwrite(self, rows: DataFrame) -> Written:
         """Create the table, or replace just the partitions that `rows` has rows for."""
         return self._write(rows, lambda writer: writer.overwritePartitions())
@@ -37,12 +44,14 @@ class CatalogTable(WritableTable, TrackedTable):
         listed = F.col(self.partition_column).isin(list(partitions))
         return self._write(rows.where(listed), lambda writer: writer.overwrite(listed))
 
+    def _create_with(self, rows: DataFrame) -> None:
+        rows.writeTo(self.name).partitionedBy(F.col(self.partition_column)).create()
+
     def _write(self, rows: DataFrame, change: Callable[[DataFrameWriterV2], None]) -> Written:
         def write(observed: DataFrame) -> None:
-            writer = observed.writeTo(self.name)
             if self.spark.catalog.tableExists(self.name):
-                change(writer)
+                change(observed.writeTo(self.name))
             else:
-                writer.partitionedBy(F.col(self.partition_column)).create()
+                self._create_with(observed)
 
         return observed_write(rows, self.partition_column, write)

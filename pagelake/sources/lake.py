@@ -26,7 +26,7 @@ class Lake:
     root: str
     responses: ParquetTable
     landing: LandingFolder
-    runs: WritableTable
+    runs: ParquetTable
     bronze: TrackedParquetTable | CatalogTable
     silver: TrackedParquetTable | CatalogTable
     serving: WritableTable
@@ -56,7 +56,7 @@ class Lake:
     def read(self, table: str) -> DataFrame:
         """One of the lake's tables, by the name and with the columns it has in an export."""
         if table == "landing_files":
-            return self.landing.files()
+            return self.landing.all_files()
         if table == "table_commits":
             return self.bronze.history().commits.union(self.silver.history().commits)
         if table == "file_entries":

@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-import posixpath
 import re
-import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -20,6 +16,7 @@ from pagelake.operators.partitions import in_partitions
 from pagelake.schemas import LONG, TEXT, TIME, columns
 from pagelake.session import literal_rows, overridden
 from pagelake.sources import filesystem
+from pagelake.sources.raw_files import read_files, write_files
 
 _BINARY_FILE = columns(path=TEXT, modificationTime=TIME, length=LONG, content=BinaryType())
 
@@ -28,9 +25,6 @@ _BINARY_FILE = columns(path=TEXT, modificationTime=TIME, length=LONG, content=Bi
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k", _LISTING_TASKS: "256"}
 
-# An empty, `.` or `..` step would put a file somewhere other than under its own name.
-_MISLEADING_NAME = r"(^|/)\.{0,2}(/|\z)"
-
 
 class LandingFolder:
     """A folder of fetched pages on storage that all executors share."""
@@ -41,98 +35,61 @@ class LandingFolder:
         self.request = request
 
     def write(self, files: DataFrame) -> int:
-        """Write each row's `payload` under its `object_name`, and return the number of files.
+        """Write files (`object_name`, `payload`) over any of the same name, and count them."""
+        return write_files(files, self.root)
 
-        A file replaces one of the same name and nothing else is touched. It appears whole or not
-        at all, so a task can be retried, or run twice, without harm.
-        """
-        name = F.col("object_name")
-        complaint = F.format_string("%s is not a name inside the landing folder", name)
-        checked = files.select(
-            F.when(name.rlike(_MISLEADING_NAME), F.raise_error(complaint)).otherwise(name),
-            F.col("payload").cast("binary"),
-        ).toDF("name", "content")
-        _, root = filesystem.resolve(self.spark, self.root)
-        written = checked.mapInArrow(_file_writer(root.toUri().toASCIIString()), "files long")
-        return written.agg(F.sum("files")).first()[0] or 0
+    def all_files(self) -> DataFrame:
+        """Every file: `object_name`, `payload` and `modified_at`."""
+        return read_files(self.spark, self.root)
 
     def files(self) -> DataFrame:
-        """Every file that is neither empty nor hidden: `object_name`, `payload`, `modified_at`."""
-        return self._visible(self._scan("*"))
+        """Those of `all_files` that are neither empty nor hidden."""
+        return self.all_files().where(~is_hidden(F.col("object_name")) & (F.col("payload") != ""))
 
     def day_files(self, days: Sequence[str] | None = None) -> DataFrame:
         """The `files` in the day folders of all sources, with their `source` and `dt`.
 
-        Given `days`, the folders of other days are not even listed.
+        Given `days`, the files of other days are not even listed.
         """
-        return in_partitions(self._placed(self._scan(self._day_folders(days))), days)
+        pattern = self._day_folders(days)
+        if not filesystem.matches_anything(self.spark, pattern):
+            return self._placed(literal_rows(self.spark, [], _BINARY_FILE))
+        with self.tuned_for_pages():
+            return in_partitions(self._placed(_whole_files(self.spark.read, pattern)), days)
 
     def day_file_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """`day_files` as a stream that delivers each name once."""
         reader = filesystem.stream_reader(self.spark, max_files_per_batch)
-        return self._placed(self._load(reader, self._day_folders(None)))
+        return self._placed(_whole_files(reader, self._day_folders(None)))
 
     def tuned_for_pages(self) -> AbstractContextManager:
-        """Settings for a block that reads the folder: `SMALL_FILES`, and one lister per core."""
+        """Settings for a block that reads day files: `SMALL_FILES`, and one lister per core."""
         cores = self.spark.sparkContext.defaultParallelism
         return overridden(self.spark, SMALL_FILES | {_LISTING_TASKS: cores})
 
     def _day_folders(self, days: Sequence[str] | None) -> str:
-        listing = f"*/raw/request={filesystem.glob_literal(self.request)}"
+        root, request = map(filesystem.glob_literal, (self.root, self.request))
+        listings = f"{root}/*/raw/request={request}"
         if days and all(re.fullmatch(r"[\w.-]+", day) for day in days):
-            return f"{listing}/dt={{{','.join(sorted(set(days)))}}}"
-        return listing
+            return f"{listings}/dt={{{','.join(sorted(set(days)))}}}"
+        return listings
 
-    def _glob(self, pattern: str) -> str:
-        return f"{filesystem.glob_literal(self.root)}/{pattern}"
-
-    def _load(self, reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
-        # Unlike the text source, this one never takes a file's extension for a compression.
+    def _placed(self, scan: DataFrame) -> DataFrame:
+        name = F.col("object_name")
+        places = {"source": source_of(name, self.request), "dt": day_of(name, self.request)}
         return (
-            reader.format("binaryFile")
-            .schema(_BINARY_FILE)
-            .option("recursiveFileLookup", True)
-            .load(self._glob(pattern))
+            scan.where(F.col("length") > 0)
+            .select(
+                F.substr("path", F.lit(len(self.root.rstrip("/")) + 2)).alias("object_name"),
+                F.col("content").cast("string").alias("payload"),
+                F.col("modificationTime").alias("modified_at"),
+            )
+            .withColumns(places)
+            .where(F.col("dt").isNotNull() & ~is_hidden(name))
         )
 
-    def _scan(self, pattern: str) -> DataFrame:
-        if not filesystem.matches_anything(self.spark, self._glob(pattern)):
-            return literal_rows(self.spark, [], _BINARY_FILE)
-        with self.tuned_for_pages():
-            return self._load(self.spark.read, pattern)
-
-    def _visible(self, scan: DataFrame) -> DataFrame:
-        return scan.select(
-            F.substr("path", F.lit(len(self.root.rstrip("/")) + 2)).alias("object_name"),
-            F.col("content").cast("string").alias("payload"),
-            F.col("modificationTime").alias("modified_at"),
-        ).where(~is_hidden(F.col("object_name")) & (scan["length"] > 0))
 
-    def _placed(self, scan: DataFrame) -> DataFrame:
-        name = F.col("object_name")
-        places = {"source": source_of(name, self.request), "dt": day_of(name, self.request)}
-        return self._visible(scan).withColumns(places).where(F.col("dt").isNotNull())
-
-
-def _file_writer(root_uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task that writes batches of files. It is a closure, so workers need only Arrow."""
-    arrow_uri = re.sub(r"^s3[an]:", "s3:", root_uri)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = FileSystem.from_uri(arrow_uri)
-        # An object store shows an upload only once it is complete; a file system needs a rename.
-        has_folders = store.type_name in ("local", "hdfs")
-        for batch in batches:
-            for name, content in zip(batch["name"].to_pylist(), batch["content"], strict=True):
-                target = draft = posixpath.join(root, name)
-                if has_folders:
-                    folder = posixpath.dirname(target)
-                    store.create_dir(folder)
-                    draft = f"{folder}/.{uuid.uuid4().hex}.part"
-                with store.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                if has_folders:
-                    store.move(draft, target)
-            yield pa.record_batch({"files": [batch.num_rows]})
-
-    return write
+def _whole_files(reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
+    # Unlike the text source, this one never takes a file's extension for a compression.
+    reader = reader.format("binaryFile").schema(_BINARY_FILE)
+    return reader.option("recursiveFileLookup", True).load(pattern)

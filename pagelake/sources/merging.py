@@ -26,11 +26,6 @@ def greatest_wins(keys: Sequence[str], order_by: Sequence[str]) -> MergeRule:
     return lambda stored, new: latest_per_key(stored.unionByName(new), keys, order_by)
 
 
-def new_wins(keys: Sequence[str]) -> MergeRule:
-    """Let each new row take the place of the stored row with its non-null key."""
-    return lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new)
-
-
 def merge(table: ParquetTable, rows: DataFrame, rule: MergeRule) -> None:
     """Merge rows of non-null partitions into a table, creating it if need be."""
     column = table.partition_column

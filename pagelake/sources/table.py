@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pagelake.operators.changes import History
 from pagelake.operators.partitions import partition_counts, partition_list
@@ -47,6 +48,10 @@ class Table(ABC):
 class WritableTable(Table):
     """A table that changes by whole partitions, which makes every write safe to repeat."""
 
+    @abstractmethod
+    def create(self, schema: StructType) -> None:
+        """Create the table without rows, unless it exists."""
+
     @abstractmethod
     def replace(self, rows: DataFrame, partitions: Sequence[str]) -> Written:
         """Make `rows` the whole content of the listed partitions, emptying those without any."""

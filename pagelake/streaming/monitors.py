@@ -20,7 +20,7 @@ from pagelake.operators.pagination import (
     run_status,
 )
 from pagelake.operators.skew import join_summary
-from pagelake.sources.merging import greatest_wins, merge, new_wins
+from pagelake.sources.merging import greatest_wins, merge
 from pagelake.sources.parquet import ParquetTable, StreamedTable
 from pagelake.streaming.runner import for_each_batch
 
@@ -41,7 +41,8 @@ def track_runs(responses: DataFrame, status: ParquetTable, progress: str) -> Dat
         known = attempts.read(days)
         touched = known.where(F.col("batch_id") == batch_id).select(*RUN).distinct()
         current = run_status(join_summary(known, touched, RUN, "left_semi"))
-        merge(status, current, new_wins(RUN))
+        others = join_summary(status.read(days), touched, RUN, "left_anti")
+        status.overwrite(current.unionByName(others))
 
     return for_each_batch(checked, f"{progress}/stream", update)
 

@@ -13,7 +13,7 @@ from pagelake.operators.pagination import ATTEMPT
 from pagelake.operators.partitions import partition_list
 from pagelake.plans.sandbox import sandbox
 from pagelake.schemas import BRONZE, SILVER
-from pagelake.session import scratch_folder
+from pagelake.session import overridden, scratch_folder
 from pagelake.sources.export import ExportedTable, read_export
 from pagelake.sources.merging import KeyedTable
 from pagelake.sources.parquet import ParquetTable, StreamedTable
@@ -23,6 +23,8 @@ from pagelake.streaming.runner import drain
 
 RUN_ID = "stream-1"
 
+_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest page files as they land, each exactly once, setting unnumbered files aside."""
@@ -45,7 +47,7 @@ def stream_silver_stage(spark: SparkSession, data_dir: str) -> DataFrame:
         scattered("source_file", "ingestion_timestamp"),
     )
     silver = ParquetTable(spark, scratch_folder(spark, "silver"))
-    _play(load.stage_pages(pages.stream, silver, _progress(spark)), pages)
+    _play(spark, load.stage_pages(pages.stream, silver, _progress(spark)), pages)
     return silver.read().select(*SILVER.names)
 
 
@@ -54,7 +56,7 @@ def stream_replicate(spark: SparkSession, data_dir: str) -> DataFrame:
     commits = Replay(read_export(spark, data_dir, "table_commits"), scattered("snapshot_id"))
     source = ExportedTable(spark, data_dir, "silver_games")
     serving = sandbox(spark, data_dir, "serving_games").serving
-    _play(load.replicate_commits(commits.stream, source, serving, _progress(spark)), commits)
+    _play(spark, load.replicate_commits(commits.stream, source, serving, _progress(spark)), commits)
     return serving.read()
 
 
@@ -62,7 +64,7 @@ def stream_fetch_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow fetch runs live, so that a day is ingested only once its run is complete."""
     responses = Replay(read_export(spark, data_dir, "api_responses"), scattered(*ATTEMPT))
     status = ParquetTable(spark, scratch_folder(spark, "run-status"))
-    _play(monitors.track_runs(responses.stream, status, _progress(spark)), responses)
+    _play(spark, monitors.track_runs(responses.stream, status, _progress(spark)), responses)
     return status.read()
 
 
@@ -70,7 +72,7 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count timeouts, throttling and errors of page requests in ten-minute windows."""
     responses = Replay(read_export(spark, data_dir, "api_responses"), scattered(*ATTEMPT))
     health = ParquetTable(spark, scratch_folder(spark, "fetch-health"))
-    _play(monitors.track_fetch_health(responses.stream, health, _progress(spark)), responses)
+    _play(spark, monitors.track_fetch_health(responses.stream, health, _progress(spark)), responses)
     return health.read().drop(health.partition_column)
 
 
@@ -80,7 +82,7 @@ def stream_replication_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     log = Replay(read_export(spark, data_dir, "replication_state"), scattered("last_replicated_at"))
     delays = StreamedTable(spark, scratch_folder(spark, "replication-delay"), "month")
     job = monitors.track_replication_delay(commits.stream, log.stream, delays, _progress(spark))
-    _play(job, commits, log)
+    _play(spark, job, commits, log)
     return delays.read().drop("month", "batch_id")
 
 
@@ -89,7 +91,7 @@ def stream_current_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = read_export(spark, data_dir, "silver_games")
     rows = Replay(silver.select("appid", "dt", *catalog.FOLLOWED), scattered("dt"))
     games = KeyedTable(spark, scratch_folder(spark, "games"), ["appid"])
-    _play(catalog.track_games(rows.stream, games, _progress(spark)), rows)
+    _play(spark, catalog.track_games(rows.stream, games, _progress(spark)), rows)
     return games.read()
 
 
@@ -98,7 +100,7 @@ def stream_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = read_export(spark, data_dir, "silver_games")
     rows = Replay(silver.select("appid", "dt", "price"), in_order("dt", partition_list(silver)))
     events = StreamedTable(spark, scratch_folder(spark, "price-changes"))
-    _play(catalog.track_price_changes(rows.stream, events, _progress(spark)), rows)
+    _play(spark, catalog.track_price_changes(rows.stream, events, _progress(spark)), rows)
     return events.read().drop("batch_id")
 
 
@@ -106,8 +108,11 @@ def _progress(spark: SparkSession) -> str:
     return scratch_folder(spark, "progress")
 
 
-def _play(job: DataStreamWriter, *replays: Replay) -> None:
-    for delivery in range(DELIVERIES):
-        for replay in replays:
-            replay.deliver(delivery)
-        drain(job)
+def _play(spark: SparkSession, job: DataStreamWriter, *replays: Replay) -> None:
+    # Spark never merges the partitions of a stream's state, so its default of 200 is not used.
+    width = spark.conf.get(_SHUFFLE_WIDTH, None) or spark.sparkContext.defaultParallelism
+    with overridden(spark, {_SHUFFLE_WIDTH: width}):
+        for delivery in range(DELIVERIES):
+            for replay in replays:
+                replay.deliver(delivery)
+            drain(job)

@@ -1,7 +1,8 @@
 SELECT source, dt, run_id,
     CASE
         WHEN ended THEN 'complete'
-        WHEN count(DISTINCT attempt) FILTER (page = pages AND attempt IN (1, 2, 3)) = 3 THEN 'failed'
+        WHEN count(DISTINCT attempt) FILTER (page = pages AND attempt IN (1, 2, 3)) = 3
+            THEN 'failed'
         ELSE 'waiting'
     END AS status,
     pages AS pages_ready, bytes AS bytes_ready

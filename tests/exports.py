@@ -48,7 +48,7 @@ NOT_JSON = [
     '{"1":{"appid":01}}',
     '{"1":{"name":"a\n,"appid":1}}',
     '{"1":{"other":"\\q","appid":1}}',
-    '﻿{"1":{"appid":1}}',
+    '\ufeff{"1":{"appid":1}}',
 ]
 NOT_PAGES = ["true", "7", '"0"', '[{"1":{}}]', '{"1":{},"2":5}', '{"1":""}', '{"1":[{}],"2":{}}']
 
@@ -56,7 +56,7 @@ COMPANIES = [
     *("ab", "abc", "abd", "acb", "äbc", "a😀c", "abcc", "b", "c", "zeta", "Zeta", "zeta  works"),
     *("llc", "inc.", "ltd", "l.l.c.", "co.", "co", "corp", "zeta co.", "zeta i.n.c", ""),
 ]
-SEPARATORS = [",", ", ", " , ", ",,", "\x1c,　", "\x00"]
+SEPARATORS = [",", ", ", " , ", ",,", "\x1c,\u3000", "\x00"]
 
 
 def write_export(folder: Path, tables: dict[str, list[dict]]) -> str:
@@ -96,8 +96,10 @@ def _with_copies(rng, rows):
 
 
 def _page(rng) -> str:
-    integers = ["0", "7", "-3", "-0", '"7"', '""', "1.0", "1e2", "3000000000", "null", "true", "[1]"]
-    texts = ['"Ünï X"', '" a\\u00e9\\n\\"b\\\\"', '""', "12", "1.5", "null", "false", '{"a":[1,"b"]}']
+    integers = ["0", "7", "-3", "-0", '"7"', '""', "1.0", "1e2", "3000000000", "null", "true"]
+    integers.append("[1]")
+    texts = ['"Ünï X"', '" a\\u00e9\\n\\"b\\\\"', '""', "12", "1.5", "null", "false"]
+    texts.append('{"a":[1,"b"]}')
 
     def record() -> str:
         fields = [("appid", rng.choice(["1", "2", "3", "40", "5000000000", '"2"', "9" * 25]))]
@@ -132,7 +134,8 @@ def _api_responses(rng):
 
 def _landing_files(rng):
     files = ["page=0000.json", "page=0001.json", "page=1.json", "page=0002.json", "page=70000.json"]
-    files += [f"page={INT_MAX}.json", "old-page=3.json.gz", "_page=4.json", ".tmp", "sub/page=5.json"]
+    files += [f"page={INT_MAX}.json", "old-page=3.json.gz", "_page=4.json", ".tmp"]
+    files.append("sub/page=5.json")
     names = {
         f"{source}/raw/request=all/dt={day}/{file}"
         for source in SOURCES
@@ -161,7 +164,8 @@ def _landing_files(rng):
 def _bronze_pages(rng):
     days = ["2026-01-01", "2026-01-09", "2026-01-20", "2026-01-22", "", "~", "o'clock ${x}"]
     pages = [(rng.choice(days), _page(rng)) for _ in range(40)]
-    pages += [(rng.choice([*days, "2026-01-02"]), text) for text in ["", "{ }", *NOT_JSON, *NOT_PAGES]]
+    unusable = ["", "{ }", *NOT_JSON, *NOT_PAGES]
+    pages += [(rng.choice([*days, "2026-01-02"]), text) for text in unusable]
     rows = {}
     for day, payload in pages:
         file, ingested = f"{day}/{rng.choice('aBcé😀ｚ')}", minute(rng.randrange(3))
@@ -237,14 +241,15 @@ def _file_entries(rng, commits):
     rows = []
     for commit in [*commits, {"snapshot_id": 999, "table_name": "expired"}]:
         is_silver = commit["table_name"] == "silver_games"
+        own_days = days if is_silver else days[:3]
         for _ in range(8 if is_silver else rng.randrange(4)):
             data_file = {
                 "file_path": rng.choice([None, "x", "y"]),
-                "partition": rng.choice([None, *[{"dt": rng.choice(days[: 99 * is_silver + 3])}] * 9]),
+                "partition": rng.choice([None, *[{"dt": rng.choice(own_days)}] * 9]),
                 "file_size_in_bytes": rng.choice([None, 1, 2**40]),
             }
-            status = rng.choice([0, 1, 1, 1, 2])
-            rows.append({"status": status, "snapshot_id": commit["snapshot_id"], "data_file": data_file})
+            entry = {"snapshot_id": commit["snapshot_id"], "data_file": data_file}
+            rows.append(entry | {"status": rng.choice([0, 1, 1, 1, 2])})
     return rows
 
 

@@ -39,7 +39,7 @@ def run_sql(export: str, sql: str) -> pa.Table:
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    """Equal columns, types and rows, in any order; floating-point values up to their last digits."""
+    """Equal columns, types and rows, in any order; floats up to their last digits."""
     assert [(c.name, c.type) for c in actual.schema] == [(c.name, c.type) for c in expected.schema]
     inexact = [column.name for column in actual.schema if pa.types.is_floating(column.type)]
     exact = [name for name in actual.column_names if name not in inexact]
@@ -48,7 +48,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         return Counter(zip(*table.select(exact).to_pydict().values(), strict=True))
 
     unexpected, missing = rows(actual) - rows(expected), rows(expected) - rows(actual)
-    assert (list(unexpected)[:3], list(missing)[:3]) == ([], [])
+    examples = {"unexpected": list(unexpected)[:3], "missing": list(missing)[:3]}
+    assert not any(examples.values()), examples
     order = [(name, "ascending") for name in exact]
     for name in inexact:
         values, wanted = (table.sort_by(order)[name] for table in (actual, expected))

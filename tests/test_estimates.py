@@ -164,7 +164,7 @@ def test_planted_faults_are_flagged_and_ordinary_noise_is_not(spark):
         for appid in range(100)
         for day in range(14)
     ]
-    compared = anomalies.with_expectations(games(spark, *rows))
+    compared = anomalies.deviations(games(spark, *rows))
     scores = anomalies.score_rows(compared, anomalies.learn_norms(compared)).collect()
 
     assert len(scores) == len(rows)

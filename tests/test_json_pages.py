@@ -71,8 +71,10 @@ def test_validity_agrees_with_python(spark, texts):
 
 
 def test_records_agree_with_python(spark, texts):
-    found = evaluate(spark, lambda text: F.map_entries(json_pages.page_records(text, RECORD)), texts)
-    pairs = zip(texts, found, strict=True)
+    def entries(payload):
+        return F.map_entries(json_pages.page_records(payload, RECORD))
+
+    pairs = zip(texts, evaluate(spark, entries, texts), strict=True)
     assert [(text, records) for text, records in pairs if records != expected_records(text)] == []
 
 

@@ -7,7 +7,7 @@ from pyspark.errors import SparkRuntimeException
 
 from pagelake.audits.pages import quarantine_pages
 from pagelake.plans.bronze import ingest
-from pagelake.plans.daily import run_daily_load
+from pagelake.plans.daily import catch_up, run_daily_load
 from pagelake.plans.land import land
 from pagelake.plans.silver import stage
 from pagelake.schemas import INT, LANDING_FILES, TEXT, Dataset, columns
@@ -59,6 +59,17 @@ def test_a_retried_task_leaves_each_file_once_and_no_drafts(spark, lake):
     assert files_on_disk(lake) == files
 
 
+def test_the_whole_folder_is_read_back_whatever_its_names(spark, lake):
+    assert lake.landing.all_files().isEmpty()
+    visible = {"top": "1", "a/_trash/x": "2", "a/.old/b/x.gz": "3", "a:b/c:d*": "4"}
+    files = visible | {"a/_SUCCESS": "5", ".hidden": "6", "a/empty": ""}
+    rows = [{"object_name": name, "payload": text} for name, text in files.items()]
+    lake.landing.write(frame(spark, LANDING_FILES, rows))
+
+    assert dict(lake.landing.all_files().drop("modified_at").collect()) == files
+    assert dict(lake.landing.files().drop("modified_at").collect()) == visible
+
+
 @pytest.mark.parametrize("name", ["../outside", "/absolute", "a//b", "a/"])
 def test_no_file_is_written_outside_its_own_name(spark, lake, name):
     with pytest.raises(SparkRuntimeException, match="not a name inside the landing folder"):
@@ -176,3 +187,14 @@ def test_the_daily_load_serves_a_source_only_once_its_last_run_is_complete(spark
         report = run_daily_load(responses(spark, *runs), lake, run_id="r")
         assert (report.held_back, report.serving.action) == (0, "incremental")
         assert bag(lake.serving.read(), "appid") == {(1,): 1, (3,): 1, (4,): 1}
+
+
+def test_an_unfinished_refetch_leaves_its_source_served_as_it_was(spark, lake):
+    runs = [run_of(page(1), "{}"), run_of(page(2), "{}", source="slow")]
+    run_daily_load(responses(spark, *runs), lake, run_id="first")
+    runs.append(run_of(page(3), "{}", run_id="b", start=60))
+    runs.append(run_of(page(4), source="slow", run_id="b", start=60))
+    land(responses(spark, *runs), lake.landing, lake.runs)
+
+    assert catch_up(lake, run_id="second").held_back == 1
+    assert bag(lake.serving.read(), "appid", "run_id") == {(3, "second"): 1, (2, "first"): 1}

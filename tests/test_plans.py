@@ -41,7 +41,8 @@ def shuffles(plan: str) -> int:
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_stay_in_the_jvm_and_join_on_keys(plan_of, name):
-    assert re.findall(r"Python|Arrow|Cartesian|NestedLoop|collect_(?:list|set)", plan_of(name)) == []
+    unwanted = r"Python|Arrow|Cartesian|NestedLoop|collect_list|collect_set"
+    assert re.findall(unwanted, plan_of(name)) == []
 
 
 def test_staging_thins_out_copies_before_its_only_shuffle(spark, typical_export):

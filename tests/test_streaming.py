@@ -8,7 +8,7 @@ from pagelake.sources.merging import KeyedTable
 from pagelake.sources.parquet import ParquetTable, StreamedTable
 from pagelake.streaming import catalog, load, monitors
 from pagelake.streaming.runner import drain
-from tests.builders import DAY, NEXT_DAY, THIRD_DAY, games, page, put_file, responses, run_of
+from tests.builders import DAY, NEXT_DAY, THIRD_DAY, games, put_file, responses, run_of
 from tests.support import bag
 
 

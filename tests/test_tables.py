@@ -84,7 +84,8 @@ def test_rows_of_another_shape_are_refused(spark, lake):
 
 
 def test_a_table_written_by_other_means_keeps_its_days_as_text(spark, lake):
-    numbers(spark, {"2026-03-01": [1], None: [2]}).write.parquet(lake.serving.path, partitionBy="dt")
+    foreign = numbers(spark, {"2026-03-01": [1], None: [2]})
+    foreign.write.parquet(lake.serving.path, partitionBy="dt")
     lake.serving.overwrite(numbers(spark, {"2026-03-02": [3]}))
     assert numbers_in(lake.serving) == {"2026-03-01": [1], None: [2], "2026-03-02": [3]}
 
