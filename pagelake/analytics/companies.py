@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagelake.functions.companies import company_match_key, distinct_companies, split_companies
@@ -132,7 +132,7 @@ def _credit_lists(silver: DataFrame) -> DataFrame:
     )
 
 
-def _first_and_last_dt() -> list:
+def _first_and_last_dt() -> list[Column]:
     return [
         F.min("first_day").cast("string").alias("first_dt"),
         F.max("last_day").cast("string").alias("last_dt"),

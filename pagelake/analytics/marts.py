@@ -7,13 +7,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from pagelake import filesystem
 from pagelake.analytics.current import merge_into_current
 from pagelake.analytics.facts import typed_facts
 from pagelake.analytics.sketches import daily_sketches
 from pagelake.analytics.versions import VersionHistory
 from pagelake.plans.replicate import Reload, choose_reload
 from pagelake.session import side_by_side
-from pagelake.sources import filesystem
 from pagelake.sources.checkpoint_log import CheckpointLog
 from pagelake.sources.merging import KeyedTable
 from pagelake.sources.parquet import ParquetTable

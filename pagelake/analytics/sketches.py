@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagelake.functions.numbers import valid_count
@@ -51,7 +51,7 @@ def metric_quantiles(
     """Estimated quantiles of each metric's known values on each day."""
     fractions = [percent / 100 for percent in percents]
 
-    def summary(metric: str):
+    def summary(metric: str) -> Column:
         value = valid_count(F.col(metric))
         quantiles = F.percentile_approx(value, fractions, _QUANTILE_ACCURACY)
         return F.struct(F.count(value).alias("value_count"), quantiles.alias("quantiles"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -32,7 +32,7 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     texts = [name for name in columns if name not in integers]
     value = F.col("value")
 
-    def profile(names: list[str], size) -> DataFrame:
+    def profile(names: list[str], size: Column) -> DataFrame:
         # Counting each value first spreads a column's distinct values over the cluster.
         return (
             rows.select("dt", F.posexplode(F.array(*names)).alias("column", "value"))

@@ -15,9 +15,14 @@ from pyspark.sql import SparkSession
 
 from pagelake import __version__
 from pagelake.cli import batch, reports, streams
+from pagelake.plans.replicate import CopyMismatchError, NoCommitsError
 from pagelake.session import build_session
 
-NEEDS_ATTENTION = 3
+log = logging.getLogger(__name__)
+
+FAILED, NEEDS_ATTENTION = 1, 3
+
+_EXPLAIN_THEMSELVES = (NoCommitsError, CopyMismatchError, FileNotFoundError, ValueError)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -43,7 +48,11 @@ def parse(argv: Sequence[str] | None) -> argparse.Namespace:
 
 def run(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run a parsed command, print its report and return the exit status."""
-    outcome = options.job(spark, options)
+    try:
+        outcome = options.job(spark, options)
+    except _EXPLAIN_THEMSELVES as error:
+        log.error("%s", error)
+        return FAILED
     if outcome.report is not None:
         print(json.dumps(outcome.report))
     return NEEDS_ATTENTION if outcome.needs_attention else 0

@@ -112,7 +112,7 @@ def json_type(tagged_value: Column) -> Column:
         .when(tagged_value.startswith("{"), "object")
         .when(tagged_value.startswith("["), "array")
         .when(tagged_value.isin("true", "false"), "boolean")
-        .when(F.ltrim(tagged_value, F.lit("-0123456789")) == "", "integer")
+        .when(F.btrim(tagged_value, F.lit("-0123456789")) == "", "integer")
         .otherwise("decimal")
     )
 

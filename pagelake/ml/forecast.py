@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagelake.operators.snapshots import dated_rows, days_before, game_series
@@ -48,7 +48,7 @@ def backtest_latest_day(silver: DataFrame) -> DataFrame:
 def forecast_errors(backtest: DataFrame) -> ForecastErrors:
     """How far a backtest was off, and how far repeating each game's last value would have been."""
 
-    def error(forecast: str):
+    def error(forecast: str) -> Column:
         return F.sqrt(F.avg((F.log1p(forecast) - F.log1p("actual_ccu")) ** 2))
 
     return ForecastErrors(*backtest.agg(error("predicted_ccu"), error("last_ccu")).first())

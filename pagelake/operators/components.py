@@ -9,9 +9,12 @@ which makes the last, small passes collapse into one.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagelake.operators.skew import join_summary
@@ -54,42 +57,43 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
-    def link_chunks(batches):
-        import numpy as np
-        import pyarrow as pa
-
-        def link(chunk):
-            a, b, rank_a, rank_b = pa.Table.from_batches(chunk).columns
-            ends = pa.concat_arrays(a.chunks + b.chunks).dictionary_encode()
-            ids, ranks = ends.indices.to_numpy(), np.empty(len(ends.dictionary), np.int64)
-            ranks[ids] = np.concatenate([rank_a, rank_b])
-            by_rank = np.argsort(ranks)
-            pairs = np.argsort(by_rank)[ids].reshape(2, -1)
-            leader = np.arange(len(by_rank))
-            while ((roots := leader[pairs])[0] != roots[1]).any():
-                np.minimum.at(leader, roots.max(axis=0), roots.min(axis=0))
-                while (leader != leader[leader]).any():
-                    leader = leader[leader]
-            nodes = ends.dictionary.take(by_rank)
-            return pa.record_batch({"node": nodes, "leader": nodes.take(leader)})
-
+    """Give each `node` the lowest-ranked `leader` that any one chunk of edges connects it with."""
+
+    def leaders_within(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
+        a, b, rank_a, rank_b = pa.Table.from_batches(chunk).columns
+        # Number the chunk's nodes from 0 in order of rank.
+        ends = pa.concat_arrays(a.chunks + b.chunks).dictionary_encode()
+        ids, ranks = ends.indices.to_numpy(), np.empty(len(ends.dictionary), np.int64)
+        ranks[ids] = np.concatenate([rank_a, rank_b])
+        by_rank = np.argsort(ranks)
+        pairs = np.argsort(by_rank)[ids].reshape(2, -1)
+        # While an edge has two leaders, the higher one follows the lower, and so do its followers.
+        leader = np.arange(len(by_rank))
+        while ((roots := leader[pairs])[0] != roots[1]).any():
+            np.minimum.at(leader, roots.max(axis=0), roots.min(axis=0))
+            while (leader != leader[leader]).any():
+                leader = leader[leader]
+        nodes = ends.dictionary.take(by_rank)
+        return pa.record_batch({"node": nodes, "leader": nodes.take(leader)})
+
+    def by_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, held = [], 0
         for batch in batches:
             chunk.append(batch)
             held += batch.num_rows
             if held >= edges_per_chunk:
-                yield link(chunk)
+                yield leaders_within(chunk)
                 chunk, held = [], 0
         if held:
-            yield link(chunk)
+            yield leaders_within(chunk)
 
-    def rank(node: str):
+    def rank(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     node_type = edges.schema["a"].dataType
     return (
         edges.select("a", "b", rank("a").alias("rank_a"), rank("b").alias("rank_b"))
-        .mapInArrow(link_chunks, columns(node=node_type, leader=node_type))
+        .mapInArrow(by_chunks, columns(node=node_type, leader=node_type))
         .groupBy("node")
         .agg(F.min(F.struct(rank("leader"), "leader"))["leader"].alias("leader"))
     )

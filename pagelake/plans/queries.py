@@ -11,6 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagelake import filesystem
 from pagelake.operators import backlog, changes, pagination
 from pagelake.operators.partitions import grouped_for_writing
 from pagelake.operators.records import parse_pages
@@ -29,7 +30,6 @@ from pagelake.plans.sandbox import (
 from pagelake.plans.silver import stage
 from pagelake.schemas import GAMES, LONG, TEXT, columns
 from pagelake.session import literal_rows, materialize, runs_locally, scratch_folder
-from pagelake.sources import filesystem
 from pagelake.sources.database import DatabaseTable
 from pagelake.sources.export import ExportedTable, read_export, read_history
 from pagelake.sources.parquet import ParquetTable

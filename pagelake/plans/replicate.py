@@ -129,7 +129,7 @@ def copy_partitions(
     if not partitions:
         return {}
     for _ in range(_COPY_ATTEMPTS):
-        sent = target.replace(source.read(partitions), partitions).rows
+        sent = target.replace(source.read_for_copying(partitions), partitions).rows
         stored = target.counts(partitions)
         if sum(stored.values()) == sent:
             return stored

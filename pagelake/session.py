@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pagelake.sources import filesystem
+from pagelake import filesystem
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -24,6 +24,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The default of 4,096 rows can be a gigabyte when each row is a whole page.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # A task that writes to only a few partitions need not sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # A job has its application to itself, and runs many plans that are much alike.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagelake import schemas
+from pagelake import filesystem
 from pagelake.operators.changes import History
-from pagelake.operators.partitions import in_partitions, partition_list
-from pagelake.sources import filesystem
+from pagelake.operators.partitions import grouped_for_writing, in_partitions, partition_list
 from pagelake.sources.lake import Lake
 from pagelake.sources.table import TrackedTable
 
@@ -72,6 +72,10 @@ class ExportedTable(TrackedTable):
         rows = read_export(self.spark, self._data_dir, self.name, self._spread)
         return in_partitions(rows, partitions)
 
+    def read_for_copying(self, partitions: Sequence[str]) -> DataFrame:
+        """An export's files mix all days, so the rows are gathered by day."""
+        return grouped_for_writing(self.read(partitions))
+
     def partitions(self) -> list[str]:
         """The non-null days that have rows, in order."""
         return partition_list(read_export(self.spark, self._data_dir, self.name))

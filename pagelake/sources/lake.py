@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagelake.sources import filesystem
+from pagelake import filesystem
 from pagelake.sources.catalog import CatalogTable
 from pagelake.sources.checkpoint_log import CheckpointLog
 from pagelake.sources.landing import LandingFolder

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import BinaryType
 
+from pagelake import filesystem
 from pagelake.functions.landing_names import FULL_LISTING, day_of, is_hidden, source_of
 from pagelake.operators.partitions import in_partitions
 from pagelake.schemas import LONG, TEXT, TIME, columns
 from pagelake.session import literal_rows, overridden
-from pagelake.sources import filesystem
 from pagelake.sources.raw_files import read_files, write_files
 
 _BINARY_FILE = columns(path=TEXT, modificationTime=TIME, length=LONG, content=BinaryType())

@@ -11,8 +11,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pagelake import filesystem
 from pagelake.session import arrow_rows, literal_rows
-from pagelake.sources import filesystem
 
 _EPOCH = datetime.fromtimestamp(0, UTC)
 

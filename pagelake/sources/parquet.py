@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pagelake import filesystem
 from pagelake.operators.changes import History
 from pagelake.operators.partitions import in_partitions
 from pagelake.schemas import LONG, TEXT, extended
 from pagelake.session import literal_rows
-from pagelake.sources import filesystem
 from pagelake.sources.commit_log import CommitLog
 from pagelake.sources.table import TrackedTable, WritableTable, Written, observed_write
 
@@ -48,16 +48,25 @@ class ParquetTable(WritableTable):
         return extended(found, **{self.partition_column: TEXT})
 
     def exists(self) -> bool:
-        """Whether the table was created, by this class or by other means."""
+        """Whether the path holds a partitioned table, made by this class or by other means."""
         return filesystem.exists(self.spark, self._schema_file) or bool(self._partition_folders())
 
     def create(self, schema: StructType) -> None:
         """Create the table without rows, unless it exists."""
-        if not self.exists():
-            filesystem.create_file(self.spark, self._schema_file, extended(schema).json().encode())
+        if self.exists():
+            return
+        if any(name[0] not in "_." for name in filesystem.child_names(self.spark, self.path)):
+            raise ValueError(f"{self.path} holds data not partitioned by {self.partition_column}")
+        filesystem.create_file(self.spark, self._schema_file, extended(schema).json().encode())
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the listed partitions, or all rows. Other partitions are not even listed."""
+        """The rows of the listed partitions, or all rows. Other partitions are not even listed.
+
+        Parquet data without partition folders can be read too, though not written.
+        """
+        if not self.exists():
+            plain = self.spark.read.parquet(filesystem.glob_literal(self.path))
+            return in_partitions(plain, partitions, self.partition_column)
         schema = self.schema
         folders = [self.path]
         if partitions is not None:

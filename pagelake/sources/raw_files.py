@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, BooleanType
 
+from pagelake import filesystem
 from pagelake.schemas import TEXT, TIME, columns, extended
 from pagelake.session import literal_rows
-from pagelake.sources import filesystem
 
 _ENTRIES = columns(object_name=TEXT, modified_at=TIME, is_file=BooleanType())
 _FILES_PER_BATCH = 100

@@ -36,6 +36,10 @@ class Table(ABC):
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The rows of the listed partitions, or all rows."""
 
+    def read_for_copying(self, partitions: Sequence[str]) -> DataFrame:
+        """Like `read`, with each task holding few partitions, as is usual straight from storage."""
+        return self.read(partitions)
+
     def partitions(self) -> list[str]:
         """The non-null partitions that have rows, in order."""
         return partition_list(self.read(), self.partition_column)

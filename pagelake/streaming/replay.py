@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagelake import filesystem
 from pagelake.session import scratch_folder
-from pagelake.sources import filesystem
 
 DELIVERIES = 3
 

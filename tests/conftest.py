@@ -31,6 +31,8 @@ def spark(tmp_path_factory):
             # A task may fail once and be run again, as on a cluster.
             "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
+            # Small jobs end before the JVM's optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),

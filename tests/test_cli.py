@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 import pagelake
-from pagelake.cli.main import NEEDS_ATTENTION, parse, run
+from pagelake.cli.main import FAILED, NEEDS_ATTENTION, parse, run
 from pagelake.registry import named_queries
 from pagelake.sources.merging import KeyedTable
 from pagelake.sources.parquet import ParquetTable
@@ -105,9 +105,19 @@ def test_every_stream_catches_up(spark, command, lake, tmp_path):
     assert [spark.read.parquet(f"{lake.root}/live/{name}").count() for name in tables] == [1] * 5
 
 
-def test_a_folder_that_is_neither_export_nor_lake_is_an_error(command):
-    with pytest.raises(FileNotFoundError, match="not a lake"):
-        command("query current_checkpoints")
+@pytest.mark.parametrize(
+    ("line", "complaint"),
+    [
+        ("query current_checkpoints", "not a lake"),
+        ("replicate", "has no commits"),
+        ("replicate --full-load maybe", "true or false"),
+        ("replicate --target database:games", "needs --database"),
+        ("stage --silver database:games", "can only be a target"),
+    ],
+)
+def test_a_mistake_fails_with_a_plain_message(command, caplog, line, complaint):
+    assert command(line, FAILED) is None
+    assert complaint in caplog.text
 
 
 def test_the_help_lists_every_query(capsys):

@@ -90,11 +90,17 @@ def test_a_table_written_by_other_means_keeps_its_days_as_text(spark, lake):
     assert numbers_in(lake.serving) == {"2026-03-01": [1], None: [2], "2026-03-02": [3]}
 
 
+def test_unpartitioned_data_can_be_read_by_day_but_not_written(spark, lake):
+    numbers(spark, {"a": [1], "b": [2]}).write.parquet(lake.serving.path)
+    assert lake.serving.read(["b"]).collect() == [(2, "b")]
+    with pytest.raises(ValueError, match="not partitioned by dt"):
+        lake.serving.overwrite(numbers(spark, {"a": [3]}))
+
+
 def test_reading_some_partitions_opens_no_others(spark, lake):
     lake.serving.overwrite(numbers(spark, {"a": [1], "b": [2]}))
-    assert [local_path(name).parent.name for name in lake.serving.read(["b"]).inputFiles()] == [
-        "dt=b"
-    ]
+    (opened,) = lake.serving.read(["b"]).inputFiles()
+    assert local_path(opened).parent.name == "dt=b"
 
 
 def test_a_repeated_micro_batch_takes_the_place_of_its_first_try(spark, tmp_path):
