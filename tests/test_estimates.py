@@ -15,15 +15,7 @@ from pagelake.registry import named_queries
 from pagelake.sources.export import read_export
 from pagelake.sql_definitions import defined_in_sql, sql_definition
 from tests.builders import games
-from tests.support import bag, run_sql
-
-DATED = f"({sql_definition('dated_games')})"
-LATEST = f"(FROM {DATED} QUALIFY dt = max(dt) OVER (PARTITION BY appid))"
-
-
-@pytest.fixture(params=["typical_export", "awkward_export"])
-def export(request) -> str:
-    return request.getfixturevalue(request.param)
+from tests.support import assert_same_rows, bag, run_sql
 
 
 @pytest.fixture
@@ -31,8 +23,14 @@ def silver(spark, typical_export):
     return read_export(spark, typical_export, "silver_games")
 
 
-def sql_rows(export: str, sql: str) -> list[tuple]:
-    return [tuple(row.values()) for row in run_sql(export, sql).to_pylist()]
+def sql_rows(export: str, name: str) -> list[tuple]:
+    return [tuple(row.values()) for row in run_sql(export, sql_definition(name)).to_pylist()]
+
+
+def assert_covers(result, export: str, name: str) -> None:
+    """The result has the rows of an SQL statement, and one last column that the model fills."""
+    given = result.drop(result.columns[-1])
+    assert_same_rows(given.toArrow(), run_sql(export, sql_definition(name)))
 
 
 @pytest.mark.parametrize("name", sorted(set(named_queries()) - set(defined_in_sql())))
@@ -41,28 +39,14 @@ def test_no_rows_give_no_rows(spark, empty_export, name):
 
 
 def test_distinct_counts_are_within_five_percent(spark, export):
-    exact = f"""
-        SELECT grain, period, column_name, count(DISTINCT value)
-        FROM {DATED},
-            LATERAL (VALUES ('day', dt), ('all', 'all'),
-                ('week', date_trunc('week', dt::DATE)::DATE::VARCHAR)) AS p(grain, period),
-            LATERAL (VALUES ('appid', appid::VARCHAR), ('game_title', game_title),
-                ('developer', developer), ('publisher', publisher)) AS c(column_name, value)
-        GROUP BY ALL
-    """
-    truth = {row[:3]: row[3] for row in sql_rows(export, exact)}
+    truth = {row[:3]: row[3] for row in sql_rows(export, "exact_distinct_counts")}
     estimates = {row[:3]: row[3] for row in approx_distinct_counts(spark, export).collect()}
     assert estimates == pytest.approx(truth, rel=0.05)
 
 
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, export):
-    known = """
-        SELECT dt, metric, list(value)
-        FROM (UNPIVOT silver_games ON ccu, positive, negative, average_forever
-            INTO NAME metric VALUE value)
-        WHERE value >= 0 AND dt IS NOT NULL GROUP BY ALL
-    """
-    truth = {(day, metric): np.array(values) for day, metric, values in sql_rows(export, known)}
+    known = sql_rows(export, "known_metric_values")
+    truth = {(day, metric): np.array(values) for day, metric, values in known}
     rows = approx_metric_quantiles(spark, export).collect()
     assert sorted(row[:3] for row in rows) == [(*k, p) for k in sorted(truth) for p in (50, 90, 99)]
     for day, metric, percent, count, estimate in rows:
@@ -73,10 +57,10 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, export):
         assert (values <= estimate).sum() >= (percent - 0.5) / 100 * count - 1
 
 
-def test_every_game_is_given_one_of_the_training_bands(spark, awkward_export):
-    result = models.owner_band_classifier(spark, awkward_export).toPandas()
-    every_game = sql_rows(awkward_export, f"SELECT appid FROM {LATEST} ORDER BY 1")
-    assert sorted(zip(result.appid)) == every_game
+def test_every_game_is_given_one_of_the_training_bands(spark, export):
+    predictions = models.owner_band_classifier(spark, export)
+    assert_covers(predictions, export, "games_to_classify")
+    result = predictions.toPandas()
     assert set(result.predicted_band) <= set(result[~result.held_out].actual_band.dropna())
 
 
@@ -98,13 +82,9 @@ def test_the_band_model_is_the_same_however_the_rows_are_partitioned(silver):
 
 
 def test_every_game_with_a_past_is_forecast(spark, export):
-    expected = f"""
-        SELECT appid, ccu, lag(ccu) OVER (PARTITION BY appid ORDER BY dt) AS last_ccu
-        FROM {DATED} WHERE ccu >= 0 QUALIFY last_ccu IS NOT NULL AND dt = max(dt) OVER ()
-    """
-    rows = models.player_forecast(spark, export).collect()
-    assert sorted(row[:3] for row in rows) == sorted(sql_rows(export, expected))
-    assert all(0 <= row.predicted_ccu < float("inf") for row in rows)
+    result = models.player_forecast(spark, export)
+    assert_covers(result, export, "games_to_forecast")
+    assert all(0 <= row.predicted_ccu < float("inf") for row in result.collect())
 
 
 def test_the_forecast_beats_the_last_value_without_seeing_its_own_day(silver):
@@ -120,13 +100,8 @@ def test_the_forecast_beats_the_last_value_without_seeing_its_own_day(silver):
 
 
 def test_every_complete_game_has_a_segment_and_the_centres_are_stored(spark, export, tmp_path):
-    measures = ", ".join(segments.MEASURES)
-    complete = " AND ".join(f"{name} >= 0" for name in segments.MEASURES)
-    expected = sql_rows(export, f"SELECT appid, {measures} FROM {LATEST} WHERE {complete}")
-
     result = models.game_segments(spark, export, str(tmp_path / "centres"))
-
-    assert sorted(row[:5] for row in result.collect()) == sorted(expected)
+    assert_covers(result, export, "games_to_segment")
     centres = spark.read.parquet(str(tmp_path / "centres"))
     assert bag(centres, "segment", "games") == bag(result.groupBy("segment").count())
 
@@ -175,6 +150,6 @@ def test_planted_faults_are_flagged_and_ordinary_noise_is_not(spark):
 
 def test_few_rows_of_a_typical_catalogue_are_flagged(spark, typical_export):
     scores = models.snapshot_anomaly_scores(spark, typical_export).toPandas()
-    assert [(len(scores),)] == sql_rows(typical_export, f"SELECT count(*) FROM {DATED}")
+    assert len(scores) == run_sql(typical_export, sql_definition("dated_games")).num_rows
     assert scores.score.between(0, anomalies.HIGHEST_SCORE).all()
     assert 0 < scores.flagged.mean() < 0.05

@@ -1,15 +1,19 @@
 """Streams keep their promises across restarts, replayed batches and late or repeated rows."""
 
+from datetime import UTC, datetime
+
 import pytest
 
 from pagelake.schemas import RESPONSES, SILVER
 from pagelake.sources.log_table import LogTable
 from pagelake.sources.merging import KeyedTable
 from pagelake.sources.parquet import ParquetTable, StreamedTable
+from pagelake.sql_definitions import sql_definition
 from pagelake.streaming import catalog, load, monitors
+from pagelake.streaming.queries import stream_bronze_ingest
 from pagelake.streaming.runner import drain
 from tests.builders import DAY, NEXT_DAY, THIRD_DAY, games, put_file, responses, run_of
-from tests.support import bag
+from tests.support import assert_same_rows, bag, run_sql
 
 
 @pytest.fixture
@@ -53,6 +57,18 @@ def test_files_are_ingested_once_and_unnumbered_ones_set_aside(spark, lake, prog
     assert bag(quarantine.read(), "payload") == {("content of\nnotes.txt",): 1}
 
 
+def test_every_numbered_file_of_an_export_is_stamped_with_the_time_it_was_read(spark, export):
+    started = datetime.now(UTC)
+    rows = stream_bronze_ingest(spark, export).toArrow()
+
+    stamps = ["ingestion_timestamp", "ingestion_date"]
+    expected = run_sql(export, sql_definition("streamed_bronze_rows"))
+    assert_same_rows(rows.drop_columns(stamps), expected)
+    for time, day in zip(*rows.select(stamps).to_pydict().values(), strict=True):
+        assert started <= time <= datetime.now(UTC)
+        assert day == time.date()
+
+
 def test_an_early_end_marker_completes_nothing(spark, response_inbox, progress, output):
     status = ParquetTable(spark, output)
     job = monitors.track_runs(response_inbox.read_stream(), status, str(progress))
