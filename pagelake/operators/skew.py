@@ -11,8 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# 32-bit positions fall into at most 65,536 blocks of at most 65,536 positions each.
-_BLOCK_BITS = 16
+# A block has 1,024 positions, so even the sparsest 32-bit positions make only four million blocks.
+_BLOCK_BITS = 10
 
 
 def join_summary(

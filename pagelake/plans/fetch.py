@@ -9,13 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagelake.operators.pagination import (
-    FEED_PACE,
-    Pace,
-    check_attempts,
-    next_requests,
-    run_stops,
-)
+from pagelake.operators.pagination import FEED_PACE, Pace, check_attempts, next_requests, run_stops
 from pagelake.schemas import RESPONSES
 from pagelake.session import materialize, scratch_folder
 from pagelake.sources.feed import send_requests

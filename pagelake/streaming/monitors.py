@@ -14,12 +14,10 @@ from pagelake.functions.days import utc_date, whole_seconds_between
 from pagelake.operators.pagination import (
     ATTEMPT,
     FIRST_ERROR_STATUS,
-    RUN,
     THROTTLED,
     check_attempts,
     run_status,
 )
-from pagelake.operators.skew import join_summary
 from pagelake.sources.merging import greatest_wins, merge
 from pagelake.sources.parquet import ParquetTable, StreamedTable
 from pagelake.streaming.runner import for_each_batch
@@ -28,7 +26,7 @@ from pagelake.streaming.runner import for_each_batch
 def track_runs(responses: DataFrame, status: ParquetTable, progress: str) -> DataStreamWriter:
     """Keep a table that says for each fetch run whether it is `complete`, `failed` or `waiting`.
 
-    Attempts are stored without their bodies, and the runs that a batch touches are worked out
+    Attempts are stored without their bodies, and the days that a batch touches are worked out
     again from them. Responses may thus come in any order, and no run has to fit in one task.
     """
     checked = check_attempts(responses)
@@ -38,11 +36,7 @@ def track_runs(responses: DataFrame, status: ParquetTable, progress: str) -> Dat
 
     def update(batch: DataFrame, batch_id: int) -> None:
         days = attempts.append_batch(batch, batch_id).partitions
-        known = attempts.read(days)
-        touched = known.where(F.col("batch_id") == batch_id).select(*RUN).distinct()
-        current = run_status(join_summary(known, touched, RUN, "left_semi"))
-        others = join_summary(status.read(days), touched, RUN, "left_anti")
-        status.overwrite(current.unionByName(others))
+        status.overwrite(run_status(attempts.read(days)))
 
     return for_each_batch(checked, f"{progress}/stream", update)
 

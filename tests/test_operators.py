@@ -34,8 +34,10 @@ def test_the_latest_row_does_not_depend_on_partitioning(spark, rows, tasks):
 
 def test_running_figures_carry_over_from_block_to_block(spark):
     rng = random.Random(1)
-    positions = [-(2**31), -65537, -1, 0, 1, 65535, 65536, 65537, 10**6, 2**31 - 1]
-    rows = [(key, at, rng.randrange(99)) for key in ("a", None) for at in rng.sample(positions, 8)]
+    positions = [-(2**31), -65537, -1, 0, 1, 1023, 1024, 1025]
+    positions += [65535, 65536, 65537, 10**6, 2**31 - 1]
+    places = [(key, at) for key in ("a", None) for at in rng.sample(positions, 11)]
+    rows = [(*place, rng.randrange(99)) for place in places]
     amount = F.col("amount")
     found = running_before(
         literal_rows(spark, rows, columns(key=TEXT, at=INT, amount=INT)),
