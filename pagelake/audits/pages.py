@@ -12,6 +12,7 @@ from pagelake.functions.json_pages import (
     page_fault,
     page_records,
     tagged_records,
+    typed_record,
 )
 from pagelake.operators.partitions import partition_list
 from pagelake.operators.records import parse_pages
@@ -95,11 +96,12 @@ def reconcile_staging(pages: DataFrame, dataset: Dataset = GAMES) -> DataFrame:
     """Account per day for every page and record on the way from bronze to silver."""
     key_fields = StructType([dataset.record[name] for name in dataset.keys])
     entries = F.posexplode_outer(page_records(F.col("payload"), key_fields))
+    key = typed_record(F.col("record"), key_fields)
     position, records = F.col("position"), F.col("records")
     has_no_id = F.coalesce(*[F.col(name).cast("string") for name in dataset.keys]).isNull()
     return (
         pages.select("dt", entries.alias("position", "entry_key", "record"))
-        .groupBy("dt", *[F.col("record")[name].alias(name) for name in dataset.keys])
+        .groupBy("dt", *[key[name].alias(name) for name in dataset.keys])
         .agg(
             F.count_if(position.isNull() | (position == 0)).alias("pages"),
             F.count_if(position.isNull()).alias("lost_pages"),

@@ -12,17 +12,9 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    IntegralType,
-    MapType,
-    StructField,
-    StructType,
-    VariantType,
-)
-
-from pagelake.schemas import TEXT, columns
+from pyspark.sql.types import ArrayType, DataType, IntegralType, MapType, StructType, VariantType
+
+from pagelake.schemas import TEXT, columns, extended
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SPACE = r"[ \t\r\n]*+"
@@ -50,30 +42,28 @@ def is_empty_json(text: Column) -> Column:
 
 
 def page_records(payload: Column, record: StructType) -> Column:
-    """A page as a map from key to typed record, in page order and with repeated keys kept.
+    """A page as a map from key to raw record, in page order and with repeated keys kept.
 
-    Null unless the payload is one JSON object whose values are all objects or null. An integer
-    field is null unless its last repeat is an unquoted integer that fits, and spoils nothing else.
+    Null unless the payload is one JSON object whose values are all objects or null. Integer fields
+    are read as variants, which take any value, so that a mistyped field is no error of the page.
+    `typed_record` finishes them.
     """
-    # Only a page that the typed parse stumbles on is read again, with variants for its integers.
-    # Variants accept any value, so what stumbles then is a fault of the page and not of a field.
-    integers = {item.name for item in record if isinstance(item.dataType, IntegralType)}
-    lenient = columns(
-        **{item.name: VariantType() if item.name in integers else item.dataType for item in record}
-    )
+    raw = extended(record, **{name: VariantType() for name in _integer_fields(record)})
+    # A variant refuses some valid JSON, such as an object that repeats a name.
+    return _read_page(payload, raw, if_damaged=lambda page: F.when(is_json(payload), page))
 
-    def typed_field(entry: Column, item: StructField) -> Column:
-        value = entry[item.name]
-        if item.name in integers:
-            value = F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(item.dataType))
-        return value.alias(item.name)
 
-    def typed_record(_key: Column, entry: Column) -> Column:
-        return F.when(entry.isNotNull(), F.struct(*[typed_field(entry, item) for item in record]))
+def typed_record(raw: Column, record: StructType) -> Column:
+    """A record of `page_records` with its proper types; all fields of a null record are null.
 
-    reread = _read_page(payload, lenient, if_damaged=lambda page: F.when(is_json(payload), page))
-    retyped = F.transform_values(reread, typed_record)
-    return _read_page(payload, record, if_damaged=lambda _page: retyped)
+    An integer field is null unless its last repeat is an unquoted integer that fits.
+    """
+    fields = {name: raw[name] for name in record.names}
+    for name in _integer_fields(record):
+        # Going by way of the text is several times faster than casting the variant.
+        number = F.to_json(raw[name]).try_cast(record[name].dataType)
+        fields[name] = F.when(F.schema_of_variant(raw[name]) == "BIGINT", number)
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
 
 
 def page_fault(payload: Column) -> Column:
@@ -117,6 +107,10 @@ def json_type(tagged_value: Column) -> Column:
     )
 
 
+def _integer_fields(record: StructType) -> list[str]:
+    return [item.name for item in record if isinstance(item.dataType, IntegralType)]
+
+
 def _read_page(payload: Column, entry: DataType, if_damaged: Callable[[Column], Column]) -> Column:
     """Parse a sealed page; `if_damaged` decides on one that the parser read despite an error."""
     key = F.xxhash64(payload).cast("string")

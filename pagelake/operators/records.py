@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pagelake.functions.json_pages import page_fault, page_records
+from pagelake.functions.json_pages import page_fault, page_records, typed_record
 from pagelake.operators.latest import latest_per_key
 from pagelake.schemas import GAMES, Dataset
 
@@ -48,7 +48,8 @@ def parse_pages(
     if strict:
         complaint = F.format_string("%s is no page: %s", "source_file", page_fault(payload))
         entries = F.coalesce(entries, F.raise_error(complaint))
-    return flatten(explode_entries(pages, entries, keep), "record")
+    raw = explode_entries(pages, entries, keep)
+    return flatten(raw.withColumn("record", typed_record(F.col("record"), record)), "record")
 
 
 def candidate_rows(pages: DataFrame, dataset: Dataset = GAMES, strict: bool = False) -> DataFrame:

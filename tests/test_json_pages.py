@@ -35,13 +35,10 @@ def expected_records(text):
         return None
 
     def integer(record, name, bits):
-        value = dict(record).get(name)
+        value = dict(record or ()).get(name)
         return value if type(value) is int and -(2**bits) <= value < 2**bits else None
 
-    return [
-        (key, None if record is None else (integer(record, "id", 63), integer(record, "n", 31)))
-        for key, record in page
-    ]
+    return [(key, (integer(record, "id", 63), integer(record, "n", 31))) for key, record in page]
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +48,7 @@ def texts() -> list[str]:
         '{"1":{"id":1,"n":2,"s":"x"},"2":null,"1":{"id":-3,"more":[1,{"n":4}]}}',
         '{"a":{"n":"7","id":9223372036854775807,"n":2147483648},"b":{"n":[5],"id":1.0}}',
         ' {"\\u00e9":{"id":{"id":1},"n":true,"s":"\\"}"},"":{"n":-2147483648,"id":1e2}}\r\n',
+        '{"1":{"n":{"a":1,"a":2},"id":4},"2":{"n":4,"n":"4","id":9223372036854775808}}',
     ]
     pieces = [*'{}[]",:\\ 0-.e\n\x00', "null", '""', "{}", "}}", "],[", "},{", '"n":', "'", ""]
 
@@ -72,7 +70,9 @@ def test_validity_agrees_with_python(spark, texts):
 
 def test_records_agree_with_python(spark, texts):
     def entries(payload):
-        return F.map_entries(json_pages.page_records(payload, RECORD))
+        page = json_pages.page_records(payload, RECORD)
+        typed = F.transform_values(page, lambda _, raw: json_pages.typed_record(raw, RECORD))
+        return F.map_entries(typed)
 
     pairs = zip(texts, evaluate(spark, entries, texts), strict=True)
     assert [(text, records) for text, records in pairs if records != expected_records(text)] == []
