@@ -85,7 +85,7 @@ def _ingest(spark: SparkSession, options: Namespace) -> Outcome:
     """Load landed files into the bronze table, replacing their days."""
     lake = open_lake(spark, options)
     report = ingest(lake.landing, lake.bronze, options.days, run_id=options.run_id, at=options.at)
-    return Outcome(asdict(report), bool(report.refused))
+    return Outcome(asdict(report), bool(report.refused) or 0 in report.rows.values())
 
 
 def _stage(spark: SparkSession, options: Namespace) -> Outcome:
@@ -95,7 +95,7 @@ def _stage(spark: SparkSession, options: Namespace) -> Outcome:
         record = StructType.fromDDL(options.dataset["record"])
         dataset = Dataset(**options.dataset | {"record": record})
     counts = stage(lake.bronze, lake.silver, options.days, dataset=dataset, strict=options.strict)
-    return Outcome({"rows": counts})
+    return Outcome({"rows": counts}, 0 in counts.values())
 
 
 def _quarantine(spark: SparkSession, options: Namespace) -> Outcome:
@@ -152,4 +152,5 @@ def _load_outcome(report: LoadReport) -> Outcome:
         "silver": {"rows": report.silver},
         "serving": asdict(report.serving),
     }
-    return Outcome(summary, bool(report.held_back or report.bronze.refused))
+    has_empty_day = 0 in report.silver.values()
+    return Outcome(summary, bool(report.held_back or report.bronze.refused or has_empty_day))

@@ -29,12 +29,6 @@ def exists(spark: SparkSession, location: str) -> bool:
     return store.exists(path)
 
 
-def matches_anything(spark: SparkSession, pattern: str) -> bool:
-    """Whether any file or folder fits a pattern with wildcards."""
-    store, path = resolve(spark, pattern)
-    return bool(store.globStatus(path))
-
-
 def size(spark: SparkSession, location: str) -> int:
     """The bytes in a file, or in all files under a folder."""
     store, path = resolve(spark, location)

@@ -60,9 +60,9 @@ def typed_record(raw: Column, record: StructType) -> Column:
     """
     fields = {name: raw[name] for name in record.names}
     for name in _integer_fields(record):
-        # Going by way of the text is several times faster than casting the variant.
-        number = F.to_json(raw[name]).try_cast(record[name].dataType)
-        fields[name] = F.when(F.schema_of_variant(raw[name]) == "BIGINT", number)
+        # Going by way of the text is faster than casting the variant.
+        number = F.to_json(fields[name]).try_cast(record[name].dataType.simpleString())
+        fields[name] = F.when(F.schema_of_variant(fields[name]) == "BIGINT", number)
     return F.struct(*[value.alias(name) for name, value in fields.items()])
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from pagelake.operators.skew import join_summary
-from pagelake.session import materialize
+from pagelake.session import materialize, side_by_side
 
 NODES_PER_TASK = 100_000
 
@@ -60,14 +62,11 @@ def _walk_by_doubling(nodes: DataFrame) -> DataFrame:
         "node", F.lit(0).cast("long").alias("depth")
     )
     stride = 1
-    while True:
-        jumps = materialize(jumps)
+    while not reached.where(F.col("depth") == stride - 1).isEmpty():
         further = reached.join(jumps, "node").select("parent", F.col("depth") + stride)
-        reached = materialize(
-            reached.union(further).groupBy("node").agg(F.min("depth").alias("depth"))
-        )
+        deeper = reached.union(further).groupBy("node").agg(F.min("depth").alias("depth"))
+        longer = jumps.toDF("node", "middle").join(jumps.toDF("middle", "parent"), "middle")
+        steps = [partial(materialize, frame) for frame in (deeper, longer.drop("middle"))]
+        reached, jumps = side_by_side(nodes.sparkSession, *steps)
         stride *= 2
-        if reached.where(F.col("depth") == stride - 1).isEmpty():
-            return reached
-        jumps = jumps.toDF("node", "middle").join(jumps.toDF("middle", "parent"), "middle")
-        jumps = jumps.drop("middle")
+    return reached

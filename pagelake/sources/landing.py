@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -25,6 +26,9 @@ _BINARY_FILE = columns(path=TEXT, modificationTime=TIME, length=LONG, content=Bi
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k", _LISTING_TASKS: "256"}
 
+# Beyond this many days, one listing per source is cheaper than one look-up per source and day.
+_DAYS_LOOKED_UP = 3
+
 
 class LandingFolder:
     """A folder of fetched pages on storage that all executors share."""
@@ -51,11 +55,14 @@ class LandingFolder:
 
         Given `days`, the files of other days are not even listed.
         """
-        pattern = self._day_folders(days)
-        if not filesystem.matches_anything(self.spark, pattern):
-            return self._placed(literal_rows(self.spark, [], _BINARY_FILE))
-        with self.tuned_for_pages():
-            return in_partitions(self._placed(_whole_files(self.spark.read, pattern)), days)
+        try:
+            with self.tuned_for_pages():
+                scan = _whole_files(self.spark.read, self._day_folders(days))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            scan = literal_rows(self.spark, [], _BINARY_FILE)
+        return in_partitions(self._placed(scan), days)
 
     def day_file_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """`day_files` as a stream that delivers each name once."""
@@ -70,9 +77,12 @@ class LandingFolder:
     def _day_folders(self, days: Sequence[str] | None) -> str:
         root, request = map(filesystem.glob_literal, (self.root, self.request))
         listings = f"{root}/*/raw/request={request}"
-        if days and all(re.fullmatch(r"[\w.-]+", day) for day in days):
-            return f"{listings}/dt={{{','.join(sorted(set(days)))}}}"
-        return listings
+        if not days or not all(re.fullmatch(r"[\w.-]+", day) for day in days):
+            return listings
+        if len(days) > _DAYS_LOOKED_UP:
+            return listings + "/dt=" + _any_of(days)
+        # Alternatives that hold a slash are looked up by name, without listing the other days.
+        return listings + _any_of(f"/dt={day}" for day in days)
 
     def _placed(self, scan: DataFrame) -> DataFrame:
         name = F.col("object_name")
@@ -89,6 +99,10 @@ class LandingFolder:
         )
 
 
+def _any_of(alternatives: Iterable[str]) -> str:
+    return "{" + ",".join(sorted(set(alternatives))) + "}"
+
+
 def _whole_files(reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
     # Unlike the text source, this one never takes a file's extension for a compression.
     reader = reader.format("binaryFile").schema(_BINARY_FILE)

@@ -27,15 +27,16 @@ def track_runs(responses: DataFrame, status: ParquetTable, progress: str) -> Dat
     """Keep a table that says for each fetch run whether it is `complete`, `failed` or `waiting`.
 
     Attempts are stored without their bodies, and the days that a batch touches are worked out
-    again from them. Responses may thus come in any order, and no run has to fit in one task.
+    again from them. Responses may thus come in any order or twice, and no run has to fit in one
+    task.
     """
     checked = check_attempts(responses)
-    attempts = StreamedTable(status.spark, f"{progress}/attempts")
+    attempts = ParquetTable(status.spark, f"{progress}/attempts")
     attempts.create(checked.schema)
     status.create(run_status(attempts.read([])).schema)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        days = attempts.append_batch(batch, batch_id).partitions
+    def update(batch: DataFrame, _batch_id: int) -> None:
+        days = attempts.append(batch).partitions
         status.overwrite(run_status(attempts.read(days)))
 
     return for_each_batch(checked, f"{progress}/stream", update)

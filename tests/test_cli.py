@@ -37,7 +37,9 @@ def test_the_stages_run_one_by_one(command, lake, tmp_path):
     assert fetched == {"runs": {"complete": 1}}
     assert command(f"land --day {DAY}") == {"files": 1, "runs": {"complete": 1}}
     assert command(f"ingest --day {DAY} --run-id r --at 2026-03-02T01:00")["rows"] == {DAY: 1}
-    assert command(f"stage --day {DAY} {NEXT_DAY} --strict") == {"rows": {DAY: 2, NEXT_DAY: 0}}
+    assert command(f"stage --day {DAY} --strict") == {"rows": {DAY: 2}}
+    staged = command(f"stage --day {DAY} {NEXT_DAY}", NEEDS_ATTENTION)
+    assert staged == {"rows": {DAY: 2, NEXT_DAY: 0}}
     assert command("quarantine")["pages"] == 0
     assert command("replicate")["rows_written"] == 2
     assert command("replicate --from-snapshot= --full-load false")["action"] == "up_to_date"

@@ -9,6 +9,7 @@ from pagelake.operators.records import staged_rows
 from pagelake.operators.skew import join_summary
 from pagelake.registry import named_queries
 from pagelake.sources.export import read_export
+from pagelake.sources.lake import Lake
 from tests.builders import DAY, NEXT_DAY, put_file
 from tests.support import executed_plan
 
@@ -71,10 +72,13 @@ def test_response_bodies_are_checked_once_and_never_shuffled(plan_of):
     assert not re.search(r"(Exchange|Aggregate).*payload#", plan)
 
 
-def test_only_the_requested_days_of_the_landing_folder_are_listed(lake):
+@pytest.mark.parametrize("days", [[DAY], [DAY, DAY, "absent"], [DAY, *"abcd"]])
+def test_only_the_requested_days_of_the_landing_folder_are_listed(spark, tmp_path, days):
+    lake = Lake.under(spark, str(tmp_path / "{odd,root/}[1]"))
     for day in (DAY, NEXT_DAY):
         put_file(lake, "page=0000.json", "{}", day)
-    assert len(lake.landing.day_files([DAY]).inputFiles()) == 1
+    assert len(lake.landing.day_files(days).inputFiles()) == 1
+    assert lake.landing.day_files(["absent"]).isEmpty()
 
 
 def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark):
