@@ -19,7 +19,7 @@ from pagelake.plans.bronze import ingest
 from pagelake.plans.daily import catch_up, run_daily_load
 from pagelake.plans.land import land
 from pagelake.plans.repair import repair
-from pagelake.plans.replicate import replicate, rows_to_reload, run_parameters
+from pagelake.plans.replicate import copy_partitions, replicate, rows_to_reload, run_parameters
 from pagelake.plans.sandbox import (
     SOURCE_TABLES,
     TARGET_TABLES,
@@ -195,8 +195,9 @@ def replicate_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate into a database table that starts as the serving table, and count it per day."""
     source = ExportedTable(spark, data_dir, "silver_games")
     checkpoints = sandbox(spark, data_dir, "replication_state").checkpoints
-    target = _trial_database_table(spark)
-    target.append(read_export(spark, data_dir, "serving_games"))
+    serving, target = ExportedTable(spark, data_dir, "serving_games"), _trial_database_table(spark)
+    target.create(serving.read().schema)
+    copy_partitions(serving, target, serving.partitions())
     written = try_replication(source, target, checkpoints)
 
     chosen = F.col("rows_written").isNotNull()

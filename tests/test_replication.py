@@ -1,6 +1,7 @@
 """Choosing what to reload, and reloading it whatever goes wrong on the way."""
 
 import tempfile
+from itertools import cycle
 
 import pytest
 from hypothesis import given
@@ -8,13 +9,16 @@ from hypothesis import strategies as st
 
 from pagelake.operators.changes import BY_ID, BY_TIME, History, changed_partitions
 from pagelake.operators.partitions import partition_list
+from pagelake.plans.queries import replicate_to_database
 from pagelake.plans.repair import repair
 from pagelake.plans.replicate import CopyMismatchError, NoCommitsError, replicate, run_parameters
 from pagelake.schemas import COMMITS, FILE_ENTRIES
+from pagelake.sources.database import DatabaseTable
 from pagelake.sources.lake import Lake
 from pagelake.sources.parquet import ParquetTable, TrackedParquetTable
+from pagelake.sql_definitions import sql_definition
 from tests.builders import NUMBERS, numbers, numbers_in
-from tests.support import bag, frame, minute
+from tests.support import assert_same_rows, bag, frame, minute, run_sql
 
 
 def run(lake, **parameters):
@@ -118,6 +122,19 @@ def test_rows_that_arrive_twice_are_noticed_and_copied_again(spark, lake):
     assert numbers_in(lake.serving) == {"a": [1, 2]}
 
 
+def test_a_database_is_filled_and_reloaded_right_if_inserts_are_repeated(
+    spark, awkward_export, monkeypatch
+):
+    append, repeats = DatabaseTable.append, cycle([2, 1])
+
+    def append_twice_at_first(table, rows):
+        return [append(table, rows) for _ in range(next(repeats))][-1]
+
+    monkeypatch.setattr(DatabaseTable, "append", append_twice_at_first)
+    expected = run_sql(awkward_export, sql_definition("replicate_to_database"))
+    assert_same_rows(replicate_to_database(spark, awkward_export).toArrow(), expected)
+
+
 def test_any_text_column_can_be_the_partition(spark, lake, tmp_path):
     source = TrackedParquetTable(spark, str(tmp_path / "source"), "shop")
     target = ParquetTable(spark, str(tmp_path / "target"), "shop")
