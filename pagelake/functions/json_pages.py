@@ -49,7 +49,7 @@ def page_records(payload: Column, record: StructType) -> Column:
     `typed_record` finishes them.
     """
     raw = extended(record, **{name: VariantType() for name in _integer_fields(record)})
-    # A variant refuses some valid JSON, such as an object that repeats a name.
+    # A field of another type can still stumble, which spoils only itself if the page is JSON.
     return _read_page(payload, raw, if_damaged=lambda page: F.when(is_json(payload), page))
 
 

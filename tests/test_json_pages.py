@@ -8,6 +8,7 @@ import random
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from pagelake.functions import json_pages
 from pagelake.schemas import INT, LONG, TEXT, columns
@@ -78,6 +79,17 @@ def test_records_agree_with_python(spark, texts):
     assert [(text, records) for text, records in pairs if records != expected_records(text)] == []
 
 
+def test_no_value_of_a_field_spoils_its_neighbours(spark):
+    record = columns(id=LONG, n=INT, x=DoubleType())
+    values = ['{"a":{"b":1,"b":2},"id":9}', '[{"id":9}]', '"\\ud800"', "true"]
+    pages = [f'{{"1":{{"n":4,"n":{value},"x":{value},"id":1}},"2":{{}}}}' for value in values]
+
+    def first_record(payload):
+        return json_pages.typed_record(json_pages.page_records(payload, record)["1"], record)
+
+    assert evaluate(spark, first_record, pages) == [(1, None, None)] * len(values)
+
+
 def test_text_fields_take_any_value_as_its_json_text(spark):
     values = ['" A\\n"', "12", "1.5", "true", '{"k": [1, "x"]}', "null"]
 
