@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pagelake.cli.options import Outcome, add_lake_command, open_lake
 from pagelake.sources.lake import Lake
-from pagelake.sources.landing import SMALL_FILES
+from pagelake.sources.landing import READ_SETTINGS
 from pagelake.sources.merging import KeyedTable
 from pagelake.sources.parquet import ParquetTable, StreamedTable
 from pagelake.streaming import catalog, load, monitors
@@ -66,7 +66,7 @@ def _add_job(jobs: Any, name: str, build: _Builder, *places: str) -> ArgumentPar
 
     parser = add_lake_command(jobs, name, run, *places)
     parser.add_argument("--every", help="run on, such as every '1 minute'; default: catch up once")
-    parser.set_defaults(settings=_STATE_ON_DISK | (SMALL_FILES if "landing" in places else {}))
+    parser.set_defaults(settings=_STATE_ON_DISK | (READ_SETTINGS if "landing" in places else {}))
     return parser
 
 

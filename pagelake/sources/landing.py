@@ -21,10 +21,15 @@ from pagelake.sources.raw_files import read_files, write_files
 
 _BINARY_FILE = columns(path=TEXT, modificationTime=TIME, length=LONG, content=BinaryType())
 
-# By default Spark lists each path in a task of its own and reads at most 32 files per task, which
-# suits large files and not pages of a few kilobytes.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k", _LISTING_TASKS: "256"}
+READ_SETTINGS = {
+    # By default Spark lists each path in a task of its own and reads at most 32 files per task,
+    # which suits large files and not pages of a few kilobytes.
+    _LISTING_TASKS: "256",
+    "spark.sql.files.openCostInBytes": "128k",
+    # No stream writes here, and looking for a stream's log under a wildcard logs a stack trace.
+    "spark.sql.streaming.fileStreamSink.ignoreMetadata": "true",
+}
 
 # Beyond this many days, one listing per source is cheaper than one look-up per source and day.
 _DAYS_LOOKED_UP = 3
@@ -70,9 +75,9 @@ class LandingFolder:
         return self._placed(_whole_files(reader, self._day_folders(None)))
 
     def tuned_for_pages(self) -> AbstractContextManager:
-        """Settings for a block that reads day files: `SMALL_FILES`, and one lister per core."""
+        """Apply the `READ_SETTINGS`, with one lister per core, to a block that reads day files."""
         cores = self.spark.sparkContext.defaultParallelism
-        return overridden(self.spark, SMALL_FILES | {_LISTING_TASKS: cores})
+        return overridden(self.spark, READ_SETTINGS | {_LISTING_TASKS: cores})
 
     def _day_folders(self, days: Sequence[str] | None) -> str:
         root, request = map(filesystem.glob_literal, (self.root, self.request))
