@@ -29,8 +29,9 @@ def segment_games(silver: DataFrame, segments: int = 8, seed: int = 7) -> DataFr
     # The first centres are drawn by position, so the points' order must follow from the data alone.
     tasks = max(_LEAST_TASKS, size // _GAMES_PER_TASK)
     arranged = points.repartition(tasks, "appid").sortWithinPartitions("appid")
-    model = KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(arranged)
-    return model.transform(points).drop("features")
+    # The default solver fails where there are fewer distinct points than segments.
+    k_means = KMeans(k=segments, seed=seed, tol=0.01, solver="row", predictionCol="segment")
+    return k_means.fit(arranged).transform(points).drop("features")
 
 
 def segment_centres(segmented: DataFrame) -> DataFrame:

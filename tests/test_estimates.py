@@ -117,6 +117,14 @@ def test_segments_are_tight_and_the_same_on_a_rerun(silver):
     assert dict(rerun.collect()) == dict(zip(result.appid, result.segment, strict=True))
 
 
+@pytest.mark.parametrize("counts", [[1], [1, 1, 1], [1, 50, 50], [0, 50, 9000]])
+def test_fewer_distinct_games_than_segments_get_a_segment_each(spark, counts):
+    rows = [dict.fromkeys(segments.MEASURES, n) | {"appid": at} for at, n in enumerate(counts)]
+    result = segments.segment_games(games(spark, *rows))
+    assert result.count() == len(counts)
+    assert len(bag(result, "segment")) == len(bag(result, "ccu", "segment")) == len(set(counts))
+
+
 def test_planted_faults_are_flagged_and_ordinary_noise_is_not(spark):
     rng, first = random.Random(4), date(2026, 2, 2)
     # Deliberately corrupted values, by game and day number.
