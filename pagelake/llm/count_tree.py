@@ -80,7 +80,8 @@ def surviving_pairs(
         ours, box = queries.take(query), level.take(node)
         minima = np.minimum(ours.corner, box.corner).sum(axis=1, dtype=np.int32)
         bound = np.minimum(minima + uncounted[query], np.minimum(ours.reach, box.reach))
-        settled = (box.least_labels == ours.least_labels) & (box.greatest_labels == ours.least_labels)
+        labels = ours.least_labels
+        settled = (box.least_labels == labels) & (box.greatest_labels == labels)
         alive = reaches_threshold(bound, ours.least_size + box.least_size, percent)
         alive &= ~settled.any(axis=1)
         return query[alive], node[alive]

@@ -57,11 +57,12 @@ class Search(NamedTuple):
     leaked if the text around such a passage has, in order, at least `min_terms` of its terms, and
     these are `min_overlap` of them, or `min_overlap_with_answer` and the answer is there too, or
     `verbatim_run` of them in a row. An item of fewer than `min_terms` terms matches nothing.
+    A cosine is about the share of terms in common, so it has to lie below both overlaps.
     """
 
     rank: int = 128
     svd_passes: int = 2
-    min_cosine: float = 0.45
+    min_cosine: float = 0.35
     min_terms: int = 8
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.4

@@ -86,10 +86,11 @@ def matched_positions(ours: Column, theirs: Column) -> Column:
 
     def tagged(found: Column, sign: int) -> Column:
         # Sorted, an anchor's first place in one text lies next to its first place in the other.
-        return F.transform(
-            found,
-            lambda at: F.struct(at["hash"].alias("hash"), ((at["position"] + 1) * sign).alias("at")),
-        )
+        def signed(anchor: Column) -> Column:
+            at = (anchor["position"] + 1) * sign
+            return F.struct(anchor["hash"].alias("hash"), at.alias("at"))
+
+        return F.transform(found, signed)
 
     def meetings(merged: Column) -> Column:
         def meeting(left: Column, index: Column) -> Column:

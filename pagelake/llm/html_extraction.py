@@ -108,7 +108,8 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
             probability = weights.get((zone, kind)) or _prior(zone, kind)
             scores.append(log(probability) if token.tag else probability * size)
         first, last = best_subsequence(scores)
-        return "\n\n".join(text for text, span in _blocks(tokens) if span[1] > first and span[0] < last)
+        chosen = (text for text, (start, end) in _blocks(tokens) if end > first and start < last)
+        return "\n\n".join(chosen)
 
     def extract(batches: Batches) -> Batches:
         for batch in text_slices(batches, column="html"):

@@ -60,22 +60,26 @@ def similarity_components(
     union, and links are followed to any depth. `cell_size` affects only the cost.
 
     A null or blank text has an empty set and links with nothing. A row without an id links with
-    nothing either and has a null component. Rows that share an id each get a result, but only one
-    of their texts is searched for.
+    nothing either and has a null component. Rows that share an id are one document, with the
+    text that has the most shingles, and all get its component.
     """
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need a word, and the threshold must be from 1 to 100 percent.")
     texts = id_and_text(documents)
     sets = store(_describe_sets(texts, shingle_words, percent))
     linkable = F.col("doc_id").isNotNull() & (F.col("size") > 0)
-    classes = store(sets.where(linkable).groupBy(*_DIGEST).agg(F.min("doc_id").alias("node")))
+    digests = sets.where(linkable).select("doc_id", "size", *_DIGEST)
+    identified = store(latest_per_key(digests, ["doc_id"], ["size", *_DIGEST]))
+    classes = store(identified.groupBy(*_DIGEST).agg(F.min("doc_id").alias("node")))
 
     members, points = _block_members(sets, classes)
     components = _connect(members, points, texts, shingle_words, percent, cell_size)
-    labelled = join_summary(sets, classes.join(components, "node", "left"), _DIGEST, "left")
-    component = F.when(linkable, F.coalesce("component", "node")).otherwise(F.col("doc_id"))
-    return labelled.select(
-        "doc_id", F.col("size").alias("n_shingles"), component.alias("component_id")
+    labelled = join_summary(identified, classes.join(components, "node", "left"), _DIGEST)
+    labels = store(labelled.select("doc_id", F.coalesce("component", "node").alias("component")))
+    return sets.join(labels, "doc_id", "left").select(
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        F.coalesce("component", "doc_id").alias("component_id"),
     )
 
 
@@ -176,7 +180,7 @@ def _block_members(sets: DataFrame, classes: DataFrame) -> tuple[DataFrame, Data
     """
     keys = ["doc_id", *_DIGEST]
     chosen = classes.withColumnRenamed("node", "doc_id")
-    lists = sets.join(chosen, keys, "left_semi").select("doc_id", *_DIGEST, "blocks")
+    lists = sets.join(chosen, keys, "left_semi")
     postings = lists.select("doc_id", F.posexplode("blocks").alias("position", "block"))
     shared = store(postings.groupBy("block").count().where(F.col("count") > 1).select("block"))
 
@@ -335,7 +339,7 @@ def _verify(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int
             for (cell, doc_id, partners), ours in zip(rows, np.split(shingles, offsets[1:-1])):
                 if cell != current_cell:
                     current_cell, sets, leaders = cell, {}, {}
-                sets[doc_id] = ours
+                sets[doc_id] = max(sets.get(doc_id, ours), ours, key=len)
                 for partner in partners:
                     if leader_of(partner) == leader_of(doc_id):
                         continue

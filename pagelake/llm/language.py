@@ -249,7 +249,7 @@ def _verdicts(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
         gains = _word_gains(vocabulary, model)
         counts = np.maximum(np.diff(offsets), 1)
         sums = np.column_stack([run_sums(column[ids], offsets) for column in gains.T.copy()])
-        # Words of one text are far from independent, so evidence grows with the root of their count.
+        # A text's words are far from independent, so evidence grows with the root of their count.
         evidence = (sums - sums.max(axis=1, keepdims=True)) / np.sqrt(counts)[:, None]
         known_share = run_sums(gains.any(axis=1)[ids], offsets) / counts
         lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)

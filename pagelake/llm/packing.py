@@ -66,7 +66,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )
@@ -107,8 +107,8 @@ class _Stock:
         Of equal sums the most even pair wins, which saves the shortest pieces for small gaps.
         """
         best = None
-        for index in range(bisect_right(self.lengths, to_beat // 2), bisect_left(self.lengths, room)):
-            longer = self.lengths[index]
+        first, end = bisect_right(self.lengths, to_beat // 2), bisect_left(self.lengths, room)
+        for longer in self.lengths[first:end]:
             largest_partner = longer if self.counts[longer] > 1 else longer - 1
             shorter = self.longest_within(min(room - longer, largest_partner))
             if shorter and longer + shorter > to_beat:

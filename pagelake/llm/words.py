@@ -90,7 +90,7 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
 
 
 class Words(NamedTuple):
-    """Word `i` is `data[starts[i]:ends[i]]`; text `t` has words `offsets[t]` to `offsets[t + 1]`."""
+    """Word `i` is `data[starts[i]:ends[i]]`; those of text `t` start at `offsets[t]`."""
 
     data: np.ndarray
     starts: np.ndarray

@@ -20,7 +20,8 @@ from tests.support import bag
 
 
 def benchmark(spark, rows):
-    return spark.createDataFrame([(*row, None)[:3] for row in rows], "item_id LONG, text STRING, answer STRING")
+    items = [(*row, None)[:3] for row in rows]
+    return spark.createDataFrame(items, "item_id LONG, text STRING, answer STRING")
 
 
 def test_the_report_agrees_with_searching_every_document_for_every_item(spark, typical_corpus):
@@ -66,7 +67,8 @@ def test_nulls_repeated_rows_long_texts_and_clashing_columns(spark):
     rows = with_clashing_columns(documents(spark, clean + dirty))
     items = [(None, item), (1, item), (1, item), (2, None), (3, ""), (4, "?"), (5, "too short")]
     leaks = find_leaks(rows, with_clashing_columns(benchmark(spark, items)))
-    assert bag(drop_contaminated(rows, leaks)) == bag(with_clashing_columns(documents(spark, clean)))
+    kept = with_clashing_columns(documents(spark, clean))
+    assert bag(drop_contaminated(rows, leaks)) == bag(kept)
     report = contamination_report(rows, leaks)
     assert bag(report, "n_items", "overlap") == {(0, None): 5, (2, 1.0): 5}
 

@@ -84,8 +84,8 @@ def test_markup_references_and_white_space_inside_an_article(spark):
 
 def test_nulls_repeated_rows_long_pages_and_clashing_columns(spark):
     long_page = "<article>" + "<div><p>two words" * 30_000
-    rows = [(1, None, None), (2, "u", ""), (3, "u", "<nav>x"), (None, "u", "a b"), (4, "u", long_page)]
-    frame = with_clashing_columns(pages(spark, [*rows, rows[3]]))
+    rows = [(1, None, None), (2, "u", ""), (3, "u", "<nav>x"), (None, "u", "a b")]
+    frame = with_clashing_columns(pages(spark, [*rows, rows[3], (4, "u", long_page)]))
     assert texts(frame, fit_weights(frame)) == [
         *["a b"] * 2,
         *[""] * 3,

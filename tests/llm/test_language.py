@@ -36,7 +36,7 @@ def test_the_model_is_bounded_and_has_only_languages_with_words(model):
 
 
 def test_a_known_word_outranks_its_ngrams_and_longer_ngrams_outrank_shorter(spark):
-    rows = [(1, "abc " + "x " * 9 + "mnop", "first"), (2, "abcd zabc m n o " * 9, "second")]
+    rows = [(1, "abc " + "xyz " * 9 + "mnop", "first"), (2, "abcd zabc m n o " * 9, "second")]
     small = fit_language_model(documents(spark, rows))
     predicted = [lang for lang, _ in verdicts(spark, small, ["ABC!", "abcabc", "qmnoq", "qmqnq"])]
     assert predicted == ["first", "second", "first", "second"]
@@ -57,7 +57,8 @@ def test_filtering_keeps_rows_as_they_are(spark, model):
     ours, theirs = Writer(7, "aa").text(9), Writer(7, "cc").text(9)
     rows = [(1, ours), (1, ours), (None, ours), (2, theirs), (3, None), (4, "ጤና")]
     frame = with_clashing_columns(documents(spark, rows))
-    assert bag(keep_identified(frame, model)) == bag(with_clashing_columns(documents(spark, rows[:4])))
+    kept = with_clashing_columns(documents(spark, rows[:4]))
+    assert bag(keep_identified(frame, model)) == bag(kept)
     assert bag(keep_identified(frame, model, languages=["cc"]), "doc_id") == Counter([(2,)])
 
 

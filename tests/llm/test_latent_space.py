@@ -20,7 +20,7 @@ def dense_tf_idf(texts: list[np.ndarray], idf: np.ndarray) -> np.ndarray:
 def test_the_space_spans_the_leading_singular_vectors_of_all_passages(spark):
     random = np.random.default_rng(0)
     topics = [[0, *range(first, first + 15)] for first in range(1, TERMS, 15)]
-    texts = [random.choice(topics[n % 4], random.integers(90)).astype(np.uint16) for n in range(300)]
+    texts = [random.choice(topic, random.integers(90)).astype(np.uint16) for topic in topics * 75]
     corpus = spark.createDataFrame([(text.tobytes(),) for text in texts], "terms BINARY")
     query = np.arange(1, 16, dtype=np.uint16)
     space = fit_latent_space(corpus, cut_passages(query, np.array([0, 15]), TERMS), TERMS, 4, 3, 0)

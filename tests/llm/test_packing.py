@@ -57,7 +57,8 @@ def test_sequences_give_back_every_piece_despite_odd_rows(spark):
     writer = Writer()
     rows = [(number, writer.text(writer.random.randrange(90))) for number in range(300)]
     rows += [rows[0], (None, "no id"), (None, "no id"), (400, None), (401, "")]
-    pieces = token_pieces(with_clashing_columns(documents(spark, rows)), default_tokenizer_file(), 99)
+    frame = with_clashing_columns(documents(spark, rows))
+    pieces = token_pieces(frame, default_tokenizer_file(), 99)
     packed = pack_pieces(with_clashing_columns(pieces), 99, pieces_per_group=100)
     found = Counter()
     for sequence in assemble_sequences(packed).collect():

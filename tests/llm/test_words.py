@@ -28,7 +28,7 @@ def test_words_and_their_hashes_do_not_depend_on_their_neighbours(texts):
 
 
 def test_every_byte_of_a_word_counts():
-    words = ["a" * place + "b" + "a" * (size - place) for size in range(70) for place in range(size)]
+    words = ["a" * at + "b" + "a" * (size - at) for size in range(70) for at in range(size)]
     assert len(set(split_words(pa.array(words)).hashes())) == len(words)
 
 
