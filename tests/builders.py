@@ -41,17 +41,26 @@ def responses(spark, *runs: list[dict]) -> DataFrame:
     return frame(spark, RESPONSES, [row for run in runs for row in run])
 
 
-def bronze_pages(spark, *pages: dict) -> DataFrame:
-    """Bronze rows with ordinary lineage wherever none is given."""
+def bronze_page(payload: str | None = None, source_file: str = "a", **lineage) -> dict:
+    """A bronze row with ordinary lineage wherever none is given."""
     usual = {"dt": DAY, "run_id": "a", "page": 0, "ingestion_timestamp": minute(0)}
-    rows = [usual | {"source_file": f"file-{index}"} | row for index, row in enumerate(pages)]
+    return usual | {"payload": payload, "source_file": source_file} | lineage
+
+
+def bronze_pages(spark, *pages: dict) -> DataFrame:
+    """Bronze rows, each of a file of its own unless it names one."""
+    rows = [bronze_page(source_file=f"file-{index}") | row for index, row in enumerate(pages)]
     return frame(spark, BRONZE, rows)
 
 
+def game(appid: int | None = 1, dt: str | None = DAY, **fields) -> dict:
+    """A silver row with ordinary lineage."""
+    return {"appid": appid, "dt": dt, "run_id": "a", "ingestion_timestamp": minute(0)} | fields
+
+
 def games(spark, *rows: dict) -> DataFrame:
     """Silver rows of game 1 on the first day, unless they say otherwise."""
-    usual = {"appid": 1, "dt": DAY, "run_id": "a", "ingestion_timestamp": minute(0)}
-    return frame(spark, SILVER, [usual | row for row in rows])
+    return frame(spark, SILVER, [game(**row) for row in rows])
 
 
 def numbers(spark, by_day: dict) -> DataFrame:

@@ -1,11 +1,13 @@
 """Fixtures shared by all tests."""
 
 import os
+from collections import Counter
 from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
 
+from pagelake.registry import named_queries
 from pagelake.session import build_session
 from pagelake.sources.lake import Lake
 from tests.exports import awkward_tables, write_export
@@ -53,6 +55,8 @@ def lake(spark, tmp_path) -> Lake:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -74,3 +78,14 @@ def export(request) -> str:
 @pytest.fixture(scope="session")
 def empty_export(tmp_path_factory) -> str:
     return write_export(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def answer(spark, tmp_path):
+    """Run a named query on an export of the given rows, and return its rows as a multiset."""
+
+    def run(name: str, *columns: str, **tables: list[dict]) -> Counter:
+        result = named_queries()[name](spark, write_export(tmp_path, tables))
+        return Counter(zip(*result.select(*columns or "*").toArrow().to_pydict().values()))
+
+    return run

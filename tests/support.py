@@ -29,6 +29,11 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, rows.select(*columns or "*").collect()))
 
 
+def rows(*tuples: tuple) -> Counter:
+    """Rows that are written out in a test, as a multiset."""
+    return Counter(tuples)
+
+
 def run_sql(export: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables of an export."""
     with duckdb.connect() as connection:
@@ -62,7 +67,7 @@ def executed_plan(rows: DataFrame) -> str:
     """The physical plan as it stands after running the query."""
     rows.collect()
     plan = rows._jdf.queryExecution().executedPlan().toString()
-    return plan.split("== Initial Plan ==")[0]
+    return plan.split("\n+- == Initial Plan ==")[0]
 
 
 def evaluate(spark, expression: Callable[[Column], Column], texts: list[str | None]) -> list:
