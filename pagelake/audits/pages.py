@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pagelake.functions.json_limits import once
 from pagelake.functions.json_pages import (
     field_name,
     json_type,
@@ -44,15 +45,23 @@ def quarantine_pages(pages: DataFrame, quarantine: Table) -> Written:
 
 
 def schema_drift(pages: DataFrame, dataset: Dataset = GAMES) -> DataFrame:
-    """Count per day the records that carry each field with each JSON type."""
-    record = F.col("record")
+    """Count per day the records that carry each field with each JSON type.
+
+    Pages are reduced to counts where they are read. Copies of a file are then divided out, so no
+    payload is shuffled to drop them.
+    """
+    copies = pages.groupBy(*_INGESTED_FILE).agg(F.count("*").alias("copies")).where("copies > 1")
+    by_file = (
+        pages.select(*_INGESTED_FILE, "dt", F.explode(tagged_records(F.col("payload"))))
+        .select(*_INGESTED_FILE, "dt", F.inline(_last_of_each_name(F.col("col"))))
+        .groupBy(*_INGESTED_FILE, "dt", "key", json_type(F.col("value")).alias("json_type"))
+        .count()
+    )
+    once_each = F.call_function("div", F.col("count"), F.coalesce("copies", F.lit(1)))
     return (
-        pages.select(*_INGESTED_FILE, "dt", "payload")
-        .distinct()
-        .select("dt", F.explode(tagged_records(F.col("payload"))).alias("record"))
-        .select("dt", F.inline(_last_of_each_name(record)))
-        .groupBy("dt", "key", json_type(F.col("value")).alias("json_type"))
-        .agg(F.count("*").alias("records"))
+        by_file.join(copies, _INGESTED_FILE, "left")
+        .groupBy("dt", "key", "json_type")
+        .agg(F.sum(once_each).alias("records"))
         .select("dt", field_name(F.col("key")).alias("field"), "json_type", "records")
         .withColumn("in_schema", F.col("field").isin(dataset.record.names))
     )
@@ -123,8 +132,15 @@ def _last_of_each_name(record: Column) -> Column:
     """A record's entries without those whose name comes again later."""
     names, entries = F.map_keys(record), F.map_entries(record)
 
-    def is_last(entry: Column, index: Column) -> Column:
-        return ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"])
+    def numbered(entry: Column, index: Column) -> Column:
+        return F.struct(entry["key"].alias("key"), index.alias("index"), entry.alias("entry"))
+
+    def without_repeats(by_name: Column) -> Column:
+        def is_last(item: Column, place: Column) -> Column:
+            return ~item["key"].eqNullSafe(F.get(by_name, place + 1)["key"])
+
+        return F.filter(by_name, is_last)["entry"]
 
     has_repeats = F.size(F.array_distinct(names)) < F.size(names)
-    return F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
+    by_name = F.sort_array(F.transform(entries, numbered))
+    return F.when(has_repeats, once(by_name, without_repeats)).otherwise(entries)

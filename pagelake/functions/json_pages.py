@@ -8,17 +8,30 @@ exactly one value, which makes one pass both the check and the parse.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import secrets
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegralType, MapType, StructType, VariantType
-
-from pagelake.schemas import TEXT, columns, extended
-
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from pyspark.sql.types import ArrayType, AtomicType, DataType, MapType, NumericType, StructType
+
+from pagelake.functions.json_limits import (
+    NO_LIMITS,
+    STRING,
+    once,
+    with_shallow_fields,
+    with_short_names,
+)
+from pagelake.schemas import TEXT, columns
+
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **NO_LIMITS}
 _SPACE = r"[ \t\r\n]*+"
 
+# The parser would round a number that is read as text, so numbers are made strings beforehand. A
+# mark that no page can know tells them from true strings.
+_NUMBER_MARK = f"#{secrets.token_hex(8)}"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_UP_TO_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{STRING})*+)({_NUMBER})(?={_SPACE}[,\]}}])'
+
 # Once escaped backslashes and quotes are spelled as code points, every quote opens or closes a
 # string. A blank after each then starts every string with a blank, and changes nothing else.
 _STRING_TAG = " "
@@ -30,10 +43,14 @@ _EMPTY_VALUE = rf'\{{{_SPACE}\}}|\[{_SPACE}\]|null|false|""|-?0(\.0+)?([eE][+-]?
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one JSON value, with nothing but white space beside it."""
-    seal = F.xxhash64(text).cast("string")
-    envelope = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
-    values = F.from_json(envelope, ArrayType(TEXT), _STANDARD_JSON)
-    return F.slice(values, 2, 2).eqNullSafe(F.array(seal))
+
+    def parses(body: Column) -> Column:
+        # Only a single value can stand both for a member and for an element. The parser skips both.
+        seal = F.xxhash64(text).cast("string")
+        envelope = F.format_string('{"member":%1$s,"element":[%1$s],"seal":"%2$s"}', body, seal)
+        return F.from_json(envelope, columns(seal=TEXT), _STANDARD_JSON)["seal"].eqNullSafe(seal)
+
+    return text.isNotNull() & (parses(text) | parses(with_short_names(text)))
 
 
 def is_empty_json(text: Column) -> Column:
@@ -44,26 +61,32 @@ def is_empty_json(text: Column) -> Column:
 def page_records(payload: Column, record: StructType) -> Column:
     """A page as a map from key to raw record, in page order and with repeated keys kept.
 
-    Null unless the payload is one JSON object whose values are all objects or null. Integer fields
-    are read as variants, which take any value, so that a mistyped field is no error of the page.
+    Null unless the payload is one JSON object whose values are all objects or null. All fields are
+    read as text, which takes any value, so that a mistyped field is no error of the page.
     `typed_record` finishes them.
     """
-    raw = extended(record, **{name: VariantType() for name in _integer_fields(record)})
-    # A field of another type can still stumble, which spoils only itself if the page is JSON.
-    return _read_page(payload, raw, if_damaged=lambda page: F.when(is_json(payload), page))
+    quoted = F.regexp_replace(payload, _UP_TO_NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    return once(quoted, lambda text: _read_page(text, columns(**dict.fromkeys(record.names, TEXT))))
 
 
 def typed_record(raw: Column, record: StructType) -> Column:
     """A record of `page_records` with its proper types; all fields of a null record are null.
 
-    An integer field is null unless its last repeat is an unquoted integer that fits.
+    A numeric field is null unless its last repeat is an unquoted number that fits. A text field
+    gives any other value as its JSON text, with numbers just as they were written.
     """
-    fields = {name: raw[name] for name in record.names}
-    for name in _integer_fields(record):
-        # Going by way of the text is faster than casting the variant.
-        number = F.to_json(fields[name]).try_cast(record[name].dataType.simpleString())
-        fields[name] = F.when(F.schema_of_variant(fields[name]) == "BIGINT", number)
-    return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+    def typed(value: Column, data_type: DataType) -> Column:
+        if isinstance(data_type, NumericType):
+            literal = F.substr(value, F.lit(len(_NUMBER_MARK) + 1))
+            return F.when(value.startswith(_NUMBER_MARK), literal.try_cast(data_type))
+        unmarked = F.regexp_replace(value, f'^{_NUMBER_MARK}|"{_NUMBER_MARK}([^"]*)"', "$1")
+        text = F.when(value.contains(_NUMBER_MARK), unmarked).otherwise(value)
+        if isinstance(data_type, AtomicType):
+            return text.try_cast(data_type)
+        return F.from_json(text, data_type, _STANDARD_JSON)
+
+    return F.struct(*[typed(raw[item.name], item.dataType).alias(item.name) for item in record])
 
 
 def page_fault(payload: Column) -> Column:
@@ -84,9 +107,7 @@ def tagged_records(payload: Column) -> Column:
     """
     for plain, tagged in _TAGGING.items():
         payload = F.replace(payload, F.lit(plain), F.lit(tagged))
-    all_fields = MapType(TEXT, TEXT)
-    page = _once(payload, lambda text: _read_page(text, all_fields, lambda _page: F.lit(None)))
-    return F.map_values(page)
+    return F.map_values(once(payload, lambda text: _read_page(text, MapType(TEXT, TEXT))))
 
 
 def field_name(tagged_name: Column) -> Column:
@@ -107,27 +128,22 @@ def json_type(tagged_value: Column) -> Column:
     )
 
 
-def _integer_fields(record: StructType) -> list[str]:
-    return [item.name for item in record if isinstance(item.dataType, IntegralType)]
+def _read_page(payload: Column, entry: DataType) -> Column:
+    """Parse a page, and try again within the parser's limits if it is rejected though valid."""
+    tamed = with_short_names(with_shallow_fields(payload))
+    second_try = F.when(is_json(payload), once(tamed, lambda text: _unsealed(text, entry)))
+    return F.coalesce(_unsealed(payload, entry), second_try)
 
 
-def _read_page(payload: Column, entry: DataType, if_damaged: Callable[[Column], Column]) -> Column:
-    """Parse a sealed page; `if_damaged` decides on one that the parser read despite an error."""
+def _unsealed(payload: Column, entry: DataType) -> Column:
     key = F.xxhash64(payload).cast("string")
-    seal = F.concat(F.lit('{"'), key, F.lit('":null}'))
-    envelope = F.concat(F.lit('{"pages":['), F.concat_ws(",", seal, payload, seal), F.lit("]}"))
+    envelope = F.format_string('{"pages":[{"%1$s":null},%2$s,{"%1$s":null}]}', key, payload)
     schema = columns(pages=ArrayType(MapType(TEXT, entry)), damage=TEXT)
     options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "damage"}
 
     def unseal(parsed: Column) -> Column:
         first, page, last = (F.get(parsed["pages"], index) for index in range(3))
         sealed = F.map_contains_key(first, key) & F.map_contains_key(last, key)
-        sound = F.when(parsed["damage"].isNull(), page).otherwise(if_damaged(page))
-        return F.when(sealed, sound)
-
-    return _once(F.from_json(envelope, schema, options), unseal)
-
+        return F.when(sealed & parsed["damage"].isNull(), page)
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with the value computed once however often `use` names it."""
-    return F.transform(F.array(value), use)[0]
+    return once(F.from_json(envelope, schema, options), unseal)

@@ -24,8 +24,6 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A mistyped field of a page may hold any JSON, even an object that repeats a name.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # The default of 4,096 rows can be a gigabyte when each row is a whole page.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # A task that writes to only a few partitions need not sort its rows first.

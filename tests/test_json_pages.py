@@ -5,17 +5,29 @@ The pages are made up, and most are corrupted on purpose.
 
 import json
 import random
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, StructType
 
+from pagelake.audits.pages import unusable_pages
 from pagelake.functions import json_pages
-from pagelake.schemas import INT, LONG, TEXT, columns
+from pagelake.operators.records import parse_pages
+from pagelake.plans.daily import run_daily_load
+from pagelake.schemas import GAMES, INT, LONG, TEXT, columns
+from tests.builders import bronze_pages, responses, run_of
 from tests.exports import END_MARKERS, NOT_JSON, NOT_PAGES
-from tests.support import evaluate
+from tests.support import bag, evaluate
 
 RECORD = columns(id=LONG, n=INT)
+DEEP = '[{"k]":' * 3000 + "1.50" + "}]" * 3000
+# Valid fields that Spark's parser would refuse if left to itself.
+OUTSIZED = [
+    f'"ccu":{"1" * 1001},"other":0.{"1" * 5000}',
+    f'"ccu":{DEEP},"name":{DEEP},"owners":[1],"other":{DEEP}',
+    f'"{"n" * 60_000}":1,"name":{{"{"😀" * 30_000}":"{"v" * 60_000}"}}',
+]
 
 
 class Members(list):
@@ -91,13 +103,45 @@ def test_no_value_of_a_field_spoils_its_neighbours(spark):
 
 
 def test_text_fields_take_any_value_as_its_json_text(spark):
-    values = ['" A\\n"', "12", "1.5", "true", '{"k": [1, "x"]}', "null"]
+    record = columns(s=TEXT)
+    numbers = ["12", "19.90", "1e400", "-0", "12345678901234567890.5", "9" * 5000]
+    values = ['" A\\n"', '"1,2]"', "true", '{"k": [1.10, "x"]}', "null", DEEP, *numbers]
 
     def text_field(payload):
-        return json_pages.page_records(payload, columns(s=TEXT))["1"]["s"]
+        return json_pages.typed_record(json_pages.page_records(payload, record)["1"], record)["s"]
 
     found = evaluate(spark, text_field, [f'{{"1":{{"s":{value}}}}}' for value in values])
-    assert found == [" A\n", "12", "1.5", "true", '{"k":[1,"x"]}', None]
+    assert found == [" A\n", "1,2]", "true", '{"k":[1.10,"x"]}', None, DEEP, *numbers]
+
+
+def test_fields_of_other_types_are_read_or_null(spark):
+    record = StructType.fromDDL("x DOUBLE, b BOOLEAN, d DATE, a ARRAY<INT>")
+    pages = ['{"1":{"x":1e2,"b":true,"d":"2026-03-01","a":[1,2]}}', '{"1":{"x":"1","b":{},"a":7}}']
+
+    def first_record(payload):
+        return json_pages.typed_record(json_pages.page_records(payload, record)["1"], record)
+
+    expected = [(100.0, True, date(2026, 3, 1), [1, 2]), (None,) * 4]
+    assert evaluate(spark, first_record, pages) == expected
+
+
+@pytest.mark.parametrize("field", OUTSIZED, ids=range(len(OUTSIZED)))
+def test_a_page_with_an_outsized_field_is_landed_and_staged(spark, lake, field):
+    payload = f'{{"1":{{{field},"appid":1}},"2":{{"appid":2,"ccu":5}}}}'
+    run_daily_load(responses(spark, run_of(payload, "{}")), lake, run_id="r")
+    assert bag(lake.serving.read(), "appid", "ccu") == {(1, None): 1, (2, 5): 1}
+
+
+def test_every_page_gives_records_or_is_quarantined_and_never_both(spark, texts):
+    valid = [f'{{"1":{{{field}}}}}' for field in OUTSIZED]
+    broken = [*[text[:-1] for text in valid], f'{{"{"n" * 60_000}\\q":{{}}}}']
+    payloads = [*valid, *broken, *texts]
+    pages = bronze_pages(spark, *[{"payload": text, "page": n} for n, text in enumerate(payloads)])
+    staged = {number for (number,) in bag(parse_pages(pages, GAMES.record, ["page"]), "page")}
+    reasons = dict(list(bag(unusable_pages(pages), "page", "reason")))
+    assert sorted([*staged, *reasons]) == list(range(len(payloads)))
+    expected = [None] * len(valid) + ["invalid_json"] * len(broken)
+    assert list(map(reasons.get, range(len(expected)))) == expected
 
 
 def test_empty_values_are_those_that_hold_nothing(spark):
