@@ -2,71 +2,41 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
-
-from pagelake.operators.skew import join_summary
-from pagelake.session import materialize, side_by_side
 
-NODES_PER_TASK = 100_000
+from pagelake.session import materialize
 
 
-def chain_depths(
-    nodes: DataFrame, heads: DataFrame, nodes_per_task: int = NODES_PER_TASK
-) -> DataFrame:
+def chain_depths(nodes: DataFrame, heads: DataFrame) -> DataFrame:
     """The `node`s that lie on the way up from a head, each with its `depth`, the head's being 0.
 
     `nodes` has a `family`, a `node` that is unique overall and a `parent`; `heads` has the `head`
     of each `family`. A walk ends at a parent that is null, outside the family or already visited.
 
-    Families of up to `nodes_per_task` nodes are walked directly, in one shuffle. Larger ones stay
-    spread over the cluster and are resolved by pointer doubling.
+    This is pointer doubling: with the nodes less than `stride` deep known, jumps of `stride` steps
+    reach as many again. No family is gathered in one task, and each drops out when its walk ends.
     """
-    families = nodes.groupBy("family").count().join(heads, "family")
-    sized = join_summary(nodes, families, ["family"])
-    is_large = F.col("count") > nodes_per_task
-
-    depths = _walk_directly(sized.where(~is_large))
-    if families.where(is_large).isEmpty():
-        return depths
-    return depths.unionByName(_walk_by_doubling(materialize(sized.where(is_large))))
-
-
-def _walk_directly(nodes: DataFrame) -> DataFrame:
-    @F.udf(ArrayType(nodes.schema["node"].dataType), useArrow=True)
-    def walk(node, parents):
-        line = []
-        while node in parents:
-            line.append(node)
-            node = parents.pop(node)
-        return line
-
-    # A node without a parent points to itself, which ends the walk just the same.
-    pointers = F.collect_list(F.struct("node", F.coalesce("parent", "node")))
-    return (
-        nodes.groupBy("family", "head")
-        .agg(F.map_from_entries(pointers).alias("parents"))
-        .select(F.posexplode(walk("head", "parents")).alias("depth", "node"))
-        .select("node", F.col("depth").cast("long"))
-    )
-
-
-def _walk_by_doubling(nodes: DataFrame) -> DataFrame:
-    """With the nodes less than `stride` deep known, jumps of `stride` steps reach as many again."""
-    members = nodes.select("family", F.col("node").alias("parent"))
-    jumps = nodes.join(members, ["family", "parent"], "left_semi").select("node", "parent")
-    reached = nodes.where(F.col("node") == F.col("head")).select(
-        "node", F.lit(0).cast("long").alias("depth")
-    )
-    stride = 1
-    while not reached.where(F.col("depth") == stride - 1).isEmpty():
-        further = reached.join(jumps, "node").select("parent", F.col("depth") + stride)
-        deeper = reached.union(further).groupBy("node").agg(F.min("depth").alias("depth"))
-        longer = jumps.toDF("node", "middle").join(jumps.toDF("middle", "parent"), "middle")
-        steps = [partial(materialize, frame) for frame in (deeper, longer.drop("middle"))]
-        reached, jumps = side_by_side(nodes.sparkSession, *steps)
+    depth, head = F.col("depth"), heads.select(F.col("head").alias("node"), F.lit(0).alias("depth"))
+    walking = materialize(nodes.join(head, "node", "left").withColumn("depth", depth.cast("long")))
+    found, stride = walking.where(depth == 0), 1
+    while not (unfinished := walking.where(depth == stride - 1).select("family")).isEmpty():
+        members = walking.join(unfinished, "family", "left_semi")
+        beyond = members.select("family", "node", "parent").toDF("family", "via", "beyond")
+        arrivals = (
+            members.where(depth.isNotNull())
+            .groupBy("family", F.col("parent").alias("node"))
+            .agg((F.min(depth) + stride).alias("arrival"))
+        )
+        # Nodes with nowhere to jump are looked up by their own id, or they would share one key.
+        via = F.coalesce("parent", "node")
+        walking = materialize(
+            members.join(arrivals, ["family", "node"], "left")
+            .withColumn("via", via)
+            .join(beyond, ["family", "via"], "left")
+            .withColumn("parent", F.when(F.isnotnull("parent"), F.col("beyond")))
+            .select("node", "family", "parent", F.coalesce(depth, "arrival").alias("depth"))
+        )
+        found = found.unionByName(walking.where(depth >= stride))
         stride *= 2
-    return reached
+    return found.select("node", "depth")

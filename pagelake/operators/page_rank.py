@@ -1,20 +1,22 @@
 """PageRank on a graph that is given as teams, in which every member is linked to every other.
 
-Spelling those links out would take the square of each team's size. Nodes that belong to just the
-same teams have the same neighbours and the same score, so they are ranked as one weighted cohort,
-and links run between cohorts. A team of a million strangers is a single cohort.
+Spelling those links out would take the square of each team's size. Instead, a node hears from its
+largest team, its home, through one sum of the whole team's scores, and has single arcs only from
+its partners outside that team. Nodes that belong to just the same teams have the same neighbours
+and the same score, so they are ranked as one weighted cohort.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagelake.functions.digests import row_digest
+from pagelake.operators.latest import latest_per_key
 from pagelake.operators.skew import join_summary
 from pagelake.session import materialize
 
-_ITERATIONS_PER_PLAN = 10
+_ITERATIONS_PER_PLAN = 3
 
 
 def page_rank(teams: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -24,10 +26,27 @@ def page_rank(teams: DataFrame, iterations: int, damping: float) -> DataFrame:
     Nodes without links share their score among all.
     """
     members = materialize(_members(teams))
-    arcs = materialize(_cohort_arcs(members))
-    degree = F.sum("senders").alias("degree")
-    degrees = arcs.groupBy(F.col("receiver").alias("cohort"), "receivers").agg(degree)
-    total, alone = degrees.agg(F.sum("receivers"), F.count_if(F.col("degree") == 0)).first()
+    seats = materialize(members.groupBy("team", "cohort").agg(F.count("*").alias("nodes")))
+    sizes = seats.groupBy("team").agg(F.count("*").alias("cohorts"))
+    homes = latest_per_key(join_summary(seats, sizes, ["team"]), ["cohort"], ["cohorts", "team"])
+    homes = materialize(homes.select("cohort", "nodes", F.col("team").alias("home")))
+    inflows, outflows = map(materialize, _pools(seats, homes))
+
+    def received(shares: DataFrame) -> DataFrame:
+        """What one node of each cohort gets if every node sends its `share` along each link."""
+        pools = (
+            join_summary(inflows, shares, ["cohort"])
+            .groupBy("pool")
+            .agg(F.sum("senders").alias("degree"), F.sum(F.expr("senders * share")).alias("sum"))
+        )
+        return (
+            join_summary(outflows, pools, ["pool"])
+            .groupBy("cohort", "nodes")
+            .agg(F.sum("degree").alias("degree"), F.sum("sum").alias("sum"))
+        )
+
+    degrees = materialize(received(homes.select("cohort", F.lit(0.0).alias("share"))))
+    total, alone = degrees.agg(F.sum("nodes"), F.count_if(F.col("degree") == 0)).first()
 
     # What every node gets for free is also the whole score of a node without links, so the mass of
     # those nodes follows from their number and needs no pass over the scores.
@@ -38,12 +57,8 @@ def page_rank(teams: DataFrame, iterations: int, damping: float) -> DataFrame:
             scores = materialize(scores)
         floor = (1 - damping + damping * alone * floor) / (total or 1)
         share = F.col("score") / F.greatest("degree", F.lit(1))
-        received = F.sum(F.col("senders") * F.col("share"))
-        scores = (
-            join_summary(arcs, scores.select("cohort", share.alias("share")), ["cohort"])
-            .groupBy(F.col("receiver").alias("cohort"))
-            .agg(degree, (floor + damping * received).alias("score"))
-        )
+        scores = received(scores.select("cohort", share.alias("share")))
+        scores = scores.withColumn("score", floor + damping * F.col("sum"))
     nodes = members.select("node", "cohort").distinct()
     return join_summary(nodes, scores, ["cohort"]).select("node", "degree", "score")
 
@@ -59,16 +74,29 @@ def _members(teams: DataFrame) -> DataFrame:
     return join_summary(members, members.groupBy("node").agg(cohort.alias("cohort")), ["node"])
 
 
-def _cohort_arcs(members: DataFrame) -> DataFrame:
-    """How many `senders` of a `cohort` each of the `receivers` of another is linked to.
+def _pools(seats: DataFrame, homes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """How many `senders` of a `cohort` pay into each `pool`, and the pools each cohort draws on.
 
-    Every cohort also has an arc to itself, along which a node hears from all but itself.
+    Every home has a pool. Every cohort has one of its own too, for its partners from elsewhere and
+    for taking a node's own share back out of its home's sum.
     """
-    seats = members.groupBy("team", "cohort").count()
-    is_own = F.col("cohort") == F.col("receiver")
-    senders = (F.col("count") - is_own.cast("int")).alias("senders")
-    return (
-        seats.join(seats.toDF("team", "receiver", "receivers"), "team")
-        .select("cohort", senders, "receiver", "receivers")
-        .distinct()
+    visits = (
+        seats.drop("nodes").join(homes, "cohort").where(F.col("team") != F.col("home"))
+    ).select("team", "home", F.col("cohort").alias("receiver"))
+    # Who is in a team but not in a home is worked out once, for all cohorts that have both.
+    strangers = join_summary(seats, visits.select("team", "home").distinct(), ["team"]).join(
+        seats.select(F.col("team").alias("home"), "cohort"), ["home", "cohort"], "left_anti"
+    )
+    arcs = visits.join(strangers, ["team", "home"]).select("receiver", "cohort", "nodes").distinct()
+
+    def pool(kind: str, owner: str) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.col(owner).alias("owner")).alias("pool")
+
+    at_home = seats.join(homes.select(F.col("home").alias("team")).distinct(), "team", "left_semi")
+    inflows = (
+        at_home.select(pool("team", "team"), "cohort", F.col("nodes").alias("senders"))
+        .union(arcs.select(pool("cohort", "receiver"), "cohort", "nodes"))
+        .union(homes.select(pool("cohort", "cohort"), "cohort", F.lit(-1)))
     )
+    drawn_on = F.explode(F.array(pool("team", "home"), pool("cohort", "cohort")))
+    return inflows, homes.select(drawn_on.alias("pool"), "cohort", "nodes")

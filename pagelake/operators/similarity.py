@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -12,39 +12,65 @@ def one_edit_pairs(rows: DataFrame, column: str) -> DataFrame:
     Two texts are one edit apart exactly if they read the same on both sides of a gap that swallows
     one character of the one, and one character or none of the other. Texts meet only on such gaps,
     so the join produces results rather than candidates. It carries hashes, not texts; the texts are
-    fetched and compared at the end, so that a hash collision cannot change the outcome.
+    fetched and compared at the end, so that a hash collision cannot add a pair. The work is linear
+    in the length of the texts.
     """
     text = F.col(column)
 
-    def gaps(widths: list[int]) -> DataFrame:
-        start, width = F.col("start"), F.col("width")
-        around = F.xxhash64(F.left(text, start), F.substr(text, start + width + 1))
-        return (
-            rows.select(text, F.explode(F.sequence(F.lit(0), F.length(text))).alias("start"))
-            .withColumn("width", F.explode(F.lit(widths)))
-            .where(start + width <= F.length(text))
-            .select(around.alias("gap"), F.xxhash64(text).alias("id"))
-        )
-
     def named(side: str) -> DataFrame:
         return rows.select(F.xxhash64(text).alias(f"id_{side}"), F.struct("*").alias(side))
 
+    gaps = _gaps(rows.select(F.xxhash64(text).alias("id"), text.alias("text")))
     ids = (
-        gaps([1])
+        gaps.where(F.col("width") == 1)
         .select("gap", F.col("id").alias("other"))
-        .join(gaps([0, 1]).hint("merge"), "gap")
-        .select(F.least("id", "other").alias("id_a"), F.greatest("id", "other").alias("id_b"))
-        .distinct()
+        .join(gaps.hint("merge"), "gap")
+        .where(F.col("id") != F.col("other"))
+        .groupBy(F.least("id", "other").alias("id_a"), F.greatest("id", "other").alias("id_b"))
+        .agg(F.min("start").alias("start"))
     )
     text_a, text_b = F.col("a")[column], F.col("b")[column]
+    after = F.greatest(F.length(text_a), F.length(text_b)) - F.col("start") - 1
     in_order = text_a < text_b
     return (
         ids.join(named("a"), "id_a")
         .join(named("b"), "id_b")
-        .where((F.col("id_a") != F.col("id_b")) | in_order)
-        .where(F.levenshtein(text_a, text_b, 1) == 1)
+        .where(F.abs(F.length(text_a) - F.length(text_b)) <= 1)
+        .where(F.left(text_a, "start") == F.left(text_b, "start"))
+        .where(F.right(text_a, after) == F.right(text_b, after))
         .select(
             F.when(in_order, F.col("a")).otherwise(F.col("b")).alias("a"),
             F.when(in_order, F.col("b")).otherwise(F.col("a")).alias("b"),
         )
     )
+
+
+def _gaps(texts: DataFrame) -> DataFrame:
+    """For each `start` and `width` of 0 or 1, the hash `gap` of what a text has on both sides.
+
+    That is the exclusive or of a hash per character, taken with its distance from the start if it
+    lies before the gap and from the end if after, so running totals give all gaps in one pass.
+    """
+    start, character = F.col("start"), F.col("character")
+    # An empty character closes the text, so that there is a gap at its end too.
+    characters = F.regexp_extract_all("text", F.lit(r"(?s).|\z"), 0)
+
+    def hashed(distance: Column) -> Column:
+        return F.when(character != "", F.xxhash64(distance, character)).otherwise(0)
+
+    in_order = Window.partitionBy("id").orderBy(start)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before, after = F.col("before"), F.col("after")
+    moved = F.bit_xor(before.bitwiseXOR(after)).over(so_far)
+    without = F.bit_xor(after).over(whole).bitwiseXOR(moved).bitwiseXOR(before)
+    widths = F.array(F.col("without").bitwiseXOR(after), F.when(character != "", F.col("without")))
+    return (
+        texts.repartition("id")
+        .select("id", F.length("text").alias("length"), characters.alias("characters"))
+        .select("id", "length", F.posexplode_outer("characters").alias("start", "character"))
+        .withColumns({"before": hashed(start), "after": hashed(start - F.col("length"))})
+        .withColumn("without", without)
+        .select("id", "start", F.posexplode(widths).alias("width", "gap"))
+        .dropna()
+    )

@@ -71,8 +71,7 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark, edges_per_chunk):
     assert bag(found) == {(name, min(group), len(group)): 1 for group in groups for name in group}
 
 
-@pytest.mark.parametrize("nodes_per_task", [4, 10**6])
-def test_chains_end_at_roots_strangers_and_loops(spark, nodes_per_task):
+def test_chains_end_at_roots_strangers_and_loops(spark):
     families = {
         "long": ({n: n - 1 if n else None for n in range(21)} | {21: 5, 22: 21}, 20),
         "loop": ({100: 101, 101: 102, 102: 103, 103: 101, 104: 100}, 100),
@@ -84,7 +83,6 @@ def test_chains_end_at_roots_strangers_and_loops(spark, nodes_per_task):
     found = chain_depths(
         literal_rows(spark, nodes, columns(family=TEXT, node=LONG, parent=LONG)),
         literal_rows(spark, heads, columns(family=TEXT, head=LONG)),
-        nodes_per_task,
     )
     walks = [range(20, -1, -1), [100, 101, 102, 103], [200, 201], [300]]
     assert bag(found) == {(node, depth): 1 for walk in walks for depth, node in enumerate(walk)}
@@ -104,6 +102,14 @@ def test_every_pair_one_edit_apart_is_found_once(spark):
     assert bag(found, "a.text", "b.text") == expected
 
 
+def test_very_long_texts_are_compared_in_linear_time(spark):
+    text = "".join(random.Random(4).choices("aé😀", k=200_000))
+    texts = [text, text[:70_000] + text[70_001:], f"{text}x", f"x{text[1:-1]}x"]
+    numbered = literal_rows(spark, enumerate(texts), columns(n=INT, text=TEXT))
+    found = bag(one_edit_pairs(numbered, "text"), "a.n", "b.n")
+    assert sorted(map(sorted, found.elements())) == [[0, 1], [0, 2]]
+
+
 def test_page_rank_equals_the_power_iteration(spark):
     rng, size = random.Random(3), 30
     teams = [rng.sample(range(20), rng.choice([2, 2, 3, 5])) for _ in range(12)]
@@ -129,3 +135,13 @@ def test_page_rank_does_not_pair_up_the_members_of_a_huge_team(spark):
     teams = spark.range(1).select(F.sequence(F.lit(1), F.lit(size)).alias("team"))
     found = page_rank(teams, 2, 0.85).agg(F.count("*"), F.min("degree"), F.sum("score")).first()
     assert found == (size, size - 1, pytest.approx(1))
+
+
+def test_page_rank_does_not_pair_up_members_that_each_have_other_teams_too(spark):
+    size = 20_000
+    members = list(range(1, size + 1))
+    teams = [members, members[1:], *[[node, -node] for node in members]]
+    found = page_rank(spark.createDataFrame(zip(teams), "team array<int>"), 1, 0.85)
+    scores = bag(found.select("degree", F.round(F.col("score") * 2 * size, 7)))
+    outer = round(0.15 + 0.85 / size, 7)
+    assert scores == {(size, round(2 - outer, 7)): size, (1, outer): size}
