@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagelake.operators.latest import latest_per_key
 from pagelake.operators.snapshots import latest_rows
+from pagelake.session import materialize
 from pagelake.sources.merging import KeyedTable
+from pagelake.sources.table import Table
 
 
 def merge_into_current(table: KeyedTable, staged: DataFrame, merge_id: str) -> None:
@@ -20,6 +24,26 @@ def merge_into_current(table: KeyedTable, staged: DataFrame, merge_id: str) -> N
     table.merge(latest_rows(staged).drop("day").withColumns(stamp), _fresher_rows)
 
 
+def refresh_current(table: KeyedTable, silver: Table, days: Sequence[str]) -> None:
+    """Make a table keyed by `appid` hold silver's latest rows again after `days` were rewritten.
+
+    The other days are read only if a game has lost its latest row, to find the one before it.
+    """
+    table.create(silver.schema)
+    columns = table.read().columns
+    fresh = materialize(latest_rows(silver.read(days)).select(*columns))
+    stored = table.read().select("appid", F.col("dt").alias("stored_dt"))
+    was_rewritten, dt = F.col("stored_dt").isin(list(days)), F.col("dt")
+    both = fresh.join(stored, "appid", "full")
+    rows = both.where(F.isnull("stored_dt") | (dt >= F.col("stored_dt"))).select(*columns)
+    lost = both.where(was_rewritten & (dt.isNull() | (dt < F.col("stored_dt")))).select("appid")
+    lost = materialize(lost)
+    if not lost.isEmpty():
+        earlier = latest_rows(silver.read().join(lost, "appid", "left_semi"))
+        rows = rows.unionByName(earlier.select(*columns))
+    table.merge(rows, removed=lost)
+
+
 def effect_of_merge(table: KeyedTable, merge_id: str) -> DataFrame:
     """The table's rows, with the `action` of its last merge: `inserted`, `updated` or `kept`."""
     action = F.when(F.col("merge_id") == merge_id, F.col("action")).otherwise("kept")
@@ -34,4 +58,4 @@ def _fresher_rows(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     replaces = ~is_stored & F.bool_or(is_stored).over(Window.partitionBy("appid"))
     labelled = both.withColumn("action", F.when(replaces, "updated").otherwise(F.col("action")))
     freshest = latest_per_key(labelled, ["appid"], ["dt", "ingestion_timestamp", "is_stored"])
-    return freshest.drop("is_stored")
+    return freshest.where(~is_stored).drop("is_stored")

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from pagelake import filesystem
-from pagelake.analytics.current import merge_into_current
+from pagelake.analytics.current import refresh_current
 from pagelake.analytics.facts import typed_facts
 from pagelake.analytics.sketches import daily_sketches
 from pagelake.analytics.versions import VersionHistory
@@ -23,13 +23,16 @@ log = logging.getLogger(__name__)
 
 
 class Marts:
-    """The derived tables under one root: typed facts, sketches, current rows and versions."""
+    """The derived tables under one root: typed facts, sketches, current rows and versions.
 
-    def __init__(self, spark: SparkSession, root: str):
+    `buckets` is the number of parts that the current rows are kept in, if their table is new.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.root = root = filesystem.qualified(spark, root)
         self.facts = ParquetTable(spark, f"{root}/game_facts")
         self.sketches = ParquetTable(spark, f"{root}/daily_sketches")
-        self.current = KeyedTable(spark, f"{root}/current_catalog", ["appid"])
+        self.current = KeyedTable(spark, f"{root}/current_catalog", ["appid"], buckets)
         self.versions = VersionHistory(spark, f"{root}/version_history")
 
     def refresh(self, silver: TrackedTable, checkpoints: CheckpointLog) -> Reload:
@@ -39,18 +42,21 @@ class Marts:
         again.
         """
         reload = choose_reload(silver, checkpoints.last_snapshot_id(silver.name, self.root))
-        if reload.partitions:
-            self._take_in(silver, reload.partitions, merge_id=str(reload.snapshot_id))
+        if reload.action in ("full", "incremental"):
+            self._take_in(silver, reload.partitions)
+            if reload.action == "full":
+                # Commits do not name the rows without a day, so only a full build takes them in.
+                self.facts.overwrite(typed_facts(silver.read().where("dt IS NULL")))
             checkpoints.record(silver.name, self.root, reload.snapshot_id)
         log.info("Refreshed %s from %s: %s", self.root, silver.name, reload)
         return reload
 
-    def _take_in(self, silver: TrackedTable, days: Sequence[str], merge_id: str) -> None:
+    def _take_in(self, silver: TrackedTable, days: Sequence[str]) -> None:
         rows = silver.read(days)
         side_by_side(
             silver.spark,
             lambda: self.facts.replace(typed_facts(rows), days),
             lambda: self.sketches.replace(daily_sketches(rows), days),
-            lambda: merge_into_current(self.current, rows, merge_id),
+            lambda: refresh_current(self.current, silver, days),
             lambda: self.versions.update(silver, days),
         )

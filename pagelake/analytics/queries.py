@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +17,15 @@ from pagelake.analytics import (
     publishers,
     sketches,
 )
+from pagelake.analytics.marts import Marts
 from pagelake.analytics.versions import VersionHistory
 from pagelake.operators.partitions import grouped_for_writing
 from pagelake.operators.records import staged_rows
 from pagelake.operators.snapshots import dated_rows
+from pagelake.plans.sandbox import sandbox
+from pagelake.plans.silver import stage
 from pagelake.session import scratch_folder, side_by_side, write_and_read
-from pagelake.sources.export import read_export
+from pagelake.sources.export import ExportedTable, read_export
 from pagelake.sources.merging import KeyedTable
 from pagelake.sources.parquet import ParquetTable
 
@@ -44,6 +49,25 @@ def catalog_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read()
 
 
+def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the four marts, stage the bronze days into silver, and refresh the marts from those."""
+    lake = sandbox(spark, data_dir)
+    marts = Marts(spark, f"{lake.root}/marts")
+    lake.silver.overwrite(grouped_for_writing(_silver(spark, data_dir)))
+    marts.refresh(lake.silver, lake.checkpoints)
+    stage(ExportedTable(spark, data_dir, "bronze_pages", spread=True), lake.silver)
+    marts.refresh(lake.silver, lake.checkpoints)
+
+    contents = {
+        "current": marts.current.read(),
+        "facts": marts.facts.read(),
+        "history": marts.versions.read(),
+        "sketches": sketches.distinct_estimates(marts.sketches.read()),
+    }
+    labelled = [rows.select(F.lit(mart).alias("mart"), "*") for mart, rows in contents.items()]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+
+
 def catalog_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games added, removed and edited between consecutive snapshots."""
     return listings.daily_changes(_silver(spark, data_dir))

@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pagelake.functions.days import calendar_date
 from pagelake.operators.partitions import grouped_for_writing, partition_list
 from pagelake.operators.snapshots import dated_rows
 from pagelake.schemas import DATE, INT, LONG, TEXT, columns
+from pagelake.session import literal_rows
 from pagelake.sources.parquet import ParquetTable
 from pagelake.sources.table import Table
 
@@ -45,16 +47,34 @@ class VersionHistory:
         """Take in newly written days of the silver table.
 
         Days later than all earlier ones `extend` the history. A backfilled or rewritten day can
-        split versions that are long closed, so then the history is built anew.
+        split, join or end versions, so then the history is taken back to the eve of the first such
+        day and folded again from there. Versions that were closed before it are not touched.
         """
         self._table.create(_STORED)
+        listed = literal_rows(silver.spark, zip(days), columns(dt=TEXT))
         seen_until = self._table.read([_STILL_OPEN]).agg(F.max("last_seen")).scalar()
-        if dated_rows(silver.read(days)).where(F.col("day") <= seen_until).isEmpty():
+        first_day = listed.agg(F.min(calendar_date(F.col("dt"))).alias("day"))
+        since, is_past = first_day.select(F.expr("string(day)"), F.col("day") <= seen_until).first()
+        if not is_past:
             self.extend(silver.read(days))
-        else:
-            every_partition = {_STILL_OPEN, *self._table.partitions(), *silver.partitions()}
-            versions = grouped_for_writing(_fold(_spans(silver.read())), column="closed_on")
-            self._table.replace(versions, sorted(every_partition))
+            return
+
+        # `open` sorts after every date, so it is among these.
+        reopened = [closed_on for closed_on in self._table.partitions() if closed_on >= since]
+        later = [day for day in silver.partitions() if day >= since]
+        version = ["appid", "version", *TRACKED, "valid_from"]
+        in_force = self._table.read(reopened).where(F.col("valid_from") < since).select(*version)
+        sightings = dated_rows(silver.read().where(F.col("dt") < since)).select("appid", "day")
+        on_the_eve = (
+            in_force.distinct()
+            .join(sightings, "appid")
+            .where(F.col("day") >= F.col("valid_from"))
+            .groupBy(*version)
+            .agg(F.max("day").alias("last_seen"), F.count("*").alias("days_seen"))
+        )
+        versions = _fold(on_the_eve.unionByName(_spans(silver.read(later))))
+        partitions = sorted({*reopened, *later})
+        self._table.replace(grouped_for_writing(versions, len(partitions), "closed_on"), partitions)
 
     def extend(self, silver: DataFrame) -> None:
         """Merge in one or more days, closing and opening versions where values change.

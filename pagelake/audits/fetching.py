@@ -8,21 +8,22 @@ from pyspark.sql import functions as F
 from pagelake.operators.pagination import ATTEMPT, FEED_PACE, MAX_ATTEMPTS, RUN, THROTTLED, Pace
 
 
-def pacing(responses: DataFrame, pace: Pace = FEED_PACE) -> DataFrame:
+def pacing(responses: DataFrame, pace: Pace = FEED_PACE, sent_at: str = "fetched_at") -> DataFrame:
     """Count per run the requests that came too soon or beyond the limit, and those throttled.
 
     A retry is measured from the attempt before it, and a page's first attempt from the last
     response to the page before. Finding those by key spares sorting a long run in one task. No
-    body is read.
+    body is read. A log that does not tell when a request was `sent_at` is judged by its answers.
     """
     page, attempt = F.col("page").cast("long"), F.col("attempt").cast("long")
-    requests = responses.select(*ATTEMPT, "fetched_at", "http_status").distinct()
+    timed = responses.withColumn("sent_at", F.col(sent_at))
+    requests = timed.select(*ATTEMPT, "sent_at", "fetched_at", "http_status").distinct()
     retries = requests.where(attempt >= 1).select(*RUN, page, attempt + 1, "fetched_at")
     next_pages = requests.groupBy(*RUN, page + 1).agg(F.lit(1), F.max("fetched_at"))
     predecessors = retries.union(next_pages).toDF(*ATTEMPT, "previous_at")
 
     allowed_at = F.timestamp_add("SECOND", pace.seconds_before(attempt), "previous_at")
-    too_soon = F.col("fetched_at") < allowed_at
+    too_soon = F.col("sent_at") < allowed_at
     return (
         requests.join(predecessors, ATTEMPT, "left")
         .groupBy(*RUN)

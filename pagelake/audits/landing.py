@@ -16,15 +16,15 @@ _FOLDER = ["source", "dt"]
 def check_names(files: DataFrame) -> DataFrame:
     """Add to each file its `source`, `dt` and a `verdict`; to each page, `page` and `proper_name`.
 
-    Ingestion ignores `out_of_scope`, `hidden` and `empty` files, refuses the day of a `no_page`
-    file, and loads both `misnamed` and `ok` ones.
+    Only `object_name` and `size` decide. Ingestion ignores `out_of_scope`, `hidden` and `empty`
+    files, refuses the day of a `no_page` file, and loads both `misnamed` and `ok` ones.
     """
     name, number = F.col("object_name"), F.col("number")
     proper_name = page_name(F.col("source"), F.col("dt"), number)
     verdict = (
         F.when(F.col("dt").isNull(), "out_of_scope")
         .when(is_hidden(name), "hidden")
-        .when(F.col("payload") == "", "empty")
+        .when(F.col("size") == 0, "empty")
         .when(number.isNull(), "no_page")
         .when(name != proper_name, "misnamed")
         .otherwise("ok")
@@ -49,7 +49,7 @@ def ingest_backlog(files: DataFrame, bronze: DataFrame) -> DataFrame:
     file = [*_FOLDER, "source_file"]
     digest = F.struct(*row_digest(["payload"]))
     landed = (
-        check_names(files)
+        check_names(files.withColumn("size", F.octet_length("payload")))
         .where(F.col("page").isNotNull())
         .select(*_FOLDER, F.col("object_name").alias("source_file"), digest.alias("landed"))
     )

@@ -8,7 +8,7 @@ from pagelake.audits import commits, fetching, landing, pages, tables
 from pagelake.operators import backlog, changes
 from pagelake.schemas import GAMES
 from pagelake.session import scratch_folder
-from pagelake.sources.export import ExportedTable, read_export, read_history
+from pagelake.sources.export import ExportedTable, read_export, read_history, read_landing_listing
 from pagelake.sources.parquet import ParquetTable
 
 
@@ -17,15 +17,20 @@ def fetch_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetching.pacing(read_export(spark, data_dir, "api_responses"))
 
 
+def request_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests of each run in the poller's timing log that were sent before they were due."""
+    return fetching.pacing(read_export(spark, data_dir, "fetch_requests"), sent_at="sent_at")
+
+
 def landing_name_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every landed file's name, and the name that each page should have."""
-    checked = landing.check_names(read_export(spark, data_dir, "landing_files"))
+    checked = landing.check_names(read_landing_listing(spark, data_dir))
     return checked.select("object_name", "source", "dt", "verdict", "page", "proper_name")
 
 
 def landing_gaps_and_stale_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing pages, doubled pages and leftovers of earlier runs in each landed day."""
-    return landing.gaps_and_stale_pages(read_export(spark, data_dir, "landing_files"))
+    return landing.gaps_and_stale_pages(read_landing_listing(spark, data_dir))
 
 
 def ingest_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +39,12 @@ def ingest_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.ingest_backlog(files, read_export(spark, data_dir, "bronze_pages"))
 
 
+def rescan_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that a later scan of the landing folder finds new, changed or gone since bronze."""
+    files = read_export(spark, data_dir, "landing_rescan")
+    return landing.ingest_backlog(files, read_export(spark, data_dir, "bronze_pages"))
+
+
 def page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the bronze pages that give no records aside in a table, and list them with a reason."""
     quarantine = ParquetTable(spark, scratch_folder(spark, "page-quarantine"))

@@ -11,13 +11,22 @@ from pyspark.sql.types import StructType
 
 from pagelake.analytics.marts import Marts
 from pagelake.audits.pages import quarantine_pages
-from pagelake.cli.options import Outcome, add_days, add_lake_command, add_run, open_lake, toml_file
+from pagelake.cli.options import (
+    Outcome,
+    add_buckets,
+    add_days,
+    add_lake_command,
+    add_run,
+    open_lake,
+    toml_file,
+)
 from pagelake.operators.changes import BY_ID, BY_TIME
 from pagelake.operators.pagination import FEED_PACE, Pace, unfinished_fetches
 from pagelake.plans.bronze import ingest
 from pagelake.plans.daily import LoadReport, catch_up, run_daily_load
 from pagelake.plans.fetch import fetch
 from pagelake.plans.land import LandingReport, land
+from pagelake.plans.migrate import migrate
 from pagelake.plans.repair import repair
 from pagelake.plans.replicate import replicate, run_parameters
 from pagelake.plans.silver import stage
@@ -55,9 +64,14 @@ def add_commands(commands: Any) -> None:
     parser.add_argument("--order", choices=_COMMIT_ORDERS, default="time", help="of commits")
 
     add_lake_command(commands, "repair", _repair, "source", "target")
-    add_lake_command(commands, "refresh-marts", _refresh_marts, "silver", "checkpoints")
+    parser = add_lake_command(commands, "refresh-marts", _refresh_marts, "silver", "checkpoints")
+    add_buckets(parser)
 
     later_places = ("landing", "bronze", "silver", "target", "checkpoints")
+    parser = add_lake_command(commands, "migrate", _migrate, *later_places[1:])
+    parser.add_argument("--add", required=True, metavar="FIELDS", help="such as 'genre STRING'")
+    parser.add_argument("--dataset", type=toml_file, help="TOML that describes other records")
+
     for parser in (
         add_lake_command(commands, "daily", _daily, "responses", *later_places),
         add_lake_command(commands, "catch-up", _catch_up, *later_places),
@@ -90,14 +104,18 @@ def _ingest(spark: SparkSession, options: Namespace) -> Outcome:
 
 def _stage(spark: SparkSession, options: Namespace) -> Outcome:
     """Turn bronze pages into one typed row per key and day, replacing those days of silver."""
-    lake, dataset = open_lake(spark, options), GAMES
-    if options.dataset:
-        record = StructType.fromDDL(options.dataset["record"])
-        dataset = Dataset(**options.dataset | {"record": record})
+    lake, dataset = open_lake(spark, options), _dataset(options)
     counts = stage(lake.bronze, lake.silver, options.days, dataset=dataset, strict=options.strict)
     return Outcome({"rows": counts}, 0 in counts.values())
 
 
+def _migrate(spark: SparkSession, options: Namespace) -> Outcome:
+    """Add record fields to silver and the target, and fill them for the days that bronze holds."""
+    lake, fields = open_lake(spark, options), StructType.fromDDL(options.add)
+    places = lake.bronze, lake.silver, lake.serving, lake.checkpoints
+    return Outcome(asdict(migrate(*places, fields, _dataset(options))))
+
+
 def _quarantine(spark: SparkSession, options: Namespace) -> Outcome:
     """Set aside, with a reason, the bronze pages that staging skips."""
     lake = open_lake(spark, options)
@@ -123,7 +141,7 @@ def _repair(spark: SparkSession, options: Namespace) -> Outcome:
 def _refresh_marts(spark: SparkSession, options: Namespace) -> Outcome:
     """Bring the facts, sketches, current rows and versions up to date with silver."""
     lake = open_lake(spark, options)
-    marts = Marts(spark, f"{lake.root}/marts")
+    marts = Marts(spark, f"{lake.root}/marts", options.buckets)
     return Outcome(asdict(marts.refresh(lake.silver, lake.checkpoints)))
 
 
@@ -140,6 +158,12 @@ def _catch_up(spark: SparkSession, options: Namespace) -> Outcome:
     return _load_outcome(catch_up(lake, options.days, run_id=options.run_id, at=options.at))
 
 
+def _dataset(options: Namespace) -> Dataset:
+    if not options.dataset:
+        return GAMES
+    return Dataset(**options.dataset | {"record": StructType.fromDDL(options.dataset["record"])})
+
+
 def _landing_summary(report: LandingReport) -> dict[str, Any]:
     return {"files": report.files, "runs": report.outcomes}
 

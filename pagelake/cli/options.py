@@ -18,6 +18,7 @@ from pagelake.sources.checkpoint_log import CheckpointLog
 from pagelake.sources.database import DatabaseTable
 from pagelake.sources.lake import Lake
 from pagelake.sources.landing import LandingFolder
+from pagelake.sources.merging import DEFAULT_BUCKETS
 from pagelake.sources.parquet import ParquetTable, TrackedParquetTable
 from pagelake.sources.table import TrackedTable, WritableTable
 
@@ -84,6 +85,12 @@ def add_run(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--at", type=_instant, help="the ingestion time to record; default: now")
 
 
+def add_buckets(parser: argparse.ArgumentParser) -> None:
+    """Let a command take the number of buckets for the table that it keeps by game."""
+    meaning = f"parts to keep the games in, fixed at the first run; default: {DEFAULT_BUCKETS}"
+    parser.add_argument("--buckets", type=int, help=meaning)
+
+
 def add_pairs(parser: argparse.ArgumentParser, flag: str, meaning: str) -> None:
     """Let a command take any number of `KEY=VALUE` pairs."""
     parser.add_argument(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 from functools import wraps
@@ -10,7 +11,8 @@ from typing import Any
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from pagelake.cli.options import Outcome, add_lake_command, open_lake
+from pagelake import filesystem
+from pagelake.cli.options import Outcome, add_buckets, add_lake_command, open_lake
 from pagelake.sources.lake import Lake
 from pagelake.sources.landing import READ_SETTINGS
 from pagelake.sources.merging import KeyedTable
@@ -26,6 +28,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These jobs number their batches alike, so one would overwrite the other's bronze pages.
+_RIVALS = {"load": "ingest", "ingest": "load"}
+
 # Takes the lake, the options and the folder for the job's progress.
 _Builder = Callable[[Lake, Namespace, str], DataStreamWriter]
 
@@ -35,11 +40,15 @@ def add_commands(commands: Any) -> None:
     group = commands.add_parser("stream", help="Run a streaming job.", description=__doc__)
     jobs = group.add_subparsers(required=True, metavar="JOB")
 
-    parser = _add_job(jobs, "ingest", _ingest, "landing")
-    parser.add_argument("--run-id", required=True, help="recorded in every row")
-    parser.add_argument("--max-files", type=int, help="per batch; the rest wait for the next")
+    for parser in (
+        _add_job(jobs, "load", _load, "landing", "target", "checkpoints"),
+        _add_job(jobs, "ingest", _ingest, "landing"),
+    ):
+        parser.add_argument("--run-id", required=True, help="recorded in every row")
+        parser.add_argument("--max-files", type=int, help="per batch; the rest wait for the next")
     _add_job(jobs, "stage", _stage)
-    _add_job(jobs, "replicate", _replicate, "target")
+    parser = _add_job(jobs, "replicate", _replicate, "target")
+    parser.add_argument("--follow", choices=("live", "batch"), default="live", help="silver table")
     _add_job(jobs, "fetch-status", _fetch_status, "responses")
     for parser in (
         _add_job(jobs, "fetch-health", _fetch_health, "responses"),
@@ -51,12 +60,16 @@ def add_commands(commands: Any) -> None:
         _add_job(jobs, "price-changes", _price_changes),
     ):
         parser.add_argument("--rows", required=True, help="an append-only table of silver rows")
+        add_buckets(parser)
 
 
 def _add_job(jobs: Any, name: str, build: _Builder, *places: str) -> ArgumentParser:
     @wraps(build)
     def run(spark: SparkSession, options: Namespace) -> Outcome:
         lake = open_lake(spark, options)
+        rival = _RIVALS.get(name)
+        if rival and filesystem.exists(spark, _live(lake, f"progress/{rival}")):
+            raise ValueError(f"`stream {rival}` already feeds the live tables of {lake.root}")
         writer = build(lake, options, _live(lake, f"progress/{name}"))
         if options.every:
             follow(writer, options.every)
@@ -70,24 +83,32 @@ def _add_job(jobs: Any, name: str, build: _Builder, *places: str) -> ArgumentPar
     return parser
 
 
+def _load(lake: Lake, options: Namespace, progress: str) -> DataStreamWriter:
+    """Ingest, stage and replicate each page file as it lands, in place of those three jobs."""
+    files = lake.landing.day_file_stream(options.max_files)
+    places = *_ingested(lake), _silver(lake), lake.serving, lake.checkpoints
+    return load.serve_files(files, *places, progress, run_id=options.run_id)
+
+
 def _ingest(lake: Lake, options: Namespace, progress: str) -> DataStreamWriter:
     """Append each page file to live/bronze_pages as it lands."""
     files = lake.landing.day_file_stream(options.max_files)
-    bronze = StreamedTable(lake.spark, _live(lake, "bronze_pages"))
-    quarantine = StreamedTable(lake.spark, _live(lake, "file_quarantine"))
-    return load.ingest_files(files, bronze, quarantine, progress, options.run_id)
+    return load.ingest_files(files, *_ingested(lake), progress, options.run_id)
 
 
 def _stage(lake: Lake, _options: Namespace, progress: str) -> DataStreamWriter:
     """Upsert the records of live/bronze_pages into live/silver_games."""
-    pages = StreamedTable(lake.spark, _live(lake, "bronze_pages")).read_stream()
-    return load.stage_pages(pages, ParquetTable(lake.spark, _live(lake, "silver_games")), progress)
+    bronze, _ = _ingested(lake)
+    return load.stage_pages(bronze.read_stream(), _silver(lake), progress)
 
 
-def _replicate(lake: Lake, _options: Namespace, progress: str) -> DataStreamWriter:
-    """Reload a day of the target whenever the lake's silver table commits it."""
-    commits = lake.silver.log.commit_stream()
-    return load.replicate_commits(commits, lake.silver, lake.serving, progress)
+def _replicate(lake: Lake, options: Namespace, progress: str) -> DataStreamWriter:
+    """Reload a day of the target whenever live/silver_games, or the daily load's, commits it."""
+    source = _silver(lake) if options.follow == "live" else lake.silver
+    # Every source and target has progress of its own, as it has a checkpoint of its own.
+    pair = uuid.uuid5(uuid.NAMESPACE_URL, f"{source.name} {lake.serving.name}").hex
+    commits = source.log.commit_stream()
+    return load.replicate_commits(commits, source, lake.serving, f"{progress}-{pair}")
 
 
 def _fetch_status(lake: Lake, _options: Namespace, progress: str) -> DataStreamWriter:
@@ -115,7 +136,7 @@ def _replication_delay(lake: Lake, options: Namespace, progress: str) -> DataStr
 def _current_catalog(lake: Lake, options: Namespace, progress: str) -> DataStreamWriter:
     """Keep each game's latest state and player record in live/current_catalog."""
     rows = ParquetTable(lake.spark, options.rows).read_stream()
-    games = KeyedTable(lake.spark, _live(lake, "current_catalog"), ["appid"])
+    games = KeyedTable(lake.spark, _live(lake, "current_catalog"), ["appid"], options.buckets)
     return catalog.track_games(rows, games, progress)
 
 
@@ -123,7 +144,16 @@ def _price_changes(lake: Lake, options: Namespace, progress: str) -> DataStreamW
     """Append an event to live/price_changes whenever a game's price changes."""
     rows = ParquetTable(lake.spark, options.rows).read_stream()
     events = StreamedTable(lake.spark, _live(lake, "price_changes"))
-    return catalog.track_price_changes(rows, events, progress)
+    return catalog.track_price_changes(rows, events, progress, options.buckets)
+
+
+def _ingested(lake: Lake) -> tuple[StreamedTable, ...]:
+    names = "bronze_pages", "file_quarantine"
+    return tuple(StreamedTable(lake.spark, _live(lake, name)) for name in names)
+
+
+def _silver(lake: Lake) -> load.LiveSilver:
+    return load.LiveSilver(lake.spark, _live(lake, "silver_games"))
 
 
 def _live(lake: Lake, name: str) -> str:

@@ -72,11 +72,13 @@ def publish(spark: SparkSession, draft: str, location: str) -> None:
         raise OSError(f"Could not publish {draft} as {location}")
 
 
-def stream_reader(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:
-    """A reader of arriving files. Those that do not fit a batch wait for the next."""
+def stream_reader(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of arriving files, however old. Those that do not fit a batch wait for the next."""
+    # By default Spark ignores a file that was modified a week before the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "3650000d")
     if max_files_per_batch is None:
-        return spark.readStream
-    return spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
+        return reader
+    return reader.option("maxFilesPerTrigger", max_files_per_batch)
 
 
 def glob_literal(text: str) -> str:

@@ -1,118 +1,151 @@
 """Flag snapshot rows that do not fit their game's earlier days.
 
-A value is expected to lie near the median of the game's last three snapshots, so a day can be
+A value is expected to lie near the median of the game's last three known values, so a day can be
 scored as soon as it is staged, and one wild day does not taint the next. How near is learned from
 the whole catalogue, separately for each metric, weekday and size of game: small games jump about
-far more than large ones, and weekends are busier.
+far more than large ones, and weekends are busier. The catalogue also teaches how often each metric
+falls or suddenly goes missing: player counts fall every other day, review totals hardly ever.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+from math import sqrt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagelake.operators.snapshots import dated_rows, game_series
+from pagelake.operators.snapshots import dated_rows, game_series, is_dated
 
 METRICS = ("ccu", "positive", "negative", "average_forever")
+EVENTS = ("fall", "missing", "impossible")
 THRESHOLD = 6.0
-HIGHEST_SCORE = 100.0
 
-_CONTEXT = ["metric_no", "weekday", "size"]
 _OVERFLOWED = 2**31 - 1
+_SIZES = 22
+_CONTEXTS = 7 * _SIZES
 _GAP_STEP = 0.01
 # From the 5th to the 95th percentile of a normal distribution, in standard deviations.
 _CENTRAL_RANGE = 3.29
-_LEAST_EXAMPLES = 40
 _LEAST_SPREAD = 0.05
-_SPREAD_IF_UNLEARNED = 0.3
+# The norm that is assumed before any example is seen, and how many examples an assumption is worth.
+_PRIOR = {"usual_gap": 0.0, "spread": 0.3}
+_PRIOR_EXAMPLES = 20
 
 
 def deviations(silver: DataFrame) -> DataFrame:
-    """One row per dated row and metric: its `value`, the `expected` one and their log `gap`.
+    """Every row's `dt` and `appid`, and under each metric's name how it compares with its past.
 
-    `metric_no` is the place in `METRICS`, and `size` the expected value's order of magnitude.
+    That is a struct of the `value`, the `expected` one, their log `gap`, a number for the `context`
+    of weekday and size, and which of the `EVENTS` it is, if any. A row without an id or a real date
+    has no past.
     """
+    earlier = game_series().rowsBetween(Window.unboundedPreceding, -1)
+    rows = silver.select("dt", "appid", *METRICS)
+    rows = rows.withColumns({f"{metric}_0": _possible(F.col(metric)) for metric in METRICS})
+    series = dated_rows(rows).withColumns(
+        {f"{metric}_was_null": F.lag(F.isnull(metric)).over(game_series()) for metric in METRICS}
+    )
+    for back in range(3):
+        known = {m: F.when(F.isnotnull(f"{m}_0"), F.col(f"{m}_{back}")) for m in METRICS}
+        series = series.withColumns(
+            {f"{m}_{back + 1}": F.last(value, True).over(earlier) for m, value in known.items()}
+        )
 
     def comparison(metric: str) -> Column:
-        a, b, c = (F.col(f"{metric}_{back}") for back in (1, 2, 3))
-        median = F.greatest(F.least(a, b), F.least(F.greatest(a, b), c))
-        return F.struct(F.col(metric).alias("value"), median.alias("expected"))
-
-    past = {
-        f"{metric}_{back}": F.lag(_possible(F.col(metric)), back).over(game_series())
-        for metric in METRICS
-        for back in (1, 2, 3)
-    }
-    comparisons = F.posexplode(F.array(*map(comparison, METRICS))).alias("metric_no", "pair")
-    value, expected = F.col("pair.value"), F.col("pair.expected")
-    return (
-        dated_rows(silver)
-        .withColumns(past)
-        .select("appid", "day", comparisons)
-        .select(
-            "appid",
-            "day",
-            "metric_no",
-            value,
-            expected,
-            F.log((_possible(value) + 1.0) / (expected + 1.0)).alias("gap"),
-            F.weekday("day").alias("weekday"),
-            F.floor(F.log(expected + 1.0)).alias("size"),
+        value, a, b, c = (F.col(f"{metric}_{back}") for back in range(4))
+        # With only two earlier values, anything between them is as expected.
+        b, c = F.coalesce(b, a), F.coalesce(c, value)
+        expected = F.when(a.isNotNull(), F.greatest(F.least(a, b), F.least(F.greatest(a, b), c)))
+        event = (
+            F.when(F.isnull(metric) & ~F.col(f"{metric}_was_null").eqNullSafe(True), "missing")
+            .when(F.isnotnull(metric) & value.isNull(), "impossible")
+            .when(value < F.least(a, expected), "fall")
         )
-    )
+        return F.struct(
+            F.col(metric).alias("value"),
+            expected.alias("expected"),
+            F.log((value + 1.0) / (expected + 1.0)).alias("gap"),
+            (F.weekday("day") * _SIZES + F.log(expected + 1.0).cast("int")).alias("context"),
+            event.alias("event"),
+        ).alias(metric)
+
+    every_row = series.unionByName(rows.where(~is_dated()), allowMissingColumns=True)
+    return every_row.select("dt", "appid", *map(comparison, METRICS))
 
 
-def learn_norms(gaps: DataFrame) -> DataFrame:
-    """The `usual_gap` and `spread` of `deviations` in each context that has enough examples.
+def learn_norms(compared: DataFrame) -> DataFrame:
+    """The `usual_gap` and `spread` of `deviations` per `metric` and `context`, and event rates.
 
-    Both come from percentiles, so the outliers being looked for do not distort them. Those are
-    read from a histogram of bounded size. There are at most 7 weekdays and 22 sizes per metric.
+    The row with a null context is the metric's norm over all contexts. Every other is drawn towards
+    it, the more so the fewer examples it has. Gap and spread come from percentiles, so the outliers
+    being looked for do not distort them. Those are read from a histogram of bounded size.
     """
+    rows, step = F.col("count"), F.rint(F.col("gap") / _GAP_STEP).cast("int")
     low, middle, high = (F.col("steps")[index] * _GAP_STEP for index in range(3))
-    return (
-        gaps.groupBy(*_CONTEXT, F.rint(F.col("gap") / _GAP_STEP).cast("int").alias("step"))
-        .agg(F.count("gap").alias("examples"))
-        .groupBy(*_CONTEXT)
+    norms = (
+        compared.unpivot([], list(METRICS), "metric", "comparison")
+        .select("metric", "comparison.*")
+        .groupBy("metric", "context", "event", step.alias("step"))
+        .count()
+        .withColumn("context", F.explode(F.array_distinct(F.array("context", F.lit(None)))))
+        .groupBy("metric", "context")
         .agg(
-            F.percentile("step", [0.05, 0.5, 0.95], F.col("examples")).alias("steps"),
-            F.sum("examples").alias("examples"),
+            F.percentile("step", [0.05, 0.5, 0.95], rows).alias("steps"),
+            F.sum(F.when(F.isnotnull("step"), rows).otherwise(0)).alias("examples"),
+            *[(F.sum(F.when(F.col("event") == e, rows)) / F.sum(rows)).alias(e) for e in EVENTS],
         )
-        .where(F.col("examples") >= _LEAST_EXAMPLES)
         .withColumns({"usual_gap": middle, "spread": (high - low) / _CENTRAL_RANGE})
         .drop("steps")
     )
 
+    def drawn_towards(name: str, norm: Column) -> Column:
+        trust = F.col("examples") / (F.col("examples") + _PRIOR_EXAMPLES)
+        return F.coalesce(norm + trust * (F.col(name) - norm), norm)
+
+    for name, prior in _PRIOR.items():
+        overall = F.when(F.isnull("context"), drawn_towards(name, F.lit(prior)))
+        of_metric = F.max(overall).over(Window.partitionBy("metric"))
+        norms = norms.withColumn(name, F.coalesce(overall, drawn_towards(name, of_metric)))
+    return norms
+
 
-def score_rows(gaps: DataFrame, norms: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Each row's most unusual metric, with a `score` in standard deviations and a flag.
+def score_rows(compared: DataFrame, norms: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Each row's most unusual `metric`, its `score` in standard deviations, and the `reason`.
 
-    A count that is negative or has overflowed gets the highest score outright; one that is
-    missing, or has no past to be compared with, gets 0.
+    The reason is `distance` from the expected value, or one of the `EVENTS`. A row is `impossible`
+    if a count is negative or has overflowed, and is then `flagged` whatever its score. The norms
+    have at most 155 rows per metric, and become part of the plan.
     """
-    value = F.col("value")
-    # A count cannot move by less than one, which for a small count is a large step.
-    one_step = F.log(1 + 1 / (F.col("expected") + 1.0))
-    learned = F.coalesce("spread", F.lit(_SPREAD_IF_UNLEARNED))
-    spread = F.greatest(learned, one_step, F.lit(_LEAST_SPREAD))
-    surprise = F.abs(F.col("gap") - F.coalesce("usual_gap", F.lit(0.0))) / spread
-    score = F.when(value.isNotNull() & _possible(value).isNull(), HIGHEST_SCORE).otherwise(
-        F.least(F.coalesce(surprise, F.lit(0.0)), F.lit(HIGHEST_SCORE))
-    )
-    worst = F.max(F.struct("score", "metric_no", "value", "expected"))
+    learned = {(norm.metric, norm.context): norm.asDict() for norm in norms.collect()}
+
+    def verdicts(metric: str) -> list[Column]:
+        overall, seen = learned.get((metric, None), _PRIOR), F.col(metric)
+        table = [learned.get((metric, context), overall) for context in range(_CONTEXTS)]
+        pairs = json.dumps([[entry["usual_gap"], entry["spread"]] for entry in table])
+        norm = F.from_json(F.lit(pairs), "ARRAY<ARRAY<DOUBLE>>")[seen["context"]]
+        # A count cannot move by less than one, which for a small count is a large step.
+        spread = F.greatest(norm[1], F.log(1 + 1 / (seen["expected"] + 1.0)), F.lit(_LEAST_SPREAD))
+        distance = F.coalesce(F.abs(seen["gap"] - norm[0]) / spread, F.lit(0.0))
+        # An event of rate p lies this many standard deviations above its mean when it happens.
+        rarities = {event: sqrt(1 / overall[event] - 1) for event in EVENTS if overall.get(event)}
+        rarity = F.from_json(F.lit(json.dumps(rarities)), "MAP<STRING, DOUBLE>")[seen["event"]]
+        return [
+            F.struct(
+                score.alias("score"),
+                F.lit(metric).alias("metric"),
+                reason.alias("reason"),
+                *[seen[name].alias(name) for name in ("value", "expected")],
+            )
+            for score, reason in ((distance, F.lit("distance")), (rarity, seen["event"]))
+        ]
+
+    worst = F.greatest(*[verdict for metric in METRICS for verdict in verdicts(metric)])
+    impossible = F.greatest(*[F.col(m)["event"].eqNullSafe("impossible") for m in METRICS])
     return (
-        gaps.join(F.broadcast(norms), _CONTEXT, "left")
-        .withColumn("score", score)
-        .groupBy("appid", "day")
-        .agg(worst.alias("worst"))
-        .select(
-            F.col("day").cast("string").alias("dt"),
-            "appid",
-            "worst.score",
-            F.lit(list(METRICS))[F.col("worst.metric_no")].alias("metric"),
-            "worst.value",
-            "worst.expected",
-            (F.col("worst.score") >= threshold).alias("flagged"),
-        )
+        compared.select("dt", "appid", worst.alias("worst"), impossible.alias("impossible"))
+        .select("dt", "appid", "worst.*", "impossible")
+        .withColumn("flagged", F.col("impossible") | (F.col("score") >= threshold))
     )
 
 

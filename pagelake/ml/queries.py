@@ -62,7 +62,7 @@ def game_segments(spark: SparkSession, data_dir: str, folder: str = "") -> DataF
 
 def snapshot_anomaly_scores(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Learn and store what a normal day looks like, then score every snapshot row against it."""
-    gaps = anomalies.deviations(read_export(spark, data_dir, "silver_games"))
+    gaps = materialize(anomalies.deviations(read_export(spark, data_dir, "silver_games")))
     folder = folder or scratch_folder(spark, "daily-norms")
     norms = write_and_read(anomalies.learn_norms(gaps), folder)
     log.info("Wrote the norms of a game's day to %s", folder)

@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagelake.functions.days import run_time, whole_seconds_between
-from pagelake.operators.changes import BY_TIME, History, added_files, current_checkpoints
+from pagelake.operators.changes import (
+    BY_TIME,
+    History,
+    added_files,
+    current_checkpoints,
+    entries_of,
+)
 from pagelake.operators.skew import join_summary
 
 
@@ -82,17 +88,17 @@ def replication_lag(history: History, log: DataFrame) -> DataFrame:
     Without a usable checkpoint, all commits are pending. Time is measured up to the newest commit
     of any table, so the report does not depend on when it is run.
     """
+    commits = _against_checkpoints(history.commits, log)
+    pending = F.coalesce("by_time", F.lit(True))
     added = (
-        added_files(history.entries)
+        entries_of(added_files(history.entries), commits.where(pending))
         .distinct()
         .groupBy("snapshot_id")
         .agg(F.count("*").alias("files"), F.sum("data_file.file_size_in_bytes").alias("bytes"))
     )
-    pending = F.coalesce("by_time", F.lit(True))
     newest_commit = history.commits.agg(F.max("committed_at")).scalar()
     return (
-        _against_checkpoints(history.commits, log)
-        .join(added, "snapshot_id", "left")
+        commits.join(added, "snapshot_id", "left")
         .groupBy("table_name")
         .agg(
             F.count_if(pending).alias("commits_behind"),

@@ -39,14 +39,18 @@ class Pace:
 FEED_PACE = Pace()
 
 
+def is_delivered() -> Column:
+    """Whether a response came within the limit of attempts and without an error status."""
+    return _within_limit() & (F.col("http_status") < FIRST_ERROR_STATUS)
+
+
 def check_attempts(responses: DataFrame) -> DataFrame:
     """Replace each response's body by what it amounts to, so that no later step carries it.
 
     `has_data` is true for a page, false for an end marker and null for a failed attempt. An
     attempt succeeds if it is within the limit, has no error status, and its body is JSON or absent.
     """
-    payload = F.col("payload")
-    delivered = _within_limit() & (F.col("http_status") < FIRST_ERROR_STATUS)
+    payload, delivered = F.col("payload"), is_delivered()
     ends_run = payload.isNull() | (payload == "") | is_empty_json(payload)
     return responses.select(
         *ATTEMPT,

@@ -5,7 +5,7 @@ A game has at most one row per day, so a window over a game is bounded by the ca
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pagelake.functions.days import calendar_date
@@ -14,10 +14,14 @@ from pagelake.schemas import DATE, INT, columns
 from pagelake.session import literal_rows
 
 
+def is_dated() -> Column:
+    """Whether a row has a place in a series: an `appid` and a real date."""
+    return F.col("appid").isNotNull() & calendar_date(F.col("dt")).isNotNull()
+
+
 def dated_rows(silver: DataFrame) -> DataFrame:
-    """The rows that have a place in a series: an `appid` and a real date, added as `day`."""
-    has_place = F.col("appid").isNotNull() & calendar_date(F.col("dt")).isNotNull()
-    return silver.where(has_place).withColumn("day", F.col("dt").try_cast("date"))
+    """The rows that have a place in a series, with their date added as `day`."""
+    return silver.where(is_dated()).withColumn("day", F.col("dt").try_cast("date"))
 
 
 def latest_rows(silver: DataFrame) -> DataFrame:

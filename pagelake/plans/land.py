@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from pagelake.functions.landing_names import page_name
 from pagelake.operators.latest import latest_per_key
-from pagelake.operators.pagination import ATTEMPT, accepted_answers, check_attempts, run_outcomes
+from pagelake.operators.pagination import (
+    ATTEMPT,
+    accepted_answers,
+    check_attempts,
+    is_delivered,
+    run_outcomes,
+)
 from pagelake.session import materialize
 from pagelake.sources.landing import LandingFolder
 from pagelake.sources.table import WritableTable
@@ -52,11 +58,12 @@ def land(responses: DataFrame, folder: LandingFolder, run_table: WritableTable)
     runs = run_table.read(days)
 
     answers = accepted_answers(attempts, runs)
-    chosen = latest_per_key(answers, ["page", "source", "dt"], ["fetched_at", "run_id"])
-    # The bodies take no part in the choice, and are shuffled just once to drop their copies.
-    bodies = responses.select(*ATTEMPT, "payload").dropDuplicates(ATTEMPT)
+    newest = latest_per_key(answers, ["page", "source", "dt"], ["fetched_at", "run_id"])
+    chosen = materialize(newest.select(*ATTEMPT))
+    # The bodies take no part in the choice. Only the chosen ones move on, to drop their copies.
+    bodies = responses.where(is_delivered()).join(chosen, ATTEMPT, "left_semi")
     name = page_name(*map(F.col, ["source", "dt", "page"]), folder.request).alias("object_name")
-    files = folder.write(bodies.join(chosen, ATTEMPT, "left_semi").select(name, "payload"))
+    files = folder.write(latest_per_key(bodies, ATTEMPT, ["fetched_at"]).select(name, "payload"))
 
     outcomes = dict(runs.groupBy("outcome").count().collect())
     log.info("Landed %d pages in %s; runs in %s: %s", files, folder.root, run_table.name, outcomes)

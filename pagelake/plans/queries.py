@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pagelake import filesystem
 from pagelake.operators import backlog, changes, pagination
@@ -18,6 +19,7 @@ from pagelake.operators.records import parse_pages
 from pagelake.plans.bronze import ingest
 from pagelake.plans.daily import catch_up, run_daily_load
 from pagelake.plans.land import land
+from pagelake.plans.migrate import migrate
 from pagelake.plans.repair import repair
 from pagelake.plans.replicate import copy_partitions, replicate, rows_to_reload, run_parameters
 from pagelake.plans.sandbox import (
@@ -30,6 +32,7 @@ from pagelake.plans.sandbox import (
 from pagelake.plans.silver import stage
 from pagelake.schemas import GAMES, LONG, TEXT, columns
 from pagelake.session import literal_rows, materialize, runs_locally, scratch_folder
+from pagelake.sources.catalog import NamedParquetTable
 from pagelake.sources.database import DatabaseTable
 from pagelake.sources.export import ExportedTable, read_export, read_history
 from pagelake.sources.parquet import ParquetTable
@@ -123,6 +126,19 @@ def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.read()
 
 
+def schema_migration(spark: SparkSession, data_dir: str, fields: str = "genre STRING") -> DataFrame:
+    """The serving table after it and a silver table of the catalog have gained a record field."""
+    lake = sandbox(spark, data_dir)
+    silver = NamedParquetTable(spark, f"silver_games_{uuid.uuid4().hex}", lake.silver.path)
+    silver.overwrite(grouped_for_writing(read_export(spark, data_dir, "silver_games")))
+    lake.serving.create(silver.schema)
+    replicate(silver, lake.serving, lake.checkpoints)
+
+    bronze = ExportedTable(spark, data_dir, "bronze_pages", spread=True)
+    migrate(bronze, silver, lake.serving, lake.checkpoints, StructType.fromDDL(fields))
+    return lake.serving.read()
+
+
 def pending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of replication: the rows that its next run would write to the serving table."""
     source = ExportedTable(spark, data_dir, "silver_games")

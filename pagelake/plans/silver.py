@@ -24,14 +24,16 @@ def stage(
     """Stage the given days, or all days, and return the table's row count for each.
 
     A day is a full snapshot, so one that gives rows is replaced as a whole. A day whose pages hold
-    no records keeps what it had: a bad fetch does not wipe out a good one.
+    no records keeps what it had: a bad fetch does not wipe out a good one. Columns that were added
+    to the table are filled from the record fields of their names.
 
     Args:
         dataset: The kind of record that the pages hold.
         strict: Fail, and write nothing, where a malformed page would otherwise be skipped.
     """
     days = bronze.partitions() if days is None else days
-    rows = staged_rows(bronze.read(days), dataset, strict)
+    silver.create(dataset.staged)
+    rows = staged_rows(bronze.read(days), dataset.widened_to(silver.schema), strict)
     silver.overwrite(grouped_for_writing(rows, len(days)))
 
     counts = silver.counts(days)

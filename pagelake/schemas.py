@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql.types import (
     DataType,
@@ -49,6 +49,12 @@ class Dataset:
         """The staged column that holds a record field."""
         return self.renames.get(field_name, field_name)
 
+    def widened_to(self, table: StructType) -> Dataset:
+        """The dataset with a record field for each column that its silver table has gained."""
+        staged = self.staged.names
+        gained = {item.name: item.dataType for item in table if item.name not in staged}
+        return replace(self, record=extended(self.record, **gained))
+
     @property
     def record_columns(self) -> list[str]:
         """The staged columns that hold the record, as opposed to its lineage."""
@@ -103,6 +109,18 @@ RESPONSES = columns(
     payload=TEXT,
 )
 
+# A poller's timing log: when each request went out and when it was answered, without bodies.
+REQUESTS = columns(
+    source=TEXT,
+    dt=TEXT,
+    run_id=TEXT,
+    page=INT,
+    attempt=INT,
+    sent_at=TIME,
+    fetched_at=TIME,
+    http_status=INT,
+)
+
 LANDING_FILES = columns(object_name=TEXT, payload=TEXT, modified_at=TIME)
 
 BRONZE = columns(

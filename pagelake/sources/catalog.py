@@ -1,16 +1,17 @@
-"""Tables of a Spark catalog whose table format keeps its own commit history."""
+"""Tables that a Spark catalog knows by name."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriterV2
+from pyspark.sql import DataFrame, DataFrameWriterV2, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagelake.operators.changes import History
 from pagelake.operators.partitions import in_partitions
-from pagelake.session import literal_rows
+from pagelake.session import literal_rows, overridden
+from pagelake.sources.parquet import TrackedParquetTable
 from pagelake.sources.table import TrackedTable, WritableTable, Written, observed_write
 
 
@@ -44,6 +45,9 @@ class CatalogTable(WritableTable, TrackedTable):
         listed = F.col(self.partition_column).isin(list(partitions))
         return self._write(rows.where(listed), lambda writer: writer.overwrite(listed))
 
+    def _add_columns(self, fields: StructType) -> None:
+        add_catalog_columns(self.spark, self.name, fields)
+
     def _create_with(self, rows: DataFrame) -> None:
         rows.writeTo(self.name).partitionedBy(F.col(self.partition_column)).create()
 
@@ -55,3 +59,51 @@ class CatalogTable(WritableTable, TrackedTable):
                 self._create_with(observed)
 
         return observed_write(rows, self.partition_column, write)
+
+
+class NamedParquetTable(TrackedParquetTable):
+    """A tracked Parquet table that Spark's own catalog knows, and that is read and written by name.
+
+    It needs no table format. SQL shows its partition column last, after any that were added later.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, path: str, partition_column: str = "dt"):
+        super().__init__(spark, path, partition_column, name)
+
+    def create(self, schema: StructType) -> None:
+        """Enter the table in the catalog, with any rows that its path holds, unless it is there."""
+        super().create(schema)
+        if not self.spark.catalog.tableExists(self.name):
+            self.spark.sql(
+                f"CREATE TABLE IDENTIFIER(:table) ({self.schema.toDDL()}) USING parquet "
+                f"PARTITIONED BY (`{self.partition_column}`) LOCATION :path",
+                {"table": self.name, "path": self.path},
+            )
+            self.spark.catalog.recoverPartitions(self.name)
+
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The rows of the listed partitions, or all rows."""
+        rows = self._unescaped(self.spark.table(self.name), self.schema)
+        return in_partitions(rows, partitions, self.partition_column)
+
+    def _save(self, rows: DataFrame, mode: str) -> None:
+        # Inserting goes by position, and takes the way to overwrite from the session alone.
+        ordered = rows.select(*[rows[name] for name in self.spark.table(self.name).columns])
+        with overridden(rows.sparkSession, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+            ordered.write.insertInto(self.name, overwrite=mode == "overwrite")
+
+    def _empty(self, partitions: set[str]) -> None:
+        super()._empty(partitions)
+        self.spark.catalog.refreshTable(self.name)
+
+    def _add_columns(self, fields: StructType) -> None:
+        # The catalog may be a step ahead, if an earlier try stopped between the two.
+        listed = self.spark.table(self.name).columns
+        if unlisted := StructType([item for item in fields if item.name not in listed]):
+            add_catalog_columns(self.spark, self.name, unlisted)
+        super()._add_columns(fields)
+
+
+def add_catalog_columns(spark: SparkSession, table: str, fields: StructType) -> None:
+    """Add columns to a table of any catalog, which changes only its metadata."""
+    spark.sql(f"ALTER TABLE IDENTIFIER(:table) ADD COLUMNS ({fields.toDDL()})", {"table": table})

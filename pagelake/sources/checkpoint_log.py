@@ -29,6 +29,7 @@ class CheckpointLog:
     def __init__(self, spark: SparkSession, path: str, default_target: str | None = None):
         self._table = LogTable(spark, path, _SCHEMA)
         self._default_target = default_target
+        self._last_read: dict[tuple[str, str], _Checkpoint] = {}
 
     def read(self) -> DataFrame:
         """Every row of the log."""
@@ -45,12 +46,14 @@ class CheckpointLog:
 
     def last_snapshot_id(self, source: str, target: str) -> int | None:
         """The last commit of `source` that `target` holds, or None if it has to start over."""
-        return self._current(source, target).snapshot_id
+        self._last_read[source, target] = current = self._current(source, target)
+        return current.snapshot_id
 
     def record(self, source: str, target: str, snapshot_id: int | None) -> None:
         """Note that `target` holds `source` up to a commit; None makes its next run a full load."""
-        replicated_at = time_after(self._current(source, target).microseconds)
-        self._table.append_row(source, target, snapshot_id, replicated_at)
+        # A run supersedes the row it started from, and need not scan the log for it again.
+        previous = self._last_read.pop((source, target), None) or self._current(source, target)
+        self._table.append_row(source, target, snapshot_id, time_after(previous.microseconds))
 
     def _current(self, source: str, target: str) -> _Checkpoint:
         newest = (

@@ -26,6 +26,8 @@ TABLES = {
     "table_commits": schemas.COMMITS,
     "file_entries": schemas.FILE_ENTRIES,
     "replication_state": schemas.CHECKPOINTS,
+    "fetch_requests": schemas.REQUESTS,
+    "landing_rescan": schemas.LANDING_FILES,
 }
 
 # Spark gives a scan task at least this much of a file, however much work those bytes hold.
@@ -52,6 +54,15 @@ def read_export(spark: SparkSession, data_dir: str, table: str, spread: bool = F
     return rows
 
 
+def read_landing_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed files with their `size` in place of their content, which a lake never reads."""
+    lake = Lake.under(spark, data_dir)
+    if lake.exists():
+        return lake.landing.listing()
+    files = read_export(spark, data_dir, "landing_files")
+    return files.withColumn("size", F.octet_length("payload")).drop("payload")
+
+
 def read_history(spark: SparkSession, data_dir: str) -> History:
     """The commits and file entries of all tables of the export."""
     return History(

@@ -64,5 +64,7 @@ class Lake:
         if table == "replication_state":
             log = self.checkpoints.read()
             return log.where(F.col("target") == self.serving.name).drop("target")
-        tables = (self.responses, self.bronze, self.silver, self.serving)
-        return {stored.name: stored for stored in tables}[table].read()
+        for stored in (self.responses, self.bronze, self.silver, self.serving):
+            if stored.name == table:
+                return stored.read()
+        raise FileNotFoundError(f"A lake keeps no {table}; put {table}.parquet into {self.root}")

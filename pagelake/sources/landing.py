@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -17,7 +18,7 @@ from pagelake.functions.landing_names import FULL_LISTING, day_of, is_hidden, so
 from pagelake.operators.partitions import in_partitions
 from pagelake.schemas import LONG, TEXT, TIME, columns
 from pagelake.session import literal_rows, overridden
-from pagelake.sources.raw_files import read_files, write_files
+from pagelake.sources.raw_files import list_files, read_files, write_files
 
 _BINARY_FILE = columns(path=TEXT, modificationTime=TIME, length=LONG, content=BinaryType())
 
@@ -43,9 +44,13 @@ class LandingFolder:
         self.root = filesystem.qualified(spark, root)
         self.request = request
 
-    def write(self, files: DataFrame) -> int:
+    def write(self, files: DataFrame, modified_at: datetime | None = None) -> int:
         """Write files (`object_name`, `payload`) over any of the same name, and count them."""
-        return write_files(files, self.root)
+        return write_files(files, self.root, modified_at)
+
+    def listing(self) -> DataFrame:
+        """Every file's `object_name`, `modified_at` and `size`, without opening any."""
+        return list_files(self.spark, self.root)
 
     def all_files(self) -> DataFrame:
         """Every file: `object_name`, `payload` and `modified_at`."""

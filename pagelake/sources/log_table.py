@@ -38,7 +38,7 @@ class LogTable:
     def read_stream(self) -> DataFrame:
         """The rows as they are appended, from the first on."""
         filesystem.make_folder(self._spark, self._path)
-        return self._spark.readStream.schema(self._schema).parquet(self._path)
+        return filesystem.stream_reader(self._spark).schema(self._schema).parquet(self._path)
 
     def append(self, rows: DataFrame) -> None:
         """Append rows, matching columns by name; a column they lack is null."""

@@ -1,53 +1,90 @@
-"""Merges into Parquet tables, rewriting only the partitions that the new rows fall into."""
+"""Merges into Parquet tables that have one row per key.
+
+Only partitions in which a row changes are rewritten. Stored rows meet the new ones in joins on
+their keys, so where Spark measures the new rows to be few, the stored ones are never shuffled.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagelake.operators.latest import latest_per_key
-from pagelake.operators.partitions import grouped_for_writing, partition_list
+from pagelake.operators.partitions import grouped_for_writing
+from pagelake.operators.skew import join_summary
 from pagelake.schemas import TEXT, extended
-from pagelake.session import cached
+from pagelake.session import materialize
 from pagelake.sources.parquet import ParquetTable
 
-# Takes the stored rows of some partitions and new rows for them; gives their new content.
+DEFAULT_BUCKETS = 16
+
+_BUCKET = "bucket_of_"
+
+# Takes the stored rows of some keys and new rows for them; gives the rows that are to be written.
 MergeRule = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def greatest_wins(keys: Sequence[str], order_by: Sequence[str]) -> MergeRule:
-    """Keep each key's row with the greatest `order_by` values, whether it is stored or new.
+    """Keep each key's row with the greatest `order_by` values; a new row wins a tie.
 
     The outcome does not depend on the order in which rows arrive, nor on how often they do.
     """
-    return lambda stored, new: latest_per_key(stored.unionByName(new), keys, order_by)
+
+    def rule(stored: DataFrame, new: DataFrame) -> DataFrame:
+        both = new.withColumn("_is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+        return latest_per_key(both, keys, [*order_by, "_is_new"]).where("_is_new").drop("_is_new")
+
+    return rule
 
 
-def merge(table: ParquetTable, rows: DataFrame, rule: MergeRule) -> None:
-    """Merge rows of non-null partitions into a table, creating it if need be."""
+def merge(
+    table: ParquetTable,
+    rows: DataFrame,
+    keys: Sequence[str],
+    rule: MergeRule | None = None,
+    removed: DataFrame | None = None,
+) -> None:
+    """Merge rows, one per key and of non-null partitions, into a table; create it if need be.
+
+    Without a `rule`, every row replaces the stored one of its key. `removed` holds the keys and
+    partitions of rows that go unless they are replaced.
+    """
     column = table.partition_column
     table.create(rows.schema)
-    with cached(rows):
-        touched = partition_list(rows, column)
-        if touched:
-            merged = rule(table.read(touched), rows)
-            table.overwrite(grouped_for_writing(merged, len(touched), column))
+    rows, touched = _materialized(rows, column)
+    if rule and (stored := table.read(touched)).inputFiles():
+        rivals = join_summary(stored, rows.select(*keys), keys, "left_semi")
+        rows, touched = _materialized(rule(rivals, rows), column)
+    outdated = rows.select(*keys)
+    if removed is not None:
+        removed, thinned = _materialized(removed, column)
+        outdated, touched = outdated.union(removed.select(*keys)), sorted({*touched, *thinned})
+    if touched:
+        kept = join_summary(table.read(touched), outdated, keys, "left_anti")
+        table.replace(kept.unionByName(grouped_for_writing(rows, len(touched), column)), touched)
 
 
 class KeyedTable:
     """A table with one row per key and no natural partitions, kept in hash buckets of the key.
 
-    The number of buckets is fixed for the life of the table. More buckets make a small merge
-    cheaper; a large bucket is still read and written by many tasks.
+    The number of `buckets` is chosen when the table is created, and is stored with it. A merge
+    rewrites the buckets in which it changes a row, so a table should have many more of them than a
+    typical merge changes keys, as far as its size allows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 4):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int | None = None
+    ):
         self.keys = list(keys)
-        self._buckets = buckets
-        self._bucket = f"bucket_of_{buckets}"
+        self.buckets = buckets or DEFAULT_BUCKETS
+        if (existing := ParquetTable(spark, path)).exists():
+            self.buckets = int(existing.schema.names[-1].removeprefix(_BUCKET))
+        if buckets not in (None, self.buckets):
+            raise ValueError(f"{path} was created with {self.buckets} buckets, not {buckets}")
+        self._bucket = f"{_BUCKET}{self.buckets}"
         self._table = ParquetTable(spark, path, partition_column=self._bucket)
 
     def create(self, schema: StructType) -> None:
@@ -58,8 +95,21 @@ class KeyedTable:
         """Every row."""
         return self._table.read().drop(self._bucket)
 
-    def merge(self, rows: DataFrame, rule: MergeRule) -> None:
-        """Merge rows into the buckets of their keys."""
+    def merge(
+        self, rows: DataFrame, rule: MergeRule | None = None, removed: DataFrame | None = None
+    ) -> None:
+        """Merge rows into the buckets of their keys, and take out the other `removed` keys."""
+        removed = None if removed is None else self._bucketed(removed)
+        merge(self._table, self._bucketed(rows), self.keys, rule, removed)
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
         # Shuffles use the same hash, so a task that has merged some keys writes to few buckets.
-        bucket = F.pmod(F.hash(*self.keys), F.lit(self._buckets)).cast("string")
-        merge(self._table, rows.withColumn(self._bucket, bucket), rule)
+        bucket = F.pmod(F.hash(*self.keys), F.lit(self.buckets)).cast("string")
+        return rows.withColumn(self._bucket, bucket)
+
+
+def _materialized(rows: DataFrame, column: str) -> tuple[DataFrame, list[str]]:
+    """The rows as a table of known size, and the partitions that they fall into."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, F.collect_set(column).alias("values")))
+    return stored, sorted(seen.get["values"])

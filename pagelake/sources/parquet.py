@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from itertools import count
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,21 +36,21 @@ class ParquetTable(WritableTable):
         self, spark: SparkSession, path: str, partition_column: str = "dt", name: str | None = None
     ):
         self.path = filesystem.qualified(spark, path)
-        self._schema_file = f"{self.path}/_schema.json"
         super().__init__(spark, name or self.path, partition_column)
 
     @property
     def schema(self) -> StructType:
         """The table's columns; for a table that was written by other means, those of its files."""
-        if filesystem.exists(self.spark, self._schema_file):
-            stored = filesystem.read_text(self.spark, self._schema_file)
+        if versions := self._schema_versions():
+            stored = filesystem.read_text(self.spark, self._schema_file(versions - 1))
             return StructType.fromJson(json.loads(stored))
         found = self.spark.read.parquet(filesystem.glob_literal(self.path)).schema
         return extended(found, **{self.partition_column: TEXT})
 
     def exists(self) -> bool:
         """Whether the path holds a partitioned table, made by this class or by other means."""
-        return filesystem.exists(self.spark, self._schema_file) or bool(self._partition_folders())
+        has_schema = filesystem.exists(self.spark, self._schema_file(0))
+        return has_schema or bool(self._partition_folders())
 
     def create(self, schema: StructType) -> None:
         """Create the table without rows, unless it exists."""
@@ -57,7 +58,7 @@ class ParquetTable(WritableTable):
             return
         if any(name[0] not in "_." for name in filesystem.child_names(self.spark, self.path)):
             raise ValueError(f"{self.path} holds data not partitioned by {self.partition_column}")
-        filesystem.create_file(self.spark, self._schema_file, extended(schema).json().encode())
+        self._store_schema(schema, 0)
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The rows of the listed partitions, or all rows. Other partitions are not even listed.
@@ -99,6 +100,19 @@ class ParquetTable(WritableTable):
     def _folder_levels(self) -> list[str]:
         return [self.partition_column]
 
+    def _schema_file(self, version: int) -> str:
+        return f"{self.path}/_schema{f'.{version}' if version else ''}.json"
+
+    def _schema_versions(self) -> int:
+        return next(n for n in count() if not filesystem.exists(self.spark, self._schema_file(n)))
+
+    def _store_schema(self, schema: StructType, version: int) -> None:
+        content = extended(schema).json().encode()
+        filesystem.create_file(self.spark, self._schema_file(version), content)
+
+    def _add_columns(self, fields: StructType) -> None:
+        self._store_schema(StructType([*self.schema, *fields]), self._schema_versions())
+
     def _write(self, rows: DataFrame, mode: str) -> Written:
         self.create(rows.schema)
         schema = self.schema
@@ -106,11 +120,14 @@ class ParquetTable(WritableTable):
             raise ValueError(f"{self.name} has the columns {schema.names}, not {rows.columns}")
 
         def write(observed: DataFrame) -> None:
-            writer = self._escaped(observed).write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self.path, mode=mode, partitionBy=self._folder_levels())
+            self._save(self._escaped(observed), mode)
 
         return observed_write(rows.to(schema), self.partition_column, write)
 
+    def _save(self, rows: DataFrame, mode: str) -> None:
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode=mode, partitionBy=self._folder_levels())
+
     def _empty(self, partitions: set[str]) -> None:
         """Overwrite partitions with no rows, which Spark does only where SQL names them."""
         stored = self._partition_folders() if partitions else {}

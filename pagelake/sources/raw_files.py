@@ -5,10 +5,13 @@ The tasks are closures over Arrow's file systems, so executors need nothing from
 
 from __future__ import annotations
 
+import math
+import os
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from datetime import datetime
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
@@ -18,11 +21,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, BooleanType
 
 from pagelake import filesystem
-from pagelake.schemas import TEXT, TIME, columns, extended
-from pagelake.session import literal_rows
+from pagelake.schemas import LONG, TEXT, TIME, columns, extended
+from pagelake.session import literal_rows, materialize
 
-_ENTRIES = columns(object_name=TEXT, modified_at=TIME, is_file=BooleanType())
+_ENTRIES = columns(object_name=TEXT, modified_at=TIME, size=LONG, is_file=BooleanType())
 _FILES_PER_BATCH = 100
+_FILES_PER_TASK = 2000
+# From a source's folder down to its day folders.
+_LEVELS_TO_DAYS = 3
 
 # An empty, `.` or `..` step would put a file somewhere other than under its own name.
 _MISLEADING_NAME = r"(^|/)\.{0,2}(/|\z)"
@@ -30,11 +36,12 @@ _MISLEADING_NAME = r"(^|/)\.{0,2}(/|\z)"
 _Batches = Iterator[pa.RecordBatch]
 
 
-def write_files(files: DataFrame, root: str) -> int:
+def write_files(files: DataFrame, root: str, modified_at: datetime | None = None) -> int:
     """Write each row's `payload` under its `object_name`, and return the number of files.
 
     A file replaces one of the same name and nothing else is touched. It appears whole or not at
-    all, so a task can be retried, or run twice, without harm.
+    all, so a task can be retried, or run twice, without harm. On a mounted file system, files can
+    be given the time `modified_at`; other stores keep their own.
     """
     uri = _arrow_uri(files.sparkSession, root)
 
@@ -51,6 +58,8 @@ def write_files(files: DataFrame, root: str) -> int:
                     draft = f"{folder}/.{uuid.uuid4().hex}.part"
                 with store.open_output_stream(draft, compression=None) as stream:
                     stream.write(content.as_buffer())
+                if modified_at and store.type_name == "local":
+                    os.utime(draft, (modified_at.timestamp(),) * 2)
                 if has_folders:
                     store.move(draft, target)
             yield pa.record_batch({"files": [batch.num_rows]})
@@ -64,12 +73,22 @@ def write_files(files: DataFrame, root: str) -> int:
     return checked.mapInArrow(write, "files long").agg(F.sum("files")).first()[0] or 0
 
 
-def read_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under a folder, whatever its name: `object_name`, `payload` and `modified_at`.
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under a folder, whatever its name: `object_name`, `modified_at` and `size`.
 
-    Executors list the subfolders, and then share out the reading evenly.
+    Executors do the listing. The sources are shared out first and then their days, so a source
+    with a long history is listed by many tasks.
     """
     uri, cores = _arrow_uri(spark, root), spark.sparkContext.defaultParallelism
+    sources = _opened(literal_rows(spark, [("", None, None, False)], _ENTRIES), uri, 1)
+    days = _opened(sources.repartition(cores), uri, _LEVELS_TO_DAYS)
+    return _opened(days.repartition(cores), uri, math.inf).drop("is_file")
+
+
+def read_files(spark: SparkSession, root: str) -> DataFrame:
+    """`object_name`, `payload` and `modified_at` of `list_files`, read in even shares."""
+    uri, files = _arrow_uri(spark, root), materialize(list_files(spark, root))
+    tasks = max(spark.sparkContext.defaultParallelism, files.count() // _FILES_PER_TASK)
 
     def read(batches: _Batches) -> _Batches:
         store, base = FileSystem.from_uri(uri)
@@ -84,17 +103,15 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
                 contents = pa.array(map(content, some["object_name"].to_pylist()), pa.binary())
                 yield some.append_column("content", contents)
 
-    top = _opened(literal_rows(spark, [("", None, False)], _ENTRIES), uri, recursive=False)
-    files = _opened(top.repartition(cores), uri, recursive=True).where("is_file")
     return (
-        files.repartition(cores)
-        .mapInArrow(read, extended(_ENTRIES, content=BinaryType()))
+        files.repartition(tasks)
+        .mapInArrow(read, extended(files.schema, content=BinaryType()))
         .select("object_name", F.col("content").cast("string").alias("payload"), "modified_at")
     )
 
 
-def _opened(entries: DataFrame, uri: str, recursive: bool) -> DataFrame:
-    """Replace each folder among the entries by what it holds, listing one folder at a time."""
+def _opened(entries: DataFrame, uri: str, levels: float) -> DataFrame:
+    """Replace each folder among the entries by what it holds, down so many levels."""
     schema = to_arrow_schema(_ENTRIES)
 
     def open_folders(batches: _Batches) -> _Batches:
@@ -103,14 +120,16 @@ def _opened(entries: DataFrame, uri: str, recursive: bool) -> DataFrame:
         for batch in batches:
             yield batch.filter(batch["is_file"]).cast(schema)
             rows = batch.to_pylist()
-            folders = [prefix + row["object_name"] for row in rows if not row["is_file"]]
+            folders = [(prefix + row["object_name"], 1) for row in rows if not row["is_file"]]
             while folders:
-                found = store.get_file_info(FileSelector(folders.pop(), allow_not_found=True))
-                if recursive:
-                    folders += [entry.path for entry in found if not entry.is_file]
-                names = [entry.path.removeprefix(prefix) for entry in found]
-                times, kinds = [entry.mtime for entry in found], [entry.is_file for entry in found]
-                yield pa.record_batch([names, times, kinds], schema)
+                folder, level = folders.pop()
+                found = store.get_file_info(FileSelector(folder, allow_not_found=True))
+                if level < levels:
+                    folders += [(entry.path, level + 1) for entry in found if not entry.is_file]
+                    found = [entry for entry in found if entry.is_file]
+                values = [(e.path.removeprefix(prefix), e.mtime, e.size, e.is_file) for e in found]
+                if values:
+                    yield pa.record_batch(list(map(list, zip(*values))), schema)
 
     return entries.mapInArrow(open_folders, _ENTRIES)
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from pagelake.operators.changes import History
 from pagelake.operators.partitions import partition_counts, partition_list
+from pagelake.schemas import columns
 
 
 class Written(NamedTuple):
@@ -36,6 +37,11 @@ class Table(ABC):
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The rows of the listed partitions, or all rows."""
 
+    @property
+    def schema(self) -> StructType:
+        """The table's columns."""
+        return self.read([]).schema
+
     def read_for_copying(self, partitions: Sequence[str]) -> DataFrame:
         """Like `read`, with each task holding few partitions, as is usual straight from storage."""
         return self.read(partitions)
@@ -64,6 +70,22 @@ class WritableTable(Table):
         """Create the table, or replace just the partitions that `rows` has rows for."""
         return self.replace(rows, partition_list(rows, self.partition_column))
 
+    def add_columns(self, fields: StructType) -> list[str]:
+        """Append the columns that the table lacks, without rewriting a row, and name them."""
+        present = {item.name.lower(): item for item in self.schema}
+        for item in fields:
+            found = present.get(item.name.lower(), item)
+            if (found.name, found.dataType) != (item.name, item.dataType):
+                raise ValueError(f"{self.name} already has the column {found.simpleString()}")
+        missing = columns(**{f.name: f.dataType for f in fields if f.name.lower() not in present})
+        if missing:
+            self._add_columns(missing)
+        return missing.names
+
+    @abstractmethod
+    def _add_columns(self, fields: StructType) -> None:
+        """Append nullable columns that the table lacks."""
+
 
 class TrackedTable(Table):
     """A table that has a history of its writes, and can therefore be replicated."""

@@ -8,15 +8,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pagelake.functions.numbers import whole_number
 from pagelake.operators.snapshots import dated_rows, game_series
-from pagelake.schemas import DATE, LONG, TEXT, columns
-from pagelake.session import side_by_side
+from pagelake.schemas import DATE, LONG, columns
+from pagelake.session import literal_rows, materialize, side_by_side
 from pagelake.sources.merging import KeyedTable, greatest_wins
-from pagelake.sources.parquet import ParquetTable, StreamedTable
+from pagelake.sources.parquet import StreamedTable
 from pagelake.streaming.runner import for_each_batch
 
 FOLLOWED = ("game_title", "publisher", "price", "ccu")
 
-_KNOWN_PRICES = columns(appid=LONG, day=DATE, price=LONG, lowest=LONG, slot=TEXT)
+_PRICES = columns(day=DATE, price=LONG, lowest=LONG)
+_KNOWN_PRICES = columns(appid=LONG, batch_id=LONG, before=_PRICES, after=_PRICES)
 
 
 def track_games(rows: DataFrame, games: KeyedTable, progress: str) -> DataStreamWriter:
@@ -51,49 +52,67 @@ def track_games(rows: DataFrame, games: KeyedTable, progress: str) -> DataStream
     return writer.outputMode("update")
 
 
-def track_price_changes(rows: DataFrame, events: StreamedTable, progress: str) -> DataStreamWriter:
+def track_price_changes(
+    rows: DataFrame, events: StreamedTable, progress: str, buckets: int | None = None
+) -> DataStreamWriter:
     """Add an event for each change of a game's price, from a stream that brings days in order.
 
-    Each game's last and lowest price is carried over in a table with two slots: a batch reads one
-    and writes the other, so a batch that is run again starts from the same prices and gives the
-    same events. Unlike a stateful Python function, this keeps every row inside the JVM.
+    Each game's last and lowest price is carried over in a `KeyedTable` of so many `buckets`, both
+    as it was before the last batch that had the game and after. A batch that is run again thus
+    starts from the same prices and gives the same events. Only a batch's own games are worked on.
     """
     prices = (
         dated_rows(rows)
         .select("appid", "day", whole_number(F.col("price")).alias("price"))
         .where(F.col("price").isNotNull())
-        .withColumn("lowest", F.col("price"))
+        .withColumns({"lowest": F.col("price"), "is_carried": F.lit(False)})
     )
-    known = ParquetTable(events.spark, f"{progress}/prices", partition_column="slot")
+    known = KeyedTable(events.spark, f"{progress}/prices", ["appid"], buckets)
     known.create(_KNOWN_PRICES)
-    events.create(_price_changes(known.read([])).schema)
+    events.create(_changes(_with_past(literal_rows(events.spark, [], prices.schema))).schema)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        read_slot, write_slot = ("odd", "even") if batch_id % 2 == 0 else ("even", "odd")
-        series = known.read([read_slot]).drop("slot").unionByName(batch)
-        carried = series.groupBy("appid").agg(
-            F.max("day").alias("day"),
-            F.max_by("price", "day").alias("price"),
-            F.min("lowest").alias("lowest"),
-            F.lit(write_slot).alias("slot"),
+        batch = materialize(batch)
+        start = F.when(F.col("batch_id") == batch_id, F.col("before")).otherwise(F.col("after"))
+        carried = (
+            known.read()
+            .join(batch, "appid", "left_semi")
+            .select("appid", F.inline(F.array_compact(F.array(start))), F.lit(True))
+        )
+        series = materialize(_with_past(batch.union(carried)))
+        state = F.struct(*_PRICES.names)
+        states = series.groupBy("appid").agg(
+            F.lit(batch_id).cast(LONG).alias("batch_id"),
+            F.max(F.when(F.col("is_carried"), state)).alias("before"),
+            F.max(state).withField("lowest", F.min("lowest")).alias("after"),
         )
         side_by_side(
-            known.spark,
-            lambda: events.append_batch(_price_changes(series), batch_id),
-            lambda: known.overwrite(carried),
+            events.spark,
+            lambda: events.append_batch(_changes(series), batch_id),
+            lambda: known.merge(states),
         )
 
     return for_each_batch(prices, f"{progress}/stream", update)
 
 
-def _price_changes(prices: DataFrame) -> DataFrame:
+def _with_past(prices: DataFrame) -> DataFrame:
     series = game_series()
-    lowest_before = F.min("lowest").over(series.rowsBetween(Window.unboundedPreceding, -1))
-    return prices.select(
+    earlier = series.rowsBetween(Window.unboundedPreceding, -1)
+    return prices.withColumns(
+        {
+            "previous_day": F.lag("day").over(series),
+            "old_price": F.lag("price").over(series),
+            "lowest_before": F.min("lowest").over(earlier),
+        }
+    )
+
+
+def _changes(series: DataFrame) -> DataFrame:
+    return series.where(F.col("old_price") != F.col("price")).select(
         "appid",
         F.col("day").cast("string").alias("dt"),
-        F.lag("day").over(series).cast("string").alias("previous_dt"),
-        F.lag("price").over(series).alias("old_price"),
+        F.col("previous_day").cast("string").alias("previous_dt"),
+        "old_price",
         F.col("price").alias("new_price"),
-        (F.col("price") < lowest_before).alias("new_low"),
-    ).where(F.col("old_price") != F.col("new_price"))
+        (F.col("price") < F.col("lowest_before")).alias("new_low"),
+    )

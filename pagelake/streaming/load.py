@@ -1,25 +1,66 @@
-"""Ingest, stage and replicate continuously."""
+"""Ingest, stage and replicate continuously, as three jobs or as one."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pagelake.functions.landing_names import page_number
-from pagelake.operators.changes import added_files, entries_of
+from pagelake.operators.changes import History, added_files, entries_of
+from pagelake.operators.latest import latest_per_key
 from pagelake.operators.lineage import with_lineage
 from pagelake.operators.partitions import partition_list
 from pagelake.operators.records import RECORD_PRECEDENCE, candidate_rows
-from pagelake.plans.replicate import copy_partitions
-from pagelake.schemas import BRONZE, GAMES, Dataset
+from pagelake.plans.replicate import copy_partitions, replicate
+from pagelake.schemas import BRONZE, GAMES, INT, LONG, TEXT, Dataset, extended
 from pagelake.session import cached
+from pagelake.sources.checkpoint_log import CheckpointLog
 from pagelake.sources.merging import greatest_wins, merge
-from pagelake.sources.parquet import ParquetTable, StreamedTable
+from pagelake.sources.parquet import StreamedTable, TrackedParquetTable
 from pagelake.sources.table import TrackedTable, WritableTable
 from pagelake.streaming.runner import for_each_batch
 
 
+class LiveSilver(TrackedTable):
+    """A silver table that takes pages a few at a time, and makes a commit of every change.
+
+    It stores what gave each row precedence, but reads as the silver columns alone. A record that
+    arrives late or twice is weighed against the stored one, so no watermark has to drop anything.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, dataset: Dataset = GAMES):
+        self._table = TrackedParquetTable(spark, path)
+        self._dataset = dataset
+        self.log = self._table.log
+        super().__init__(spark, self._table.name)
+
+    def create(self) -> None:
+        """Create the table without rows, unless it exists."""
+        precedence = {"page": INT, "source_file": TEXT, "position": INT, "earliness": LONG}
+        self._table.create(extended(self._dataset.staged, **precedence))
+
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The rows of the listed days, or all rows."""
+        return self._table.read(partitions).select(*self._dataset.staged.names)
+
+    def history(self) -> History:
+        """The commits made so far and the days they wrote."""
+        return self._table.history()
+
+    def upsert(self, pages: DataFrame, batch_id: int) -> None:
+        """Take in the records of one micro-batch, rewriting only the days in which one wins."""
+        key = self._dataset.staged_key
+        winners = latest_per_key(candidate_rows(pages, self._dataset), key, RECORD_PRECEDENCE)
+        # A record that a later batch brings again changes nothing. A batch that is run again does
+        # write again, since its first try may have died before its commit.
+        rule = greatest_wins(key, [*RECORD_PRECEDENCE, "earliness"])
+        merge(self._table, winners.withColumn("earliness", F.lit(-batch_id).cast(LONG)), key, rule)
+
+
 def ingest_files(
     files: DataFrame, bronze: StreamedTable, quarantine: StreamedTable, progress: str, run_id: str
 ) -> DataStreamWriter:
@@ -30,28 +71,17 @@ def ingest_files(
     """
     bronze.create(BRONZE)
     quarantine.create(files.schema)
-    numbered = page_number(F.col("object_name")).isNotNull()
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            bronze.append_batch(with_lineage(batch.where(numbered), run_id), batch_id)
-            quarantine.append_batch(batch.where(~numbered), batch_id)
+        _ingest_batch(batch, batch_id, bronze, quarantine, run_id)
 
     return for_each_batch(files, progress, append)
 
 
-def stage_pages(
-    pages: DataFrame, silver: ParquetTable, progress: str, dataset: Dataset = GAMES
-) -> DataStreamWriter:
-    """Upsert the records of a stream of bronze pages into the days they belong to.
-
-    The table keeps each row's precedence columns after the silver ones. A record that arrives
-    late or twice is weighed against the stored one, so no watermark has to drop anything.
-    """
-    records = candidate_rows(pages, dataset)
-    silver.create(records.schema)
-    rule = greatest_wins(dataset.staged_key, RECORD_PRECEDENCE)
-    return for_each_batch(records, progress, lambda batch, _: merge(silver, batch, rule))
+def stage_pages(pages: DataFrame, silver: LiveSilver, progress: str) -> DataStreamWriter:
+    """Upsert the records of a stream of bronze pages into the days they belong to."""
+    silver.create()
+    return for_each_batch(pages, progress, silver.upsert)
 
 
 def replicate_commits(
@@ -68,3 +98,50 @@ def replicate_commits(
         copy_partitions(source, target, partition_list(files, column))
 
     return for_each_batch(commits.where(F.col("table_name") == source.name), progress, reload)
+
+
+def serve_files(
+    files: DataFrame,
+    bronze: StreamedTable,
+    quarantine: StreamedTable,
+    silver: LiveSilver,
+    serving: WritableTable,
+    checkpoints: CheckpointLog,
+    progress: str,
+    *,
+    run_id: str,
+    at: datetime | None = None,
+) -> DataStreamWriter:
+    """Carry each micro-batch of landed files through bronze and silver to the serving table.
+
+    Staging reads the pages that ingestion stored, and replication follows silver's commits. The
+    stages take turns, so none reads a day while another swaps it, and each can be repeated.
+    """
+    bronze.create(BRONZE)
+    quarantine.create(files.schema)
+    silver.create()
+    serving.create(silver.read([]).schema)
+
+    def carry(batch: DataFrame, batch_id: int) -> None:
+        days = _ingest_batch(batch, batch_id, bronze, quarantine, run_id, at)
+        silver.upsert(bronze.read(days).where(F.col("batch_id") == batch_id), batch_id)
+        if not silver.history().commits.isEmpty():
+            replicate(silver, serving, checkpoints)
+
+    return for_each_batch(files, progress, carry)
+
+
+def _ingest_batch(
+    files: DataFrame,
+    batch_id: int,
+    bronze: StreamedTable,
+    quarantine: StreamedTable,
+    run_id: str,
+    at: datetime | None = None,
+) -> list[str]:
+    """Store one micro-batch of files, and return the days that gained pages."""
+    numbered = page_number(F.col("object_name")).isNotNull()
+    with cached(files):
+        quarantine.append_batch(files.where(~numbered), batch_id)
+        pages = with_lineage(files.where(numbered), run_id, at)
+        return bronze.append_batch(pages, batch_id).partitions

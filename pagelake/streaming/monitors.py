@@ -14,10 +14,12 @@ from pagelake.functions.days import utc_date, whole_seconds_between
 from pagelake.operators.pagination import (
     ATTEMPT,
     FIRST_ERROR_STATUS,
+    RUN,
     THROTTLED,
     check_attempts,
     run_status,
 )
+from pagelake.session import cached, materialize
 from pagelake.sources.merging import greatest_wins, merge
 from pagelake.sources.parquet import ParquetTable, StreamedTable
 from pagelake.streaming.runner import for_each_batch
@@ -26,7 +28,7 @@ from pagelake.streaming.runner import for_each_batch
 def track_runs(responses: DataFrame, status: ParquetTable, progress: str) -> DataStreamWriter:
     """Keep a table that says for each fetch run whether it is `complete`, `failed` or `waiting`.
 
-    Attempts are stored without their bodies, and the days that a batch touches are worked out
+    Attempts are stored without their bodies, and the runs that a batch touches are worked out
     again from them. Responses may thus come in any order or twice, and no run has to fit in one
     task.
     """
@@ -36,8 +38,10 @@ def track_runs(responses: DataFrame, status: ParquetTable, progress: str) -> Dat
     status.create(run_status(attempts.read([])).schema)
 
     def update(batch: DataFrame, _batch_id: int) -> None:
-        days = attempts.append(batch).partitions
-        status.overwrite(run_status(attempts.read(days)))
+        with cached(batch):
+            days = attempts.append(batch).partitions
+            runs = materialize(batch.select(*RUN).distinct())
+        merge(status, run_status(attempts.read(days).join(runs, RUN, "left_semi")), RUN)
 
     return for_each_batch(checked, f"{progress}/stream", update)
 
@@ -69,8 +73,9 @@ def track_fetch_health(
         .withColumn(health.partition_column, utc_date(F.col("window_start")).cast("string"))
     )
     health.create(windows.schema)
-    rule = greatest_wins(["window_start"], ["attempts"])
-    writer = for_each_batch(windows, progress, lambda batch, _: merge(health, batch, rule))
+    key = ["window_start"]
+    rule = greatest_wins(key, ["attempts"])
+    writer = for_each_batch(windows, progress, lambda batch, _: merge(health, batch, key, rule))
     return writer.outputMode("update")
 
 

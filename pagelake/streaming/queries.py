@@ -6,19 +6,22 @@ and started again for the next, so it goes on from nothing but its saved progres
 
 from __future__ import annotations
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from pagelake.operators.pagination import ATTEMPT
 from pagelake.operators.partitions import partition_list
+from pagelake.plans.queries import RUN_TIME
 from pagelake.plans.sandbox import sandbox
-from pagelake.schemas import BRONZE, SILVER
+from pagelake.schemas import BRONZE
 from pagelake.session import overridden, scratch_folder
 from pagelake.sources.export import ExportedTable, read_export
 from pagelake.sources.merging import KeyedTable
 from pagelake.sources.parquet import ParquetTable, StreamedTable
 from pagelake.streaming import catalog, load, monitors
-from pagelake.streaming.replay import DELIVERIES, Replay, in_order, scattered
+from pagelake.streaming.replay import DELIVERIES, Replay, copies_apart, in_order, scattered
 from pagelake.streaming.runner import drain
 
 RUN_ID = "stream-1"
@@ -46,9 +49,30 @@ def stream_silver_stage(spark: SparkSession, data_dir: str) -> DataFrame:
         read_export(spark, data_dir, "bronze_pages", spread=True),
         scattered("source_file", "ingestion_timestamp"),
     )
-    silver = ParquetTable(spark, scratch_folder(spark, "silver"))
+    silver = load.LiveSilver(spark, scratch_folder(spark, "silver"))
     _play(spark, load.stage_pages(pages.stream, silver, _progress(spark)), pages)
-    return silver.read().select(*SILVER.names)
+    return silver.read()
+
+
+def stream_landing_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry page files from the landing folder to the serving table, however late they land."""
+    lake, progress = sandbox(spark, data_dir), _progress(spark)
+    places = (
+        StreamedTable(spark, scratch_folder(spark, "bronze")),
+        StreamedTable(spark, scratch_folder(spark, "file-quarantine")),
+        load.LiveSilver(spark, scratch_folder(spark, "silver")),
+        lake.serving,
+        lake.checkpoints,
+    )
+    files = read_export(spark, data_dir, "landing_files")
+    for delivery in range(DELIVERIES):
+        # Later deliveries keep old times, as a backfill does that is copied in from an archive.
+        modified_at = datetime.now(UTC) - delivery * timedelta(days=31)
+        lake.landing.write(files.where(scattered("object_name") == delivery), modified_at)
+        with lake.landing.tuned_for_pages():
+            arrivals = lake.landing.day_file_stream()
+            drain(load.serve_files(arrivals, *places, progress, run_id=RUN_ID, at=RUN_TIME))
+    return lake.serving.read()
 
 
 def stream_replicate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +86,7 @@ def stream_replicate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fetch_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow fetch runs live, so that a day is ingested only once its run is complete."""
-    responses = Replay(read_export(spark, data_dir, "api_responses"), scattered(*ATTEMPT))
+    responses = Replay(read_export(spark, data_dir, "api_responses"), copies_apart(*ATTEMPT))
     status = ParquetTable(spark, scratch_folder(spark, "run-status"))
     _play(spark, monitors.track_runs(responses.stream, status, _progress(spark)), responses)
     return status.read()
@@ -70,7 +94,7 @@ def stream_fetch_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count timeouts, throttling and errors of page requests in ten-minute windows."""
-    responses = Replay(read_export(spark, data_dir, "api_responses"), scattered(*ATTEMPT))
+    responses = Replay(read_export(spark, data_dir, "api_responses"), copies_apart(*ATTEMPT))
     health = ParquetTable(spark, scratch_folder(spark, "fetch-health"))
     _play(spark, monitors.track_fetch_health(responses.stream, health, _progress(spark)), responses)
     return health.read().drop(health.partition_column)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagelake import filesystem
@@ -16,6 +16,12 @@ def scattered(*columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(DELIVERIES))
 
 
+def copies_apart(*key: str) -> Column:
+    """Like `scattered`, but the copies of a row come in different deliveries."""
+    copy = F.row_number().over(Window.partitionBy(*key).orderBy(F.lit(0)))
+    return (scattered(*key) + copy) % DELIVERIES
+
+
 def in_order(column: str, values: list[str]) -> Column:
     """Deliveries that bring a column's sorted `values` in order, about as many in each."""
     firsts = [values[len(values) * number // DELIVERIES] for number in range(DELIVERIES) if values]
@@ -32,8 +38,8 @@ class Replay:
         rows.withColumn("delivery", delivery).write.parquet(self._waiting, partitionBy="delivery")
 
         filesystem.make_folder(self._spark, self._inbox)
-        reader = self._spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-        self.stream = reader.parquet(self._inbox)
+        reader = filesystem.stream_reader(self._spark).schema(rows.schema)
+        self.stream = reader.parquet(self._inbox, recursiveFileLookup=True)
 
     def deliver(self, number: int) -> None:
         """Let one delivery arrive."""

@@ -5,7 +5,7 @@ Everything here is made up for the tests, including the deliberately corrupted p
 
 import json
 import random
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -72,7 +72,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     silver = _silver_games(rng)
     commits = _table_commits(rng)
-    return {
+    tables = {
         "api_responses": _with_copies(rng, _api_responses(rng)),
         "landing_files": _landing_files(rng),
         "bronze_pages": _with_copies(rng, _bronze_pages(rng)),
@@ -82,6 +82,11 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "file_entries": _with_copies(rng, _file_entries(rng, commits)),
         "replication_state": _with_copies(rng, _replication_state(rng, commits)),
     }
+    requests = [
+        row | {"sent_at": row["fetched_at"] - timedelta(minutes=row["page"] % 3 * 4)}
+        for row in tables["api_responses"]
+    ]
+    return tables | {"fetch_requests": requests, "landing_rescan": _landing_files(rng)}
 
 
 def company_list(rng: random.Random) -> str:

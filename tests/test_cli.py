@@ -10,6 +10,7 @@ import pytest
 import pagelake
 from pagelake.cli.main import FAILED, NEEDS_ATTENTION, parse, run
 from pagelake.registry import named_queries
+from pagelake.schemas import SILVER
 from pagelake.sources.merging import KeyedTable
 from pagelake.sources.parquet import ParquetTable
 from tests.builders import DAY, NEXT_DAY, games, page, put_file, responses, run_of
@@ -46,7 +47,9 @@ def test_the_stages_run_one_by_one(command, lake, tmp_path):
     assert command("replicate --full-load")["action"] == "full"
     assert [day["action"] for day in command("repair")] == ["kept"]
     assert command("refresh-marts")["partitions"] == [DAY]
-    assert bag(lake.serving.read(), "game_title", "run_id") == {("a", "r"): 2}
+    assert command("migrate --add genre:STRING")["added"] == ["genre"]
+    assert command("refresh-marts")["partitions"] == [DAY]
+    assert bag(lake.serving.read(), "game_title", "run_id", "genre") == {("a", "r", None): 2}
 
 
 def test_a_load_that_leaves_something_out_says_so_in_its_status(spark, command, lake):
@@ -89,6 +92,17 @@ def test_queries_run_on_a_live_lake(spark, command, lake, tmp_path):
     assert plan == [("bronze_pages", "full"), ("silver_games", "incremental")]
 
 
+@pytest.mark.parametrize("jobs", [["ingest --run-id r", "stage", "replicate"], ["load --run-id r"]])
+def test_streams_carry_landed_files_to_the_serving_table(command, lake, jobs):
+    for number in range(2):
+        put_file(lake, f"page={number}.json", page(number, 9, ccu=number))
+        for job in jobs:
+            command(f"stream {job}")
+    assert lake.serving.schema == SILVER
+    assert bag(lake.serving.read(), "appid", "ccu") == {(0, 0): 1, (1, 1): 1, (9, 1): 1}
+    command(f"stream {'ingest' if len(jobs) == 1 else 'load'} --run-id r", FAILED)
+
+
 def test_every_stream_catches_up(spark, command, lake, tmp_path):
     lake.responses.append(responses(spark, run_of(page(1), "{}")))
     put_file(lake, "page=0000.json", page(1))
@@ -97,7 +111,7 @@ def test_every_stream_catches_up(spark, command, lake, tmp_path):
 
     for job in ("ingest --run-id r", "stage", "fetch-status", "fetch-health", "replication-delay"):
         command(f"stream {job}")
-    command(f"stream replicate --target {tmp_path}/mirror")
+    command(f"stream replicate --follow batch --target {tmp_path}/mirror")
     for job in ("current-catalog", "price-changes"):
         command(f"stream {job} --rows {lake.silver.path}")
 

@@ -7,7 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pagelake.analytics.queries import approx_distinct_counts, approx_metric_quantiles
+from pagelake.analytics.queries import (
+    approx_distinct_counts,
+    approx_metric_quantiles,
+    refresh_marts,
+)
 from pagelake.ml import anomalies, bands, forecast, segments
 from pagelake.ml import queries as models
 from pagelake.operators.snapshots import latest_rows
@@ -158,6 +162,55 @@ def test_planted_faults_are_flagged_and_ordinary_noise_is_not(spark):
 
 def test_few_rows_of_a_typical_catalogue_are_flagged(spark, typical_export):
     scores = models.snapshot_anomaly_scores(spark, typical_export).toPandas()
-    assert len(scores) == run_sql(typical_export, sql_definition("dated_games")).num_rows
-    assert scores.score.between(0, anomalies.HIGHEST_SCORE).all()
-    assert 0 < scores.flagged.mean() < 0.05
+    assert len(scores) == run_sql(typical_export, "FROM silver_games").num_rows
+    assert (scores.score >= 0).all()
+    assert 0 < scores.impossible.mean() < scores.flagged.mean() < 0.05
+
+
+def test_falls_and_blank_rows_are_flagged_but_not_the_day_after_a_spike(spark):
+    usual = {"ccu": 100, "negative": 40, "average_forever": 300}
+    faults = {
+        (1, 1): {"ccu": 90_000},
+        (2, 6): {"positive": 5003},
+        (3, 6): dict.fromkeys(anomalies.METRICS),
+    }
+    rows = [
+        {"appid": appid, "dt": f"2026-03-1{day}", "positive": 5000 + day, **usual}
+        | faults.get((appid, day), {})
+        for appid in range(30)
+        for day in range(10)
+    ]
+    rows += [rows[0] | {"appid": None, "ccu": -1}, rows[0] | {"dt": "soon"}, rows[0] | {"dt": None}]
+    compared = anomalies.deviations(games(spark, *rows))
+    scores = anomalies.score_rows(compared, anomalies.learn_norms(compared))
+
+    assert scores.where("flagged IS NOT NULL").count() == len(rows)
+    assert set(bag(scores.where("flagged"), "appid", "dt", "reason")) == {
+        (1, "2026-03-11", "distance"),
+        (2, "2026-03-16", "fall"),
+        (3, "2026-03-16", "missing"),
+        (None, "2026-03-10", "impossible"),
+    }
+
+
+def test_a_norm_moves_smoothly_from_that_of_its_metric_to_its_own(spark):
+    # Every game doubles, among many of another size that stay level.
+    sizes = {100: (2000, 1), 1000: (1, 2), 10_000: (39, 2), 100_000: (40, 2), 1_000_000: (400, 2)}
+    rows = [
+        {"appid": ccu * 10**4 + n, "dt": day, "ccu": value}
+        for ccu, (count, growth) in sizes.items()
+        for n in range(count)
+        for day, value in (("2026-03-01", ccu), ("2026-03-02", ccu * growth))
+    ]
+    norms = anomalies.learn_norms(anomalies.deviations(games(spark, *rows)))
+    gaps = dict(list(bag(norms.where("metric = 'ccu' AND context >= 0"), "examples", "usual_gap")))
+    assert gaps == pytest.approx({2000: 0, 1: 0.03, 39: 0.456, 40: 0.46, 400: 0.657}, abs=0.005)
+
+
+def test_refreshed_marts_equal_those_built_from_scratch(spark, export):
+    actual = refresh_marts(spark, export).toArrow()
+    expected = run_sql(export, sql_definition("rebuilt_marts"))
+    assert_same_rows(actual.drop_columns("estimate"), expected.drop_columns("estimate"))
+    order = [(name, "ascending") for name in ("grain", "period", "column_name")]
+    estimates, truth = (rows.sort_by(order)["estimate"].drop_null() for rows in (actual, expected))
+    assert estimates.to_pylist() == pytest.approx(truth.to_pylist(), rel=0.05)

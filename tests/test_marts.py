@@ -68,3 +68,21 @@ def test_the_current_row_gives_way_only_to_a_later_day_or_ingestion(spark, tmp_p
         row = {"dt": day, "ingestion_timestamp": minute(ingested), "game_title": title}
         merge_into_current(table, games(spark, row), "merge")
         assert bag(table.read(), "game_title") == {(kept,): 1}
+
+
+def test_a_game_that_loses_its_latest_row_falls_back_or_vanishes(spark, lake):
+    marts = Marts(spark, f"{lake.root}/marts")
+    titles = {"2026-02-27": "z", "2026-02-28": "a", DAY: "a", NEXT_DAY: "b"}
+    history = [{"dt": day, "game_title": title} for day, title in titles.items()]
+    lake.silver.overwrite(games(spark, *history, {"appid": 2, "dt": NEXT_DAY}))
+    marts.refresh(lake.silver, lake.checkpoints)
+    tables = marts.facts, marts.sketches, marts.versions
+    untouched = {name for table in tables for name in table.read().inputFiles() if "-02-2" in name}
+
+    lake.silver.overwrite(games(spark, {"appid": None, "dt": NEXT_DAY}))
+    marts.refresh(lake.silver, lake.checkpoints)
+
+    assert bag(marts.current.read(), "appid", "dt") == {(1, DAY): 1}
+    first_version = 1, "z", 27, date(2026, 2, 28), 1
+    assert versions_of(marts.versions) == [first_version, (1, "a", 28, None, 2)]
+    assert untouched < {name for table in tables for name in table.read().inputFiles()}

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from pagelake.operators.records import staged_rows
 from pagelake.operators.skew import join_summary
+from pagelake.plans.land import land
 from pagelake.registry import named_queries
 from pagelake.sources.export import read_export
 from pagelake.sources.lake import Lake
 from tests.builders import DAY, NEXT_DAY, put_file
-from tests.support import executed_plan
+from tests.support import bag, executed_plan
 
 REPORTS = [
     "catalog_cube",
@@ -93,3 +94,30 @@ def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark):
     plan = executed_plan(join_summary(rows, rows.groupBy("key").count(), ["key"]))
 
     assert "skew=true" in plan
+
+
+def test_schema_drift_shuffles_counts_and_no_page(plan_of):
+    assert not re.search(r"(Exchange|Aggregate).*payload#", plan_of("record_schema_drift"))
+
+
+def test_lag_looks_only_at_the_files_of_pending_commits(plan_of):
+    parts = re.split(r"Aggregate\(keys=\[[^]]*data_file", plan_of("replication_lag"))
+    assert len(parts) > 1
+    assert "LeftSemi" in parts[-1]
+
+
+def test_landing_moves_only_the_chosen_bodies(spark, lake, typical_export, monkeypatch):
+    plans = []
+    monkeypatch.setattr(lake.landing, "write", lambda rows: plans.append(executed_plan(rows)) or 0)
+    land(read_export(spark, typical_export, "api_responses"), lake.landing, lake.runs)
+    assert shuffles(plans[0]) == 1
+    assert re.search(r"Exchange hash.*LeftSemi.*Filter [^\n]*http_status", plans[0], re.DOTALL)
+
+
+def test_the_days_of_one_source_are_listed_by_many_tasks_and_no_file_is_opened(spark, lake):
+    for day in range(40):
+        put_file(lake, "page=0000.json", "{}", f"day-{day}")
+    assert len(bag(lake.landing.listing().select(F.spark_partition_id()))) > 1
+    checked = named_queries()["landing_name_check"](spark, lake.root)
+    assert "content" not in executed_plan(checked)
+    assert bag(checked, "verdict") == {("ok",): 40}

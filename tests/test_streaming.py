@@ -1,5 +1,6 @@
 """Streams keep their promises across restarts, replayed batches and late or repeated rows."""
 
+import os
 from datetime import UTC, datetime
 
 import pytest
@@ -12,8 +13,21 @@ from pagelake.sql_definitions import sql_definition
 from pagelake.streaming import catalog, load, monitors
 from pagelake.streaming.queries import stream_bronze_ingest
 from pagelake.streaming.runner import drain
-from tests.builders import DAY, NEXT_DAY, THIRD_DAY, games, put_file, responses, run_of
-from tests.support import assert_same_rows, bag, run_sql
+from tests.builders import (
+    DAY,
+    NEXT_DAY,
+    THIRD_DAY,
+    bronze_pages,
+    games,
+    local_path,
+    page,
+    put_file,
+    responses,
+    run_of,
+)
+from tests.support import assert_same_rows, bag, minute, run_sql
+
+AT = minute(0)
 
 
 @pytest.fixture
@@ -57,6 +71,32 @@ def test_files_are_ingested_once_and_unnumbered_ones_set_aside(spark, lake, prog
     assert bag(quarantine.read(), "payload") == {("content of\nnotes.txt",): 1}
 
 
+def test_a_file_reaches_the_serving_table_once_however_old_it_is(spark, lake, progress, output):
+    bronze, quarantine = StreamedTable(spark, output), StreamedTable(spark, f"{output}-quarantine")
+    places = bronze, quarantine, load.LiveSilver(spark, lake.silver.path), lake.serving
+    arrivals = [("notes", 0, None), ("page=1", 0, 1), ("page=2", 31, 2), ("page=0", 9000, 2)]
+    for name, days_old, served in arrivals:
+        put_file(lake, f"{name}.json", page(1, name=name))
+        (file,) = local_path(lake.landing.root).rglob(f"{name}.json")
+        os.utime(file, (file.stat().st_mtime - days_old * 86_400,) * 2)
+        files = lake.landing.day_file_stream()
+        job = load.serve_files(files, *places, lake.checkpoints, str(progress), run_id="r", at=AT)
+        drain_with_crash(job, progress)
+        titles = [row.game_title for row in lake.serving.read().collect()]
+        assert titles == ([f"page={served}"] if served else [])
+    assert bag(bronze.read(), "page") == {(0,): 1, (1,): 1, (2,): 1}
+
+
+def test_a_batch_rewrites_a_day_only_if_it_changes_it_or_is_run_again(spark, output):
+    silver = load.LiveSilver(spark, output)
+    silver.create()
+    newer, older = ({"payload": page(1, None), "page": number} for number in (1, 0))
+    for batch_id, pages, commits in [(0, newer, 1), (0, newer, 2), (1, newer, 2), (2, older, 2)]:
+        silver.upsert(bronze_pages(spark, pages), batch_id)
+        assert silver.history().commits.count() == commits
+    assert bag(silver.read(), "appid") == {(1,): 1, (None,): 1}
+
+
 def test_every_numbered_file_of_an_export_is_stamped_with_the_time_it_was_read(spark, export):
     started = datetime.now(UTC)
     rows = stream_bronze_ingest(spark, export).toArrow()

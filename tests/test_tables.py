@@ -8,15 +8,15 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from pagelake.plans.replicate import replicate
-from pagelake.schemas import CHECKPOINTS, COMMITS, FILE_ENTRIES
+from pagelake.schemas import CHECKPOINTS, COMMITS, FILE_ENTRIES, LONG, TEXT, columns
 from pagelake.session import side_by_side
 from pagelake.sources.catalog import CatalogTable
 from pagelake.sources.database import DatabaseTable
-from pagelake.sources.merging import KeyedTable, greatest_wins
+from pagelake.sources.merging import KeyedTable, greatest_wins, merge
 from pagelake.sources.parquet import ParquetTable, StreamedTable
 from tests.builders import NUMBERS, failing_once, local_path, numbers, numbers_in
 from tests.exports import ODD_DAYS
-from tests.support import bag, frame, minute
+from tests.support import bag, executed_plan, frame, minute
 
 
 def database_table(spark, **settings) -> DatabaseTable:
@@ -122,6 +122,90 @@ def test_a_merge_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
     assert len({local_path(name).parent for name in rewritten}) == 1
 
 
+def test_a_keyed_table_remembers_its_buckets(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), ["dt"], buckets=100).merge(numbers(spark, {"a": [1]}))
+    assert KeyedTable(spark, str(tmp_path), ["dt"]).buckets == 100
+    with pytest.raises(ValueError, match="created with 100 buckets"):
+        KeyedTable(spark, str(tmp_path), ["dt"], buckets=4)
+
+
+def test_a_small_merge_does_not_shuffle_the_stored_rows(spark, lake, monkeypatch):
+    rule, plans = greatest_wins(["n"], ["dt"]), []
+    merge(lake.serving, numbers(spark, {"a": range(1000)}), ["n"], rule)
+    monkeypatch.setattr(lake.serving, "replace", lambda rows, _: plans.append(executed_plan(rows)))
+    merge(lake.serving, numbers(spark, {"a": [7]}), ["n"], rule)
+    assert "BroadcastHashJoin" in plans[0]
+    assert "Exchange hashpartitioning" not in plans[0]
+
+
+def test_added_columns_are_null_in_the_rows_that_were_there(spark, table):
+    table.overwrite(numbers(spark, {"a": [1]}))
+    assert table.add_columns(columns(n=LONG, note=TEXT)) == ["note"]
+    table.overwrite(numbers(spark, {"b": [2]}).withColumn("note", F.lit("x")))
+    assert bag(table.read()) == {(1, "a", None): 1, (2, "b", "x"): 1}
+
+
+def test_a_database_can_clear_partitions_with_a_statement_of_its_own(spark):
+    table = database_table(spark, deletion='UPDATE {table} SET "n" = -"n" WHERE {condition}')
+    table.overwrite(numbers(spark, {"a": [1], "a ": [2]}))
+    table.replace(numbers(spark, {"a": [3]}), ["a"])
+    assert numbers_in(table) == {"a": [-1, 3], "a ": [2]}
+    assert "PushedFilters: [*IsNotNull(dt), *EqualTo(dt,a)]" in executed_plan(table.read(["a"]))
+
+
+def test_targets_of_one_name_in_different_databases_have_their_own_checkpoints(spark, lake):
+    lake.silver.overwrite(numbers(spark, {"a": [1]}))
+    urls = [f"jdbc:derby:memory:{name};create=true" for name in ("east", "west")]
+    for target in (lake.serving, *[DatabaseTable(spark, url, "serving_games") for url in urls]):
+        assert replicate(lake.silver, target, lake.checkpoints).action == "full"
+        assert numbers_in(target) == {"a": [1]}
+
+
+# The logins are made up.
+@pytest.mark.parametrize(
+    ("url", "address"),
+    [
+        ("jdbc:postgresql://h:5432/db?user=me&password=s3&ssl=on", "jdbc:postgresql://h:5432/db"),
+        ("jdbc:mysql://me:s3@x@h/db?sslKey=s3", "jdbc:mysql://h/db"),
+        ("jdbc:sqlserver://h;password=s@3;databaseName=db", "jdbc:sqlserver://h;databaseName=db"),
+        ("jdbc:oracle:thin:me/s3@//h:1521/db", "jdbc:oracle:thin://h:1521/db"),
+        ("jdbc:db2://h:50000/db:user=me;password=s3;", "jdbc:db2://h:50000/db"),
+    ],
+)
+def test_a_database_table_is_named_without_credentials(spark, url, address):
+    table = DatabaseTable(spark, url, "games", properties={"password": "s3"})
+    assert table.name == f"{address}#games"
+
+
+def test_an_existing_catalog_table_is_overwritten_by_partition(spark, monkeypatch):
+    table = CatalogTable(spark, "overwritten")
+    table.create(NUMBERS)
+    calls = []
+
+    class RecordingWriter:
+        """Stands in for the writer of a table format, which plain Spark does not have."""
+
+        def __init__(self, rows, name):
+            self.rows, self.name = rows, name
+
+        def __getattr__(self, method):
+            def call(*conditions):
+                stored = numbers(spark, {"a": [1], "b": [2], "c": [3]})
+                cleared = [sorted(bag(stored.where(condition), "dt")) for condition in conditions]
+                calls.append((self.name, method, sorted(bag(self.rows)), *cleared))
+
+            return call
+
+    monkeypatch.setattr(type(table.read()), "writeTo", lambda *given: RecordingWriter(*given))
+    rows = numbers(spark, {"a": [7], "b": [8]})
+    assert table.overwrite(rows) == (2, ["a", "b"])
+    assert table.replace(rows, ["b", "c"]) == (1, ["b"])
+    assert calls == [
+        ("overwritten", "overwritePartitions", [(7, "a"), (8, "b")]),
+        ("overwritten", "overwrite", [(8, "b")], [("b",), ("c",)]),
+    ]
+
+
 def test_a_database_takes_more_partitions_than_fit_one_statement(spark):
     table, days = database_table(spark), [str(day) for day in range(1200)]
     table.overwrite(numbers(spark, dict.fromkeys(days, [1])))
