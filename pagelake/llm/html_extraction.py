@@ -5,15 +5,17 @@ highest sum (Pasternack and Roth, "Extracting article text from the web with max
 segmentation", WWW 2009). How much a token scores is learned from labelled pages: a word gains the
 probability that its kind is content, and a tag loses the logarithm of that probability.
 
-Pages label themselves where they mark their content with an `article` or `main` element. Their
-tokens are counted both with that landmark and as if it were missing, which teaches the weights for
-the pages that have none.
+A token's kind is its tag, or for a word the tag around it, together with its zone. Pages that mark
+their content with an `article` or `main` element label themselves, and their zones are `inside` and
+`outside` that landmark. They are also read as if they had no such marks at all, with the zones
+`densest`, for the container that holds the most words, and `elsewhere`. That teaches the weights
+for the pages that have none.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from math import log
 
 import pyarrow as pa
@@ -21,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagelake.llm.frames import Batches
-from pagelake.llm.markup import FURNITURE, Token, read_tokens
+from pagelake.llm.markup import FURNITURE, Token, read_tokens, without_furniture
 from pagelake.llm.words import text_slices
 
 # A token's zone and kind, and the probability that such a token is content.
@@ -37,7 +39,7 @@ _TAG_KINDS = {
         "list": "dd dl dt li ol ul",
         "table": "caption table tbody td tfoot th thead tr",
         "figure": "figcaption figure hr img",
-        "layout": "article body center div html main section",
+        "layout": "article aside body center div footer form header html main nav section",
         "furniture": FURNITURE,
     }.items()
     for tag in tags.split()
@@ -54,7 +56,10 @@ _KIND_PRIORS = {
     "word:link": 0.1,
 }
 _OTHER_PRIOR = 0.9
+_ELSEWHERE_DISCOUNT = 0.2
 _PRIOR_TOKENS = 20
+# Pages without a landmark may be built unlike any labelled one, so nothing there is ruled out.
+_LEAST_WITHOUT_LANDMARK = 0.05
 _MIN_LANDMARK_SHARE = 0.1
 
 
@@ -69,12 +74,8 @@ def fit_weights(pages: DataFrame, label_column: str | None = None) -> Weights:
         totals: Counter[tuple[str, str, bool]] = Counter()
         for batch in text_slices(batches, column="html"):
             for html, main_text in zip(*batch.to_pydict().values()):
-                tokens = list(read_tokens(html))
-                kinds, sizes, zones = _describe(tokens)
-                labels = _labels(tokens, zones, main_text)
-                if any(labels):
-                    for zone, kind, size, label in zip(zones, kinds, sizes, labels):
-                        totals[zone, kind, label] += size
+                for key, size in _labelled_tokens(list(read_tokens(html)), main_text):
+                    totals[key] += size
         if totals:
             columns = zip(*[(*key, size) for key, size in totals.items()])
             yield pa.record_batch(dict(zip(("zone", "kind", "label", "size"), map(list, columns))))
@@ -83,7 +84,6 @@ def fit_weights(pages: DataFrame, label_column: str | None = None) -> Weights:
     counts = (
         pages.select(_html(), label.cast("string").alias("main_text"))
         .mapInArrow(count, "zone STRING, kind STRING, label BOOLEAN, size LONG")
-        .withColumn("zone", F.explode(F.array_distinct(F.array("zone", F.lit("unmarked")))))
         .groupBy("zone", "kind")
         .agg(F.sum(F.col("size") * F.col("label").cast("long")), F.sum("size"))
     )
@@ -102,10 +102,13 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
     """
 
     def main_text(html: str) -> str:
-        tokens = list(read_tokens(html))
+        tokens = without_furniture(read_tokens(html))
+        kinds, sizes = _kinds_and_sizes(tokens)
+        landmark = _landmark(tokens, sizes)
+        zones, least = _zones(tokens, sizes, landmark), 0 if landmark else _LEAST_WITHOUT_LANDMARK
         scores = []
-        for token, kind, size, zone in zip(tokens, *_describe(tokens)):
-            probability = weights.get((zone, kind)) or _prior(zone, kind)
+        for token, kind, size, zone in zip(tokens, kinds, sizes, zones):
+            probability = max(weights.get((zone, kind)) or _prior(zone, kind), least)
             scores.append(log(probability) if token.tag else probability * size)
         first, last = best_subsequence(scores)
         chosen = (text for text, (start, end) in _blocks(tokens) if end > first and start < last)
@@ -139,42 +142,72 @@ def _html() -> Column:
 
 
 def _prior(zone: str, kind: str) -> float:
-    return _ZONE_PRIORS.get(zone) or _KIND_PRIORS.get(kind, _OTHER_PRIOR)
+    discount = _ELSEWHERE_DISCOUNT if zone == "elsewhere" and kind.startswith("word") else 1
+    return _ZONE_PRIORS.get(zone) or discount * _KIND_PRIORS.get(kind, _OTHER_PRIOR)
 
 
-def _describe(tokens: list[Token]) -> tuple[list[str], list[int], list[str]]:
-    """Each token's kind, its number of words or 1 for a tag, and its zone.
+def _kinds_and_sizes(tokens: list[Token]) -> tuple[list[str], list[int]]:
+    """Each token's kind, and its number of words or 1 for a tag."""
 
-    The zone tells whether it lies inside or outside the landmark: the article, or else the main
-    element, with the most words. One that holds next to nothing of the page does not count.
-    """
-    kinds, sizes = [], []
-    words = {"article": Counter(), "main": Counter()}
-    for tag, text, _, context in tokens:
-        sizes.append(1 if tag else len(text.split()))
-        if tag:
-            kinds.append(f"tag:{_TAG_KINDS.get(tag, 'inline')}")
-        elif context.in_link:
-            kinds.append("word:link")
-        else:
-            kinds.append(f"word:{_TAG_KINDS.get(context.block, 'layout')}")
-            words["article"][context.article] += sizes[-1]
-            words["main"][context.main] += sizes[-1]
-    for element, counts in words.items():
-        largest = max(filter(None, counts), key=counts.get, default=None)
-        if counts[largest] > _MIN_LANDMARK_SHARE * counts.total():
-            inside = (getattr(token.context, element) == largest for token in tokens)
-            return kinds, sizes, ["inside" if is_inside else "outside" for is_inside in inside]
-    return kinds, sizes, ["unmarked"] * len(tokens)
-
-
-def _labels(tokens: list[Token], zones: list[str], main_text: str | None) -> list[bool]:
-    """Whether each token lies between the first and the last block of the page's content."""
+    def kind(token: Token) -> str:
+        if token.tag:
+            return f"tag:{_TAG_KINDS.get(token.tag, 'inline')}"
+        around = "a" if token.context.in_link else token.context.block
+        return f"word:{_TAG_KINDS.get(around, 'layout')}"
+
+    return list(map(kind, tokens)), [1 if tag else len(text.split()) for tag, text, _, _ in tokens]
+
+
+def _wordiest(tokens: list[Token], sizes: list[int], element: str, min_share: float = 0) -> range:
+    """The tokens of the `element` with the most plain words, if it has over `min_share` of them."""
+    words: Counter[int] = Counter()
+    for (tag, _, _, context), size in zip(tokens, sizes):
+        if not (tag or context.in_link or context.furniture):
+            words[getattr(context, element)] += size
+    # Text outside any container is in the page's own, but text outside any landmark is in none.
+    numbers = words if element == "container" else filter(None, words)
+    best = max(numbers, key=words.get, default=None)
+    if words[best] <= min_share * words.total():
+        return range(0)
+    places = [at for at, token in enumerate(tokens) if getattr(token.context, element) == best]
+    return range(places[0], places[-1] + 1)
+
+
+def _landmark(tokens: list[Token], sizes: list[int]) -> range:
+    """The tokens of the page's article, or else of its main element; none if it marks neither."""
+    found = (_wordiest(tokens, sizes, name, _MIN_LANDMARK_SHARE) for name in ("article", "main"))
+    return next(filter(None, found), range(0))
+
+
+def _zones(tokens: list[Token], sizes: list[int], landmark: range) -> list[str]:
+    within, around = ("inside", "outside") if landmark else ("densest", "elsewhere")
+    span = landmark or _wordiest(tokens, sizes, "container")
+    return [within if place in span else around for place in range(len(tokens))]
+
+
+def _labelled_tokens(
+    tokens: list[Token], main_text: str | None
+) -> Iterator[tuple[tuple[str, str, bool], int]]:
+    """The zone and kind of each token of a labelled page, whether it is content, and its size."""
+    kinds, sizes = _kinds_and_sizes(tokens)
+    landmark, blocks = _landmark(tokens, sizes), _blocks(tokens)
+    shown = [not token.context.furniture for token in tokens]
     if main_text is None:
-        return [zone == "inside" for zone in zones]
-    wanted = {" ".join(block.split()) for block in main_text.split("\n\n")}
-    spans = [span for text, span in _blocks(tokens) if text in wanted]
-    return [bool(spans) and spans[0][0] <= index < spans[-1][1] for index in range(len(tokens))]
+        spans = [span for _, span in blocks if span[0] in landmark and shown[span[0]]]
+    else:
+        wanted = {" ".join(block.split()) for block in main_text.split("\n\n")}
+        spans = [span for text, span in blocks if text in wanted]
+    if not spans:
+        return
+    content = range(spans[0][0], spans[-1][1])
+    unmarked, marked = (_zones(tokens, sizes, span) for span in (range(0), landmark))
+    for place, (kind, size) in enumerate(zip(kinds, sizes)):
+        is_content = place in content and shown[place]
+        # The tags that open and close the content say nothing about those within it.
+        if is_content or not (tokens[place].tag and place in landmark):
+            yield (unmarked[place], kind, is_content), size
+            if landmark and shown[place]:
+                yield (marked[place], kind, is_content), size
 
 
 def _blocks(tokens: list[Token]) -> list[tuple[str, tuple[int, int]]]:

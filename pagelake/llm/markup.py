@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html import unescape
+from itertools import groupby
 from typing import NamedTuple
 
 FURNITURE = "furniture"
@@ -16,6 +17,7 @@ _BLOCKS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p "
     "pre section summary table tbody td tfoot th thead tr ul".split()
 )
+_CONTAINERS = frozenset("article aside body center div footer header main nav section td".split())
 # Elements without an end tag, and those whose next sibling may end them.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY_SIBLING = frozenset("dd dt li td th tr".split())
@@ -50,11 +52,16 @@ _LONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
 
 class Context(NamedTuple):
-    """What encloses a token. `article` and `main` number such elements, and are 0 outside them."""
+    """What encloses a token.
+
+    The last three number elements: the innermost `container` of blocks, and the outermost `article`
+    and `main` element. They are 0 outside any.
+    """
 
     block: str = "body"
     in_link: bool = False
     furniture: str | None = None
+    container: int = 0
     article: int = 0
     main: int = 0
 
@@ -69,11 +76,7 @@ class Token(NamedTuple):
 
 
 def read_tokens(html: str) -> Iterator[Token]:
-    """The page's tokens in order, in time linear in its length.
-
-    Scripts, styles and comments give none. Furniture, such as a menu, an advert or a form, gives
-    the one tag `FURNITURE` for all that it holds.
-    """
+    """The page's tokens in order, in linear time. Scripts, styles and comments give none."""
     stack = [("", Context())]
     open_tags: Counter[str] = Counter()
 
@@ -89,7 +92,7 @@ def read_tokens(html: str) -> Iterator[Token]:
         found = _MARKUP.search(html, position)
         start, end = found.span() if found else (len(html), len(html))
         outer = stack[-1][1]
-        if start > position and not outer.furniture:
+        if start > position:
             yield Token(None, _decode(html[position:start]), False, outer)
         position = end
         if not found or not found[2]:
@@ -106,15 +109,24 @@ def read_tokens(html: str) -> Iterator[Token]:
                 close("p")
             if name in _ENDED_BY_SIBLING and stack[-1][1].block == name:
                 close(name)
-            outer = stack[-1][1]
-            context = _enter(outer, name, found[3], end)
+            context = _enter(stack[-1][1], name, found[3], end)
             if name not in _VOID and not found[3].endswith("/"):
                 stack.append((name, context))
                 open_tags[name] += 1
-            if context.furniture and not outer.furniture:
-                yield Token(FURNITURE, "", name in _BLOCKS, outer)
-        if not context.furniture:
-            yield Token(name, " " if name == "br" else "", name in _BLOCKS, context)
+        yield Token(name, " " if name == "br" else "", name in _BLOCKS, context)
+
+
+def without_furniture(tokens: Iterable[Token]) -> list[Token]:
+    """The tokens with the one tag `FURNITURE` in place of each menu, advert, form or the like."""
+    kept = []
+    for is_furniture, run in groupby(tokens, lambda token: bool(token.context.furniture)):
+        if is_furniture:
+            first, *others = run
+            breaks = first.breaks or any(token.breaks for token in others)
+            kept.append(Token(FURNITURE, "", breaks, first.context))
+        else:
+            kept += run
+    return kept
 
 
 def _decode(text: str) -> str:
@@ -141,6 +153,7 @@ def _enter(outer: Context, name: str, attribute_text: str, number: int) -> Conte
         name if name in _BLOCKS else outer.block,
         outer.in_link or name == "a",
         furniture,
+        number if name in _CONTAINERS else outer.container,
         outer.article or number * is_article,
         outer.main or number * (role == "main"),
     )

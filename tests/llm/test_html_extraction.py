@@ -65,6 +65,22 @@ def test_layouts_of_many_kinds_give_the_same_article(spark, copies):
     assert texts(pages(spark, LAYOUTS), weights) == [expected] * len(LAYOUTS)
 
 
+@pytest.mark.parametrize("learns", [False, True])
+def test_pages_without_any_hint_lose_their_comments_but_no_section(spark, typical_corpus, learns):
+    weights = fit_weights(read_table(spark, typical_corpus, "pages")) if learns else {}
+    section = f"<p>{FIRST}<p>{FIRST} <a href=/>a link</a><p>{FIRST}<p>{SECOND}"
+    comment = f"<div><div><a href=/u>someone</a></div><div><p>{Writer(3).text(45)}</div></div>"
+    chrome = f"<div><p>This site stores data on your device.</div>{LINKS}"
+    htmls = [
+        f"{chrome}<div>{section}<p>Short.</div><div>{comment * 12}</div>{chrome}",
+        f"<table><tr><td>{LINKS}<td>{section}<p>Short.<td>{comment * 3}</table>",
+        f"{chrome}<div><section>{section}<p>Short.</section><section>{section}</section></div>",
+    ]
+    text = f"{FIRST}\n\n{FIRST} a link\n\n{FIRST}\n\n{SECOND}"
+    whole = f"{text}\n\nShort."
+    assert texts(pages(spark, htmls), weights) == [whole, whole, f"{whole}\n\n{text}"]
+
+
 def test_labelled_pages_change_what_counts_as_content(spark):
     rows = pages(spark, [f"<p>{FIRST}</p><table><tr><td>{SECOND}</td></tr></table>"] * 50)
     labelled = rows.withColumn("main", F.lit(FIRST))
