@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -54,8 +55,8 @@ def sum_over_partitions(
 ) -> np.ndarray:
     """Add up the arrays of a fixed `shape` that `partial` makes of each partition.
 
-    The arrays are cut into slices, and each slice is summed by one task. Only the total is
-    collected, whatever the number of partitions.
+    The arrays are cut into slices, which are summed within groups of partitions and then across
+    the groups. No task reads a slice of every partition, and only the total is collected.
     """
     schema = "first INT, numbers BINARY"
 
@@ -78,7 +79,14 @@ def sum_over_partitions(
         yield from slices(sums)
 
     total = np.zeros(shape)
-    summed = rows.mapInArrow(cut, schema).repartition("first").mapInArrow(add, schema)
+    summed = (
+        rows.mapInArrow(cut, schema)
+        .withColumn("group", F.spark_partition_id() % isqrt(shuffle_width(rows)))
+        .repartition("first", "group")
+        .mapInArrow(add, schema)
+        .repartition("first")
+        .mapInArrow(add, schema)
+    )
     for first, numbers in summed.collect():
         total.ravel()[first : first + _NUMBERS_PER_SLICE] = np.frombuffer(numbers)
     return total
