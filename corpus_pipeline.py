@@ -30,9 +30,12 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in none of the languages learned from the labelled ones.
 
     Null and empty texts and those without a letter go. A null `lang` only keeps a row from being
-    learned from; if no row teaches anything, no language is known and all rows go.
+    learned from. If no row teaches anything, no language can be ruled out, and the others stay.
     """
-    return keep_identified(docs, fit_language_model(docs.where(~held_out())))
+    model = fit_language_model(docs.where(~held_out()))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return keep_identified(docs, model)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
