@@ -48,3 +48,8 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, corpus, name, stage):
     dropped = {"language_id": {(3,): 1, (4,): 1}, "near_dedup": {(1,): 1}}.get(name, {})
     assert bag(frame, "doc_id") - bag(result, "doc_id") == dropped
     assert stage(spark, frame.limit(0), corpus).isEmpty()
+
+
+def test_without_any_language_label_only_texts_without_letters_go(spark, corpus):
+    kept = corpus_pipeline.language_id(spark, documents(spark, ["a word", "123", None]), corpus)
+    assert bag(kept, "text") == {("a word",): 1}
