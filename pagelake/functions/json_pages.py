@@ -47,7 +47,7 @@ def is_json(text: Column) -> Column:
     def parses(body: Column) -> Column:
         # Only a single value can stand both for a member and for an element. The parser skips both.
         seal = F.xxhash64(text).cast("string")
-        envelope = F.format_string('{"member":%1$s,"element":[%1$s],"seal":"%2$s"}', body, seal)
+        envelope = _joined('{"member":', body, ',"element":[', body, '],"seal":"', seal, '"}')
         return F.from_json(envelope, columns(seal=TEXT), _STANDARD_JSON)["seal"].eqNullSafe(seal)
 
     return text.isNotNull() & (parses(text) | parses(with_short_names(text)))
@@ -137,7 +137,7 @@ def _read_page(payload: Column, entry: DataType) -> Column:
 
 def _unsealed(payload: Column, entry: DataType) -> Column:
     key = F.xxhash64(payload).cast("string")
-    envelope = F.format_string('{"pages":[{"%1$s":null},%2$s,{"%1$s":null}]}', key, payload)
+    envelope = _joined('{"pages":[{"', key, '":null},', payload, ',{"', key, '":null}]}')
     schema = columns(pages=ArrayType(MapType(TEXT, entry)), damage=TEXT)
     options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "damage"}
 
@@ -147,3 +147,7 @@ def _unsealed(payload: Column, entry: DataType) -> Column:
         return F.when(sealed & parsed["damage"].isNull(), page)
 
     return once(F.from_json(envelope, schema, options), unseal)
+
+
+def _joined(*parts: Column | str) -> Column:
+    return F.concat(*map(F.lit, parts))
