@@ -45,8 +45,9 @@ def assign_shards(
 
     # Each stratum has its own phase, or all strata of one row would crowd the middle shard.
     phase = _uniform(seed + 1, F.col("stratum"))
-    fraction = (F.col("rank") + phase) / F.col("group_rows")
-    spread = _rank(rows, ["stratum"], tie_break).select(fraction.alias("draw"), "row")
+    sizes = rows.groupBy("stratum").count()
+    ranked = join_summary(_rank(rows, ["stratum"], tie_break), sizes, ["stratum"])
+    spread = ranked.select(((F.col("rank") + phase) / F.col("count")).alias("draw"), "row")
     ordered = _rank(store(spread).withColumn("corpus", F.lit(0)), ["corpus"], tie_break)
 
     shard = F.call_function("div", F.col("rank") * shards, F.lit(max(total, 1)))
@@ -82,7 +83,7 @@ def _uniform(seed: int, value: Column) -> Column:
 
 
 def _rank(rows: DataFrame, group: Sequence[str], tie_break: Sequence[Column]) -> DataFrame:
-    """Add each row's `rank` from 0 by `draw` within its group, and the `group_rows`.
+    """Add each row's `rank` from 0 by `draw` within its group.
 
     Draws are spread evenly, so equal ranges of them cut even the largest group into small buckets.
     A row's rank is its place in its bucket plus the rows of the buckets before.
@@ -91,9 +92,7 @@ def _rank(rows: DataFrame, group: Sequence[str], tie_break: Sequence[Column]) ->
     bucketed = rows.withColumn("bucket", F.floor(F.col("draw") * buckets).cast("int"))
     counts = bucketed.groupBy(*group, "bucket").count()
     before = running_before(counts, group, F.col("bucket"), before=(F.sum, F.col("count")))
-    totals = counts.groupBy(*group).agg(F.sum("count").alias("group_rows"))
     in_bucket = Window.partitionBy(*group, "bucket").orderBy("draw", *tie_break)
-    summary = store(join_summary(before, totals, group).drop("count"))
-    return join_summary(bucketed, summary, [*group, "bucket"]).withColumn(
+    return join_summary(bucketed, store(before.drop("count")), [*group, "bucket"]).withColumn(
         "rank", F.coalesce("before", F.lit(0)) + F.row_number().over(in_bucket) - 1
     )
