@@ -40,6 +40,15 @@ def store(frame: DataFrame) -> DataFrame:
         return materialize(frame)
 
 
+def beside_texts(per_document: DataFrame) -> DataFrame:
+    """Mark a table of short rows that grows with the corpus, for a join with the texts.
+
+    It is hashed partition by partition. The texts then stream past it without being sorted, and it
+    is never broadcast on the strength of a compressed size that is far below its true one.
+    """
+    return per_document.hint("shuffle_hash")
+
+
 def shuffle_width(frame: DataFrame) -> int:
     """The number of shuffle partitions, which the deployment sizes for its data."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagelake.llm.frames import Batches, id_and_text, store
+from pagelake.llm.frames import Batches, beside_texts, id_and_text, store
 from pagelake.llm.words import (
     Words,
     mix,
@@ -84,7 +84,7 @@ def remove_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     lists = spans.groupBy("doc_id").agg(F.collect_list(F.struct("first", "words")).alias("spans"))
     return (
         id_and_text(documents)
-        .join(lists, "doc_id", "left")
+        .join(beside_texts(lists), "doc_id", "left")
         .mapInArrow(remove, "doc_id LONG, n_words LONG, n_removed LONG, kept_text STRING")
     )
 
@@ -131,7 +131,8 @@ def _surviving_passages(passages: DataFrame, lengths: list[int], window: int) ->
         .groupBy("doc_id", "first")
         .agg(F.sort_array(F.collect_list("place")).alias("unique"))
     )
-    return passages.join(unique, ["doc_id", "first"], "left").mapInArrow(cut, _PASSAGES)
+    marked = passages.join(beside_texts(unique), ["doc_id", "first"], "left")
+    return marked.mapInArrow(cut, _PASSAGES)
 
 
 def _window_starts(words: Words, window: int) -> np.ndarray:
