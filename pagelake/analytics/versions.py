@@ -55,12 +55,12 @@ class VersionHistory:
         seen_until = self._table.read([_STILL_OPEN]).agg(F.max("last_seen")).scalar()
         first_day = listed.agg(F.min(calendar_date(F.col("dt"))).alias("day"))
         since, is_past = first_day.select(F.expr("string(day)"), F.col("day") <= seen_until).first()
-        if not is_past:
+        # `open` sorts after every date, so it is among these.
+        reopened = [name for name in self._table.partitions() if since and name >= since]
+        if not is_past and reopened in ([], [_STILL_OPEN]):
             self.extend(silver.read(days))
             return
 
-        # `open` sorts after every date, so it is among these.
-        reopened = [closed_on for closed_on in self._table.partitions() if closed_on >= since]
         later = [day for day in silver.partitions() if day >= since]
         version = ["appid", "version", *TRACKED, "valid_from"]
         in_force = self._table.read(reopened).where(F.col("valid_from") < since).select(*version)
