@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pagelake.llm.frames import Batches, id_and_text, store, sum_over_partitions
 from pagelake.llm.words import (
     is_between,
+    is_one_of,
     is_space,
     owners,
     ranges,
@@ -193,11 +194,8 @@ def _measure(texts: pa.Array) -> np.ndarray:
     def word_share(marked: np.ndarray) -> np.ndarray:
         return run_sums(marked, words.offsets) / np.maximum(counts, 1)
 
-    def one_of(values: np.ndarray, characters: bytes) -> np.ndarray:
-        return np.logical_or.reduce([values == character for character in characters])
-
     letter = is_between(words.data, "a", "z") | (data >= 0x80)
-    digit, punctuation = is_between(data, "0", "9"), one_of(data, b".,;:?'\"()-")
+    digit, punctuation = is_between(data, "0", "9"), is_one_of(data, ".,;:?'\"()-")
     lines = run_sums(data == ord("\n"), bounds, np.int32) + 1
     trigram_counts = np.maximum(counts - 2, 0)
     trigrams = window_hashes(hashes, 3)[ranges(words.offsets[:-1], trigram_counts)]
@@ -215,7 +213,7 @@ def _measure(texts: pa.Array) -> np.ndarray:
             byte_share(~(letter | digit | punctuation | is_space(data))),
             word_share(lengths <= 3),
             word_share(lengths > 20),
-            word_share(one_of(data[words.ends - 1], b".!?")),
+            word_share(is_one_of(data[words.ends - 1], ".!?")),
             distinct_words,
             top_word,
             np.where(trigram_counts > 0, distinct_trigrams, counts > 0),

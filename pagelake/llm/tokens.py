@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable
-from itertools import chain
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -13,10 +12,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from pagelake.llm.frames import Batches, id_and_text
 from pagelake.llm.words import (
     is_between,
+    is_one_of,
     offsets_of,
     owners,
     packed_runs,
@@ -29,9 +30,10 @@ PIECES = "doc_id LONG, piece INT, start LONG, length LONG, ids BINARY"
 
 _ID = np.dtype("<u4")
 _SLICE_BYTES = 1 << 21
-_CACHE_BYTES = 64 << 20
-_BYTES_PER_CACHE_ENTRY = 150
-_TEXTS_PER_CALL = 2048
+_CACHE_BYTES = 32 << 20
+_WORDS_PER_CALL = 2048
+# A byte-level tokenizer ends a token between a letter and any of these.
+_AFTER_A_WORD = ".,;:!?\n"
 
 Encoder = Callable[[pa.Array], pa.Array]
 
@@ -56,13 +58,13 @@ def token_pieces(
     if max_length < 1:
         raise ValueError("A piece must hold at least one token.")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    by_words = _splits_at_spaces(json.loads(definition))
+    token_sizes = _token_sizes(json.loads(definition))
     end = np.array([end_id], _ID).tobytes()
 
     def tokenize(batches: Batches) -> Batches:
         encode = None
         for batch in text_slices(batches, _SLICE_BYTES):
-            encode = encode or _encoder(definition, by_words)
+            encode = encode or _encoder(definition, token_sizes)
             ids = pc.binary_join_element_wise(encode(batch["text"]), end, b"")
             yield _cut(batch["doc_id"], ids, max_length)
 
@@ -87,72 +89,85 @@ def _cut(doc_ids: pa.Array, ids: pa.Array, max_length: int) -> pa.RecordBatch:
     )
 
 
-def _splits_at_spaces(definition: dict) -> bool:
-    """Whether the tokenizer always starts afresh at a space that a visible character follows."""
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"]
-            for token in definition.get("added_tokens", [])
-        )
-    )
-
-
-def _encoder(definition: str, by_words: bool) -> Encoder:
+def _token_sizes(definition: dict) -> np.ndarray | None:
+    """Each token's number of bytes, if the tokenizer always starts afresh where `_words` cuts."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    added = definition.get("added_tokens", [])
+    if (
+        splitter.get("type") != "ByteLevel"
+        or not splitter.get("use_regex", True)
+        or splitter.get("add_prefix_space")
+        or definition.get("normalizer")
+        or any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        or not all(symbol in model["vocab"] for symbol in ByteLevel.alphabet())
+        or any(t["lstrip"] or t["rstrip"] or {" ", *_AFTER_A_WORD} & {*t["content"]} for t in added)
+    ):
+        return None
+    sizes = {number: len(token) for token, number in model["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
+
+
+def _encoder(definition: str, token_sizes: np.ndarray | None) -> Encoder:
     """A function from texts to their packed ids.
 
-    With `by_words`, each distinct word is tokenized once and remembered. That gives the same ids
-    many times faster, since most words of a text have been seen before.
+    Given `token_sizes`, each distinct word is tokenized once and remembered. That gives the same
+    ids several times faster, since most words of a text have been seen before.
     """
     # Spark runs one task per core already.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    cache: dict[str, bytes] = {}
-    cache_bytes = 0
-
-    def encode(texts: list[str]) -> list[bytes]:
-        packed = []
-        for first in range(0, len(texts), _TEXTS_PER_CALL):
-            part = texts[first : first + _TEXTS_PER_CALL]
-            ids = [found.ids for found in tokenizer.encode_batch_fast(part, False, False)]
-            flat = np.fromiter(chain.from_iterable(ids), _ID)
-            packed += _as_list(packed_runs(flat, offsets_of(list(map(len, ids)))))
-        return packed
+    known_words, known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def whole_texts(texts: pa.Array) -> pa.Array:
-        return pa.array(encode(_as_list(texts)), pa.binary())
+        found = tokenizer.encode_batch_fast(_as_list(texts), add_special_tokens=False)
+        return pa.array([np.array(tokens.ids, _ID).tobytes() for tokens in found], pa.binary())
+
+    def single_words(words: pa.Array) -> Iterator[pa.Array]:
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words.slice(first, _WORDS_PER_CALL)
+            (tokens,) = tokenizer.encode_batch_fast(
+                [_as_list(some)], is_pretokenized=True, add_special_tokens=False
+            )
+            ids = np.array(tokens.ids, _ID)
+            # Tokens spell out every byte, so their sizes tell where each word's ids end.
+            bounds = np.searchsorted(offsets_of(token_sizes[ids]), text_bytes(some)[1])
+            yield packed_runs(ids, bounds)
 
     def word_by_word(texts: pa.Array) -> pa.Array:
-        nonlocal cache_bytes
-        if cache_bytes > _CACHE_BYTES:
-            cache.clear()
-            cache_bytes = 0
-        words, offsets = _words_with_their_spaces(texts)
-        distinct = _as_list(words.dictionary)
-        unseen = [word for word in distinct if word not in cache]
-        encoded = encode(unseen)
-        cache.update(zip(unseen, encoded))
-        cache_bytes += sum(map(len, chain(unseen, encoded))) + _BYTES_PER_CACHE_ENTRY * len(unseen)
-        ids = pa.array([cache[word] for word in distinct], pa.binary()).take(words.indices)
-        data, bounds = text_bytes(ids)
+        nonlocal known_words, known_ids
+        words, offsets = _words(texts)
+        # Looking the known words up among the slice's spares building a hash table of them all.
+        places = np.full(len(words.dictionary) + 1, -1)
+        places[pc.index_in(known_words, words.dictionary).fill_null(-1)] = np.arange(len(known_ids))
+        unseen = np.flatnonzero(places[:-1] < 0)
+        places[unseen] = len(known_ids) + np.arange(len(unseen))
+        new_words = words.dictionary.take(unseen)
+        known_words = pa.concat_arrays([known_words, new_words])
+        known_ids = pa.concat_arrays([known_ids, *single_words(new_words)])
+        data, bounds = text_bytes(known_ids.take(places[:-1]).take(words.indices))
+
+        if known_words.nbytes + known_ids.nbytes > _CACHE_BYTES:
+            # The words that were seen first are the most common ones.
+            kept = (len(known_words) - len(unseen)) // 2
+            known_words, known_ids = known_words[:kept], known_ids[:kept]
         return packed_runs(data, bounds[offsets])
 
-    return word_by_word if by_words else whole_texts
+    return whole_texts if token_sizes is None else word_by_word
 
 
-def _words_with_their_spaces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut before each space that is sure not to be followed by more white space."""
+def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Cut before each space that no more white space follows, and between a word and its mark."""
     data, bounds = text_bytes(texts)
     # All white space beyond ASCII starts with one of the bytes C2, E1, E2 and E3.
     visible = is_between(data, "!", "~") | ((data > 0xC2) & ((data < 0xE1) | (data > 0xE3)))
+    opens_word = (data[:-1] == 0x20) & visible[1:]
+    closes_word = is_between(data[:-1], "a", "z") & is_one_of(data[1:], _AFTER_A_WORD)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[: max(len(data) - 1, 0)] = (data[:-1] == 0x20) & visible[1:]
+    is_cut[:-2] = opens_word
+    is_cut[1:-1] |= closes_word
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     words = packed_runs(data, cuts).view(pa.string())

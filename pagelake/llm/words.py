@@ -129,6 +129,11 @@ def is_between(data: np.ndarray, first: str, last: str) -> np.ndarray:
     return data - np.uint8(ord(first)) <= ord(last) - ord(first)
 
 
+def is_one_of(data: np.ndarray, characters: str) -> np.ndarray:
+    """Which bytes are among a few ASCII characters."""
+    return np.logical_or.reduce([data == ord(character) for character in characters])
+
+
 def split_words(texts: pa.Array, fold_ascii: bool = False) -> Words:
     """The runs of anything but ASCII white space; with `fold_ascii`, A-Z are lower-cased."""
     data, bounds = text_bytes(texts)

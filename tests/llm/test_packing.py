@@ -14,7 +14,6 @@ from pagelake.llm.packing import assemble_sequences, best_two_fit, pack_pieces
 from pagelake.llm.queries import packed_pieces
 from pagelake.llm.tokens import default_tokenizer_file, token_pieces
 from tests.llm.corpora import Writer, documents, with_clashing_columns
-from tests.support import bag
 
 
 def unpacked(ids: bytes) -> list[int]:
@@ -22,7 +21,9 @@ def unpacked(ids: bytes) -> list[int]:
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_pieces_hold_the_ids_that_the_tokenizer_gives_the_whole_text(spark, name):
+def test_pieces_hold_the_ids_that_the_tokenizer_gives_the_whole_text(spark, name, monkeypatch):
+    monkeypatch.setattr("pagelake.llm.tokens._SLICE_BYTES", 2000)
+    monkeypatch.setattr("pagelake.llm.tokens._CACHE_BYTES", 20_000)
     file = os.path.join(os.environ["TOKENIZER_DIR"], name)
     chance = random.Random(0)
     parts = [*"    \n\t\r\x1c\x85\xa0  　aé7.'😀中\x00", "'s", "the", "<|endoftext|>"]
