@@ -11,7 +11,7 @@ The benchmark is searched in blocks of bounded size, each with a space over its
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
 
@@ -32,6 +32,7 @@ from pagelake.llm.latent_space import (
     term_slices,
     term_type,
 )
+from pagelake.llm.leak_checks import LeakRule, TermRuns, confirmed_leaks
 from pagelake.llm.words import packed_runs, split_terms, text_slices
 from pagelake.operators.skew import join_summary
 
@@ -48,25 +49,18 @@ _LEAKS = pa.schema(
 )
 _CLOSING_TERMS = 3
 _SCORES_PER_STEP = 1 << 18
+_CHECKS_PER_STEP = 512
 
 
 class Search(NamedTuple):
-    """How items are searched for, and what counts as a leak.
+    """How candidates are retrieved: by a cosine of `min_cosine` in a space of `rank` dimensions.
 
-    Passages with a cosine of `min_cosine` in a space of `rank` dimensions are checked. An item has
-    leaked if the text around such a passage has, in order, at least `min_terms` of its terms, and
-    these are `min_overlap` of them, or `min_overlap_with_answer` and the answer is there too, or
-    `verbatim_run` of them in a row. An item of fewer than `min_terms` terms matches nothing.
-    A cosine is about the share of terms in common, so it has to lie below both overlaps.
+    A cosine is about the share of terms in common, so it has to lie below a `LeakRule`'s overlaps.
     """
 
     rank: int = 128
     svd_passes: int = 2
     min_cosine: float = 0.35
-    min_terms: int = 8
-    min_overlap: float = 0.6
-    min_overlap_with_answer: float = 0.4
-    verbatim_run: int = 13
     block_bytes: int = 256 << 10
     seed: int = 0
 
@@ -75,6 +69,7 @@ def find_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
     answer_column: str | None = None,
+    rule: LeakRule = LeakRule(),
     search: Search = Search(),
 ) -> DataFrame:
     """One row per text (`doc_id`, `text_hash`) and benchmark `item_id` that it holds.
@@ -89,7 +84,8 @@ def find_leaks(
     items = benchmark.select(
         F.col("item_id").cast("long"), "text", F.coalesce(answer, F.lit("")).alias("answer")
     )
-    found = [_search_block(texts, block, search) for block in _blocks(items, search.block_bytes)]
+    blocks = _blocks(items, search.block_bytes)
+    found = [_search_block(texts, block, rule, search) for block in blocks]
     nothing = documents.sparkSession.createDataFrame(_LEAKS.empty_table())
     return reduce(DataFrame.union, found, nothing).dropDuplicates([*_ROW, "item_id"])
 
@@ -113,21 +109,6 @@ def drop_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     return join_summary(rows, leaks.select(*_ROW), _ROW, "left_anti").select("row.*")
 
 
-def common_subsequence_length(item: Sequence[int], passage: Sequence[int]) -> int:
-    """The length of the longest common subsequence, with one bit per term of `item`.
-
-    See Crochemore, Iliopoulos, Pinzon and Reid, "A fast and practical bit-vector algorithm for the
-    longest common subsequence problem", Information Processing Letters 2001.
-    """
-    places: dict[int, int] = {}
-    for place, term in enumerate(item):
-        places[term] = places.get(term, 0) | 1 << place
-    unmatched = everything = (1 << len(item)) - 1
-    for mask in filter(None, map(places.get, passage)):
-        unmatched = ((unmatched + (unmatched & mask)) | (unmatched & ~mask)) & everything
-    return len(item) - unmatched.bit_count()
-
-
 def _blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.RecordBatch]:
     """The distinct items that have a term, in blocks of about `block_bytes`, one at a time."""
     items = store(items.where(F.col("text").rlike(r"[\p{L}\p{N}]")).distinct())
@@ -139,7 +120,9 @@ def _blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.RecordBatch]:
         yield from filter(len, ordered.combine_chunks().to_batches())
 
 
-def _search_block(texts: DataFrame, block: pa.RecordBatch, search: Search) -> DataFrame:
+def _search_block(
+    texts: DataFrame, block: pa.RecordBatch, rule: LeakRule, search: Search
+) -> DataFrame:
     hashes = [split_terms(block[name]).hashes() for name in ("text", "answer")]
     vocabulary = pa.array(np.unique(np.concatenate(hashes)))
     size = len(vocabulary)
@@ -153,29 +136,33 @@ def _search_block(texts: DataFrame, block: pa.RecordBatch, search: Search) -> Da
         for batch in text_slices(batches):
             yield batch.select(_ROW).append_column("terms", packed_runs(*numbered(batch["text"])))
 
-    def as_lists(terms: np.ndarray, offsets: np.ndarray) -> list[list[int]]:
-        return [run.tolist() for run in np.split(terms, offsets[1:-1])]
-
     corpus = store(texts.mapInArrow(number_terms, "doc_id LONG, text_hash LONG, terms BINARY"))
-    queries = cut_passages(*numbered(block["text"]), size)
+    items, answers = (TermRuns(*numbered(block[name])) for name in ("text", "answer"))
+    answers, item_ids = answers.or_end_of(items, _CLOSING_TERMS), block["item_id"].to_pylist()
+    queries = cut_passages(*items, size)
     space = fit_latent_space(corpus, queries, size, search.rank, search.svd_passes, search.seed)
-    item_ids = block["item_id"].to_pylist()
-    items, answers = (as_lists(*numbered(block[name])) for name in ("text", "answer"))
 
     def check(batches: Batches) -> Batches:
         for batch, terms, offsets in term_slices(batches, size):
             passages = cut_passages(terms, offsets, size)
+            passage, query, cosines = _close_pairs(passages, queries, space, search.min_cosine)
+            rows, numbers = passages.text[passage], queries.text[query]
+            # Where the item would lie, give or take a passage and room for rewording.
+            lengths = items.sizes()[numbers]
+            starts = offsets[rows] + passages.start[passage] - queries.start[query]
+            slack = 2 * CHUNK + lengths // 4 + answers.sizes()[numbers]
+            reach = [starts - slack, starts + lengths + slack]
+            firsts, ends = np.clip(reach, offsets[rows], offsets[rows + 1])
+
             best: dict[tuple[int, int], tuple[float, bool, float]] = {}
-            for passage, query, cosine in _close_pairs(passages, queries, space, search.min_cosine):
-                row, number = passages.text[passage], queries.text[query]
-                item, text = items[number], terms[offsets[row] : offsets[row + 1]]
-                # Where the item would start, give or take a passage and room for rewording.
-                start = passages.start[passage] - queries.start[query]
-                slack = 2 * CHUNK + len(item) // 4 + len(answers[number])
-                around = text[max(start - slack, 0) : start + len(item) + slack].tolist()
-                answer = answers[number] or item[-_CLOSING_TERMS:]
-                if evidence := _evidence(item, answer, around, search):
-                    best[row, number] = max(best.get((row, number), ()), (*evidence, cosine))
+            for first in range(0, len(rows), _CHECKS_PER_STEP):
+                some = slice(first, first + _CHECKS_PER_STEP)
+                around = TermRuns.cut(terms, firsts[some], ends[some])
+                suspects = items.take(numbers[some]), answers.take(numbers[some])
+                for index, *evidence in confirmed_leaks(*suspects, around, rule):
+                    key = rows[some][index], numbers[some][index]
+                    cosine = round(float(cosines[some][index]), 3)
+                    best[key] = max(best.get(key, ()), (*evidence, cosine))
             yield pa.RecordBatch.from_pylist(
                 [
                     {name: batch[name][row].as_py() for name in _ROW}
@@ -191,8 +178,8 @@ def _search_block(texts: DataFrame, block: pa.RecordBatch, search: Search) -> Da
 
 def _close_pairs(
     passages: Passages, queries: Passages, space: LatentSpace, min_cosine: float
-) -> Iterator[tuple[int, int, float]]:
-    """The numbers of a passage and a query that are close in the latent space, with the cosine."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The passages and queries that are close in the latent space, pair by pair, with cosines."""
     tiny = np.float32(1e-12)
     query_vectors = queries.sums(space.embedding)
     query_norms = np.linalg.norm(query_vectors, axis=1) + tiny
@@ -205,33 +192,15 @@ def _close_pairs(
     vectors, lengths = passages.sums(space.embedding), np.sqrt(passages.energies(space.idf))
     norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors)) + tiny
     step = max(1, _SCORES_PER_STEP // len(thresholds))
+    hits, scores = [np.zeros(0, np.int64)], [np.zeros(0)]
     for first in range(0, len(vectors), step):
-        scores = vectors[first : first + step] @ directions
-        hits = np.flatnonzero(scores >= norms[first : first + step, None])
-        passage, query = first + hits // len(thresholds), hits % len(thresholds)
-        # A passage that the space hardly represents must not look close through one shared term,
-        # so it is taken to keep at least the share of its length that the query keeps.
-        norm = np.maximum(norms[passage], lengths[passage] * retained[query])
-        cosines = scores.ravel()[hits] * thresholds[query] / norm
-        close = cosines >= thresholds[query]
-        rounded = cosines[close].astype(np.float64).round(3)
-        yield from zip(passage[close].tolist(), query[close].tolist(), rounded.tolist())
-
-
-def _evidence(
-    item: list[int], answer: list[int], around: list[int], search: Search
-) -> tuple[float, bool] | None:
-    """The overlap and whether the answer is there, if they show that the item has leaked."""
-    common = common_subsequence_length(item, around)
-    if common < search.min_terms:
-        return None
-    overlap, has_answer = common / len(item), tuple(answer) in _runs(around, len(answer))
-    needed = search.min_overlap_with_answer if has_answer else search.min_overlap
-    run = search.verbatim_run
-    if overlap >= needed or common >= run and _runs(item, run) & _runs(around, run):
-        return overlap, has_answer
-    return None
-
-
-def _runs(terms: list[int], length: int) -> set[tuple[int, ...]]:
-    return set(zip(*[terms[shift:] for shift in range(length)]))
+        products = (vectors[first : first + step] / norms[first : first + step, None]) @ directions
+        found = np.flatnonzero(products >= 1)
+        hits.append(first * len(thresholds) + found)
+        scores.append(products.ravel()[found])
+    passage, query = np.divmod(np.concatenate(hits), len(thresholds))
+    # A passage that the space hardly represents must not look close through one shared term, so it
+    # is taken to keep at least the share of its length that the query keeps.
+    discount = np.minimum(norms[passage] / (lengths[passage] * retained[query]), 1)
+    close = (margins := np.concatenate(scores) * discount) >= 1
+    return passage[close], query[close], (margins * thresholds[query])[close]

@@ -7,13 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pagelake.llm.decontamination import (
-    Search,
-    common_subsequence_length,
-    contamination_report,
-    drop_contaminated,
-    find_leaks,
-)
+from pagelake.llm.decontamination import Search, contamination_report, drop_contaminated, find_leaks
+from pagelake.llm.leak_checks import common_subsequence_length
 from pagelake.llm.queries import benchmark_contamination
 from tests.llm.corpora import Writer, documents, read_rows, with_clashing_columns
 from tests.support import bag
