@@ -12,7 +12,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagelake.llm.frames import id_and_text, shuffle_width, store, with_whole_row
+from pagelake.llm.frames import beside_texts, id_and_text, shuffle_width, store, with_whole_row
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _HASH = ["hash_high", "hash_low"]
@@ -68,7 +68,7 @@ def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
     return (
         with_whole_row(documents)
-        .join(bitmaps, "doc_id", "left")
+        .join(beside_texts(bitmaps), "doc_id", "left")
         .withColumn("lines", F.split("text", "\n"))
         .withColumn("kept", F.filter("lines", stays))
         .select(
