@@ -113,9 +113,11 @@ def _surviving_passages(passages: DataFrame, lengths: list[int], window: int) ->
     def cut(batches: Batches) -> Batches:
         for batch in text_slices(batches):
             words = split_words(batch["text"])
-            is_unique = np.zeros(len(words.starts) + 1, bool)
             rows, places = _list_items(batch["unique"])
-            is_unique[np.minimum(words.offsets[rows] + places, len(words.starts))] = True
+            marks = words.offsets[rows] + places
+            # A text that shares its id with a longer one also gets marks beyond its own end.
+            is_unique = np.zeros(len(words.starts), bool)
+            is_unique[marks[marks < words.offsets[rows + 1]]] = True
             starts = _window_starts(words, window)
             alive = starts[~is_unique[_parts_of(starts, words.hashes(), lengths, window)]]
             yield _runs_as_passages(batch, words, alive, window)
