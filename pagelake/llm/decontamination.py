@@ -159,7 +159,7 @@ def _search_block(
                 some = slice(first, first + _CHECKS_PER_STEP)
                 around = TermRuns.cut(terms, firsts[some], ends[some])
                 suspects = items.take(numbers[some]), answers.take(numbers[some])
-                for index, *evidence in confirmed_leaks(*suspects, around, rule):
+                for index, *evidence in confirmed_leaks(*suspects, around, space.idf, rule):
                     key = rows[some][index], numbers[some][index]
                     cosine = round(float(cosines[some][index]), 3)
                     best[key] = max(best.get(key, ()), (*evidence, cosine))

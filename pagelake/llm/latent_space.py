@@ -22,6 +22,8 @@ from pagelake.llm.words import offsets_of, owners, ranges, run_sums, text_bytes,
 CHUNK = 16
 
 _OVERSAMPLING = 16
+# Imagined passages without any term, so that in a small corpus a few uses make no term common.
+_PRIOR_PASSAGES = 100
 _SLICE_BYTES = 1 << 19
 _ROWS_IN_CACHE = 256
 
@@ -133,7 +135,7 @@ def fit_latent_space(
     corpus = corpus.select("terms")
     counts = sum_over_partitions(corpus, frequencies, (terms,))
     corpus_size = max(counts[-1], 1)
-    idf = np.log1p(corpus_size / (counts + 1)).astype(np.float32)
+    idf = np.log1p((corpus_size + _PRIOR_PASSAGES) / (counts + 1)).astype(np.float32)
     # Unknown terms only lengthen a passage's vector, and weigh as a common term would for that.
     idf[0], idf[-1] = idf[1:-1].min(), 0
 

@@ -13,22 +13,30 @@ from pagelake.llm.words import offsets_of, owners, ranges, run_sums
 class LeakRule(NamedTuple):
     """What counts as a leak.
 
-    A text has to hold, in order, at least `min_terms` of an item's terms. These must be
-    `min_overlap` of them all, or `min_overlap_with_answer` if the answer is there too, or include
-    `verbatim_run` in a row. An item of fewer than `min_terms` terms therefore matches nothing.
+    A text has to hold, in order, at least `min_terms` of an item's terms, so a shorter item matches
+    nothing. These must include `verbatim_run` in a row, or be `min_overlap` of them all, or
+    `min_overlap_with_answer` if the answer is there too. Common words line up by chance, so in the
+    last two cases the item's terms that the text has must also carry `min_weight` of its IDF.
     """
 
     min_terms: int = 8
+    verbatim_run: int = 13
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.4
-    verbatim_run: int = 13
+    min_weight: float = 0.45
 
     def holds(
-        self, common: np.ndarray, size: np.ndarray, has_answer: np.ndarray, has_run: np.ndarray
+        self,
+        common: np.ndarray,
+        size: np.ndarray,
+        weight: np.ndarray,
+        has_answer: np.ndarray,
+        has_run: np.ndarray,
     ) -> np.ndarray:
         """Whether items of `size` terms have leaked, given what was found of them."""
         needed = np.where(has_answer, self.min_overlap_with_answer, self.min_overlap)
-        return (common >= self.min_terms) & ((common / size >= needed) | has_run)
+        is_reworded = (common / size >= needed) & (weight >= self.min_weight)
+        return (common >= self.min_terms) & (has_run | is_reworded)
 
 
 class TermRuns(NamedTuple):
@@ -61,7 +69,7 @@ class TermRuns(NamedTuple):
 
 
 def confirmed_leaks(
-    items: TermRuns, answers: TermRuns, texts: TermRuns, rule: LeakRule
+    items: TermRuns, answers: TermRuns, texts: TermRuns, idf: np.ndarray, rule: LeakRule
 ) -> Iterator[tuple[int, float, bool]]:
     """Each number `i` whose text leaks its item, the overlap, and whether the answer is there.
 
@@ -75,9 +83,12 @@ def confirmed_leaks(
     so_far, run = offsets_of(of_item), rule.verbatim_run
     opens_run = np.zeros(len(of_item), bool)
     opens_run[np.flatnonzero(so_far[run:] - so_far[:-run] == run)] = True
+    weights = idf[items.terms]
+    weight = run_sums(weights * of_item, items.offsets) / run_sums(weights, items.offsets)
     possible = rule.holds(
         np.diff(so_far[items.offsets]),
         items.sizes(),
+        weight,
         run_sums(of_answer, answers.offsets) == answers.sizes(),
         run_sums(opens_run, items.offsets, bool),
     )
@@ -87,7 +98,7 @@ def confirmed_leaks(
         common = common_subsequence_length(item, text)
         has_answer = common >= rule.min_terms and tuple(answer) in _runs(text, len(answer))
         has_run = common >= run and not _runs(item, run).isdisjoint(_runs(text, run))
-        if rule.holds(common, len(item), has_answer, has_run):
+        if rule.holds(common, len(item), weight[number], has_answer, has_run):
             yield number, common / len(item), has_answer
 
 

@@ -3,13 +3,15 @@
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pagelake.llm.decontamination import Search, contamination_report, drop_contaminated, find_leaks
-from pagelake.llm.leak_checks import common_subsequence_length
+from pagelake.llm.leak_checks import LeakRule, TermRuns, common_subsequence_length, confirmed_leaks
 from pagelake.llm.queries import benchmark_contamination
+from pagelake.llm.words import offsets_of
 from tests.llm.corpora import Writer, documents, read_rows, with_clashing_columns
 from tests.support import bag
 
@@ -54,6 +56,16 @@ def test_half_an_item_leaks_only_with_its_answer_or_in_one_run(spark):
     assert bag(leaks, "doc_id", "has_answer") == Counter([(0, True), (2, False)])
 
 
+def test_common_words_that_line_up_by_chance_are_no_leak():
+    item, idf = [1, 2, 1, 7, 3, 2, 8, 1, 3, 9, 2, 1, 3], np.array([1.0] * 7 + [9.0] * 3)
+    texts = [[1, 2, 3] * 9, item[2:]]
+    runs = [
+        TermRuns(np.concatenate(parts), offsets_of(list(map(len, parts))))
+        for parts in ([item] * 2, [item[-3:]] * 2, texts)
+    ]
+    assert list(confirmed_leaks(*runs, idf, LeakRule())) == [(1, 11 / 13, True)]
+
+
 def test_nulls_repeated_rows_long_texts_and_clashing_columns(spark):
     writer = Writer()
     item = writer.text(30)
