@@ -19,7 +19,7 @@ from pagelake.llm.frames import bind, id_and_text
 K, S = 7, 2
 
 # Thai, Lao, Myanmar, Khmer, kana and the common Han ideographs.
-_UNSPACED = r"฀-໿က-႟ក-៿぀-ヿ㐀-鿿"
+_UNSPACED = r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 _SPACED_WORD = rf"[^\s{_UNSPACED}]++"
 
 
@@ -112,9 +112,9 @@ def fingerprint_documents(documents: DataFrame, k: int = K, s: int = S) -> DataF
 def compare_versions(rows: DataFrame, others: list[str], k: int = K, s: int = S) -> DataFrame:
     """Compare each row's `text` with the texts in its columns `others`.
 
-    Gives `doc_id`, the `text` and its `fingerprint`, and under the name of each other column a
-    struct of its `text`, `fingerprint`, `likeness` and `matches`. Spark computes only the fields
-    that are then selected. Rows stand alone, so ids may be null or repeated.
+    Gives `doc_id`, the `text` with its `fingerprint` and `anchors`, and under the name of each
+    other column a struct of those three and its `likeness` to the text. Rows stand alone, so ids
+    may be null or repeated.
     """
     texts = [F.col(name) for name in ["text", *others]]
     anchored = rows.select(
@@ -130,12 +130,13 @@ def compare_versions(rows: DataFrame, others: list[str], k: int = K, s: int = S)
             F.col(f"text_{index}").alias("text"),
             as_text(theirs).alias("fingerprint"),
             likeness(ours, theirs).alias("likeness"),
-            matched_positions(ours, theirs).alias("matches"),
+            theirs.alias("anchors"),
         )
 
     return anchored.select(
         "doc_id",
         F.col("text_0").alias("text"),
         as_text(ours).alias("fingerprint"),
+        ours.alias("anchors"),
         *[comparison(index).alias(name) for index, name in enumerate(others, 1)],
     )

@@ -5,7 +5,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from pagelake.llm.fingerprints import K, S, compare_versions, fingerprint_documents
+from pagelake.llm.fingerprints import (
+    K,
+    S,
+    compare_versions,
+    fingerprint_documents,
+    matched_positions,
+)
 from tests.llm.corpora import Writer, documents, with_clashing_columns
 from tests.support import executed_plan
 
@@ -35,7 +41,8 @@ def test_a_passage_keeps_its_anchors_in_any_context_and_is_located_by_them(spark
     passage = writer.text(80)
     host = f"{writer.text(200_000)}\n{passage}\t{writer.text(9)}"
     [alone] = anchors_of(spark, [passage])
-    matches = compared(spark, [(passage, host)]).select("other.matches").first().matches
+    places = matched_positions(F.col("anchors"), F.col("other.anchors"))
+    [matches] = compared(spark, [(passage, host)]).select(places).first()
     assert [tuple(match) for match in matches] == [(at, at + 200_000) for at, _ in alone]
 
 
