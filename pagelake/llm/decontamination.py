@@ -42,14 +42,14 @@ _LEAKS = pa.schema(
         "doc_id": pa.int64(),
         "text_hash": pa.int64(),
         "item_id": pa.int64(),
-        "cosine": pa.float64(),
         "overlap": pa.float64(),
         "has_answer": pa.bool_(),
+        "cosine": pa.float64(),
     }
 )
 _CLOSING_TERMS = 3
 _SCORES_PER_STEP = 1 << 18
-_CHECKS_PER_STEP = 512
+_TERMS_PER_STEP = 1 << 16
 
 
 class Search(NamedTuple):
@@ -65,6 +65,15 @@ class Search(NamedTuple):
     seed: int = 0
 
 
+class _Candidates(NamedTuple):
+    """Places to check: a text's `row`, an `item`, the term where it would `start`, the `cosine`."""
+
+    row: np.ndarray
+    item: np.ndarray
+    start: np.ndarray
+    cosine: np.ndarray
+
+
 def find_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -84,7 +93,7 @@ def find_leaks(
     items = benchmark.select(
         F.col("item_id").cast("long"), "text", F.coalesce(answer, F.lit("")).alias("answer")
     )
-    blocks = _blocks(items, search.block_bytes)
+    blocks = _blocks(items, search.block_bytes, rule.min_terms)
     found = [_search_block(texts, block, rule, search) for block in blocks]
     nothing = documents.sparkSession.createDataFrame(_LEAKS.empty_table())
     return reduce(DataFrame.union, found, nothing).dropDuplicates([*_ROW, "item_id"])
@@ -109,15 +118,17 @@ def drop_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     return join_summary(rows, leaks.select(*_ROW), _ROW, "left_anti").select("row.*")
 
 
-def _blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The distinct items that have a term, in blocks of about `block_bytes`, one at a time."""
-    items = store(items.where(F.col("text").rlike(r"[\p{L}\p{N}]")).distinct())
+def _blocks(items: DataFrame, block_bytes: int, min_terms: int) -> Iterator[pa.RecordBatch]:
+    """The distinct items that are long enough, in blocks of about `block_bytes`, one at a time."""
+    items = store(items.where(F.col("text").isNotNull()).distinct())
     size = items.agg(F.sum(F.octet_length("text") + F.octet_length("answer"))).first()[0] or 0
     blocks = -(-size // block_bytes)
     for number in range(blocks):
         block = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == number).toArrow()
         ordered = block.sort_by([(name, "ascending") for name in block.column_names])
-        yield from filter(len, ordered.combine_chunks().to_batches())
+        terms = split_terms(ordered["text"].combine_chunks()).counts()
+        usable = ordered.filter(terms >= max(min_terms, 1))
+        yield from filter(len, usable.combine_chunks().to_batches())
 
 
 def _search_block(
@@ -146,32 +157,14 @@ def _search_block(
         for batch, terms, offsets in term_slices(batches, size):
             passages = cut_passages(terms, offsets, size)
             passage, query, cosines = _close_pairs(passages, queries, space, search.min_cosine)
-            rows, numbers = passages.text[passage], queries.text[query]
-            # Where the item would lie, give or take a passage and room for rewording.
-            lengths = items.sizes()[numbers]
-            starts = offsets[rows] + passages.start[passage] - queries.start[query]
-            slack = 2 * CHUNK + lengths // 4 + answers.sizes()[numbers]
-            reach = [starts - slack, starts + lengths + slack]
-            firsts, ends = np.clip(reach, offsets[rows], offsets[rows + 1])
-
-            best: dict[tuple[int, int], tuple[float, bool, float]] = {}
-            for first in range(0, len(rows), _CHECKS_PER_STEP):
-                some = slice(first, first + _CHECKS_PER_STEP)
-                around = TermRuns.cut(terms, firsts[some], ends[some])
-                suspects = items.take(numbers[some]), answers.take(numbers[some])
-                for index, *evidence in confirmed_leaks(*suspects, around, space.idf, rule):
-                    key = rows[some][index], numbers[some][index]
-                    cosine = round(float(cosines[some][index]), 3)
-                    best[key] = max(best.get(key, ()), (*evidence, cosine))
-            yield pa.RecordBatch.from_pylist(
-                [
-                    {name: batch[name][row].as_py() for name in _ROW}
-                    | {"item_id": item_ids[number]}
-                    | dict(zip(("overlap", "has_answer", "cosine"), evidence))
-                    for (row, number), evidence in best.items()
-                ],
-                _LEAKS,
-            )
+            starts = passages.start[passage] - queries.start[query]
+            candidates = _Candidates(passages.text[passage], queries.text[query], starts, cosines)
+            found = _confirm(candidates, TermRuns(terms, offsets), items, answers, space.idf, rule)
+            leaks = [
+                (*[batch[name][row].as_py() for name in _ROW], item_ids[item], *evidence)
+                for (row, item), evidence in found.items()
+            ]
+            yield pa.RecordBatch.from_struct_array(pa.array(leaks, pa.struct(_LEAKS)))
 
     return store(corpus.mapInArrow(check, from_arrow_schema(_LEAKS)))
 
@@ -204,3 +197,36 @@ def _close_pairs(
     discount = np.minimum(norms[passage] / (lengths[passage] * retained[query]), 1)
     close = (margins := np.concatenate(scores) * discount) >= 1
     return passage[close], query[close], (margins * thresholds[query])[close]
+
+
+def _confirm(
+    candidates: _Candidates,
+    texts: TermRuns,
+    items: TermRuns,
+    answers: TermRuns,
+    idf: np.ndarray,
+    rule: LeakRule,
+) -> dict[tuple[int, int], tuple[float, bool, float]]:
+    """The best overlap, answer check and cosine for each row and item that turns out to leak."""
+    # The many passages of a long item point to much the same start, which is checked only once.
+    row, item, start, cosine = candidates
+    places = np.column_stack([row, item, start // (items.sizes()[item] // 8 + 1)])
+    order = np.lexsort([-cosine, *places.T])
+    chosen = order[np.diff(places[order], axis=0, prepend=-1).any(axis=1)]
+    row, item, start, cosine = (column[chosen] for column in candidates)
+
+    # The item may lie a passage to either side, and may have grown by rewording.
+    length = items.sizes()[item]
+    slack = 2 * CHUNK + length // 4 + answers.sizes()[item]
+    first, end = texts.offsets[row] + np.clip(
+        [start - slack, start + length + slack], 0, texts.sizes()[row]
+    )
+    best: dict[tuple[int, int], tuple[float, bool, float]] = {}
+    steps = np.cumsum(length + 2 * slack) // _TERMS_PER_STEP
+    for some in np.split(np.arange(len(row)), np.flatnonzero(np.diff(steps)) + 1):
+        around = TermRuns.cut(texts.terms, first[some], end[some])
+        suspects = items.take(item[some]), answers.take(item[some])
+        for index, overlap, has_answer in confirmed_leaks(*suspects, around, idf, rule):
+            key, closeness = (row[some[index]], item[some[index]]), float(cosine[some[index]])
+            best[key] = max(best.get(key, ()), (overlap, has_answer, round(closeness, 3)))
+    return best

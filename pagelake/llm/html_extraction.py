@@ -119,10 +119,8 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
             texts = pa.array(map(main_text, batch["html"].to_pylist()), pa.string())
             yield batch.drop_columns("html").append_column("text", texts)
 
-    keys = pages.select("page_id", F.col("url").cast("string"))
-    return pages.select("page_id", F.col("url").cast("string"), _html()).mapInArrow(
-        extract, keys.schema.add("text", "string")
-    )
+    rows = pages.select("page_id", F.col("url").cast("string"), _html())
+    return rows.mapInArrow(extract, rows.drop("html").schema.add("text", "string"))
 
 
 def best_subsequence(scores: Sequence[float]) -> tuple[int, int]:

@@ -53,7 +53,8 @@ def token_pieces(
     after a first one that may be shorter. `ids` are little-endian unsigned 32-bit integers. Rows
     stand alone, so ids may be null or repeated.
 
-    `tokenizer_file` is a file of the `tokenizers` library. Only this process reads it.
+    `tokenizer_file` is a file of the `tokenizers` library. Only this process reads it. As in that
+    library, the spelling of a special token within a text gives that token.
     """
     if max_length < 1:
         raise ValueError("A piece must hold at least one token.")

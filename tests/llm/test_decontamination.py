@@ -66,6 +66,14 @@ def test_common_words_that_line_up_by_chance_are_no_leak():
     assert list(confirmed_leaks(*runs, idf, LeakRule())) == [(1, 11 / 13, True)]
 
 
+def test_a_very_long_item_is_found_whole_and_by_an_excerpt(spark):
+    writer = Writer()
+    item = writer.text(50_000)
+    texts = [item, f"{writer.text(99)} {item[100_000:100_400]}", writer.text(2000)]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, [(1, item)]))
+    assert bag(leaks, "doc_id") == Counter([(0,), (1,)])
+
+
 def test_nulls_repeated_rows_long_texts_and_clashing_columns(spark):
     writer = Writer()
     item = writer.text(30)
