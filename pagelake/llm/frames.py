@@ -54,6 +54,11 @@ def shuffle_width(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def uniform(seed: int, value: Column) -> Column:
+    """A number from 0 up to 1 that only the seed and the value decide."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), value), 11) / float(1 << 53)
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` evaluated once per row, even if `body` uses it inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -27,7 +27,14 @@ from pagelake.llm.count_tree import (
     reaches_threshold,
     surviving_pairs,
 )
-from pagelake.llm.frames import Batches, id_and_text, store, sum_over_partitions, with_whole_row
+from pagelake.llm.frames import (
+    Batches,
+    id_and_text,
+    store,
+    sum_over_partitions,
+    uniform,
+    with_whole_row,
+)
 from pagelake.llm.words import (
     mix,
     offsets_of,
@@ -46,7 +53,7 @@ from pagelake.operators.skew import join_summary
 _DIGEST = ["digest_high", "digest_low"]
 _LABELS = ["component", "first_block", "previous_block"]
 _COUNTER_BITS = 20
-_VISITOR_GROWTH = 256
+_VISITOR_GROWTH = 32
 
 
 def similarity_components(
@@ -250,7 +257,7 @@ def _choose_visitors(members: DataFrame, components: DataFrame, turn: int) -> Da
         .where((F.col("outsiders") > 0) & (F.col("least_previous") < F.col("greatest_previous")))
     )
     visitors = F.least("outsiders", F.lit(_VISITOR_GROWTH**turn))
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit(turn)), "outsiders") < visitors
+    drawn = uniform(turn, F.col("doc_id")) * F.col("outsiders") < visitors
     outside = F.col("component") != F.col("largest")
     visits = outside & drawn if turn else F.col("doc_id") == F.col("typical.doc_id")
     return join_summary(labelled, open_blocks, ["block"]).select(

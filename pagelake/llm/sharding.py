@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagelake.llm.frames import shuffle_width, store
+from pagelake.llm.frames import shuffle_width, store, uniform
 from pagelake.operators.skew import join_summary, running_before
 
 _BUCKETS_PER_TASK = 16
@@ -36,7 +36,7 @@ def assign_shards(
     rows = store(
         documents.select(
             F.col(stratum).alias("stratum"),
-            _uniform(seed, F.col("doc_id").cast("long")).alias("draw"),
+            uniform(seed, F.col("doc_id").cast("long")).alias("draw"),
             F.struct("*").alias("row"),
         )
     )
@@ -44,7 +44,7 @@ def assign_shards(
     tie_break = [F.col("row.doc_id"), F.xxhash64(F.to_json("row"))]
 
     # Each stratum has its own phase, or all strata of one row would crowd the middle shard.
-    phase = _uniform(seed + 1, F.col("stratum"))
+    phase = uniform(seed + 1, F.col("stratum"))
     sizes = rows.groupBy("stratum").count()
     ranked = join_summary(_rank(rows, ["stratum"], tie_break), sizes, ["stratum"])
     spread = ranked.select(((F.col("rank") + phase) / F.col("count")).alias("draw"), "row")
@@ -77,11 +77,6 @@ def write_shards(
     ordered.write.partitionBy("shard").parquet(folder)
 
 
-def _uniform(seed: int, value: Column) -> Column:
-    """A number from 0 up to 1 that only the seed and the value decide."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), value), 11) / float(1 << 53)
-
-
 def _rank(rows: DataFrame, group: Sequence[str], tie_break: Sequence[Column]) -> DataFrame:
     """Add each row's `rank` from 0 by `draw` within its group.
 
