@@ -20,7 +20,6 @@ K, S = 7, 2
 
 # Thai, Lao, Myanmar, Khmer, kana and the common Han ideographs.
 _UNSPACED = r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
-_SPACED_WORD = rf"[^\s{_UNSPACED}]++"
 
 
 def anchors(text: Column, k: int = K, s: int = S) -> Column:
@@ -45,8 +44,9 @@ def anchors(text: Column, k: int = K, s: int = S) -> Column:
     def of_tokens(hashes: Column) -> Column:
         def closed(inner: Column) -> Column:
             def least_is_at_an_edge(first: Column) -> Column:
-                least = F.array_min(F.slice(inner, first + 1, k - s + 1))
-                return least == F.least(inner[first], inner[first + (k - s)])
+                # Taken one by one, because `slice` would copy the whole array at every position.
+                runs = [inner[first + step] for step in range(k - s + 1)]
+                return F.least(*runs) == F.least(runs[0], runs[-1])
 
             return F.filter(starts(hashes, k), least_is_at_an_edge)
 
@@ -58,7 +58,9 @@ def anchors(text: Column, k: int = K, s: int = S) -> Column:
         inner = F.transform(starts(hashes, s), lambda first: run_hash(hashes, first, s))
         return bind(bind(inner, closed), labelled)
 
-    tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rf"{_SPACED_WORD}|\S"), 0)
+    # Splitting is several times faster in Spark than extracting all matches of a token pattern.
+    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), f"[{_UNSPACED}]", " $0 ")
+    tokens = F.array_remove(F.split(spaced, r"\s+"), "")
     return bind(F.transform(tokens, lambda token: F.hash(token)), of_tokens)
 
 

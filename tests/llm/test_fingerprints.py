@@ -39,11 +39,11 @@ def test_anchors_are_the_kmers_whose_least_inner_run_is_at_an_edge(spark):
 def test_a_passage_keeps_its_anchors_in_any_context_and_is_located_by_them(spark):
     writer = Writer()
     passage = writer.text(80)
-    host = f"{writer.text(200_000)}\n{passage}\t{writer.text(9)}"
+    host = f"{writer.text(1_000_000)}\n{passage}\t{writer.text(9)}"
     [alone] = anchors_of(spark, [passage])
     places = matched_positions(F.col("anchors"), F.col("other.anchors"))
     [matches] = compared(spark, [(passage, host)]).select(places).first()
-    assert [tuple(match) for match in matches] == [(at, at + 200_000) for at, _ in alone]
+    assert [tuple(match) for match in matches] == [(at, at + 1_000_000) for at, _ in alone]
 
 
 def test_likeness_falls_with_the_share_that_differs(spark):
