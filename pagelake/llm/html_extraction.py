@@ -34,7 +34,8 @@ _TAG_KINDS = {
     tag: kind
     for kind, tags in {
         "paragraph": "blockquote br p pre",
-        "heading": "h1 h2 h3 h4 h5 h6",
+        "title": "h1",
+        "heading": "h2 h3 h4 h5 h6",
         "link": "a",
         "list": "dd dl dt li ol ul",
         "table": "caption table tbody td tfoot th thead tr",
@@ -140,7 +141,8 @@ def _html() -> Column:
 
 
 def _prior(zone: str, kind: str) -> float:
-    discount = _ELSEWHERE_DISCOUNT if zone == "elsewhere" and kind.startswith("word") else 1
+    is_stray = zone == "elsewhere" and kind.startswith("word") and kind != "word:title"
+    discount = _ELSEWHERE_DISCOUNT if is_stray else 1
     return _ZONE_PRIORS.get(zone) or discount * _KIND_PRIORS.get(kind, _OTHER_PRIOR)
 
 

@@ -37,7 +37,7 @@ _FURNITURE_WORDS = frozenset(
     "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
     "replies reply search share sidebar signup social sponsor sponsored subscribe widget".split()
 )
-# A class that starts with one of these words describes the element and does not name it.
+# What follows one of these words in a class describes the element and does not name it.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 
 _MARKUP = re.compile(
@@ -166,8 +166,9 @@ def _furniture_hint(attributes: dict[str, str]) -> str | None:
     if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
         return "hidden"
     for label in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
-        parts = [part.lower() for part in _NAME_PART.findall(label)]
-        if parts and parts[0] not in _DESCRIBING_WORDS:
-            if hint := next((part for part in parts if part in _FURNITURE_WORDS), None):
-                return hint
+        for part in map(str.lower, _NAME_PART.findall(label)):
+            if part in _DESCRIBING_WORDS:
+                break
+            if part in _FURNITURE_WORDS:
+                return part
     return None

@@ -26,6 +26,7 @@ LAYOUTS = [
     f"<div class='page has-sidebar'>{BODY}<div class=sideBar-widget>{FIRST}</div></div>{LINKS}",
     f"<form><div class=sidebar-layout><div role=main>{BODY}</div><p>{SECOND}</div></form>",
     f"<p class=cookieNotice>We use cookies<div>{BODY}<form><p>Your mail<input></form></div>",
+    f"{LINKS}<div class=page-with-sidebar>{BODY}</div>",
     "<article>" + BODY.replace("<h1>A title</h1>", "<header><h1>A title</h1>By me</header>"),
 ]
 
