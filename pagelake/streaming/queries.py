@@ -11,7 +11,6 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from pagelake.operators.pagination import ATTEMPT
 from pagelake.operators.partitions import partition_list
 from pagelake.plans.queries import RUN_TIME
 from pagelake.plans.sandbox import sandbox
@@ -21,7 +20,7 @@ from pagelake.sources.export import ExportedTable, read_export
 from pagelake.sources.merging import KeyedTable
 from pagelake.sources.parquet import ParquetTable, StreamedTable
 from pagelake.streaming import catalog, load, monitors
-from pagelake.streaming.replay import DELIVERIES, Replay, copies_apart, in_order, scattered
+from pagelake.streaming.replay import DELIVERIES, Replay, by_turns, in_order, scattered
 from pagelake.streaming.runner import drain
 
 RUN_ID = "stream-1"
@@ -86,7 +85,7 @@ def stream_replicate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fetch_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow fetch runs live, so that a day is ingested only once its run is complete."""
-    responses = Replay(read_export(spark, data_dir, "api_responses"), copies_apart(*ATTEMPT))
+    responses = Replay(read_export(spark, data_dir, "api_responses"), by_turns())
     status = ParquetTable(spark, scratch_folder(spark, "run-status"))
     _play(spark, monitors.track_runs(responses.stream, status, _progress(spark)), responses)
     return status.read()
@@ -94,7 +93,7 @@ def stream_fetch_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count timeouts, throttling and errors of page requests in ten-minute windows."""
-    responses = Replay(read_export(spark, data_dir, "api_responses"), copies_apart(*ATTEMPT))
+    responses = Replay(read_export(spark, data_dir, "api_responses"), by_turns())
     health = ParquetTable(spark, scratch_folder(spark, "fetch-health"))
     _play(spark, monitors.track_fetch_health(responses.stream, health, _progress(spark)), responses)
     return health.read().drop(health.partition_column)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagelake import filesystem
@@ -16,10 +16,9 @@ def scattered(*columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(DELIVERIES))
 
 
-def copies_apart(*key: str) -> Column:
-    """Like `scattered`, but the copies of a row come in different deliveries."""
-    copy = F.row_number().over(Window.partitionBy(*key).orderBy(F.lit(0)))
-    return (scattered(*key) + copy) % DELIVERIES
+def by_turns() -> Column:
+    """A delivery by each row's place in the table, so that copies of a row can come far apart."""
+    return F.monotonically_increasing_id() % DELIVERIES
 
 
 def in_order(column: str, values: list[str]) -> Column:
