@@ -8,14 +8,16 @@ from collections.abc import Sequence
 from pagelake.operators.partitions import grouped_for_writing
 from pagelake.operators.records import staged_rows
 from pagelake.schemas import GAMES, Dataset
-from pagelake.sources.table import Table, WritableTable
+from pagelake.sources.catalog import CatalogTable
+from pagelake.sources.parquet import ParquetTable
+from pagelake.sources.table import Table
 
 log = logging.getLogger(__name__)
 
 
 def stage(
     bronze: Table,
-    silver: WritableTable,
+    silver: ParquetTable | CatalogTable,
     days: Sequence[str] | None = None,
     *,
     dataset: Dataset = GAMES,
@@ -32,8 +34,8 @@ def stage(
         strict: Fail, and write nothing, where a malformed page would otherwise be skipped.
     """
     days = bronze.partitions() if days is None else days
-    silver.create(dataset.staged)
-    rows = staged_rows(bronze.read(days), dataset.widened_to(silver.schema), strict)
+    dataset = dataset.widened_to(silver.schema) if silver.exists() else dataset
+    rows = staged_rows(bronze.read(days), dataset, strict)
     silver.overwrite(grouped_for_writing(rows, len(days)))
 
     counts = silver.counts(days)

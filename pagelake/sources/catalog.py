@@ -31,9 +31,13 @@ class CatalogTable(WritableTable, TrackedTable):
             self.spark.table(f"{self.name}.snapshots"), self.spark.table(f"{self.name}.entries")
         )
 
+    def exists(self) -> bool:
+        """Whether the catalog has the table."""
+        return self.spark.catalog.tableExists(self.name)
+
     def create(self, schema: StructType) -> None:
         """Create the table without rows, unless it exists."""
-        if not self.spark.catalog.tableExists(self.name):
+        if not self.exists():
             self._create_with(literal_rows(self.spark, [], schema))
 
     def overwrite(self, rows: DataFrame) -> Written:
@@ -53,7 +57,7 @@ class CatalogTable(WritableTable, TrackedTable):
 
     def _write(self, rows: DataFrame, change: Callable[[DataFrameWriterV2], None]) -> Written:
         def write(observed: DataFrame) -> None:
-            if self.spark.catalog.tableExists(self.name):
+            if self.exists():
                 change(observed.writeTo(self.name))
             else:
                 self._create_with(observed)
