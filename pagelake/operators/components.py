@@ -32,8 +32,10 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     """
     levels = []
     remaining = materialize(_undirected(edges))
-    while not levels or not remaining.isEmpty():
-        leaders = materialize(_choose_leaders(remaining, len(levels), edges_per_chunk))
+    while (left := remaining.count()) or not levels:
+        # The more edges a task sees together, the further it can follow them.
+        chunks = remaining.coalesce(left // edges_per_chunk + 1)
+        leaders = materialize(_choose_leaders(chunks, len(levels), edges_per_chunk))
         levels.append(leaders)
         merged = _follow(_follow(remaining, "a", leaders), "b", leaders)
         remaining = materialize(_undirected(merged.where(F.col("a") != F.col("b"))))
