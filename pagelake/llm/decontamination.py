@@ -12,7 +12,7 @@ The benchmark is searched in blocks of bounded size, each with a space over its
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pagelake.llm.frames import Batches, id_and_text, store, with_whole_row
+from pagelake.llm.frames import Batches, id_and_text, store, stored_briefly, with_whole_row
 from pagelake.llm.latent_space import (
     CHUNK,
     LatentSpace,
@@ -147,13 +147,11 @@ def _search_block(
         for batch in text_slices(batches):
             yield batch.select(_ROW).append_column("terms", packed_runs(*numbered(batch["text"])))
 
-    corpus = store(texts.mapInArrow(number_terms, "doc_id LONG, text_hash LONG, terms BINARY"))
     items, answers = (TermRuns(*numbered(block[name])) for name in ("text", "answer"))
     answers, item_ids = answers.or_end_of(items, _CLOSING_TERMS), block["item_id"].to_pylist()
     queries = cut_passages(*items, size)
-    space = fit_latent_space(corpus, queries, size, search.rank, search.svd_passes, search.seed)
 
-    def check(batches: Batches) -> Batches:
+    def check(space: LatentSpace, batches: Batches) -> Batches:
         for batch, terms, offsets in term_slices(batches, size):
             passages = cut_passages(terms, offsets, size)
             passage, query, cosines = _close_pairs(passages, queries, space, search.min_cosine)
@@ -166,7 +164,10 @@ def _search_block(
             ]
             yield pa.RecordBatch.from_struct_array(pa.array(leaks, pa.struct(_LEAKS)))
 
-    return store(corpus.mapInArrow(check, from_arrow_schema(_LEAKS)))
+    as_terms = texts.mapInArrow(number_terms, "doc_id LONG, text_hash LONG, terms BINARY")
+    with stored_briefly(as_terms) as corpus:
+        space = fit_latent_space(corpus, queries, size, search.rank, search.svd_passes, search.seed)
+        return store(corpus.mapInArrow(partial(check, space), from_arrow_schema(_LEAKS)))
 
 
 def _close_pairs(

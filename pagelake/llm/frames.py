@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from math import isqrt
 
 import numpy as np
@@ -10,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagelake.session import materialize, overridden
+from pagelake import filesystem
+from pagelake.session import materialize, overridden, scratch_folder, write_and_read
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -40,6 +42,20 @@ def store(frame: DataFrame) -> DataFrame:
         return materialize(frame)
 
 
+@contextmanager
+def stored_briefly(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like `store`, for a large table in a new folder that is removed at the end of the block."""
+    spark = frame.sparkSession
+    folder = scratch_folder(spark, "intermediate")
+    with overridden(spark, _STORE_SETTINGS):
+        stored = write_and_read(frame, folder)
+    try:
+        yield stored
+    finally:
+        file_system, path = filesystem.resolve(spark, folder)
+        file_system.delete(path, True)
+
+
 def beside_texts(per_document: DataFrame) -> DataFrame:
     """Mark a table of short rows that grows with the corpus, for a join with the texts.
 
