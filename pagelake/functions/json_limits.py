@@ -32,7 +32,8 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def with_short_names(text: Column) -> Column:
     """The text with every name cut to 25,000 characters, which leaves it as valid as it was."""
-    return F.regexp_replace(text, _LONG_NAME, '$1"')
+    may_have_one = F.octet_length(text) > _NAME_CODE_POINTS
+    return F.when(may_have_one, F.regexp_replace(text, _LONG_NAME, '$1"')).otherwise(text)
 
 
 def with_shallow_fields(page: Column) -> Column:

@@ -66,7 +66,8 @@ def page_records(payload: Column, record: StructType) -> Column:
     `typed_record` finishes them.
     """
     quoted = F.regexp_replace(payload, _UP_TO_NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
-    return once(quoted, lambda text: _read_page(text, columns(**dict.fromkeys(record.names, TEXT))))
+    raw = columns(**dict.fromkeys(record.names, TEXT))
+    return once(quoted if raw else payload, lambda text: _read_page(text, raw))
 
 
 def typed_record(raw: Column, record: StructType) -> Column:
