@@ -5,6 +5,9 @@ other word is scored by the mean log frequency of its longest known character n-
 that lacks a feature gets a fixed low value for it (Jauhiainen, Lindén and Jauhiainen, "HeLI, a
 word-based backoff method for language identification", VarDial 2016).
 
+Some language always fits best, also for a text in a language that was never learned. Such a text
+gives itself away by its words, which are far rarer than those of the language that it resembles.
+
 A word is a lower-cased run of letters and marks.
 """
 
@@ -37,6 +40,8 @@ UNDETERMINED = "und"
 MAX_MODEL_ROWS = 20_000_000
 
 _WORD = 0
+# About three usual words, imagined in every text, so that a few rare ones do not make it foreign.
+_PRIOR_GAIN = 15
 _SLICE_BYTES = 1 << 21
 _VERDICT = "STRUCT<lang: STRING, score: DOUBLE>"
 
@@ -67,10 +72,14 @@ class FeatureTable(NamedTuple):
 
 
 class LanguageModel(NamedTuple):
-    """The `languages` in order, and a table per n-gram length; length 0 stands for whole words."""
+    """The `languages` in order, and a table per n-gram length; length 0 stands for whole words.
+
+    `usual_gains` has, per language, what a word of a new text gains on average as a whole word.
+    """
 
     languages: list[str]
     tables: dict[int, FeatureTable]
+    usual_gains: np.ndarray
 
 
 def fit_language_model(
@@ -104,16 +113,19 @@ def fit_language_model(
         length: _feature_table(entries.filter(pc.field("length") == length), languages)
         for length in pc.unique(entries["length"]).to_pylist()
     }
-    return LanguageModel(languages, tables)
+    return LanguageModel(languages, tables, _usual_gains(entries, languages))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Per input `row`: `doc_id`, the likeliest language `lang_pred` and its `score` from 0 to 1.
 
     Only the text decides, so ids may be null or repeated. A null text, one without a letter, and
-    any text under a model without languages give `und` and 0. The score is the language's
-    posterior times the share of words that the model knows anything of, so an unseen script
-    scores 0. Ties go to the first language in alphabetical order.
+    any text under a model without languages give `und` and 0. Ties go to the first language in
+    alphabetical order.
+
+    The score is the language's posterior, times the share of words that the model knows anything
+    of, times the share of the usual gain that its whole words reach in any language. So an unseen
+    script scores 0, an unlearned language in a known script low, and a mix of learned ones high.
     """
 
     @F.arrow_udf(_VERDICT)
@@ -164,7 +176,7 @@ def _word_counts(examples: DataFrame) -> DataFrame:
 
 
 def _most_frequent(features: DataFrame, limit: int) -> DataFrame:
-    """The `limit` most frequent features per language and length, with their `frequency`.
+    """The `limit` most frequent features per language and length, with `count` and `frequency`.
 
     A histogram of counts finds each table's cut-off, so that no task sorts a whole vocabulary. Its
     bars are split by a hash, because nearly all features may have the same count.
@@ -185,7 +197,7 @@ def _most_frequent(features: DataFrame, limit: int) -> DataFrame:
         join_summary(features, cutoffs, [*table, *bar])
         .withColumn("rank", F.col("before") + F.row_number().over(in_bar))
         .where(F.col("rank") <= limit)
-        .select(*table, "feature", (F.col("count") / F.col("total")).alias("frequency"))
+        .select(*table, "feature", "count", (F.col("count") / F.col("total")).alias("frequency"))
     )
 
 
@@ -193,13 +205,26 @@ def _feature_table(entries: pa.Table, languages: list[str]) -> FeatureTable:
     hashes = _whole(entries["feature"].combine_chunks()).hashes()
     order = np.argsort(hashes, kind="stable")
     distinct, counts = np.unique(hashes, return_counts=True)
-    frequencies = entries["frequency"].to_numpy()
-    # A missing feature counts as four times rarer than the rarest one that was kept.
-    gains = np.log(4 * frequencies / frequencies.min()).astype(np.float32)
+    gains = _gains(entries["frequency"].to_numpy())
     lang_ids = pc.index_in(entries["lang"], pa.array(languages)).to_numpy()
     return FeatureTable(distinct, offsets_of(counts), lang_ids[order], gains[order])
 
 
+def _gains(frequencies: np.ndarray) -> np.ndarray:
+    """A missing feature counts as four times rarer than the rarest one of its table."""
+    return np.log(4 * frequencies / frequencies.min(initial=1)).astype(np.float32)
+
+
+def _usual_gains(entries: pa.Table, languages: list[str]) -> np.ndarray:
+    """A leave-one-out estimate: a word that was seen once would have gained nothing before."""
+    words = entries.filter(pc.field("length") == _WORD)
+    frequencies, is_repeated = words["frequency"].to_numpy(), words["count"].to_numpy() > 1
+    lang_ids = pc.index_in(words["lang"], pa.array(languages, pa.string())).to_numpy()
+    means = np.bincount(lang_ids, frequencies * _gains(frequencies) * is_repeated, len(languages))
+    # Rounding hides the last digits, which depend on the order of the entries.
+    return means.round(6)
+
+
 def _whole(strings: pa.Array) -> Words:
     data, bounds = text_bytes(strings)
     return Words(data, bounds[:-1], bounds[1:], np.arange(len(bounds)))
@@ -227,18 +252,20 @@ def _ngrams(words: pa.Array, length: int) -> Words:
     return Words(data, characters[starts], characters[starts + length], offsets_of(counts))
 
 
-def _word_gains(vocabulary: pa.Array, model: LanguageModel) -> np.ndarray:
-    """Per word and language, the gain at the first level of the backoff that knows the word."""
+def _word_gains(vocabulary: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's gains at the first backoff level that knows it, and whether it is known whole."""
     gains = np.zeros((len(vocabulary), len(model.languages)))
-    unknown = np.arange(len(vocabulary))
+    unknown, is_whole = np.arange(len(vocabulary)), np.zeros(len(vocabulary), bool)
     for length in sorted(model.tables, key=lambda length: (length != _WORD, -length)):
         words = vocabulary.take(unknown)
         features = _whole(words) if length == _WORD else _ngrams(words, length)
         shape = len(unknown), len(model.languages)
         found = model.tables[length].mean_gains(features.hashes(), owners(features.counts()), shape)
         gains[unknown] = found
-        unknown = unknown[~found.any(axis=1)]
-    return gains
+        is_known = found.any(axis=1)
+        is_whole[unknown[is_known]] = length == _WORD
+        unknown = unknown[~is_known]
+    return gains, is_whole
 
 
 def _verdicts(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
@@ -246,13 +273,16 @@ def _verdicts(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
     best, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
     if model.languages:
         vocabulary, ids, offsets = _vocabulary(texts)
-        gains = _word_gains(vocabulary, model)
+        gains, is_whole = _word_gains(vocabulary, model)
         counts = np.maximum(np.diff(offsets), 1)
         sums = np.column_stack([run_sums(column[ids], offsets) for column in gains.T.copy()])
         # A text's words are far from independent, so evidence grows with the root of their count.
         evidence = (sums - sums.max(axis=1, keepdims=True)) / np.sqrt(counts)[:, None]
         known_share = run_sums(gains.any(axis=1)[ids], offsets) / counts
+        likeliest = sums.argmax(axis=1)
+        reached = run_sums((gains.max(axis=1) * is_whole)[ids], offsets) + _PRIOR_GAIN
+        familiarity = np.minimum(reached / (model.usual_gains[likeliest] * counts + _PRIOR_GAIN), 1)
         lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        best = np.where(lettered, sums.argmax(axis=1), best)
-        score = np.where(lettered, known_share / np.exp(evidence).sum(axis=1), score)
+        best = np.where(lettered, likeliest, best)
+        score = np.where(lettered, familiarity * known_share / np.exp(evidence).sum(axis=1), score)
     return pa.StructArray.from_arrays([names.take(best), pa.array(score)], ["lang", "score"])

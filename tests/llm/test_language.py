@@ -1,5 +1,6 @@
 """Languages are told apart by words, and by character n-grams where the words are new."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -53,6 +54,29 @@ def test_texts_without_letters_are_undetermined_and_unseen_scripts_score_nothing
     assert verdicts(spark, model, texts) == [*[("und", 0.0)] * 4, ("aa", 0.0)]
 
 
+def test_an_unlearned_language_is_rejected_and_the_learned_ones_stay(spark, typical_corpus):
+    rows = read_table(spark, typical_corpus, "documents")
+    without_english = fit_language_model(rows.where("lang != 'en' AND doc_id % 2 = 0"))
+    unseen = rows.where("doc_id % 2 = 1")
+    given, kept = bag(unseen, "lang"), bag(keep_identified(unseen, without_english), "lang")
+    assert kept.pop(("en",), 0) < 0.2 * given.pop(("en",))
+    assert kept.total() > 0.97 * given.total()
+
+
+def test_a_text_that_mixes_learned_languages_is_not_foreign(spark, model):
+    mixed = f"{Writer(8, 'aa').text(120)} {Writer(8, 'bb').text(80)}"
+    foreign = "the quick brown fox jumps over the lazy dog " * 20
+    (_, of_mixed), (_, of_foreign) = verdicts(spark, model, [mixed, foreign])
+    assert of_foreign < 0.1 < 0.8 < of_mixed
+
+
+def test_a_script_without_spaces_is_not_expected_to_repeat_its_words(spark):
+    chance = random.Random(0)
+    phrases = ["".join(chance.choices("あいうえお", k=12)) for _ in range(200)]
+    unspaced = fit_language_model(documents(spark, [(1, "、".join(phrases[:100]), "ja")]))
+    assert verdicts(spark, unspaced, ["、".join(phrases[100:])]) == [("ja", 1.0)]
+
+
 def test_filtering_keeps_rows_as_they_are(spark, model):
     ours, theirs = Writer(7, "aa").text(9), Writer(7, "cc").text(9)
     rows = [(1, ours), (1, ours), (None, ours), (2, theirs), (3, None), (4, "ጤና")]
