@@ -9,53 +9,49 @@
 4. A block is done when its remaining members are known to be connected. The first visitor is its
    most typical member, so a group of near copies costs about one comparison per member. Members
    that stay apart visit in later passes, until no pair is left undecided.
+
+`similar_pairs` lists every link instead. There all members visit in a single pass.
 """
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Iterable, Iterator
+from itertools import count, groupby, islice
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagelake.llm.count_tree import (
-    GROUPS,
-    Boxes,
-    count_vectors,
-    reaches_threshold,
-    surviving_pairs,
-)
-from pagelake.llm.frames import (
-    Batches,
-    id_and_text,
-    store,
-    sum_over_partitions,
-    uniform,
-    with_whole_row,
-)
-from pagelake.llm.words import (
-    mix,
-    offsets_of,
-    packed_runs,
-    ranges,
-    run_sums,
-    split_words,
-    text_bytes,
-    text_slices,
-    window_hashes,
-)
+from pagelake.llm.count_tree import GROUPS, Boxes, reaches_threshold, surviving_pairs
+from pagelake.llm.frames import Batches, id_and_text, store, uniform, with_whole_row
+from pagelake.llm.shingles import describe_sets, shingle_sets
+from pagelake.llm.words import text_bytes, text_slices
 from pagelake.operators.components import connected_components
 from pagelake.operators.latest import latest_per_key
 from pagelake.operators.skew import join_summary
 
 _DIGEST = ["digest_high", "digest_low"]
 _LABELS = ["component", "first_block", "previous_block"]
-_COUNTER_BITS = 20
+_LINK = ["a", "b", "shared", "combined"]
+_LINKS_PER_BATCH = 10_000
 _VISITOR_GROWTH = 32
 
 
+class SimilarPairs(NamedTuple):
+    """All links of a corpus, without spelling out those between copies.
+
+    Attributes:
+        pairs: Representatives `a` < `b` that link, with their Jaccard `similarity`.
+        membership: Each `doc_id` with its `representative`, the least id that has the same set.
+    """
+
+    pairs: DataFrame
+    membership: DataFrame
+
+
 def similarity_components(
     documents: DataFrame, shingle_words: int = 5, percent: int = 80, cell_size: int = 256
 ) -> DataFrame:
@@ -70,15 +66,8 @@ def similarity_components(
     nothing either and has a null component. Rows that share an id are one document, with the
     text that has the most shingles, and all get its component.
     """
-    if shingle_words < 1 or not 0 < percent <= 100:
-        raise ValueError("Shingles need a word, and the threshold must be from 1 to 100 percent.")
     texts = id_and_text(documents)
-    sets = store(_describe_sets(texts, shingle_words, percent))
-    linkable = F.col("doc_id").isNotNull() & (F.col("size") > 0)
-    digests = sets.where(linkable).select("doc_id", "size", *_DIGEST)
-    identified = store(latest_per_key(digests, ["doc_id"], ["size", *_DIGEST]))
-    classes = store(identified.groupBy(*_DIGEST).agg(F.min("doc_id").alias("node")))
-
+    sets, identified, classes = _equal_sets(texts, shingle_words, percent)
     members, points = _block_members(sets, classes)
     components = _connect(members, points, texts, shingle_words, percent, cell_size)
     labelled = join_summary(identified, classes.join(components, "node", "left"), _DIGEST)
@@ -90,6 +79,31 @@ def similarity_components(
     )
 
 
+def similar_pairs(
+    documents: DataFrame, shingle_words: int = 5, percent: int = 80, cell_size: int = 256
+) -> SimilarPairs:
+    """Every link between different sets, by the rules of `similarity_components`.
+
+    Rows without an id or without words are in neither table, and an empty table gives two empty
+    ones. The cost grows with the number of links, which is quadratic in a group of near copies;
+    use this to review groups, and `similarity_components` to find them.
+    """
+    texts = id_and_text(documents)
+    sets, identified, classes = _equal_sets(texts, shingle_words, percent)
+    members, points = _block_members(sets, classes)
+    sizes = members.groupBy("block").agg(F.count("*").alias("members"))
+    everyone = join_summary(members, sizes, ["block"]).withColumns(
+        {"component": F.col("doc_id"), "visitors": F.col("members"), "visits": F.lit(True)}
+    )
+    candidates = store(_search_cells(everyone, points, percent, cell_size))
+    links = store(_verify(candidates, texts, shingle_words, percent, spanning=False))
+    represented = join_summary(identified, classes, _DIGEST)
+    return SimilarPairs(
+        links.select("a", "b", (F.col("shared") / F.col("combined")).alias("similarity")),
+        represented.select("doc_id", F.col("node").alias("representative")),
+    )
+
+
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -102,80 +116,17 @@ def drop_near_duplicates(
     return once.unionByName(rows.where(F.col("doc_id").isNull())).select("row.*")
 
 
-def _shingles(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the texts' shingles in reading order, and the offsets between texts."""
-    words = split_words(texts, fold_ascii=True)
-    hashes, counts = words.hashes(), words.counts()
-    starting_at = np.zeros(len(hashes), np.uint64)
-    full = window_hashes(hashes, shingle_words)
-    starting_at[: len(full)] = full
-    for text in np.flatnonzero((counts > 0) & (counts < shingle_words)):
-        first, last = words.offsets[text : text + 2]
-        starting_at[first] = window_hashes(hashes[first:last], int(last - first))[0]
-    sizes = np.maximum(counts - shingle_words + 1, counts > 0)
-    return starting_at[ranges(words.offsets[:-1], sizes)], offsets_of(sizes)
-
-
-def _sorted_sets(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values of each run in rising order, and their offsets. Sorts in place."""
-    for first, last in zip(offsets.tolist(), offsets[1:].tolist()):
-        values[first:last].sort()
-    is_new = np.ones(len(values) + 1, bool)
-    is_new[1:-1] = values[1:] != values[:-1]
-    is_new[offsets] = True
-    return values[is_new[:-1]], offsets_of(run_sums(is_new[:-1], offsets, np.int64))
-
-
-def _commonness(texts: DataFrame, shingle_words: int) -> np.ndarray:
-    """Count all shingles in a fixed number of counters, and grade the counters from 0 to 127.
-
-    Any order of shingles gives the exact result. This one keeps common shingles from making blocks.
-    """
-
-    def count_shingles(batches: Batches) -> np.ndarray:
-        counters = np.zeros(1 << _COUNTER_BITS, np.int64)
-        for batch in text_slices(batches):
-            np.add.at(counters, _counter_of(_shingles(batch["text"], shingle_words)[0]), 1)
-        return counters
-
-    counters = sum_over_partitions(texts.select("text"), count_shingles, (1 << _COUNTER_BITS,))
-    grades = np.quantile(counters, np.arange(1, 128) / 128)
-    return np.searchsorted(grades, counters).astype(np.uint8)
-
-
-def _counter_of(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> (64 - _COUNTER_BITS)).view(np.int64)
-
-
-def _describe_sets(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Each row's set `size`, its digest, its count vector `point`, and its `blocks` in order."""
-    commonness = _commonness(texts, shingle_words)
-
-    def describe(batches: Batches) -> Batches:
-        for batch in text_slices(batches):
-            shingles, offsets = _sorted_sets(*_shingles(batch["text"], shingle_words))
-            sizes, remixed = np.diff(offsets), mix(shingles)
-            graded = commonness[_counter_of(shingles)].astype(np.uint64) << 56 | remixed >> 8
-            ordered, starts = _sorted_sets(graded, offsets)
-            # A similar set cannot lack all of this many shingles.
-            needed = np.minimum(sizes * (100 - percent) // 100 + 1, np.diff(starts))
-            blocks = ordered[ranges(starts[:-1], needed)].view(np.int64)
-            points = count_vectors(shingles, sizes)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "size": sizes,
-                    "digest_high": run_sums(shingles.view(np.int64), offsets, np.int64),
-                    "digest_low": run_sums(remixed.view(np.int64), offsets, np.int64),
-                    "point": packed_runs(points.ravel(), np.arange(len(offsets)) * GROUPS),
-                    "blocks": pa.ListArray.from_arrays(offsets_of(needed), blocks),
-                }
-            )
-
-    digest = "digest_high LONG, digest_low LONG"
-    return texts.mapInArrow(
-        describe, f"doc_id LONG, size LONG, {digest}, point BINARY, blocks ARRAY<LONG>"
-    )
+def _equal_sets(
+    texts: DataFrame, shingle_words: int, percent: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every row's set, the digest of each document's, and the least id `node` of each digest."""
+    if shingle_words < 1 or not 0 < percent <= 100:
+        raise ValueError("Shingles need a word, and the threshold must be from 1 to 100 percent.")
+    sets = store(describe_sets(texts, shingle_words, percent))
+    linkable = F.col("doc_id").isNotNull() & (F.col("size") > 0)
+    digests = sets.where(linkable).select("doc_id", "size", *_DIGEST)
+    identified = store(latest_per_key(digests, ["doc_id"], ["size", *_DIGEST]))
+    return sets, identified, store(identified.groupBy(*_DIGEST).agg(F.min("doc_id").alias("node")))
 
 
 def _block_members(sets: DataFrame, classes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -225,7 +176,7 @@ def _connect(
         if not pairs.isEmpty():
             links = store(_verify(pairs, texts, shingle_words, percent))
             if not links.isEmpty():
-                edges = links.union(components.toDF("a", "b"))
+                edges = links.select("a", "b").union(components.toDF("a", "b"))
                 components = store(connected_components(edges).select("node", "component"))
         members = members.where(~F.col("visits"))
 
@@ -266,7 +217,7 @@ def _choose_visitors(members: DataFrame, components: DataFrame, turn: int) -> Da
 
 
 def _search_cells(members: DataFrame, points: DataFrame, percent: int, cell_size: int) -> DataFrame:
-    """The pairs `a` < `b` that survive the R-trees, each with one `cell` that found it."""
+    """Each pair `a` < `b` that survives the R-trees, with a `cell` and `visitor` that found it."""
 
     def parts(rows: str, is_own_side: Column) -> Column:
         number = F.ceil(F.col(rows) / cell_size)
@@ -291,8 +242,9 @@ def _search_cells(members: DataFrame, points: DataFrame, percent: int, cell_size
             for query, found in surviving_pairs(
                 sets.take(indexed), tree_sizes, sets.take(asking), query_trees, percent
             ):
-                a, b = np.sort([ids[asking[query]], ids[indexed[found]]], axis=0)
-                yield pa.record_batch({"a": a, "b": b, "cell": cells[indexed[found]]})
+                visitor, cell = ids[asking[query]], cells[indexed[found]]
+                a, b = np.sort([visitor, ids[indexed[found]]], axis=0)
+                yield pa.record_batch({"a": a, "b": b, "cell": cell, "visitor": visitor})
 
     # A cell is one part of a block's members together with one part of its visitors.
     asks = F.col("asks")
@@ -306,9 +258,9 @@ def _search_cells(members: DataFrame, points: DataFrame, percent: int, cell_size
         .select("cell", "asks", "doc_id", "size", "position", "point", *_LABELS)
         .repartition("cell")
         .sortWithinPartitions("cell", "position", "size")
-        .mapInArrow(search, "a LONG, b LONG, cell LONG")
+        .mapInArrow(search, "a LONG, b LONG, cell LONG, visitor LONG")
         .groupBy("a", "b")
-        .agg(F.min("cell").alias("cell"))
+        .agg(F.min("cell").alias("cell"), F.min_by("visitor", "cell").alias("visitor"))
     )
 
 
@@ -325,50 +277,70 @@ def _whole_cells(batches: Batches) -> Batches:
     yield from held
 
 
-def _verify(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Links (`a`, `b`) that connect all the pairs that are truly similar.
+def _verify(
+    pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int, spanning: bool = True
+) -> DataFrame:
+    """The pairs `a` < `b` that are truly similar, with their `shared` and `combined` shingles.
 
-    A text travels once to each cell that needs it, however many of its pairs lie there.
+    If `spanning`, a pair is skipped once the links found in its cell connect it. A text travels
+    once to each cell that needs it, however many of its pairs lie there. A cell's visitors come
+    first and only their sets are held, while the other members stream past.
     """
 
-    def verify(batches: Batches) -> Batches:
-        current_cell, sets, leaders = None, {}, {}
-
-        def leader_of(doc_id: int) -> int:
-            while (leader := leaders.get(doc_id, doc_id)) != doc_id:
-                doc_id = leader
-            return doc_id
-
+    def with_sets(batches: Batches) -> Iterator[tuple[dict, np.ndarray]]:
         for batch in text_slices(batches):
-            shingles, offsets = _sorted_sets(*_shingles(batch["text"], shingle_words))
-            rows = zip(*batch.select(["cell", "doc_id", "partners"]).to_pydict().values())
-            links = []
-            for (cell, doc_id, partners), ours in zip(rows, np.split(shingles, offsets[1:-1])):
-                if cell != current_cell:
-                    current_cell, sets, leaders = cell, {}, {}
-                sets[doc_id] = max(sets.get(doc_id, ours), ours, key=len)
-                for partner in partners:
-                    if leader_of(partner) == leader_of(doc_id):
-                        continue
-                    overlap = len(np.intersect1d(ours, sets[partner], assume_unique=True))
-                    if reaches_threshold(overlap, len(ours) + len(sets[partner]), percent):
-                        leaders[leader_of(doc_id)] = leader_of(partner)
-                        links.append((partner, doc_id))
-            if links:
-                yield pa.record_batch(dict(zip("ab", np.array(links, np.int64).T)))
-
-    ends = F.array(
-        F.struct(F.col("b").alias("doc_id"), F.col("a").alias("partner")),
-        F.struct(F.col("a").alias("doc_id"), F.lit(None).cast("long").alias("partner")),
-    )
+            shingles, offsets = shingle_sets(batch["text"], shingle_words)
+            members = batch.drop_columns("text").to_pylist()
+            yield from zip(members, np.split(shingles, offsets[1:-1]))
+
+    def verify(batches: Batches) -> Batches:
+        cells = groupby(with_sets(batches), lambda row: row[0]["cell"])
+        links = (link for _, rows in cells for link in _links_in_cell(rows, percent, spanning))
+        while some := list(islice(links, _LINKS_PER_BATCH)):
+            yield pa.record_batch(dict(zip(_LINK, np.array(some, np.int64).T)))
+
+    ends = [
+        F.struct(F.col(ours).alias("doc_id"), F.col(theirs).alias("partner"))
+        for ours, theirs in ("ab", "ba")
+    ]
+    visits = F.bool_or(F.col("visitor") == F.col("doc_id"))
     needed = (
-        pairs.select("cell", F.inline(ends))
+        pairs.select("cell", "visitor", F.inline(F.array(*ends)))
         .groupBy("cell", "doc_id")
-        .agg(F.collect_list("partner").alias("partners"))
+        .agg(visits.alias("visits"), F.collect_list("partner").alias("partners"))
     )
     return (
         texts.join(store(needed), "doc_id")
         .repartition("cell")
-        .sortWithinPartitions("cell", "doc_id")
-        .mapInArrow(verify, "a LONG, b LONG")
+        .sortWithinPartitions("cell", F.desc("visits"), "doc_id")
+        .mapInArrow(verify, ", ".join(f"{name} LONG" for name in _LINK))
     )
+
+
+def _links_in_cell(
+    rows: Iterable[tuple[dict, np.ndarray]], percent: int, spanning: bool
+) -> Iterator[tuple[int, int, int, int]]:
+    """Compare each member of a cell with those of its partners that have visited before it."""
+    visitors: dict[int, np.ndarray] = {}
+    leaders: dict[int, int] = {}
+
+    def leader_of(doc_id: int) -> int:
+        while (leader := leaders.get(doc_id, doc_id)) != doc_id:
+            doc_id = leader
+        return doc_id
+
+    def size_and_digest(shingles: np.ndarray) -> tuple[int, int]:
+        return len(shingles), shingles.view(np.int64).sum()
+
+    for member, versions in groupby(rows, itemgetter(0)):
+        doc_id, ours = member["doc_id"], max(map(itemgetter(1), versions), key=size_and_digest)
+        for partner in visitors.keys() & member["partners"]:
+            if spanning and leader_of(partner) == leader_of(doc_id):
+                continue
+            shared = len(np.intersect1d(ours, visitors[partner], assume_unique=True))
+            size_sum = len(ours) + len(visitors[partner])
+            if reaches_threshold(shared, size_sum, percent):
+                leaders[leader_of(doc_id)] = leader_of(partner)
+                yield min(doc_id, partner), max(doc_id, partner), shared, size_sum - shared
+        if member["visits"]:
+            visitors[doc_id] = ours

@@ -8,14 +8,18 @@ import pytest
 
 from pagelake.llm import jaccard_join
 from pagelake.llm.count_tree import Boxes, count_vectors, surviving_pairs
-from pagelake.llm.jaccard_join import drop_near_duplicates, similarity_components
+from pagelake.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_components
 from tests.llm.corpora import Writer, documents, with_clashing_columns, words_of
 from tests.support import bag
 
 
-def brute_force(texts: list[str], size: int = 5, percent: int = 80) -> Counter:
+def plain_sets(texts: list[str], size: int = 5) -> list[set]:
     split = [words_of(text) for text in texts]
-    sets = [{tuple(w[i : i + size]) for i in range(max(len(w) - size + 1, bool(w)))} for w in split]
+    return [{tuple(w[i : i + size]) for i in range(max(len(w) - size + 1, bool(w)))} for w in split]
+
+
+def brute_force(texts: list[str], size: int = 5, percent: int = 80) -> Counter:
+    sets = plain_sets(texts, size)
     labels = list(range(len(sets)))
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
         if a and 100 * len(a & b) >= percent * (len(a) + len(b) - len(a & b)):
@@ -37,6 +41,33 @@ def test_clouds_and_chains_around_the_threshold_match_brute_force(spark, size, p
     assert bag(result) == brute_force(texts, size, percent)
 
 
+@pytest.mark.parametrize("cell_size", [256, 7])
+def test_every_link_between_different_sets_is_listed_once(spark, cell_size):
+    writer, texts = Writer(cell_size), [None, ""]
+    for words in (40, 100, 200):
+        original = writer.text(words)
+        texts += [writer.edited(original, writer.random.randint(0, 4)) for _ in range(60)]
+    sets = plain_sets(texts)
+    representatives = {doc_id: sets.index(found) for doc_id, found in enumerate(sets) if found}
+    links = [
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in combinations(sorted(set(representatives.values())), 2)
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    ]
+    rows = [*enumerate(texts), *enumerate(texts[:99]), (None, texts[-1])]
+    found = similar_pairs(with_clashing_columns(documents(spark, rows)), cell_size=cell_size)
+    assert len(links) > 300
+    assert bag(found.pairs) == Counter(links)
+    assert bag(found.membership) == Counter(representatives.items())
+
+
+def test_a_repeated_id_links_by_its_largest_text_alone(spark):
+    words = [f"w{number}" for number in range(3000)]
+    ours, just_too_far = " ".join(words[:2600]), " ".join(words[300:])
+    rows = documents(spark, [(1, ours), (2, ours), (2, just_too_far)])
+    assert bag(similarity_components(rows), "doc_id", "component_id") == {(1, 1): 1, (2, 2): 2}
+
+
 def test_the_threshold_is_inclusive_and_very_long_texts_link(spark):
     words = [f"w{number}" for number in range(120_000)]
     texts = [words[:104], words[:84], words[200:304], words[200:283], words, words[15_000:]]
@@ -86,3 +117,4 @@ def test_nulls_repeated_rows_and_clashing_columns(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
+    assert all(table.isEmpty() for table in similar_pairs(documents(spark, [])))
