@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagelake.llm.frames import Batches, beside_texts, id_and_text, store
+from pagelake.llm.frames import Batches, beside_texts, id_and_text, store, with_whole_row
 from pagelake.llm.words import (
     Words,
     mix,
@@ -27,6 +27,7 @@ from pagelake.llm.words import (
     ranges,
     run_sums,
     split_words,
+    text_bytes,
     text_slices,
     window_hashes,
 )
@@ -81,14 +82,40 @@ def remove_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
                 }
             )
 
-    lists = spans.groupBy("doc_id").agg(F.collect_list(F.struct("first", "words")).alias("spans"))
+    marked = _with_spans(id_and_text(documents), spans)
+    return marked.mapInArrow(remove, "doc_id LONG, n_words LONG, n_removed LONG, kept_text STRING")
+
+
+def drop_repeated_passages(documents: DataFrame, window: int = 35) -> DataFrame:
+    """The columns of `documents`, with the spans of `repeated_spans` cut from `text`.
+
+    A cut runs from the first letter of its first word to the last of its last, so the lines and
+    paragraphs around it stay as they were. A row goes if the cuts leave it blank. One that loses
+    nothing stays as it is, even if its text is null or empty. Rows with one id share their spans.
+    """
+
+    @F.arrow_udf("string")
+    def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        slices = text_slices([pa.record_batch({"text": texts, "spans": spans})])
+        return pa.concat_arrays([_cut_out(part["text"], part["spans"]) for part in slices])
+
+    is_cut = F.col("spans").isNotNull()
+    to_cut = F.when(is_cut, F.col("text")).otherwise("")
+    row = F.when(is_cut, F.col("row").withField("text", F.col("kept"))).otherwise(F.col("row"))
     return (
-        id_and_text(documents)
-        .join(beside_texts(lists), "doc_id", "left")
-        .mapInArrow(remove, "doc_id LONG, n_words LONG, n_removed LONG, kept_text STRING")
+        _with_spans(with_whole_row(documents), repeated_spans(documents, window))
+        .withColumn("kept", without_spans.asNondeterministic()(to_cut, "spans"))
+        .where(~is_cut | F.col("kept").rlike(r"\S"))
+        .select(row.alias("row"))
+        .select("row.*")
     )
 
 
+def _with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    lists = spans.groupBy("doc_id").agg(F.collect_list(F.struct("first", "words")).alias("spans"))
+    return texts.join(beside_texts(lists), "doc_id", "left")
+
+
 def _surviving_passages(passages: DataFrame, lengths: list[int], window: int) -> DataFrame:
     """Cut passages down to the runs of windows whose part of `lengths[-1]` words is repeated."""
 
@@ -202,6 +229,20 @@ def _covered(words: Words, spans: pa.Array) -> np.ndarray:
     return np.cumsum(opened - closed)[:-1] > 0
 
 
+def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """The texts without the covered words and the white space between two such words."""
+    words, bounds = split_words(texts), text_bytes(texts)[1]
+    covered = np.flatnonzero(_covered(words, spans))
+    # Numbered with a gap between texts, so that no cut runs on into the next one.
+    places = covered + owners(words.counts())[covered]
+    edges = np.zeros(len(words.data) + 1, np.int8)
+    edges[words.starts[covered[np.diff(places, prepend=-2) != 1]]] += 1
+    edges[words.ends[covered[np.diff(places, append=-2) != 1]]] -= 1
+    kept = np.cumsum(edges[:-1], dtype=np.int8) == 0
+    sizes = run_sums(kept, bounds, np.int64)
+    return packed_runs(words.data[kept], offsets_of(sizes)).view(pa.string())
+
+
 def _joined(words: Words, kept: np.ndarray, counts: np.ndarray) -> pa.Array:
     """The kept words of each text, with one space between them."""
     edges = np.append(np.column_stack([words.starts, words.ends]), len(words.data))

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from pagelake.llm.substring_dedup import remove_spans, repeated_spans
+from pagelake.llm.substring_dedup import drop_repeated_passages, remove_spans, repeated_spans
 from tests.llm.corpora import Writer, documents, with_clashing_columns, words_of
 from tests.support import bag
 
@@ -55,6 +55,18 @@ def test_nulls_repeated_rows_and_clashing_columns(spark):
     )
 
 
+def test_cutting_passages_keeps_the_layout_and_the_other_columns(spark):
+    passage, long_text = Writer(1, "bb").text(40), Writer(2).text(100_000)
+    rewrapped = passage.replace(" ", "\n\t", 9)
+    untouched = [(5, None), (6, ""), (7, " as\n it was "), (None, passage)]
+    rows = [(1, f"Tïtle\n\n{passage}\n\nThe  end\n"), (2, f"first {rewrapped}"), (3, passage)]
+    rows += [(3, passage), (4, f"{passage} {long_text} {passage}"), *untouched]
+    kept = [(1, "Tïtle\n\n\n\nThe  end\n"), (2, "first "), (4, f" {long_text} "), *untouched]
+    result = drop_repeated_passages(with_clashing_columns(documents(spark, rows, 1)))
+    assert bag(result) == bag(with_clashing_columns(documents(spark, kept)))
+
+
 def test_an_empty_table_stays_empty(spark):
     rows = documents(spark, [])
+    assert drop_repeated_passages(rows).isEmpty()
     assert remove_spans(rows, repeated_spans(rows)).isEmpty()
