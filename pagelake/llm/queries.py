@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagelake.llm.decontamination import contamination_report, find_leaks
+from pagelake.llm.fingerprints import as_text, fingerprint_documents
 from pagelake.llm.frames import id_and_text
 from pagelake.llm.html_extraction import extract_main_text, fit_weights
 from pagelake.llm.jaccard_join import similarity_components
@@ -59,6 +60,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_components(read_table(spark, data_dir, "documents"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its anchors, which any text that shares a passage with it has too."""
+    anchored = fingerprint_documents(read_table(spark, data_dir, "documents"))
+    return anchored.select("doc_id", as_text(F.col("anchors")).alias("fingerprint"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the documents into 24 shards with equal row counts and the same mixture of sources."""
     records = id_and_text(read_table(spark, data_dir, "documents"), "source").select(

@@ -13,6 +13,7 @@ QUERIES = [
     queries.benchmark_contamination,
     queries.deduplicated_lines,
     queries.deduplicated_passages,
+    queries.document_fingerprints,
     queries.document_languages,
     queries.document_shards,
     queries.near_duplicate_groups,
@@ -34,6 +35,7 @@ def test_no_step_pairs_all_rows_and_retried_tasks_change_nothing(
     assert not re.search("Cartesian|NestedLoop|strategy=broadcast", plans)
     if query is queries.deduplicated_lines:
         assert "rangepartitioning" in plans
+    if query in (queries.deduplicated_lines, queries.document_fingerprints):
         assert not re.search("Python|Arrow|Pandas", plans)
 
     monkeypatch.setattr(queries, "read_table", lambda *table: failing_once(read_table(*table)))
