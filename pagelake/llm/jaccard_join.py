@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagelake.llm.count_tree import GROUPS, Boxes, reaches_threshold, surviving_pairs
-from pagelake.llm.frames import Batches, id_and_text, store, uniform, with_whole_row
+from pagelake.llm.frames import Batches, beside_texts, id_and_text, store, uniform, with_whole_row
 from pagelake.llm.shingles import describe_sets, shingle_sets
 from pagelake.llm.words import text_bytes, text_slices
 from pagelake.operators.components import connected_components
@@ -107,13 +107,24 @@ def similar_pairs(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 5, percent: int = 80
 ) -> DataFrame:
-    """One row, unchanged, of the least id in each component. Rows without an id all stay."""
-    components = similarity_components(documents, shingle_words, percent)
-    copies = store(components.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
+    """One row, unchanged, of the least id in each component. Rows without an id all stay.
+
+    The texts are shuffled once, and only those of a repeated id are sorted to choose among them.
+    """
+    has_id = F.col("doc_id").isNotNull()
+    exceptions = store(
+        similarity_components(documents, shingle_words, percent)
+        .where(has_id)
+        .groupBy("doc_id", (F.col("doc_id") != F.col("component_id")).alias("is_copy"))
+        .count()
+        .where(F.col("is_copy") | (F.col("count") > 1))
+    )
     rows = with_whole_row(documents).drop("text")
-    originals = rows.where(F.col("doc_id").isNotNull()).join(copies, "doc_id", "left_anti")
-    once = latest_per_key(originals, ["doc_id"], ["row.text"])
-    return once.unionByName(rows.where(F.col("doc_id").isNull())).select("row.*")
+    kept = rows.where(has_id).join(beside_texts(exceptions), "doc_id", "left_anti")
+    if not (repeated := exceptions.where(~F.col("is_copy"))).isEmpty():
+        versions = rows.where(has_id).join(beside_texts(repeated), "doc_id", "left_semi")
+        kept = kept.union(latest_per_key(versions, ["doc_id"], ["row.text"]))
+    return kept.union(rows.where(~has_id)).select("row.*")
 
 
 def _equal_sets(

@@ -8,6 +8,7 @@ import pytest
 
 from pagelake.llm import jaccard_join
 from pagelake.llm.count_tree import Boxes, count_vectors, surviving_pairs
+from pagelake.llm.frames import store
 from pagelake.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_components
 from tests.llm.corpora import Writer, documents, with_clashing_columns, words_of
 from tests.support import bag
@@ -115,6 +116,14 @@ def test_nulls_repeated_rows_and_clashing_columns(spark):
     assert bag(drop_near_duplicates(frame)) == bag(kept)
 
 
+def test_no_text_is_sorted_unless_its_id_is_repeated(spark):
+    kept = drop_near_duplicates(store(documents(spark, ["a b", "a b", "c"])))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2]
+    plan = kept._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ShuffledHashJoin" in plan
+    assert "Sort" not in plan
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
     assert all(table.isEmpty() for table in similar_pairs(documents(spark, [])))
