@@ -19,28 +19,34 @@ from pagelake.operators.pagination import (
     check_attempts,
     run_status,
 )
+from pagelake.operators.partitions import grouped_for_writing
 from pagelake.session import cached, materialize
 from pagelake.sources.merging import greatest_wins, merge
 from pagelake.sources.parquet import ParquetTable, StreamedTable
 from pagelake.streaming.runner import for_each_batch
 
 
-def track_runs(responses: DataFrame, status: ParquetTable, progress: str) -> DataStreamWriter:
+def track_runs(
+    responses: DataFrame, status: ParquetTable, progress: str, compact_every: int = 32
+) -> DataStreamWriter:
     """Keep a table that says for each fetch run whether it is `complete`, `failed` or `waiting`.
 
     Attempts are stored without their bodies, and the runs that a batch touches are worked out
     again from them. Responses may thus come in any order or twice, and no run has to fit in one
-    task.
+    task. Once in `compact_every` batches, the days in hand are rewritten without their repeats and
+    in as few files as their size allows, so a batch does not reread a file of each earlier one.
     """
     checked = check_attempts(responses)
     attempts = ParquetTable(status.spark, f"{progress}/attempts")
     attempts.create(checked.schema)
     status.create(run_status(attempts.read([])).schema)
 
-    def update(batch: DataFrame, _batch_id: int) -> None:
+    def update(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             days = attempts.append(batch).partitions
             runs = materialize(batch.select(*RUN).distinct())
+        if (batch_id + 1) % compact_every == 0:
+            attempts.overwrite(grouped_for_writing(attempts.read(days).distinct()))
         merge(status, run_status(attempts.read(days).join(runs, RUN, "left_semi")), RUN)
 
     return for_each_batch(checked, f"{progress}/stream", update)

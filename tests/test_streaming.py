@@ -122,6 +122,18 @@ def test_an_early_end_marker_completes_nothing(spark, response_inbox, progress,
         assert bag(status.read(), "status", "pages_ready", "bytes_ready") == {expected: 1}
 
 
+def test_the_attempt_log_is_compacted_and_loses_nothing(spark, response_inbox, progress, output):
+    status = ParquetTable(spark, output)
+    job = monitors.track_runs(response_inbox.read_stream(), status, str(progress), compact_every=2)
+    first, second, end = run_of("[1]", "[22]", "{}")
+    for arrivals in ([end, first], [second, first]):
+        response_inbox.append(responses(spark, arrivals))
+        drain_with_crash(job, progress)
+    attempts = ParquetTable(spark, f"{progress}/attempts").read()
+    assert (attempts.count(), len(attempts.inputFiles())) == (3, 1)
+    assert bag(status.read(), "status", "pages_ready", "bytes_ready") == {("complete", 2, 7): 1}
+
+
 @pytest.mark.parametrize(("lateness", "timeouts"), [(None, 1), ("1 hour", 0)])
 def test_health_counts_repeats_once_and_drops_late_rows_only_if_told_to(
     spark, response_inbox, progress, output, lateness, timeouts
