@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+MAX_PARTITIONS = 100_000
+
 _FEW_PARTITIONS = 7
 
 
@@ -24,9 +26,21 @@ def all_partitions(rows: DataFrame, column: str = "dt") -> DataFrame:
     return rows.select(column).where(F.col(column).isNotNull()).distinct()
 
 
+def collect_per_partition(summary: DataFrame) -> list[Row]:
+    """All rows of a summary that has one per partition.
+
+    Partition values are unchecked text. If there are more than `MAX_PARTITIONS`, as when a feed
+    puts timestamps where days belong, the job fails here and does not run out of memory.
+    """
+    found = summary.limit(MAX_PARTITIONS + 1).collect()
+    if len(found) > MAX_PARTITIONS:
+        raise ValueError(f"{summary.columns[0]} has over {MAX_PARTITIONS:,} partition values")
+    return found
+
+
 def partition_list(rows: DataFrame, column: str = "dt") -> list[str]:
     """`all_partitions` as a sorted list."""
-    return sorted(value for (value,) in all_partitions(rows, column).collect())
+    return sorted(value for (value,) in collect_per_partition(all_partitions(rows, column)))
 
 
 def partition_counts(rows: DataFrame, values: Iterable[str], column: str = "dt") -> dict[str, int]:

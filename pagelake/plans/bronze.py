@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pagelake.functions.landing_names import page_number
 from pagelake.operators.lineage import with_lineage
-from pagelake.operators.partitions import grouped_for_writing
+from pagelake.operators.partitions import collect_per_partition, grouped_for_writing
 from pagelake.operators.skew import join_summary
 from pagelake.schemas import BRONZE
 from pagelake.sources.landing import LandingFolder
@@ -75,4 +75,4 @@ def _stray_file_by_day(files: DataFrame) -> dict[str, str | None]:
     """For each day, its first file without a page number. No file is opened for this."""
     name = F.col("object_name")
     stray = F.min(F.when(page_number(name).isNull(), name))
-    return dict(files.groupBy("dt").agg(stray).collect())
+    return dict(collect_per_partition(files.groupBy("dt").agg(stray)))

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import functions as F
 
 from pagelake.functions.digests import row_digest
+from pagelake.operators.partitions import collect_per_partition
 from pagelake.plans.replicate import copy_partitions
 from pagelake.session import side_by_side
 from pagelake.sources.table import Table, WritableTable
@@ -56,7 +57,8 @@ def _checksums(table: Table, columns: list[str]) -> dict[str, _Checksum]:
     partition = F.col(table.partition_column)
     sums = [F.sum(half.cast("decimal(28, 0)")) for half in row_digest(columns)]
     totals = table.read().where(partition.isNotNull()).groupBy(partition).agg(F.count("*"), *sums)
-    return {value: _Checksum(count, tuple(halves)) for value, count, *halves in totals.collect()}
+    found = collect_per_partition(totals)
+    return {value: _Checksum(count, tuple(halves)) for value, count, *halves in found}
 
 
 def _action(wanted: _Checksum | None, found: _Checksum | None) -> str:
