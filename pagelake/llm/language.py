@@ -42,6 +42,10 @@ MAX_MODEL_ROWS = 20_000_000
 _WORD = 0
 # About three usual words, imagined in every text, so that a few rare ones do not make it foreign.
 _PRIOR_GAIN = 15
+# A language of which this many distinct words are known is held to half of its usual gain.
+_HALF_KNOWN_VOCABULARY = 100
+# In these scripts a run of letters is a whole phrase, which no model is expected to know.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai}]"
 _SLICE_BYTES = 1 << 21
 _VERDICT = "STRUCT<lang: STRING, score: DOUBLE>"
 
@@ -216,13 +220,17 @@ def _gains(frequencies: np.ndarray) -> np.ndarray:
 
 
 def _usual_gains(entries: pa.Table, languages: list[str]) -> np.ndarray:
-    """A leave-one-out estimate: a word that was seen once would have gained nothing before."""
+    """A leave-one-out estimate: a word that was seen once would have gained nothing before.
+
+    Copies of a few texts repeat every word, so less is expected where few distinct words are known.
+    """
     words = entries.filter(pc.field("length") == _WORD)
     frequencies, is_repeated = words["frequency"].to_numpy(), words["count"].to_numpy() > 1
     lang_ids = pc.index_in(words["lang"], pa.array(languages, pa.string())).to_numpy()
     means = np.bincount(lang_ids, frequencies * _gains(frequencies) * is_repeated, len(languages))
+    distinct = np.bincount(lang_ids, minlength=len(languages))
     # Rounding hides the last digits, which depend on the order of the entries.
-    return means.round(6)
+    return (means * distinct / (distinct + _HALF_KNOWN_VOCABULARY)).round(6)
 
 
 def _whole(strings: pa.Array) -> Words:
@@ -268,6 +276,10 @@ def _word_gains(vocabulary: pa.Array, model: LanguageModel) -> tuple[np.ndarray,
     return gains, is_whole
 
 
+def _matches(strings: pa.Array, pattern: str) -> np.ndarray:
+    return pc.match_substring_regex(strings, pattern).to_numpy(zero_copy_only=False)
+
+
 def _verdicts(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
     names = pa.array([*model.languages, UNDETERMINED])
     best, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
@@ -281,8 +293,9 @@ def _verdicts(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
         known_share = run_sums(gains.any(axis=1)[ids], offsets) / counts
         likeliest = sums.argmax(axis=1)
         reached = run_sums((gains.max(axis=1) * is_whole)[ids], offsets) + _PRIOR_GAIN
-        familiarity = np.minimum(reached / (model.usual_gains[likeliest] * counts + _PRIOR_GAIN), 1)
-        lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+        spaced = run_sums(~_matches(vocabulary, _UNSPACED)[ids], offsets)
+        familiarity = np.minimum(reached / (model.usual_gains[likeliest] * spaced + _PRIOR_GAIN), 1)
+        lettered = _matches(texts, r"\pL")
         best = np.where(lettered, likeliest, best)
         score = np.where(lettered, familiarity * known_share / np.exp(evidence).sum(axis=1), score)
     return pa.StructArray.from_arrays([names.take(best), pa.array(score)], ["lang", "score"])

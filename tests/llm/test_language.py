@@ -70,10 +70,18 @@ def test_a_text_that_mixes_learned_languages_is_not_foreign(spark, model):
     assert of_foreign < 0.1 < 0.8 < of_mixed
 
 
-def test_a_script_without_spaces_is_not_expected_to_repeat_its_words(spark):
+def test_a_large_group_of_copies_does_not_make_the_other_texts_foreign(spark):
+    writer = Writer()
+    rows = [(1, writer.text(100), "aa")] * 300 + [(2, writer.text(100), "aa") for _ in range(100)]
+    unseen = documents(spark, [writer.text(100) for _ in range(50)])
+    assert keep_identified(unseen, fit_language_model(documents(spark, rows))).count() == 50
+
+
+@pytest.mark.parametrize("copies", [1, 50])
+def test_a_script_without_spaces_is_not_expected_to_repeat_its_words(spark, copies):
     chance = random.Random(0)
     phrases = ["".join(chance.choices("あいうえお", k=12)) for _ in range(200)]
-    unspaced = fit_language_model(documents(spark, [(1, "、".join(phrases[:100]), "ja")]))
+    unspaced = fit_language_model(documents(spark, [(1, "、".join(phrases[:100]), "ja")] * copies))
     assert verdicts(spark, unspaced, ["、".join(phrases[100:])]) == [("ja", 1.0)]
 
 
