@@ -77,6 +77,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return stored
 
 
+@contextmanager
+def frozen(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but the scratch table goes at the end of a block."""
+    folder = scratch_folder(frame.sparkSession, "frozen")
+    stored = write_and_read(frame, folder)
+    try:
+        yield stored
+    finally:
+        store, path = filesystem.resolve(frame.sparkSession, folder)
+        store.delete(path, True)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep `frame` on the executors for the length of a block; a lost part is computed again."""

@@ -18,7 +18,13 @@ from pagelake.functions.landing_names import FULL_LISTING, day_of, is_hidden, so
 from pagelake.operators.partitions import in_partitions
 from pagelake.schemas import LONG, TEXT, TIME, columns
 from pagelake.session import literal_rows, overridden
-from pagelake.sources.raw_files import list_files, read_files, write_files
+from pagelake.sources.raw_files import (
+    list_files,
+    listing_stream,
+    read_files,
+    read_listed,
+    write_files,
+)
 
 _BINARY_FILE = columns(path=TEXT, modificationTime=TIME, length=LONG, content=BinaryType())
 
@@ -35,6 +41,9 @@ READ_SETTINGS = {
 # Beyond this many days, one listing per source is cheaper than one look-up per source and day.
 _DAYS_LOOKED_UP = 3
 
+# How Hadoop marks a file that it is still copying. Spark's file sources pass over those too.
+_UNFINISHED_COPY = "._COPYING_"
+
 
 class LandingFolder:
     """A folder of fetched pages on storage that all executors share."""
@@ -75,9 +84,22 @@ class LandingFolder:
         return in_partitions(self._placed(scan), days)
 
     def day_file_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """`day_files` as a stream that delivers each name once."""
-        reader = filesystem.stream_reader(self.spark, max_files_per_batch)
-        return self._placed(_whole_files(reader, self._day_folders(None)))
+        """`day_files` as a stream that delivers each name once.
+
+        Executors list the folder, keep the names already delivered as the stream's state, and read
+        the new files, so no one process holds all names. A batch may find more files when it is
+        computed again, so a job that uses it twice should have it `frozen`.
+
+        Only one list of all names can share them out by `max_files_per_batch`. With that, Spark's
+        file source keeps such a list, and saves its progress in a form of its own.
+        """
+        if max_files_per_batch is not None:
+            reader = filesystem.stream_reader(self.spark, max_files_per_batch)
+            return self._placed(_whole_files(reader, self._day_folders(None)))
+        listed = listing_stream(self.spark, self.root)
+        is_ready = (F.col("size") > 0) & ~F.col("object_name").endswith(_UNFINISHED_COPY)
+        ready = self._in_day_folders(listed.where(is_ready)).select(*listed.columns)
+        return self._in_day_folders(read_listed(ready.dropDuplicates(["object_name"]), self.root))
 
     def tuned_for_pages(self) -> AbstractContextManager:
         """Apply the `READ_SETTINGS`, with one lister per core, to a block that reads day files."""
@@ -95,18 +117,17 @@ class LandingFolder:
         return listings + _any_of(f"/dt={day}" for day in days)
 
     def _placed(self, scan: DataFrame) -> DataFrame:
+        files = scan.where(F.col("length") > 0).select(
+            F.substr("path", F.lit(len(self.root.rstrip("/")) + 2)).alias("object_name"),
+            F.col("content").cast("string").alias("payload"),
+            F.col("modificationTime").alias("modified_at"),
+        )
+        return self._in_day_folders(files)
+
+    def _in_day_folders(self, files: DataFrame) -> DataFrame:
         name = F.col("object_name")
         places = {"source": source_of(name, self.request), "dt": day_of(name, self.request)}
-        return (
-            scan.where(F.col("length") > 0)
-            .select(
-                F.substr("path", F.lit(len(self.root.rstrip("/")) + 2)).alias("object_name"),
-                F.col("content").cast("string").alias("payload"),
-                F.col("modificationTime").alias("modified_at"),
-            )
-            .withColumns(places)
-            .where(F.col("dt").isNotNull() & ~is_hidden(name))
-        )
+        return files.withColumns(places).where(F.col("dt").isNotNull() & ~is_hidden(name))
 
 
 def _any_of(alternatives: Iterable[str]) -> str:

@@ -25,6 +25,7 @@ from pagelake.schemas import LONG, TEXT, TIME, columns, extended
 from pagelake.session import literal_rows, materialize
 
 _ENTRIES = columns(object_name=TEXT, modified_at=TIME, size=LONG, is_file=BooleanType())
+_ROOT_ENTRY = ("", None, None, False)
 _FILES_PER_BATCH = 100
 _FILES_PER_TASK = 2000
 # From a source's folder down to its day folders.
@@ -79,16 +80,29 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     Executors do the listing. The sources are shared out first and then their days, so a source
     with a long history is listed by many tasks.
     """
-    uri, cores = _arrow_uri(spark, root), spark.sparkContext.defaultParallelism
-    sources = _opened(literal_rows(spark, [("", None, None, False)], _ENTRIES), uri, 1)
-    days = _opened(sources.repartition(cores), uri, _LEVELS_TO_DAYS)
-    return _opened(days.repartition(cores), uri, math.inf).drop("is_file")
+    return _files_under(literal_rows(spark, [_ROOT_ENTRY], _ENTRIES), root)
+
+
+def listing_stream(spark: SparkSession, root: str) -> DataFrame:
+    """`list_files` as a stream, in which every micro-batch lists the whole folder anew."""
+    polls = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    entry = [
+        F.lit(value).cast(field.dataType).alias(field.name)
+        for value, field in zip(_ROOT_ENTRY, _ENTRIES, strict=True)
+    ]
+    return _files_under(polls.select(*entry), root)
 
 
 def read_files(spark: SparkSession, root: str) -> DataFrame:
     """`object_name`, `payload` and `modified_at` of `list_files`, read in even shares."""
-    uri, files = _arrow_uri(spark, root), materialize(list_files(spark, root))
+    files = materialize(list_files(spark, root))
     tasks = max(spark.sparkContext.defaultParallelism, files.count() // _FILES_PER_TASK)
+    return read_listed(files.repartition(tasks), root)
+
+
+def read_listed(files: DataFrame, root: str) -> DataFrame:
+    """`object_name`, `payload` and `modified_at` of the files in a listing, or a stream of one."""
+    uri = _arrow_uri(files.sparkSession, root)
 
     def read(batches: _Batches) -> _Batches:
         store, base = FileSystem.from_uri(uri)
@@ -103,11 +117,18 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
                 contents = pa.array(map(content, some["object_name"].to_pylist()), pa.binary())
                 yield some.append_column("content", contents)
 
-    return (
-        files.repartition(tasks)
-        .mapInArrow(read, extended(files.schema, content=BinaryType()))
-        .select("object_name", F.col("content").cast("string").alias("payload"), "modified_at")
-    )
+    whole = files.mapInArrow(read, extended(files.schema, content=BinaryType()))
+    payload = F.col("content").cast("string").alias("payload")
+    return whole.select("object_name", payload, "modified_at")
+
+
+def _files_under(root_entry: DataFrame, root: str) -> DataFrame:
+    spark = root_entry.sparkSession
+    uri, cores = _arrow_uri(spark, root), spark.sparkContext.defaultParallelism
+    # Shares go by name, so a task that is run again keeps its folders though others have appeared.
+    sources = _opened(root_entry, uri, 1).repartition(cores, "object_name")
+    days = _opened(sources, uri, _LEVELS_TO_DAYS).repartition(cores, "object_name")
+    return _opened(days, uri, math.inf).drop("is_file")
 
 
 def _opened(entries: DataFrame, uri: str, levels: float) -> DataFrame:

@@ -17,7 +17,7 @@ from pagelake.operators.partitions import partition_list
 from pagelake.operators.records import RECORD_PRECEDENCE, candidate_rows
 from pagelake.plans.replicate import copy_partitions, replicate
 from pagelake.schemas import BRONZE, GAMES, INT, LONG, TEXT, Dataset, extended
-from pagelake.session import cached
+from pagelake.session import frozen
 from pagelake.sources.checkpoint_log import CheckpointLog
 from pagelake.sources.merging import greatest_wins, merge
 from pagelake.sources.parquet import StreamedTable, TrackedParquetTable
@@ -124,6 +124,8 @@ def serve_files(
 
     def carry(batch: DataFrame, batch_id: int) -> None:
         days = _ingest_batch(batch, batch_id, bronze, quarantine, run_id, at)
+        if not days:
+            return
         silver.upsert(bronze.read(days).where(F.col("batch_id") == batch_id), batch_id)
         if not silver.history().commits.isEmpty():
             replicate(silver, serving, checkpoints)
@@ -141,7 +143,9 @@ def _ingest_batch(
 ) -> list[str]:
     """Store one micro-batch of files, and return the days that gained pages."""
     numbered = page_number(F.col("object_name")).isNotNull()
-    with cached(files):
-        quarantine.append_batch(files.where(~numbered), batch_id)
-        pages = with_lineage(files.where(numbered), run_id, at)
+    with frozen(files) as arrived:
+        if arrived.isEmpty():
+            return []
+        quarantine.append_batch(arrived.where(~numbered), batch_id)
+        pages = with_lineage(arrived.where(numbered), run_id, at)
         return bronze.append_batch(pages, batch_id).partitions

@@ -6,6 +6,7 @@ and started again for the next, so it goes on from nothing but its saved progres
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_export(spark, data_dir, "landing_files")
     for delivery in range(DELIVERIES):
         folder.write(files.where(scattered("object_name") == delivery))
-        with folder.tuned_for_pages():
+        with folder.tuned_for_pages(), _sized_for_state(spark):
             drain(load.ingest_files(folder.day_file_stream(), bronze, quarantine, progress, RUN_ID))
     return bronze.read().select(*BRONZE.names)
 
@@ -68,7 +69,7 @@ def stream_landing_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
         # Later deliveries keep old times, as a backfill does that is copied in from an archive.
         modified_at = datetime.now(UTC) - delivery * timedelta(days=31)
         lake.landing.write(files.where(scattered("object_name") == delivery), modified_at)
-        with lake.landing.tuned_for_pages():
+        with lake.landing.tuned_for_pages(), _sized_for_state(spark):
             arrivals = lake.landing.day_file_stream()
             drain(load.serve_files(arrivals, *places, progress, run_id=RUN_ID, at=RUN_TIME))
     return lake.serving.read()
@@ -131,10 +132,14 @@ def _progress(spark: SparkSession) -> str:
     return scratch_folder(spark, "progress")
 
 
-def _play(spark: SparkSession, job: DataStreamWriter, *replays: Replay) -> None:
+def _sized_for_state(spark: SparkSession) -> AbstractContextManager:
     # Spark never merges the partitions of a stream's state, so its default of 200 is not used.
     width = spark.conf.get(_SHUFFLE_WIDTH, None) or spark.sparkContext.defaultParallelism
-    with overridden(spark, {_SHUFFLE_WIDTH: width}):
+    return overridden(spark, {_SHUFFLE_WIDTH: width})
+
+
+def _play(spark: SparkSession, job: DataStreamWriter, *replays: Replay) -> None:
+    with _sized_for_state(spark):
         for delivery in range(DELIVERIES):
             for replay in replays:
                 replay.deliver(delivery)
