@@ -11,6 +11,7 @@ from pagelake.operators.snapshots import (
     dated_rows,
     days_before,
     game_series,
+    numbered_series,
     with_snapshot_calendar,
 )
 
@@ -89,7 +90,7 @@ def discount_spells(silver: DataFrame) -> DataFrame:
         .withColumns({"percent": F.coalesce(percent, F.lit(0)), "ccu": valid_count(F.col("ccu"))})
         .withColumns(
             {
-                "spell": F.count_if(full_price).over(game_series()),
+                "spell": F.count_if(full_price).over(numbered_series()),
                 "usual_ccu": F.avg(F.when(full_price, F.col("ccu"))).over(days_before(WEEK)),
             }
         )

@@ -9,7 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagelake.operators.snapshots import dated_rows, days_before, game_series
+from pagelake.operators.snapshots import dated_rows, days_before, numbered_series
 from pagelake.session import materialize
 
 _MOST_PLAYERS = 2**31 - 1
@@ -63,7 +63,7 @@ def _with_past(rows: DataFrame) -> DataFrame:
             "day",
             "ccu",
             "level",
-            F.lag("ccu").over(game_series()).alias("last_ccu"),
+            F.lag("ccu").over(numbered_series()).alias("last_ccu"),
             F.avg("level").over(days_before(7, least=7)).alias("week_ago"),
             F.avg("level").over(days_before(7)).alias("last_week"),
             F.avg("level").over(days_before(28)).alias("last_month"),

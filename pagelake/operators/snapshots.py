@@ -31,12 +31,18 @@ def latest_rows(silver: DataFrame) -> DataFrame:
 
 def game_series() -> WindowSpec:
     """A game's dated rows in order."""
+    # Windows that build on each other share one sort only if they are ordered by a plain column.
+    return Window.partitionBy("appid").orderBy("day")
+
+
+def numbered_series() -> WindowSpec:
+    """`game_series` by day number, which shares its sort with `days_before` in one selection."""
     return Window.partitionBy("appid").orderBy(F.unix_date("day"))
 
 
 def days_before(most: int, least: int = 1) -> WindowSpec:
     """A game's rows from `most` to `least` calendar days before the current row's."""
-    return game_series().rangeBetween(-most, -least)
+    return numbered_series().rangeBetween(-most, -least)
 
 
 def with_snapshot_calendar(rows: DataFrame) -> DataFrame:
