@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -17,6 +17,11 @@ from pyspark.sql.types import StructType
 
 from pagelake import filesystem
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+# Rows take about ten times as much room in a sort as they do in Parquet.
+_LARGEST_SORTED_SPLIT_BYTES = 32 * 1024 * 1024
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -27,7 +32,7 @@ SESSION_SETTINGS = {
     # The default of 4,096 rows can be a gigabyte when each row is a whole page.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # A task that writes to only a few partitions need not sort its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    _OPEN_FILES: "8",
     # A job has its application to itself, and runs many plans that are much alike.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
@@ -125,6 +130,20 @@ def overridden(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def tuned_for_writing(spark: SparkSession) -> AbstractContextManager:
+    """Bound the memory of the tasks in a block that writes partitioned tables, in any session.
+
+    By default each task sorts all its rows by partition. Here it keeps a few files open instead,
+    and sorts only if it meets more partitions than that, and then no more than a small split.
+    """
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    settings = {
+        _OPEN_FILES: int(spark.conf.get(_OPEN_FILES)) or SESSION_SETTINGS[_OPEN_FILES],
+        _SPLIT_SIZE: min(as_bytes(spark.conf.get(_SPLIT_SIZE)), _LARGEST_SORTED_SPLIT_BYTES),
+    }
+    return overridden(spark, settings)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -15,7 +15,7 @@ from pagelake import filesystem
 from pagelake.operators.changes import History
 from pagelake.operators.partitions import in_partitions
 from pagelake.schemas import LONG, TEXT, extended
-from pagelake.session import literal_rows
+from pagelake.session import literal_rows, tuned_for_writing
 from pagelake.sources.commit_log import CommitLog
 from pagelake.sources.table import TrackedTable, WritableTable, Written, observed_write
 
@@ -120,7 +120,8 @@ class ParquetTable(WritableTable):
             raise ValueError(f"{self.name} has the columns {schema.names}, not {rows.columns}")
 
         def write(observed: DataFrame) -> None:
-            self._save(self._escaped(observed), mode)
+            with tuned_for_writing(observed.sparkSession):
+                self._save(self._escaped(observed), mode)
 
         return observed_write(rows.to(schema), self.partition_column, write)
 
