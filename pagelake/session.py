@@ -146,6 +146,7 @@ def tuned_for_writing(spark: SparkSession) -> AbstractContextManager:
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    # Threads share the session's settings, so a write that ends must not take them from another.
+    with tuned_for_writing(spark), ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -51,3 +51,7 @@ def test_a_write_scans_small_splits_and_gives_the_setting_back(spark, configured
 
 def test_commits_and_their_copies_are_written_unsorted(sorted_writes):
     assert sorted_writes("replicate_commit_during_load") == {("parquet", False)}
+
+
+def test_tables_restored_side_by_side_and_a_full_load_are_written_unsorted(sorted_writes):
+    assert sorted_writes("replicate_full_load") == {("parquet", False)}
