@@ -55,3 +55,7 @@ def test_commits_and_their_copies_are_written_unsorted(sorted_writes):
 
 def test_tables_restored_side_by_side_and_a_full_load_are_written_unsorted(sorted_writes):
     assert sorted_writes("replicate_full_load") == {("parquet", False)}
+
+
+def test_a_migration_writes_unsorted_by_name_and_by_path(sorted_writes):
+    assert sorted_writes("schema_migration") == {("insertInto", False), ("parquet", False)}
