@@ -24,7 +24,7 @@ from pagelake.operators.records import staged_rows
 from pagelake.operators.snapshots import dated_rows
 from pagelake.plans.sandbox import sandbox
 from pagelake.plans.silver import stage
-from pagelake.session import scratch_folder, side_by_side, write_and_read
+from pagelake.session import materialize, scratch_folder, side_by_side, write_and_read
 from pagelake.sources.export import ExportedTable, read_export
 from pagelake.sources.merging import KeyedTable
 from pagelake.sources.parquet import ParquetTable
@@ -35,7 +35,7 @@ def current_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = KeyedTable(spark, scratch_folder(spark, "current-catalog"), ["appid"])
     current.merge_into_current(table, _silver(spark, data_dir), "initial")
     staged = staged_rows(read_export(spark, data_dir, "bronze_pages", spread=True))
-    current.merge_into_current(table, staged, "staged")
+    current.merge_into_current(table, materialize(staged), "staged")
     return current.effect_of_merge(table, "staged")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pagelake.functions.days import calendar_date
 from pagelake.operators.latest import latest_per_key
 from pagelake.schemas import DATE, INT, columns
-from pagelake.session import literal_rows
+from pagelake.session import literal_rows, materialize
 
 
 def is_dated() -> Column:
@@ -25,8 +25,20 @@ def dated_rows(silver: DataFrame) -> DataFrame:
 
 
 def latest_rows(silver: DataFrame) -> DataFrame:
-    """Each game's dated row of the greatest day."""
-    return latest_per_key(dated_rows(silver), ["appid"], ["day"])
+    """Each game's dated row of the greatest day.
+
+    That day is found from the keys alone, so only the rows that win are sorted. Those of the newest
+    snapshot need no join, which leaves just the games that have dropped out to be looked up. The
+    input is scanned three times, so one that is costly to compute should be materialized.
+    """
+    rows, day = dated_rows(silver), F.col("day")
+    last_days = materialize(rows.groupBy("appid").agg(F.max(day).alias("day")))
+    newest = F.lit(last_days.agg(F.max(day).cast("string")).first()[0]).cast("date")
+    dropped_out = materialize(last_days.where(day < newest))
+    earlier = rows.where(day < newest).join(dropped_out, ["appid", "day"], "left_semi")
+    winners = rows.where(day == newest).unionByName(earlier)
+    # Only copies are left to thin out, which is not worth a sort ahead of the shuffle.
+    return latest_per_key(winners.repartition("appid"), ["appid"], ["day"])
 
 
 def game_series() -> WindowSpec:

@@ -1,6 +1,7 @@
 """Series of games are sorted no more than they have to be."""
 
 from pagelake.ml.anomalies import deviations
+from pagelake.operators import snapshots
 from tests.builders import DAY, NEXT_DAY, THIRD_DAY, games
 from tests.support import bag, executed_plan, rows
 
@@ -10,3 +11,13 @@ def test_the_windows_over_a_games_past_share_one_sort(spark):
     compared = deviations(silver)
     assert executed_plan(compared).count("Sort [") == 1
     assert bag(compared, "dt", "ccu.expected") == rows((DAY, None), (NEXT_DAY, 5), (THIRD_DAY, 5))
+
+
+def test_latest_rows_are_found_without_sorting_the_scan(spark):
+    days = {1: [DAY, THIRD_DAY, THIRD_DAY], 2: [DAY, NEXT_DAY, NEXT_DAY, "2026-3-7"], None: [DAY]}
+    silver = games(spark, *[{"appid": appid, "dt": day} for appid in days for day in days[appid]])
+    latest = snapshots.latest_rows(silver)
+    assert "Sort [" not in executed_plan(latest).partition("Exchange")[2]
+    assert latest.columns == [*silver.columns, "day"]
+    assert bag(latest, "appid", "dt") == rows((1, THIRD_DAY), (2, NEXT_DAY))
+    assert snapshots.latest_rows(games(spark, {"dt": None})).isEmpty()
