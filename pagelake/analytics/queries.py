@@ -19,7 +19,7 @@ from pagelake.analytics import (
 )
 from pagelake.analytics.marts import Marts
 from pagelake.analytics.versions import VersionHistory
-from pagelake.operators.partitions import grouped_for_writing
+from pagelake.operators.partitions import grouped_for_writing, grouped_if_scattered
 from pagelake.operators.records import staged_rows
 from pagelake.operators.snapshots import dated_rows
 from pagelake.plans.sandbox import sandbox
@@ -53,7 +53,7 @@ def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the four marts, stage the bronze days into silver, and refresh the marts from those."""
     lake = sandbox(spark, data_dir)
     marts = Marts(spark, f"{lake.root}/marts")
-    lake.silver.overwrite(grouped_for_writing(_silver(spark, data_dir)))
+    lake.silver.overwrite(grouped_if_scattered(_silver(spark, data_dir)))
     marts.refresh(lake.silver, lake.checkpoints)
     stage(ExportedTable(spark, data_dir, "bronze_pages", spread=True), lake.silver)
     marts.refresh(lake.silver, lake.checkpoints)

@@ -11,9 +11,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from pagelake.session import tuned_for_writing
+
 MAX_PARTITIONS = 100_000
 
 _FEW_PARTITIONS = 7
+_ROWS_WORTH_A_FILE = 20_000
 
 
 def in_partitions(rows: DataFrame, values: Iterable[str] | None, column: str = "dt") -> DataFrame:
@@ -63,3 +66,17 @@ def grouped_for_writing(
     if partitions is not None and partitions <= _FEW_PARTITIONS:
         return rows
     return rows.hint("rebalance", column)
+
+
+def grouped_if_scattered(stored: DataFrame, column: str = "dt") -> DataFrame:
+    """`grouped_for_writing` for rows straight from storage, unless they lie together well enough.
+
+    A scan of the one column tells which files the tasks would write as they are. The rows are
+    shuffled only if those files would be small on average.
+    """
+    files = stored.groupBy(F.spark_partition_id(), column).count()
+    with tuned_for_writing(stored.sparkSession):
+        rows_per_file = files.agg(F.avg("count")).first()[0] or 0
+    if rows_per_file >= _ROWS_WORTH_A_FILE:
+        return stored
+    return grouped_for_writing(stored, column=column)

@@ -4,6 +4,7 @@ import pytest
 
 from pagelake.operators import partitions
 from pagelake.plans.repair import repair
+from tests.support import bag, executed_plan
 
 
 @pytest.fixture
@@ -24,3 +25,11 @@ def test_a_repair_of_too_many_partitions_changes_nothing(lake, days):
     with pytest.raises(ValueError, match="partition values"):
         repair(lake.silver, lake.serving)
     assert lake.serving.counts(["0", "1"]) == {"0": 20, "1": 0}
+
+
+@pytest.mark.parametrize(("day", "is_shuffled"), [("id DIV 25000", False), ("id % 100", True)])
+def test_stored_rows_are_shuffled_only_if_their_files_would_be_small(spark, day, is_shuffled):
+    stored = spark.range(0, 50_000, numPartitions=2).selectExpr(f"CAST({day} AS STRING) AS dt")
+    grouped = partitions.grouped_if_scattered(stored)
+    assert ("Exchange" in executed_plan(grouped)) == is_shuffled
+    assert bag(grouped) == bag(stored)
