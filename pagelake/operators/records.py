@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,9 @@ from pagelake.schemas import GAMES, Dataset
 # Which copy of a record wins. A day is ingested at one instant, so time alone rarely decides.
 RECORD_PRECEDENCE = ["ingestion_timestamp", "page", "source_file", "position"]
 
+# A task sorts all records of its pages, and they take more room there than the text did.
+_PAGE_BYTES_PER_TASK = 128 * 1024 * 1024
+
 
 def explode_entries(rows: DataFrame, entries: Column, keep: Sequence[str]) -> DataFrame:
     """One row (`position`, `entry_key`, `record`) per entry of a map; none for a null map."""
@@ -52,10 +56,27 @@ def parse_pages(
     return flatten(raw.withColumn("record", typed_record(F.col("record"), record)), "record")
 
 
+def in_bounded_shares(pages: DataFrame) -> DataFrame:
+    """The same pages, shuffled only if a scan shows that a task has over twice its share of text.
+
+    Small splits cannot ensure this: pages compress many times over, and no row group is ever cut.
+    """
+    size = F.sum(F.octet_length("payload")).alias("size")
+    shares = pages.groupBy(F.spark_partition_id()).agg(size)
+    largest, total = shares.agg(F.max("size"), F.sum("size")).first()
+    if (largest or 0) <= 2 * _PAGE_BYTES_PER_TASK:
+        return pages
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(total / _PAGE_BYTES_PER_TASK))
+    # Without columns to go by, Spark would sort all of a task's pages before it deals them out.
+    return pages.repartition(tasks, "source_file", "ingestion_timestamp")
+
+
 def candidate_rows(pages: DataFrame, dataset: Dataset = GAMES, strict: bool = False) -> DataFrame:
     """Every record of bronze pages in its silver form, followed by its precedence columns."""
     lineage = ["dt", "run_id", "ingestion_timestamp", "page", "source_file"]
-    records = lowercase(parse_pages(pages, dataset.record, lineage, strict), dataset.lowercased)
+    parsed = parse_pages(in_bounded_shares(pages), dataset.record, lineage, strict)
+    records = lowercase(parsed, dataset.lowercased)
     columns = list(dict.fromkeys([*dataset.staged.names, *RECORD_PRECEDENCE]))
     return project(records, columns, dataset.renames)
 
